@@ -1,0 +1,17 @@
+"""Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]) -> dict[str, Result]:
+    """Call ``action`` for all names at once, in the caller's job group, and return the results by name."""
+    with ThreadPoolExecutor() as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+        return {name: future.result() for name, future in running.items()}

@@ -1,0 +1,40 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 16
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's size for a frame: that of its files if it is stored, else a cautious overestimate."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join many fact rows to at most one dimension row each. ``how`` is inner or one of the left joins.
+
+    A dimension that passes the size check is broadcast, and the facts stay where they are. Otherwise the
+    join is salted: the facts of a hot key go to ``SALTS`` tasks by the partition they come from, which
+    spreads identical rows too, and adaptive execution splits any task that is still too large.
+    """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on shared column names in which null equals null."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

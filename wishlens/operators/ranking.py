@@ -1,0 +1,54 @@
+"""Ranks and top rows. Text sorts by code point, and nulls always sort last."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wishlens.functions.expressions import ColumnOrName
+from wishlens.operators.joins import join_null_safe
+from wishlens.sources.scratch import materialize
+
+
+def ascending(*columns: ColumnOrName) -> list[Column]:
+    """An ascending order on the columns, nulls last."""
+    return [F.asc_nulls_last(column) for column in columns]
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[Column], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
+
+    For counts up to 1,000 Spark keeps only each task's best rows before the shuffle (a partial
+    ``WindowGroupLimit``), so a hot group arrives as a few rows per task and never as a whole.
+    """
+    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(f"`{rank}` <= {count}")
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[Column]) -> DataFrame:
+    """The first row of each group, reduced within each task before the shuffle."""
+    return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def position(*order: ColumnOrName) -> Column:
+    """1, 2, ... over all rows, in one task. Only for tables bounded by the rules, the calendar or a limit."""
+    return F.row_number().over(Window.orderBy(*order))
+
+
+def rank_by(rows: DataFrame, order: Sequence[Column], rank: str, within: Sequence[str] = ()) -> DataFrame:
+    """Number any amount of rows 1, 2, ... in ``order``, overall or within groups.
+
+    The rows are cut into ranges that are numbered in parallel, and each range is then shifted by the sizes
+    of those before it. The ranges are stored first, because their borders come from a sample.
+    """
+    ranged = materialize(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
+    keys = [*within, "_range"]
+    earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(*keys).count().select(*keys, F.zeroifnull(F.sum("count").over(earlier)).alias("_offset"))
+    )
+    numbered = ranged.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    shifted = join_null_safe(numbered, offsets, keys).withColumn(rank, F.expr(f"int(`{rank}` + _offset)"))
+    return shifted.drop("_range", "_offset")

@@ -1,0 +1,53 @@
+"""The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or the local disk."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def last_name(self, pattern: str) -> str | None:
+        """The alphabetically last entry that matches a glob, if there is any."""
+        found = self._files.globStatus(self._entry(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob, in alphabetical order."""
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._entry(pattern)) or []]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Add a small file, which appears whole or not at all. An existing file is never replaced."""
+        draft, final = self._entry(f".{uuid.uuid4().hex}.draft"), self._entry(name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise FileExistsError(f"{self.location}/{name}")
+
+    def create_until_exit(self) -> None:
+        """Make this folder, which must be new, and have it removed when the application ends."""
+        folder = self._path(self.location)
+        if self._files.exists(folder):
+            raise FileExistsError(self.location)
+        self._files.mkdirs(folder)
+        self._files.deleteOnExit(folder)
+
+    def _entry(self, name: str):
+        return self._path(self.location, name)

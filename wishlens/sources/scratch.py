@@ -1,0 +1,62 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+
+import functools
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from wishlens.sources.folders import Folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wishlens-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path for output that is needed only until the application ends."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute the rows now and read them back from a scratch table.
+
+    This cuts the lineage, lets several consumers share one computation, and gives the planner the real size
+    of the rows when it decides whether to broadcast them.
+    """
+    path = scratch_path(frame.sparkSession, "rows")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, and the values of some aggregates over the stored rows."""
+    stored = materialize(frame)
+    return stored, stored.agg(*(total.alias(name) for name, total in totals.items())).first().asDict()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for several passes over them. Lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@functools.cache
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    folder = Folder(spark, f"{parent.rstrip('/')}/wishlens-{uuid.uuid4().hex}")
+    folder.create_until_exit()
+    return folder.location
