@@ -5,8 +5,10 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from wishlens.plans.sql import definition
 from wishlens.sources.inputs import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -22,6 +24,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def defined_rows(name: str, data_dir: str) -> pd.DataFrame:
+    """The rows of a relation by its SQL definition."""
+    relation = connect(data_dir).sql(definition(name))
+    return pd.DataFrame(_in_order(relation.fetchall()), columns=relation.columns)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Both hold the same rows equally often. Floats may differ by the noise of summing in another order."""
     actual, expected = _in_order(actual), _in_order(expected)

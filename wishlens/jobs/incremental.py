@@ -85,6 +85,10 @@ class MonthlySentiment:
         self._terms = terms
         self._brands = brands
 
+    def exists(self) -> bool:
+        """Whether a full load has been completed."""
+        return self._mart.exists()
+
     def start(self, raw: DataFrame) -> None:
         """Replace all three tables from a full load."""
         self.reviews.start(raw)

@@ -89,8 +89,7 @@ def _predict_themes(model: PipelineModel, tokenized: DataFrame) -> DataFrame:
 
 def _fit_negative(training: DataFrame) -> PipelineModel:
     hasher = _hasher()
-    # The metadata declares both classes, even if the training rows hold only one.
-    label = F.col("is_negative").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
+    label = F.col("is_negative").cast("double").alias("label")
     # Standardised features would give a rare token as much say as a common one.
     learner = LogisticRegression(maxIter=20, regParam=0.001, standardization=False)
     with cached(hasher.transform(with_tokens(training, "review_text")).select("features", label)) as examples:

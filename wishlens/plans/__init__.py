@@ -2,3 +2,33 @@
 
 Queries that keep tables take a third argument, ``target``. Without it they work in scratch space.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+AREAS = (
+    "warehouse",
+    "dashboard",
+    "quality",
+    "pages",
+    "catalog",
+    "market",
+    "estimates",
+    "learning",
+    "incremental",
+    "streams",
+)
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the areas' modules, by name."""
+    modules = (importlib.import_module(f"{__name__}.{area}") for area in AREAS)
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

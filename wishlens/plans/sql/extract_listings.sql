@@ -23,20 +23,20 @@ WITH marked AS (
             ELSE regexp_extract(lines[1], ' - (.*)\]\(', 1)
         END AS raw_name,
         CASE layout
-            WHEN 'editorial' THEN [l FOR l IN lines IF l ~ '\$[\d,]+\.\d\d']
+            WHEN 'editorial' THEN [l FOR l IN lines IF regexp_full_match(l, '\$[\d,]+\.\d\d')]
             WHEN 'grid' THEN [split_part(l, 'New price', -1) FOR l IN lines
-                IF l ~ 'Old price.*New price\$[\d,]+\.\d\d']
+                IF regexp_full_match(l, 'Old price.*New price\$[\d,]+\.\d\d')]
             WHEN 'tile' THEN [split_part(l, '**', 2) FOR l IN lines
-                IF l ~ '\*\*\$[\d,]+\.\d\d( - \$[\d,]+\.\d\d)?\*\*.*']
+                IF regexp_full_match(l, '\*\*\$[\d,]+\.\d\d( - \$[\d,]+\.\d\d)?\*\*.*')]
         END AS prices,
         [l FOR l IN lines[2:] IF trim(l, ' ') != ''][1] AS next_line,
-        [l FOR l IN lines IF l ~ '([\d.]+K?|[\d.]+\([\d.]+K?\))\\\\'][1] AS count_line
+        [l FOR l IN lines IF regexp_full_match(l, '([\d.]+K?|[\d.]+\([\d.]+K?\))\\\\')][1] AS count_line
     FROM cards
 )
 SELECT source, snapshot_date, card_line AS line_number, layout,
     regexp_replace(trim(raw_name, ' '), ' +', ' ', 'g') AS name,
     CASE
-        WHEN layout = 'tile' OR trim(next_line, ' ') ~ '\[.*|.*:|One size only' THEN NULL
+        WHEN layout = 'tile' OR regexp_full_match(trim(next_line, ' '), '\[.*|.*:|One size only') THEN NULL
         WHEN layout = 'editorial' AND next_line = prices[1] THEN NULL
         WHEN layout = 'grid' AND next_line LIKE 'Old price%New price' || prices[1] THEN NULL
         ELSE trim(next_line, ' ')
