@@ -55,7 +55,6 @@ def test_clusters_recover_the_themes_without_seeing_them(spark, sample_dir, tmp_
     assert result.text_id.is_unique and sorted(result.review_count) == sorted(wishes.review_text.value_counts())
     assert set(result.cluster_id) <= set(range(20)) and result.cluster_id.nunique() >= 15
     counts = pd.crosstab(result.cluster_id, result.desire_category, normalize=True)
-    print("purity", counts.max(axis=1).sum(), counts.sum().max())
     assert counts.max(axis=1).sum() >= counts.sum().max() + 0.2
     described = read_table(spark, f"{tmp_path}/desire_clusters").toPandas().set_index("cluster_id")
     assert described.text_count.to_dict() == result.cluster_id.value_counts().to_dict()
@@ -68,7 +67,6 @@ def test_learnt_themes_agree_with_the_rules_on_held_out_wishes(spark, sample_dir
     held_out, unthemed = result.query("split == 'test'"), result.query("split == 'unthemed'")
     assert len(held_out) + len(unthemed) == len(result) and result.confidence.between(0, 1).all()
     assert set(held_out.text_id.str[0]) == set("012") and unthemed.rule_theme.isna().all()
-    print("accuracy", (held_out.predicted_theme == held_out.rule_theme).mean(), result.groupby("split").confidence.mean())
     assert (held_out.predicted_theme == held_out.rule_theme).mean() >= 0.7
 
     later = table(spark, "review_text string", [("I wish it were better for sunny walks",), (None,)])
@@ -84,7 +82,6 @@ def test_negative_model_ranks_and_is_calibrated_on_held_out_reviews(spark, sampl
     assert Counter(result.review_id) == Counter(key for key in usable.review_id if key[0] in "012")
     negatives = result.is_negative.sum()
     pairs_in_order = result.score.rank()[result.is_negative].sum() - negatives * (negatives + 1) / 2
-    print("auc", pairs_in_order / (negatives * (len(result) - negatives)), result.score.mean(), result.is_negative.mean())
     assert pairs_in_order / (negatives * (len(result) - negatives)) >= 0.85
     assert result.score.mean() == pytest.approx(result.is_negative.mean(), abs=0.03)
 
@@ -105,6 +102,12 @@ def test_no_theme_is_proposed_without_anything_to_learn_from(spark, tmp_path):
     assert row[1:] == ("unthemed", None, None, None)
 
 
+def test_a_single_known_theme_is_proposed_for_everything(spark, tmp_path):
+    facts, _ = star_schema(spark, [review("I wish for more"), *(review(f"Needs SPF {factor}") for factor in range(9))])
+    proposed = classifiers.learned_theme_labels(facts, TERMS, str(tmp_path))
+    assert set(proposed.select("predicted_theme", "confidence").collect()) == {("Sun", 1.0)}
+
+
 @pytest.mark.parametrize(
     "query", [learning.cluster_desires, learning.learned_theme_labels, learning.negative_review_model]
 )
@@ -123,7 +126,6 @@ def test_forecast_beats_the_mean_of_the_last_year(spark, sample_dir):
     backtest = result[result.review_month < day("2026-01-01")]
     last_year = wishes[wishes.review_date.between(day("2024-10-01"), day("2025-09-30"))].desire_category.value_counts()
     error = (backtest.forecast - backtest.actual_count).abs().sum()
-    print("error", error, backtest.actual_count.sum())
     assert error <= backtest.actual_count.sum() / 2
     assert error < (backtest.desire_category.map(last_year / 12) - backtest.actual_count).abs().sum()
 
@@ -153,12 +155,21 @@ def test_topics_separate_what_two_brands_are_blamed_for(spark):
     assert result.groupby("brand_key").topic_weight.sum().to_list() == pytest.approx([1, 1])
 
 
-def test_suggestions_find_a_planted_misspelling_and_synonym(spark):
-    frames = ["I wish it had {} for summer", "Add some {} to it", "Without {} it is useless"]
-    texts = [frame.format(word) for frame in frames for word in ("sunscreen", "sunscren", "sunblock", "spf")]
-    others = ["My cat likes the box", "My dog likes the box", "", None]
-    reviews = table(spark, "review_text string", [(text,) for text in texts + others])
+def test_suggestions_find_a_planted_misspelling_and_a_related_word(spark):
+    texts = {
+        "It has no sunscreen for the beach. My cat likes it.": 6,
+        "It has no sunscren for the beach.": 1,
+        "It has no sunscrene for it. It has no handle for it.": 1,
+        "My cat likes it.": 9,
+        "": 1,
+        None: 1,
+    }
+    reviews = table(spark, "review_text string", [(text,) for text in Counter(texts).elements()])
 
-    result = suggestions.rule_term_suggestions(reviews, TERMS).select("desire_category", "kind", "suggested_term")
+    result = suggestions.rule_term_suggestions(reviews, TERMS)
 
-    assert sorted(map(tuple, result.collect())) == [("Sun", "misspelling", "sunscren"), ("Sun", "related", "sunblock")]
+    assert sorted(result.select("kind", "suggested_term", "nearest_term", "new_matches").collect()) == [
+        ("misspelling", "sunscren", "sunscreen", 1),
+        ("misspelling", "sunscrene", "sunscreen", 1),
+        ("related", "beach", "sunscreen", 1),
+    ]

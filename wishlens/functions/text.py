@@ -1,8 +1,7 @@
 """Words, phrases and other views of a text."""
 
-import unicodedata
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,11 +46,11 @@ def calendar_date(text: Column) -> Column:
 def fold_spelling(name: ColumnOrName) -> Column:
     """A name in lower case without its accents, spaces and punctuation.
 
-    Spark has no Unicode normalisation, so that step runs in Python. Apply it to distinct names only.
+    Spark has no Unicode normalisation, so that step runs in Arrow. Apply it to distinct names only.
     """
 
-    @F.pandas_udf("string")
-    def decompose(names: pd.Series) -> pd.Series:
-        return names.map(lambda value: unicodedata.normalize("NFD", value), na_action="ignore")
+    @F.arrow_udf("string")
+    def decompose(names: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(names, "NFD")
 
     return F.array_join(words(decompose(name)), "")

@@ -12,7 +12,6 @@ from wishlens.jobs.parallel import for_each
 from wishlens.operators import marts, staging, star
 from wishlens.operators.quality import Check, Domain
 from wishlens.rules import BrandRules, TermRules
-from wishlens.sources.scratch import materialize
 from wishlens.sources.tables import StoredTable, register_views
 
 VIEWS = ("stg_reviews", "stg_products", "stg_catalog")
@@ -82,13 +81,13 @@ def build_tables(
     Reviews are deduplicated and labelled once: the marts read the stored fact, without its texts. Tables that
     ``run_id`` has already written are kept, so a run that is started again goes on where it stopped.
     """
-    products = materialize(staging.stg_products(raw_reviews))
-    schema = {
+    stored = store_all({"dim_products": star.dim_products(staging.stg_products(raw_reviews), brands)}, target, run_id)
+    products = stored["dim_products"].withColumnRenamed("brand", "brand_name")
+    of_products = {
         "fct_reviews": star.fct_reviews(staging.stg_reviews(raw_reviews), products, terms, brands),
-        "dim_products": star.dim_products(products, brands),
         "dim_brands": star.dim_brands(products, brands),
     }
-    stored = store_all(schema, target, run_id)
+    stored |= store_all(of_products, target, run_id)
     facts, dim_products, dim_brands = stored["fct_reviews"], stored["dim_products"], stored["dim_brands"]
     summaries = {
         "whitespace_summary": marts.whitespace_summary(facts),

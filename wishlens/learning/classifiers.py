@@ -1,19 +1,20 @@
 """Text classifiers that learn from the rules and the ratings, to reach reviews that the keywords miss."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wishlens.functions.terms import blank_terms, lowered
-from wishlens.learning.features import wish_texts, with_tokens
+from wishlens.functions.text import words
+from wishlens.learning.features import wish_texts
 from wishlens.rules import TermRules
 from wishlens.sources.models import save_model
 from wishlens.sources.scratch import cached, materialize_with_totals
 
-HASHED_FEATURES = 2**16
+HASHED_FEATURES = 2**14
 
 
 def is_held_out(hex_id: str) -> Column:
@@ -31,7 +32,7 @@ def learned_theme_labels(facts: DataFrame, terms: TermRules, model_folder: str)
     )
     unseen = texts.where("split != 'train'")
     if not totals["training"]:
-        return unseen.selectExpr("* EXCEPT (tokens)", "string(NULL) AS predicted_theme", "double(NULL) AS confidence")
+        return unseen.drop("tokens").selectExpr("*", "string(NULL) AS predicted_theme", "double(NULL) AS confidence")
     model = _fit_themes(texts.where("split = 'train'"))
     save_model(facts.sparkSession, model, model_folder)
     return _predict_themes(model, unseen)
@@ -53,44 +54,41 @@ def negative_review_model(reviews: DataFrame, model_folder: str) -> DataFrame:
     unseen = rated.where("held_out")
     if not totals["training"]:
         return unseen.select("review_id", "is_negative", F.lit(0.5).alias("score"))
-    model = _fit_negative(rated.where("NOT held_out"))
+    examples = _word_tokens(rated.where("NOT held_out")).withColumn("label", F.expr("double(is_negative)"))
+    model = PipelineModel(_fit(examples, penalty=0.1))
     save_model(reviews.sparkSession, model, model_folder)
     return score_negative(model, unseen).select("review_id", "is_negative", "score")
 
 
 def score_negative(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """Add ``score``, the chance that a review is negative, with a saved model."""
-    scored = model.transform(with_tokens(reviews, "review_text"))
+    scored = model.transform(_word_tokens(reviews))
     return scored.select(*reviews.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
-def _hasher() -> HashingTF:
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+def _word_tokens(reviews: DataFrame) -> DataFrame:
+    return reviews.withColumn("tokens", words(F.expr("coalesce(review_text, '')")))
 
 
 def _context_tokens(reviews: DataFrame, terms: TermRules) -> DataFrame:
-    """Tokens without the theme terms, so that the model learns their context instead of the rules again."""
-    texts = reviews.withColumn("_text", lowered("review_text"))
-    return with_tokens(texts, blank_terms("_text", terms.all_theme_terms)).drop("_text")
+    """The words around the theme terms, so that the model learns their context and not the rules again."""
+    texts = reviews.withColumn("_text", lowered(F.expr("coalesce(review_text, '')")))
+    return texts.withColumn("tokens", words(blank_terms("_text", terms.all_theme_terms))).drop("_text")
+
+
+def _fit(examples: DataFrame, penalty: float) -> list[Transformer]:
+    """The stages of a logistic regression of ``label`` on which ``tokens`` are present."""
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    with cached(hasher.transform(examples).select("features", "label")) as vectors:
+        return [hasher, LogisticRegression(regParam=penalty, tol=1e-4).fit(vectors)]
 
 
 def _fit_themes(training: DataFrame) -> PipelineModel:
-    hasher = _hasher()
     indexer = StringIndexer(inputCol="rule_theme", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    classifier = NaiveBayes(smoothing=0.1).fit(hasher.transform(indexer.transform(training)))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_theme", labels=indexer.labels)
-    return PipelineModel([hasher, classifier, namer])
+    return PipelineModel([*_fit(indexer.transform(training), penalty=0.05), namer])
 
 
 def _predict_themes(model: PipelineModel, tokenized: DataFrame) -> DataFrame:
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     return model.transform(tokenized).select(*tokenized.drop("tokens").columns, "predicted_theme", confidence)
-
-
-def _fit_negative(training: DataFrame) -> PipelineModel:
-    hasher = _hasher()
-    label = F.col("is_negative").cast("double").alias("label")
-    # Standardised features would give a rare token as much say as a common one.
-    learner = LogisticRegression(maxIter=20, regParam=0.001, standardization=False)
-    with cached(hasher.transform(with_tokens(training, "review_text")).select("features", label)) as examples:
-        return PipelineModel([hasher, learner.fit(examples)])

@@ -24,12 +24,12 @@ def cluster_desires(facts: DataFrame, terms: TermRules, clusters: int = 20, seed
     Those are the words of the sentences that voice the wish, without the wish language itself, so that groups
     form around what is asked for. The theme rules play no part.
     """
-    wishing = F.array_join(matching_elements("sentences", terms.desire), " ")
     wish_language = {word for term in terms.desire for word in term.split()[:1]}
+    wished_for = content_words(F.array_join(matching_elements("sentences", terms.desire), " "), wish_language)
     texts, totals = materialize_with_totals(
         wish_texts(facts)
         .withColumn("sentences", sentences(F.lower("review_text")))
-        .select("text_id", "review_count", "desire_category", content_words(wishing, wish_language).alias("words")),
+        .select("text_id", "review_count", "desire_category", wished_for.alias("words")),
         texts=F.count("*"),
     )
     if not totals["texts"]:

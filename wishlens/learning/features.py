@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wishlens.functions.expressions import ColumnOrName, nested_literal
-from wishlens.functions.text import phrases, words
 
 
 def wish_texts(facts: DataFrame) -> DataFrame:
@@ -16,12 +15,6 @@ def wish_texts(facts: DataFrame) -> DataFrame:
     return texts.withColumn("text_id", F.md5("review_text"))
 
 
-def with_tokens(rows: DataFrame, text: ColumnOrName) -> DataFrame:
-    """Add ``tokens``: the distinct words and word pairs of a text, none for a null text."""
-    worded = rows.withColumn("_words", words(F.coalesce(text, F.lit(""))))
-    return worded.withColumn("tokens", F.array_union("_words", phrases("_words", 2))).drop("_words")
-
-
 def content_words(text: ColumnOrName, ignore: Iterable[str] = ()) -> Column:
     """The distinct words of two or more letters, without English stop words."""
     stop_words = nested_literal([*StopWordsRemover.loadDefaultStopWords("english"), *ignore], "array<string>")

@@ -1,62 +1,113 @@
-"""Candidates for new theme terms: wordings that reviewers use in the same places as the existing terms."""
+"""Candidates for new theme terms, learnt from how reviewers use words."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wishlens.functions.terms import matches_any, matching_terms
-from wishlens.functions.text import words
+from wishlens.functions.text import sentences, words
+from wishlens.learning.features import content_words
 from wishlens.operators.ranking import first_per_group, top_per_group
 from wishlens.rules import MatchMode, TermRules
 from wishlens.sources.scratch import materialize
 
+MIN_SCORE = 0.3
 
-def rule_term_suggestions(
-    reviews: DataFrame, terms: TermRules, count: int = 10, min_uses: int = 2, min_similarity: float = 0.3
-) -> DataFrame:
-    """For each theme, the best ``count`` misspellings of its terms and the best ``count`` related wordings.
+# A related word has to be seen this often before its share means anything.
+MIN_SENTENCES = 5
 
-    A wording is a word or a word pair that no theme term matches yet. Its profile is how often it stands
-    between each two neighbouring words, and ``similarity`` is the Bhattacharyya coefficient of that profile and
-    the nearest term's. Wordings are compared only with the terms, never with each other, so the rule table
-    bounds the partners of each.
+# A wording that is not this many times rarer than a similar term is a word of its own, and no slip.
+SLIP_RARITY = 3
+
+_CANDIDATE = ["desire_category", "suggested_term", "nearest_term", "score", "new_matches"]
+_NEIGHBOURS = {"before": -1, "next": 1, "after": 2}
+
+
+def rule_term_suggestions(reviews: DataFrame, terms: TermRules, count: int = 10) -> DataFrame:
+    """For each theme, the best ``count`` suggestions of each ``kind`` among wordings that no term matches yet.
+
+    A ``related`` word is used in the same sentences as the theme's terms, and its ``score`` is the share of its
+    sentences that have such a term. A ``misspelling`` is used in a term's place, between the same neighbours,
+    and is spelt almost like it; its score is the overlap of the two distributions of neighbours. ``new_matches``
+    is how often the suggestion would fire where the theme's terms do not.
     """
-    usage = materialize(_usage(reviews))
-    wordings = materialize(usage.groupBy("wording").agg(F.sum("count").alias("uses")).where(F.col("uses") >= min_uses))
-    weight = F.expr("sqrt(count / uses)")
-    known = usage.join(F.broadcast(_term_wordings(wordings, terms)), "wording").select(
-        "context", "desire_category", "term", F.col("wording").alias("term_wording"), weight.alias("term_weight")
+    said = materialize(
+        reviews.select(F.explode(sentences(F.lower("review_text"))).alias("sentence"))
+        .groupBy("sentence")
+        .count()
+        .withColumn("terms", matching_terms("sentence", terms.all_theme_terms, MatchMode.WORD_START))
     )
-    unknown = usage.join(wordings.where(~matches_any("wording", terms.all_theme_terms)), "wording")
-    similar = (
-        unknown.join(known, "context")
-        .groupBy("desire_category", "wording", "uses", "term", "term_wording")
-        .agg(F.round(F.sum(weight * F.col("term_weight")), 6).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-        # One slip of the finger, or two swapped letters in a longer wording.
-        .withColumn("is_misspelling", F.expr("levenshtein(wording, term_wording) <= IF(length(wording) > 5, 2, 1)"))
+    related = _related_words(said, terms).select(*_CANDIDATE, F.lit("related").alias("kind"))
+    misspelt = _misspellings(said, terms).select(*_CANDIDATE, F.lit("misspelling").alias("kind"))
+    useful = related.unionByName(misspelt).where(
+        (F.col("score") >= MIN_SCORE)
+        & (F.col("new_matches") > 0)
+        & ~matches_any("suggested_term", terms.all_theme_terms)
     )
-    nearest = first_per_group(
-        similar, ["desire_category", "wording"], [F.desc("is_misspelling"), F.desc("similarity"), F.asc("term")]
-    ).withColumn("kind", F.expr("IF(is_misspelling, 'misspelling', 'related')"))
-    # A wording that was seen twice can match a profile by chance, and would add little to the rules.
-    promise = [F.desc(F.expr("similarity * ln(1 + uses)")), F.asc("wording")]
-    return top_per_group(nearest, ["desire_category", "kind"], promise, count, "suggestion_rank").selectExpr(
-        "desire_category", "kind", "suggestion_rank", "wording AS suggested_term", "term AS nearest_term", "similarity", "uses"
+    once_per_theme = first_per_group(
+        useful.withColumn("score", F.round("score", 4)),
+        ["desire_category", "suggested_term"],
+        [F.asc("kind"), F.desc("score"), F.asc("nearest_term")],
     )
+    promise = [F.desc(F.expr("score * ln(1 + new_matches)")), F.asc("suggested_term")]
+    best = top_per_group(once_per_theme, ["desire_category", "kind"], promise, count, "suggestion_rank")
+    return best.select("desire_category", "kind", "suggestion_rank", *_CANDIDATE[1:])
 
 
-def _usage(reviews: DataFrame) -> DataFrame:
-    """(wording, context, count) over the distinct texts, a context being the hash of the two neighbours."""
+def _related_words(said: DataFrame, terms: TermRules) -> DataFrame:
+    uses = materialize(
+        said.select(F.explode(content_words("sentence")).alias("suggested_term"), "terms", "count")
+        .groupBy("suggested_term", "terms")
+        .agg(F.sum("count").alias("count"))
+    )
+    totals = uses.groupBy("suggested_term").agg(F.sum("count").alias("sentences"))
+    themes = terms.theme_table(said.sparkSession).groupBy("desire_category").agg(F.collect_set("term").alias("own"))
+    # A sentence with several terms of one theme counts once, under the first of them.
+    together = (
+        uses.withColumn("term", F.explode("terms"))
+        .join(F.broadcast(themes.withColumn("term", F.explode("own"))), "term")
+        .where("term = get(array_intersect(terms, own), 0)")
+        .groupBy("suggested_term", "desire_category", "term")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("suggested_term", "desire_category")
+        .agg(F.sum("count").alias("shared"), F.min_by("term", F.expr("struct(-count, term)")).alias("nearest_term"))
+    )
+    return together.join(totals.where(F.col("sentences") >= MIN_SENTENCES), "suggested_term").withColumns(
+        {"score": F.expr("shared / sentences"), "new_matches": F.expr("sentences - shared")}
+    )
+
+
+def _misspellings(said: DataFrame, terms: TermRules) -> DataFrame:
+    """Wordings are compared only with the terms, never with each other, so the rules bound their partners."""
+    usage = materialize(_usage(said))
+    wordings = materialize(usage.groupBy("wording").agg(F.sum("count").alias("uses")))
+    of_terms = usage.join(F.broadcast(_term_wordings(wordings, terms)), "wording").selectExpr(
+        "context", "desire_category", "term", "wording AS correct", "uses AS term_uses", "count AS term_count"
+    )
+    # A swap of two letters counts as two edits, but leaves the same letters.
+    one_slip = """
+        CASE levenshtein(wording, correct, 2)
+            WHEN 1 THEN true
+            WHEN 2 THEN sort_array(split(wording, '')) = sort_array(split(correct, ''))
+        END
+    """
     return (
-        reviews.select("review_text")
-        .distinct()
-        .select(words("review_text").alias("words"))
-        .selectExpr("words", "posexplode_outer(words) AS (index, word)")
-        .selectExpr("get(words, index - 1) AS before", "word", "get(words, index + 1) AS next", "get(words, index + 2) AS after")
-        .groupBy("before", "word", "next", "after")
-        .count()
+        usage.join(of_terms, "context")
+        .where(one_slip)
+        .join(wordings, "wording")
+        .where(F.col("uses") * SLIP_RARITY <= F.col("term_uses"))
+        .groupBy("desire_category", F.expr("wording AS suggested_term"), F.expr("term AS nearest_term"))
+        .agg(F.expr("sum(sqrt(count / uses * term_count / term_uses)) AS score"), F.max("uses").alias("new_matches"))
+    )
+
+
+def _usage(said: DataFrame) -> DataFrame:
+    """(wording, context, count) for words and word pairs, a context being the hash of the two neighbours."""
+    return (
+        said.select("count", words("sentence").alias("words"))
+        .selectExpr("*", "posexplode_outer(words) AS (index, word)")
+        .withColumns({name: F.expr(f"get(words, index + {step})") for name, step in _NEIGHBOURS.items()})
         .selectExpr("before", "count", "stack(2, word, next, concat(word, ' ', next), after) AS (wording, behind)")
-        .where("wording NOT RLIKE '[0-9]'")
+        .where("wording IS NOT NULL")
         .groupBy("wording", F.expr("xxhash64(coalesce(before, ''), coalesce(behind, '')) AS context"))
         .agg(F.sum("count").alias("count"))
     )
@@ -64,8 +115,8 @@ def _usage(reviews: DataFrame) -> DataFrame:
 
 def _term_wordings(wordings: DataFrame, terms: TermRules) -> DataFrame:
     """The commonest wording of each term of one or two words, such as "irritation" for "irritat"."""
-    matched = wordings.withColumn(
-        "term", F.explode(matching_terms("wording", terms.all_theme_terms, MatchMode.WORD_START))
-    ).where(F.size(words("term")) == F.size(words("wording")))
-    commonest = first_per_group(matched, ["term"], [F.desc("uses"), F.asc("wording")])
+    starting_a_word = F.explode(matching_terms("wording", terms.all_theme_terms, MatchMode.WORD_START))
+    matched = wordings.where(F.col("uses") >= SLIP_RARITY).withColumn("term", starting_a_word)
+    whole = matched.where(F.size(words("term")) == F.size(words("wording")))
+    commonest = first_per_group(whole, ["term"], [F.desc("uses"), F.asc("wording")])
     return commonest.join(terms.theme_table(wordings.sparkSession), "term")

@@ -50,7 +50,8 @@ def review_reconciliation(raw: DataFrame, products: DataFrame, terms: TermRules,
         F.struct(F.lit(number).alias("stage_no"), F.lit(name).alias("stage"), F.expr(total).alias("row_count"))
         for number, (name, total) in enumerate(_STAGES.items(), start=1)
     )
-    counts = label_reviews(reviews, terms).agg(F.array(*stages).alias("stages")).selectExpr("inline_outer(stages)")
+    totals = label_reviews(reviews, terms, theme_if="desire_flag").agg(F.array(*stages).alias("stages"))
+    counts = totals.select(F.inline_outer("stages"))
     previous = F.lag("row_count").over(Window.orderBy("stage_no"))
     return counts.withColumn("dropped", F.zeroifnull(previous - F.col("row_count")))
 

@@ -7,6 +7,7 @@ from wishlens.functions import signals
 from wishlens.functions.brands import focal_flag
 from wishlens.functions.expressions import ColumnOrName, literal_table
 from wishlens.functions.terms import lowered, matching_terms
+from wishlens.operators.joins import join_dimension
 from wishlens.operators.marts import focal_cohort
 from wishlens.operators.pages import latest_snapshots
 from wishlens.operators.ranking import top_per_group
@@ -31,9 +32,14 @@ def peer_sources(registry: DataFrame, peers: DataFrame) -> DataFrame:
     return branded_sources(registry).join(keys, "brand_key", "left_semi")
 
 
+def pages_of(snapshots: DataFrame, sources: DataFrame) -> DataFrame:
+    """All snapshots of the given sources, with their brands."""
+    return join_dimension(snapshots, sources, "source")
+
+
 def current_pages(snapshots: DataFrame, sources: DataFrame) -> DataFrame:
     """The latest snapshot of each of the given sources, with its brand. Older pages are never parsed."""
-    return latest_snapshots(snapshots.join(sources, "source"))
+    return latest_snapshots(pages_of(snapshots, sources))
 
 
 def price_ladder(listings: DataFrame, terms: TermRules) -> DataFrame:

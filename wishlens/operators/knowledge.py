@@ -1,6 +1,6 @@
 """Market context from the page archive: the pages most relevant to each theme, and what they say."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wishlens.functions.terms import lowered, matching_terms
@@ -8,6 +8,7 @@ from wishlens.functions.text import lines, sentences, words
 from wishlens.operators.pages import SNAPSHOT_KEY, is_error_page, snapshot_file_name
 from wishlens.operators.ranking import first_per_group, top_per_group
 from wishlens.rules import MatchMode, TermRules
+from wishlens.sources.scratch import materialize_with_totals
 
 # The usual BM25 constants: how soon repeats of a word stop counting, and how much a page's length does.
 SATURATION = 1.2
@@ -23,32 +24,25 @@ _LINK = r"!?\[([^\[\]]*)\]\([^()]*\)"
 def search_snapshots(pages: DataFrame, terms: TermRules, count: int = 10) -> DataFrame:
     """The pages with the best BM25 score for the words of each theme's terms.
 
-    Words outside the searches are dropped before the shuffle. The searches and the weights of their words
-    are bounded by the rule table, and broadcast.
+    The pages are read once. All words outside the searches are counted as one, the null word, so only a few
+    rows per page are shuffled. The rule table bounds the searches and their weights, which are broadcast.
     """
-    searches = terms.theme_table(pages.sparkSession).select("desire_category", F.explode(words("term")).alias("word")).distinct()
-    worded = pages.select(*SNAPSHOT_KEY, words("content").alias("words")).withColumn("length", F.size("words"))
-    occurrences = (
-        worded.withColumn("word", F.explode_outer("words"))
-        .join(F.broadcast(searches), "word", "left_semi")
-        .groupBy(*SNAPSHOT_KEY, "length", "word")
-        .agg(F.count("*").alias("times"))
-    )
-    corpus = worded.agg(F.struct(F.count("*").alias("pages"), F.avg("length").alias("mean_length")))
-    weights = (
-        occurrences.groupBy("word")
-        .agg(F.count_if(F.col("times") > 0).alias("holders"))
-        .withColumn("corpus", corpus.scalar())
-        .join(searches, "word")
-        .selectExpr(
-            "word",
-            "desire_category",
-            "corpus.mean_length",
-            "ln(1 + (corpus.pages - holders + 0.5D) / (holders + 0.5D)) AS rarity",
-        )
+    rules = terms.theme_table(pages.sparkSession)
+    searches = rules.select("desire_category", F.explode(words("term")).alias("word")).distinct()
+    occurrences, corpus = materialize_with_totals(
+        pages.select(*SNAPSHOT_KEY, F.explode_outer(words("content")).alias("token"))
+        .join(F.broadcast(searches.select("word").distinct()), F.expr("token = word"), "left")
+        .groupBy(*SNAPSHOT_KEY, "word")
+        .agg(F.count("token").alias("times"))
+        .withColumn("length", F.sum("times").over(Window.partitionBy(*SNAPSHOT_KEY))),
+        pages=F.count_distinct(*SNAPSHOT_KEY),
+        mean_length=F.zeroifnull(F.try_divide(F.sum("times"), F.count_distinct(*SNAPSHOT_KEY))),
     )
+    holders = F.count("*")
+    rarity = F.log1p((corpus["pages"] - holders + 0.5) / (holders + 0.5))
+    weights = occurrences.groupBy("word").agg(rarity.alias("rarity")).join(searches, "word")
     times = F.col("times")
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.expr("length / mean_length"))
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / corpus["mean_length"])
     scores = (
         occurrences.join(F.broadcast(weights), "word")
         .groupBy("desire_category", *SNAPSHOT_KEY)

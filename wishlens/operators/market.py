@@ -71,18 +71,22 @@ def merged_brand_benchmarks(
     )
 
 
-def category_unmet_demand(facts: DataFrame, products: DataFrame, terms: TermRules) -> DataFrame:
+def category_unmet_demand(facts: DataFrame, products: DataFrame, terms: TermRules, brands: BrandRules) -> DataFrame:
     """Wishes by product category and price tier, with a subtotal per category and a grand total."""
     segments = products.withColumn("name", lowered("product_name")).select(
-        "product_id", signals.product_category("name", terms).alias("category"), "price_tier"
+        "product_id",
+        signals.product_category("name", terms).alias("category"),
+        "price_tier",
+        focal_flag("brand_name", brands).alias("is_focal"),
     )
     counts = ["review_count", "desire_count", "focal_desire_count"]
     sums = [F.sum(name).alias(name) for name in counts]
     levels = [["category", "price_tier", "theme"], ["category", "theme"], ["theme"]]
     return (
         facts.groupBy("product_id", marts.wish_theme().alias("theme"))
-        .agg(*marts.review_totals(), F.expr("count_if(desire_flag AND is_focal) AS focal_desire_count"))
+        .agg(*marts.review_totals())
         .join(segments, "product_id")
+        .withColumn("focal_desire_count", F.expr("IF(is_focal, desire_count, 0)"))
         .groupingSets(levels, *levels[0])
         .agg(*sums)
         .groupBy("category", "price_tier")

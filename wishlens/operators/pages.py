@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wishlens.functions.expressions import ColumnOrName
 from wishlens.functions.text import calendar_date, fingerprint, lines
+from wishlens.operators.joins import join_dimension
 from wishlens.operators.ranking import first_per_group
 
 SNAPSHOT_KEY = ("source", "snapshot_date")
@@ -110,4 +111,4 @@ def source_health(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def _with_url(pages: DataFrame, registry: DataFrame) -> DataFrame:
-    return pages.join(registry.select("source", "url"), "source", "left")
+    return join_dimension(pages, registry.select("source", "url"), "source", "left")

@@ -54,13 +54,9 @@ def stg_ratings(raw: DataFrame) -> DataFrame:
 
     For jobs that never read the text: it is replaced by a fingerprint before the shuffle.
     """
-    keyed = raw.withColumn("review_id", surrogate_key(*REVIEW_KEY))
-    return (
-        keyed.withColumn("review_text", fingerprint("review_text"))
-        .groupBy("review_id", *REVIEW_KEY)
-        .agg(F.min("rating").alias("rating"))
-        .withColumn("review_date", review_date("submission_time"))
-        .select("review_id", "product_id", "author_id", "rating", "review_date")
+    keyed = raw.withColumns({"review_id": surrogate_key(*REVIEW_KEY), "review_text": fingerprint("review_text")})
+    return first_per_group(keyed, REVIEW_KEY, ascending("rating")).select(
+        "review_id", "product_id", "author_id", "rating", review_date("submission_time").alias("review_date")
     )
 
 

@@ -64,17 +64,25 @@ def wishes_only(reviews: DataFrame, terms: TermRules) -> DataFrame:
     return texts.where(signals.desire_flag("_text", terms)).drop("_text")
 
 
-def label_reviews(reviews: DataFrame, terms: TermRules) -> DataFrame:
-    """Add sentiment, complaint, desire and theme, row by row. Labels that nobody reads are not computed."""
-    labelled = reviews.withColumn("_text", lowered("review_text")).withColumns(
+def label_reviews(reviews: DataFrame, terms: TermRules, theme_if: str = "true") -> DataFrame:
+    """Add sentiment, complaint, desire and theme, row by row. Labels that nobody reads are not computed.
+
+    The theme is by far the costliest label. A query that needs it only for some rows, such as those with
+    ``desire_flag``, can say so in ``theme_if``; the others then get none.
+    """
+    flagged = reviews.withColumn("_text", lowered("review_text")).withColumns(
         {
             "sentiment_bucket": sentiment_bucket("rating"),
             "complaint_flag": signals.complaint_flag("rating", "_text", terms),
             "desire_flag": signals.desire_flag("_text", terms),
-            "desire_category": evaluated_once(signals.desire_category("_text", terms)),
         }
     )
-    return labelled.drop("_text").withColumn("desire_text", signals.desire_text("desire_flag", "review_text"))
+    return flagged.withColumns(
+        {
+            "desire_category": evaluated_once(F.when(F.expr(theme_if), signals.desire_category("_text", terms))),
+            "desire_text": signals.desire_text("desire_flag", "review_text"),
+        }
+    ).drop("_text")
 
 
 def fct_reviews(reviews: DataFrame, products: DataFrame, terms: TermRules, brands: BrandRules) -> DataFrame:

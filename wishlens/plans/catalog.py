@@ -22,7 +22,7 @@ def catalog_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def competitive_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unmet needs ranked by consumers, dissatisfaction and coverage by the main competitors."""
     data = Dataset(spark, data_dir)
-    peers = insights.top_competitors(data.benchmarks(read_texts=False))
+    peers = insights.top_competitors(data.rating_benchmarks())
     peer_pages = catalog.current_pages(data.snapshots(), catalog.peer_sources(data.table("page_sources"), peers))
     return catalog.competitive_whitespace(
         data.summary(), extract_listings(_focal_pages(data)), extract_listings(peer_pages), data.terms
@@ -48,7 +48,7 @@ def flagship_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_listings_to_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each scraped product name to the reviewed product with the most similar name."""
     data = Dataset(spark, data_dir)
-    pages = data.spread_snapshots().join(catalog.branded_sources(data.table("page_sources")), "source")
+    pages = catalog.pages_of(data.spread_snapshots(), catalog.branded_sources(data.table("page_sources")))
     return matching.match_listings_to_products(extract_listings(pages), staging.stg_products(data.raw_reviews))
 
 

@@ -17,7 +17,7 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focal brand's reviews per star rating."""
-    return insights.rating_distribution(Dataset(spark, data_dir).focal_reviews())
+    return insights.rating_distribution(Dataset(spark, data_dir).focal_ratings())
 
 
 def sentiment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def peer_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_rating_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the focal brand's rating lies above or below that of its main competitors."""
-    return insights.peer_rating_delta(Dataset(spark, data_dir).benchmarks(read_texts=False))
+    return insights.peer_rating_delta(Dataset(spark, data_dir).rating_benchmarks())
 
 
 def top_volume_theme(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +57,14 @@ def most_frustrated_theme(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_share_of_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unmet need as a share of the focal brand's wishes, and of all its reviews."""
-    facts = Dataset(spark, data_dir).focal_facts()
+    facts = Dataset(spark, data_dir).focal_facts(theme_if="desire_flag")
     shares = insights.theme_share_of_reviews(marts.whitespace_summary(facts), insights.headline_kpis(facts))
     return shares.select("desire_category", "desire_count", "pct_of_all_desires", "pct_of_reviews")
 
 
 def theme_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each theme's rating against the brand's, with its rank by volume, frustration and opportunity."""
-    facts = Dataset(spark, data_dir).focal_facts()
+    facts = Dataset(spark, data_dir).focal_facts(theme_if="desire_flag")
     return insights.theme_rating_gap(marts.whitespace_summary(facts), insights.headline_kpis(facts))
 
 
@@ -112,7 +112,7 @@ def lowest_rated_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 def opportunity_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """A launch brief per unmet need: size, rating, product idea and a quote."""
     data = Dataset(spark, data_dir)
-    facts = data.focal_facts()
+    facts = data.focal_facts(theme_if="desire_flag")
     quotes = evidence.best_quote(evidence.desire_evidence(facts, data.products), data.terms)
     return evidence.opportunity_brief(
         marts.whitespace_summary(facts),

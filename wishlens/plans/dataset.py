@@ -58,18 +58,18 @@ class Dataset:
         """The review fact."""
         return star.fct_reviews(self.reviews(), self.products, self.terms, self.brands)
 
-    def market_facts(self, wishes_only: bool = False) -> DataFrame:
+    def market_facts(self, wishes_only: bool = False, theme_if: str = "true") -> DataFrame:
         """The facts without ``is_focal``, which spares the join with the products."""
-        return star.label_reviews(self.reviews(wishes_only), self.terms)
+        return star.label_reviews(self.reviews(wishes_only), self.terms, theme_if)
 
-    def focal_reviews(self, wishes_only: bool = False) -> DataFrame:
-        """The focal brand's staged reviews. All other rows are dropped before the deduplicating shuffle."""
-        focal = star.of_focal_products(self.raw_reviews, self.products, self.brands)
-        return self._stage(focal, wishes_only).withColumn("is_focal", F.lit(True))
+    def focal_ratings(self) -> DataFrame:
+        """The focal brand's staged reviews without their texts."""
+        return staging.stg_ratings(self._focal_rows()).withColumn("is_focal", F.lit(True))
 
-    def focal_facts(self, wishes_only: bool = False) -> DataFrame:
-        """The focal brand's facts."""
-        return star.label_reviews(self.focal_reviews(wishes_only), self.terms)
+    def focal_facts(self, wishes_only: bool = False, theme_if: str = "true") -> DataFrame:
+        """The focal brand's facts. All other rows are dropped before the deduplicating shuffle."""
+        reviews = self._stage(self._focal_rows(), wishes_only).withColumn("is_focal", F.lit(True))
+        return star.label_reviews(reviews, self.terms, theme_if)
 
     def summary(self) -> DataFrame:
         """The focal brand's unmet needs by theme."""
@@ -79,12 +79,14 @@ class Dataset:
         """The focal brand's wishes, with their product names."""
         return evidence.desire_evidence(self.focal_facts(wishes_only=True), self.products)
 
-    def benchmarks(self, read_texts: bool = True) -> DataFrame:
-        """The brand mart. Without ``read_texts`` no term matches, which is enough for volumes and ratings."""
-        facts = star.label_reviews(self.reviews(), self.terms if read_texts else TermRules())
-        return marts.competitor_benchmarks(
-            facts, star.dim_products(self.products, self.brands), star.dim_brands(self.products, self.brands), self.brands
-        )
+    def benchmarks(self) -> DataFrame:
+        """The brand mart."""
+        return self._benchmark(self.market_facts())
+
+    def rating_benchmarks(self) -> DataFrame:
+        """The brand mart's volumes and ratings, which need no texts. Its three rates are left at zero."""
+        unknown = dict.fromkeys(["is_recommended", "desire_flag", "complaint_flag"], F.lit(False))
+        return self._benchmark(self.ratings().withColumns(unknown))
 
     def snapshots(self) -> DataFrame:
         """The page archive."""
@@ -97,5 +99,12 @@ class Dataset:
             files = files.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
         return pages.snapshots_from_files(files)
 
+    def _benchmark(self, facts: DataFrame) -> DataFrame:
+        products, brands = star.dim_products(self.products, self.brands), star.dim_brands(self.products, self.brands)
+        return marts.competitor_benchmarks(facts, products, brands, self.brands)
+
+    def _focal_rows(self) -> DataFrame:
+        return star.of_focal_products(self.raw_reviews, self.products, self.brands)
+
     def _stage(self, raw: DataFrame, wishes_only: bool) -> DataFrame:
         return staging.stg_reviews(star.wishes_only(raw, self.terms) if wishes_only else raw)

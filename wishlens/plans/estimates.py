@@ -26,7 +26,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviewers the focal brand and its main competitors share."""
     data = Dataset(spark, data_dir)
-    peers = insights.peer_set(data.benchmarks(read_texts=False))
+    peers = insights.peer_set(data.rating_benchmarks())
     return sketches.audience_overlap(data.raw_reviews, data.products, peers)
 
 

@@ -57,6 +57,6 @@ def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_term_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Misspellings and related wordings that could be added to each theme's terms."""
+    """Misspellings and related words that could be added to each theme's terms."""
     data = Dataset(spark, data_dir)
-    return suggestions.rule_term_suggestions(data.raw_reviews, data.terms)
+    return suggestions.rule_term_suggestions(data.reviews(), data.terms)

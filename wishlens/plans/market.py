@@ -24,12 +24,13 @@ def merged_brand_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmet demand by product category and price tier, with subtotals."""
     data = Dataset(spark, data_dir)
-    return market.category_unmet_demand(data.facts(), data.products, data.terms)
+    facts, products = data.market_facts(theme_if="desire_flag"), staging.stg_products(data.raw_reviews)
+    return market.category_unmet_demand(facts, products, data.terms, data.brands)
 
 
 def skin_segment_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which skin types and tones voice each of the focal brand's unmet needs."""
-    return market.skin_segment_needs(Dataset(spark, data_dir).focal_facts())
+    return market.skin_segment_needs(Dataset(spark, data_dir).focal_facts(theme_if="desire_flag"))
 
 
 def theme_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +41,12 @@ def theme_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unmet need by month, with its trailing-year rate and the change in that."""
-    return trends.theme_monthly_trend(Dataset(spark, data_dir).focal_facts())
+    return trends.theme_monthly_trend(Dataset(spark, data_dir).focal_facts(theme_if="desire_flag"))
 
 
 def complaint_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a product's complaint rate at least doubled against its previous year."""
-    return trends.complaint_spikes(Dataset(spark, data_dir).market_facts())
+    return trends.complaint_spikes(Dataset(spark, data_dir).market_facts(theme_if="complaint_flag"))
 
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def complaint_defections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The competitors that reviewers turn to after complaining about the focal brand."""
     data = Dataset(spark, data_dir)
     rivals = data.products.where(~focal_flag("brand_name", data.brands))
-    return journeys.complaint_defections(data.focal_facts(), data.ratings(), rivals)
+    return journeys.complaint_defections(data.focal_facts(theme_if="complaint_flag"), data.ratings(), rivals)
 
 
 def product_switching_rank(spark: SparkSession, data_dir: str) -> DataFrame:

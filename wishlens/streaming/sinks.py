@@ -2,15 +2,29 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wishlens.sources.tables import StoredTable
 
 
+def start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream. It gets :func:`_stream_settings` wherever the session has not chosen otherwise."""
+    spark = SparkSession.active()
+    unset = {name: value for name, value in _stream_settings(spark).items() if spark.conf.get(name, None) is None}
+    try:
+        for name, value in unset.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        # The stream has taken a copy of the settings.
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
-    query = writer.trigger(availableNow=True).start()
+    query = start(writer.trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:
@@ -39,5 +53,17 @@ def upsert(rows: DataFrame, path: str, key: Sequence[str], tag: str | None = Non
     return table
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    return {
+        # Rows are accepted however late, so the state belongs on disk and not in the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Left alone, Spark looks up each file of a batch in a task of its own, which takes longer than reading it.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+
+
 def _checkpointed(rows: DataFrame, target: str, name: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{target}/checkpoints/{name}")
