@@ -1,6 +1,7 @@
 """Files and stored tables. The records are made up for the tests, some of them broken on purpose."""
 
 import csv
+import os
 import random
 
 import pytest
@@ -44,6 +45,15 @@ def test_records_survive_csv_whether_or_not_files_are_split(spark, tmp_path, who
     assert_same_rows(result.select("file_name", "is_rejected", *columns).collect(), expected)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
+def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, whole_file_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50")
+    folder = write_files(tmp_path, {"a.csv": "rating,review_text\n" + '1,a 5" brush\n2,plain\n3,"two\nlines"\n' * 9})
+    records = read_reviews_csv(session, folder, whole_file_bytes).select("rating", "review_text")
+    assert_same_rows(records.collect(), [("1", 'a 5" brush'), ("2", "plain"), ("3", "two\nlines")] * 9)
+
+
 def test_loading_types_pads_and_rejects_records(spark, tmp_path):
     export = [
         "rating,author_id,price_usd,review_text",
@@ -88,15 +98,18 @@ def test_updates_replace_and_remove_whole_keys(spark, tmp_path, monkeypatch):
     stored.replace(table(spark, PAIRS, [("a", 1), ("b", 1), ("b", 2), ("c", 1), (None, 1)]), ["key"])
     first_version = stored.read()
 
+    def superseded_folders() -> int:
+        return sum(map(os.path.isdir, stored.superseded_paths()))
+
     stored.upsert(table(spark, PAIRS, [("b", 3), (None, 2), ("d", 1)]), remove=table(spark, "key string", [("c",)]))
     stored.upsert(table(spark, PAIRS, [("d", 2), ("d", 3)]))
     expected = [("a", 1), ("b", 3), (None, 2), ("d", 2), ("d", 3)]
     assert_same_rows(stored.read().collect(), expected)
-    assert stored.superseded_paths() == []
+    assert superseded_folders() == 0
 
     stored.upsert(table(spark, PAIRS, [("c", 9)]), tag="third")
     assert_same_rows(stored.read().collect(), [*expected, ("c", 9)])
-    assert len(stored.superseded_paths()) == 4 and stored.written_by("third") and not stored.written_by(None)
+    assert superseded_folders() == 4 and stored.written_by("third") and not stored.written_by(None)
     assert first_version.count() == 5
 
 

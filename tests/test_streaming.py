@@ -17,7 +17,7 @@ from wishlens.plans.sql import definition
 from wishlens.sources.inputs import SCHEMAS, stream_input
 from wishlens.sources.tables import read_table
 from wishlens.sources.text_files import stream_text_files
-from wishlens.streaming import drain, pages, reviews
+from wishlens.streaming import pages, reviews
 
 
 def deliver(data_dir: Path, feed: str, rows: list) -> None:
@@ -56,7 +56,7 @@ def test_two_runs_over_shuffled_rows_equal_one_batch(spark_without_broadcasts, o
 def test_a_late_complaint_joins_two_bursts(spark, tmp_path):
     def alerts_after(*hours: float) -> list:
         deliver(tmp_path, "review_arrivals", [arrival(int(time * 10), time, review(rating=2)) for time in hours])
-        drain(reviews.stream_complaint_bursts(stream_input(spark, str(tmp_path), "review_arrivals"), TERMS, str(tmp_path)))
+        reviews.stream_complaint_bursts(stream_input(spark, str(tmp_path), "review_arrivals"), TERMS, str(tmp_path)).drain()
         return read_table(spark, f"{tmp_path}/{reviews.COMPLAINT_BURSTS}").collect()
 
     apart = [("P1", hour(0), hour(2), 3, 2), ("P1", hour(146), hour(148), 3, 2)]
@@ -68,7 +68,7 @@ def test_each_run_appends_only_the_page_files_that_are_new(spark, tmp_path):
     folder, target, text = tmp_path / "pages", str(tmp_path), "😀" * 98 + "\r\n"
 
     def run() -> list:
-        drain(pages.stream_snapshots(stream_text_files(spark, str(folder)), target))
+        pages.stream_snapshots(stream_text_files(spark, str(folder)), target).drain()
         return pages.read_snapshot_log(spark, target).collect()
 
     folder.mkdir()

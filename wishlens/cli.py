@@ -13,7 +13,6 @@ from wishlens.plans.dataset import Dataset
 from wishlens.session import build_session
 from wishlens.sources.inputs import read_input
 from wishlens.sources.text_files import stream_text_files
-from wishlens.streaming import drain
 from wishlens.streaming.pages import stream_snapshots
 
 _OPTIONS = {
@@ -74,7 +73,7 @@ def save_fetches(spark: SparkSession, data: str, target: str) -> None:
 
 def follow_pages(spark: SparkSession, folder: str, target: str) -> None:
     """Append the page files that are new in a folder to the snapshot log."""
-    drain(stream_snapshots(stream_text_files(spark, folder), target))
+    stream_snapshots(stream_text_files(spark, folder), target).drain()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

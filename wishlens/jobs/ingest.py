@@ -37,10 +37,11 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_archive(snapshots: DataFrame, target: str) -> DataFrame:
-    """Replace the archive under ``target``, partitioned by day, and return its rows."""
+    """Replace the archive under ``target`` and return its rows."""
     archive = StoredTable(snapshots.sparkSession, f"{target}/{SNAPSHOTS}")
-    rows = snapshots.withColumn("fetch_id", F.lit(None).cast("bigint")).hint("rebalance", "snapshot_date")
-    archive.replace(rows, key=pages.SNAPSHOT_KEY, partition_by=["snapshot_date"])
+    rows = snapshots.withColumn("fetch_id", F.lit(None).cast("bigint"))
+    # A source's snapshots mostly repeat each other, so side by side they compress far better.
+    archive.replace(rows.sortWithinPartitions(*pages.SNAPSHOT_KEY), pages.SNAPSHOT_KEY)
     return archive.read()
 
 

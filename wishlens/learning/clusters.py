@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wishlens.functions.terms import matching_elements
 from wishlens.functions.text import sentences
-from wishlens.learning.features import content_words, wish_texts
+from wishlens.learning.features import distinct_words, stop_words, wish_texts
 from wishlens.operators.ranking import top_per_group
 from wishlens.rules import TermRules
 from wishlens.sources.scratch import cached, materialize_with_totals
@@ -24,8 +24,9 @@ def cluster_desires(facts: DataFrame, terms: TermRules, clusters: int = 20, seed
     Those are the words of the sentences that voice the wish, without the wish language itself, so that groups
     form around what is asked for. The theme rules play no part.
     """
-    wish_language = {word for term in terms.desire for word in term.split()[:1]}
-    wished_for = content_words(F.array_join(matching_elements("sentences", terms.desire), " "), wish_language)
+    wish = F.array_join(matching_elements("sentences", terms.desire), " ")
+    wish_verbs = sorted({term.partition(" ")[0] for term in terms.desire})
+    wished_for = F.array_except(distinct_words(wish), stop_words(also=wish_verbs))
     texts, totals = materialize_with_totals(
         wish_texts(facts)
         .withColumn("sentences", sentences(F.lower("review_text")))

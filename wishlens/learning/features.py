@@ -15,7 +15,11 @@ def wish_texts(facts: DataFrame) -> DataFrame:
     return texts.withColumn("text_id", F.md5("review_text"))
 
 
-def content_words(text: ColumnOrName, ignore: Iterable[str] = ()) -> Column:
-    """The distinct words of two or more letters, without English stop words."""
-    stop_words = nested_literal([*StopWordsRemover.loadDefaultStopWords("english"), *ignore], "array<string>")
-    return F.array_except(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}"), 0), stop_words)
+def distinct_words(text: ColumnOrName) -> Column:
+    """The distinct lower-cased words of two or more letters."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}+"), 0))
+
+
+def stop_words(also: Iterable[str] = ()) -> Column:
+    """The English stop words and any others, as an array."""
+    return nested_literal([*StopWordsRemover.loadDefaultStopWords("english"), *also], "array<string>")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wishlens.functions.terms import matches_any, matching_terms
 from wishlens.functions.text import sentences, words
-from wishlens.learning.features import content_words
+from wishlens.learning.features import distinct_words, stop_words
 from wishlens.operators.ranking import first_per_group, top_per_group
 from wishlens.rules import MatchMode, TermRules
 from wishlens.sources.scratch import materialize
@@ -41,6 +41,7 @@ def rule_term_suggestions(reviews: DataFrame, terms: TermRules, count: int = 10)
     useful = related.unionByName(misspelt).where(
         (F.col("score") >= MIN_SCORE)
         & (F.col("new_matches") > 0)
+        & ~F.array_contains(stop_words(), F.col("suggested_term"))
         & ~matches_any("suggested_term", terms.all_theme_terms)
     )
     once_per_theme = first_per_group(
@@ -55,7 +56,7 @@ def rule_term_suggestions(reviews: DataFrame, terms: TermRules, count: int = 10)
 
 def _related_words(said: DataFrame, terms: TermRules) -> DataFrame:
     uses = materialize(
-        said.select(F.explode(content_words("sentence")).alias("suggested_term"), "terms", "count")
+        said.select(F.explode(distinct_words("sentence")).alias("suggested_term"), "terms", "count")
         .groupBy("suggested_term", "terms")
         .agg(F.sum("count").alias("count"))
     )

@@ -1,24 +1,33 @@
 """The topics inside complaints."""
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wishlens.functions.expressions import literal_table
-from wishlens.learning.features import content_words
+from wishlens.functions.expressions import literal_table, nested_literal
+from wishlens.learning.features import distinct_words, stop_words
 from wishlens.operators.star import join_products
 from wishlens.sources.scratch import cached, materialize, materialize_with_totals
 
 # A word describes complaints if they use it this much more often than other reviews do.
 MIN_LIFT = 2.0
 MIN_COMPLAINTS_PER_WORD = 3
+WORDS_PER_TOPIC = 8
 
-_FIELDS = (
-    "brand_key string, topic_id int, topic_words string, complaint_count bigint, topic_weight double, "
-    "market_weight double"
-)
+# The model learns in this many steps, which take one pass over the complaints, or more if a step would be smaller.
+STEPS = 20
+MIN_COMPLAINTS_PER_STEP = 2000
+
+_COLUMNS = {
+    "brand_key": "string",
+    "topic_id": "int",
+    "topic_words": "string",
+    "complaint_count": "bigint",
+    "topic_weight": "double",
+    "market_weight": "double",
+}
 
 
 def complaint_topics(
@@ -32,39 +41,24 @@ def complaint_topics(
     """
     reviews, totals = materialize_with_totals(
         facts.where("review_text IS NOT NULL").select(
-            "product_id", "complaint_flag", content_words("review_text").alias("words")
+            "product_id", "complaint_flag", distinct_words("review_text").alias("words")
         ),
         complaints=F.expr("count_if(complaint_flag)"),
         others=F.expr("count_if(NOT complaint_flag)"),
     )
     vocabulary = _complaint_words(reviews, totals["complaints"] / max(totals["others"], 1), vocabulary_size)
     if not vocabulary:
-        return literal_table(facts.sparkSession, [], _FIELDS)
+        return literal_table(facts.sparkSession, [], ", ".join(map(" ".join, _COLUMNS.items())))
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     complaints = vectorizer.transform(reviews.where("complaint_flag"))
+    share_per_step = min(max(1 / STEPS, MIN_COMPLAINTS_PER_STEP / totals["complaints"]), 1.0)
+    learner = LDA(k=topics, seed=seed, maxIter=STEPS, subsamplingRate=share_per_step, learningOffset=1.0)
     with cached(complaints.select("features")) as training:
-        model = LDA(k=topics, seed=seed, subsamplingRate=0.2, learningOffset=1.0).fit(training)
-    names = (
-        {"topic_id": row.topic, "topic_words": ", ".join(vocabulary[index] for index in row.termIndices)}
-        for row in model.describeTopics(8).take(topics)
-    )
-    # A complaint without any word of the vocabulary has a share of 0 in every topic.
-    shares = (
-        join_products(model.transform(complaints), products, F.lower("brand_name").alias("brand_key"))
-        .select("brand_key", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "share"))
-        .where("share > 0")
-    )
-    by_brand = materialize(
-        shares.groupBy("brand_key", "topic_id").agg(F.count("*").alias("complaint_count"), F.avg("share").alias("topic_weight"))
-    )
-    market = by_brand.groupBy("topic_id").agg(
-        F.expr("sum(topic_weight * complaint_count) / sum(complaint_count) AS market_weight")
-    )
-    described = market.join(literal_table(facts.sparkSession, names, "topic_id int, topic_words string"), "topic_id")
-    return by_brand.join(F.broadcast(described), "topic_id").select(
-        "brand_key", "topic_id", "topic_words", "complaint_count", "topic_weight", "market_weight"
-    )
+        model = learner.fit(training)
+    weights = _weights_per_brand(model.transform(complaints), products)
+    names = nested_literal(_topic_words(model, vocabulary), "array<string>")
+    return weights.withColumn("topic_words", F.get(names, "topic_id")).select(*_COLUMNS)
 
 
 def _complaint_words(reviews: DataFrame, complaints_per_other: float, limit: int) -> list[str]:
@@ -75,5 +69,26 @@ def _complaint_words(reviews: DataFrame, complaints_per_other: float, limit: int
         .agg(F.expr("count_if(complaint_flag) AS complaints"), F.expr("count_if(NOT complaint_flag) AS others"))
     )
     needed = F.greatest(F.col("others") * (MIN_LIFT * complaints_per_other), F.lit(MIN_COMPLAINTS_PER_WORD))
-    typical = uses.where(F.col("complaints") >= needed).orderBy(F.desc("complaints"), "word")
-    return [row.word for row in typical.take(limit)]
+    # As one condition, the stop words are looked up once per distinct word and not once per use.
+    is_typical = F.when(F.col("complaints") >= needed, ~F.array_contains(stop_words(), F.col("word")))
+    return [row.word for row in uses.where(is_typical).orderBy(F.desc("complaints"), "word").take(limit)]
+
+
+def _topic_words(model: LDAModel, vocabulary: list[str]) -> list[str]:
+    described = sorted(model.describeTopics(WORDS_PER_TOPIC).take(model.getK()))
+    return [", ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+
+
+def _weights_per_brand(complaints: DataFrame, products: DataFrame) -> DataFrame:
+    # A complaint without any word of the vocabulary has a share of 0 in every topic.
+    by_brand = materialize(
+        join_products(complaints, products, F.lower("brand_name").alias("brand_key"))
+        .select("brand_key", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "share"))
+        .where("share > 0")
+        .groupBy("brand_key", "topic_id")
+        .agg(F.count("*").alias("complaint_count"), F.avg("share").alias("topic_weight"))
+    )
+    one_row_per_topic = by_brand.groupBy("topic_id").agg(
+        F.expr("sum(topic_weight * complaint_count) / sum(complaint_count) AS market_weight")
+    )
+    return by_brand.join(F.broadcast(one_row_per_topic), "topic_id")

@@ -11,9 +11,9 @@ from wishlens.functions.expressions import nested_literal
 from wishlens.functions.fields import surrogate_key
 from wishlens.functions.terms import lowered, matching_terms, term_pattern
 from wishlens.functions.text import fingerprint, fold_spelling
+from wishlens.operators import marts
 from wishlens.operators.joins import join_dimension
-from wishlens.operators.marts import THEMED_WISH
-from wishlens.operators.ranking import first_per_group
+from wishlens.operators.ranking import ascending, first_per_group
 from wishlens.operators.staging import REVIEW_DETAILS, REVIEW_KEY
 from wishlens.operators.star import label_reviews
 from wishlens.rules import BrandRules, MatchMode, TermRules
@@ -29,7 +29,7 @@ _STAGES = {
     "fact": "count(product_id)",
     "focal": "count_if(is_focal)",
     "desire": "count_if(is_focal AND desire_flag)",
-    "themed": f"count_if(is_focal AND {THEMED_WISH})",
+    "themed": f"count_if(is_focal AND {marts.THEMED_WISH})",
 }
 
 
@@ -74,6 +74,36 @@ def duplicate_review_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
+def shared_review_impact(facts: DataFrame) -> DataFrame:
+    """Each unmet need's count, score and rank, beside those with reviews of several products counted once.
+
+    A retailer shows one review under every size of a product, which inflates the needs voiced about such
+    products. Wishes count as one if they have the same known author, the same known date and the same text.
+    """
+    wishes = materialize(
+        marts.focal_cohort(facts, desires_only=True).select(
+            "desire_category",
+            "rating",
+            "sentiment_bucket",
+            "product_id",
+            "author_id",
+            "review_date",
+            fingerprint("review_text").alias("text_key"),
+        )
+    )
+    traceable = F.expr("author_id IS NOT NULL AND review_date IS NOT NULL")
+    once = first_per_group(wishes.where(traceable), ["author_id", "review_date", "text_key"], ascending("rating"))
+
+    def ranked(cohort: DataFrame) -> DataFrame:
+        summary = marts.with_opportunity_rank(marts.summarize_themes(cohort))
+        return summary.select("desire_category", "desire_count", "opportunity_score", "opportunity_rank")
+
+    unshared = ranked(once.unionByName(wishes.where(~traceable)))
+    return ranked(wishes).join(
+        unshared.toDF("desire_category", "unshared_count", "unshared_score", "unshared_rank"), "desire_category"
+    )
+
+
 def brand_spelling_variants(reviews: DataFrame, products: DataFrame, brands: BrandRules) -> DataFrame:
     """The brand names that differ from another only in case, accents, spaces or punctuation."""
     spellings = materialize(

@@ -8,7 +8,7 @@ from wishlens.functions.brands import focal_flag
 from wishlens.functions.expressions import ColumnOrName, literal_table
 from wishlens.functions.terms import lowered, matching_terms
 from wishlens.operators.joins import join_dimension
-from wishlens.operators.marts import focal_cohort
+from wishlens.operators.marts import focal_cohort, rate
 from wishlens.operators.pages import latest_snapshots
 from wishlens.operators.ranking import top_per_group
 from wishlens.rules import BrandRules, TermRules
@@ -68,10 +68,8 @@ def flagship_listings(listings: DataFrame, count: int = 10) -> DataFrame:
 
 def theme_coverage(listings: DataFrame, terms: TermRules) -> DataFrame:
     """How many ``brands`` and ``products`` address each theme in a listing's name or claim."""
-    addressed = F.explode(signals.mentioned_themes("text", terms)).alias("desire_category")
     return (
-        _listing_texts(listings)
-        .select("brand_key", "product_key", addressed)
+        _addressed_themes(listings, terms)
         .groupBy("desire_category")
         .agg(
             F.count_distinct("brand_key").alias("brands"),
@@ -133,6 +131,40 @@ def ingredient_gap(
     )
 
 
+def claim_complaints(listings: DataFrame, matches: DataFrame, facts: DataFrame, terms: TermRules) -> DataFrame:
+    """Whether products keep their promises: complaints about the very themes that their listings address.
+
+    One row per reviewed product and theme that one of its listings addresses. ``matches`` links the listings to
+    the products. A need that is covered on paper, but by products that draw such complaints, is still open.
+    """
+    linked = matches.selectExpr("brand_key", "listing_name AS product_key", "product_id")
+    promises = (
+        _addressed_themes(listings, terms)
+        .groupBy("brand_key", "product_key", "desire_category")
+        .agg(F.min("wording").alias("wording"))
+        .join(linked, ["brand_key", "product_key"])
+        .groupBy("product_id", "brand_key", "desire_category")
+        .agg(F.min("wording").alias("promise"))
+    )
+    complaint = F.expr("IF(complaint_flag, review_text, NULL)")
+    experience = (
+        _with_text(facts, complaint).groupBy("product_id", signals.mentioned_themes("text", terms).alias("themes")).count()
+    )
+    return (
+        promises.join(experience, "product_id")
+        .groupBy(*promises.columns)
+        .agg(
+            F.sum("count").alias("review_count"),
+            F.expr("sum(IF(array_contains(themes, desire_category), count, 0)) AS theme_complaints"),
+        )
+        .select("*", rate("theme_complaints", "theme_complaint_rate"))
+    )
+
+
+def _addressed_themes(listings: DataFrame, terms: TermRules) -> DataFrame:
+    return _listing_texts(listings).withColumn("desire_category", F.explode(signals.mentioned_themes("text", terms)))
+
+
 def _with_catalog_products(summary: DataFrame, listings: DataFrame, terms: TermRules) -> DataFrame:
     # The focal brand is one brand, however its sources spell it.
     coverage = theme_coverage(listings.withColumn("brand_key", F.lit("focal")), terms)

@@ -1,10 +1,10 @@
 """Change over time. Rows are reduced to days or months first, so the calendar bounds every window."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wishlens.functions.fields import month_number, review_date
-from wishlens.functions.rounding import percentage, wide
+from wishlens.functions.rounding import percentage, rounded_ratio, wide
 from wishlens.operators import marts
 from wishlens.operators.ranking import ascending, first_per_group
 from wishlens.operators.staging import PRODUCT_DETAILS
@@ -91,3 +91,33 @@ def product_history(raw: DataFrame) -> DataFrame:
             F.lead("valid_from").over(by_day).alias("valid_to"),
         )
     )
+
+
+def price_change_impact(history: DataFrame, facts: DataFrame, days: int = 90, min_reviews: int = 5) -> DataFrame:
+    """For each change of price in a product history: reviews, rating and complaints in the days before and after.
+
+    The day of the change counts as after. Changes with too few reviews on either side are left out.
+    """
+    previous_price = F.lag("price_usd").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    changes = history.select("product_id", "valid_from", previous_price, "price_usd").toDF(
+        "product_id", "changed_on", "old_price", "new_price"
+    )
+    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("changed_on"))
+    sides = {"before": by_day.rangeBetween(-days, -1), "after": by_day.rangeBetween(0, days - 1)}
+
+    def measures(side: str) -> list[Column]:
+        totals = {name: F.sum(name).over(sides[side]) for name in marts.REVIEW_TOTALS}
+        return [
+            totals["review_count"].alias(f"reviews_{side}"),
+            rounded_ratio(totals["rating_sum"], totals["rated"], 2).alias(f"rating_{side}"),
+            percentage(totals["complaint_count"], totals["review_count"]).alias(f"complaint_rate_{side}"),
+        ]
+
+    return (
+        facts.where("review_date IS NOT NULL")
+        .groupBy("product_id", F.col("review_date").alias("changed_on"))
+        .agg(*marts.review_totals())
+        .join(changes.where("old_price != new_price").dropna(), ["product_id", "changed_on"], "full")
+        .select(*changes.columns, *measures("before"), *measures("after"))
+        .where(f"old_price IS NOT NULL AND reviews_before >= {min_reviews} AND reviews_after >= {min_reviews}")
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wishlens.operators import catalog, insights, matching, staging
 from wishlens.operators.listings import extract_listings, facet_counts
 from wishlens.plans.dataset import Dataset
+from wishlens.sources.scratch import materialize
 
 
 def price_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +41,7 @@ def ingredient_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagship_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's ten most-reviewed current products, merged across sites."""
-    data = Dataset(spark, data_dir)
-    pages = catalog.current_pages(data.snapshots(), catalog.branded_sources(data.table("page_sources")))
-    return catalog.flagship_listings(extract_listings(pages))
+    return catalog.flagship_listings(extract_listings(_branded_pages(Dataset(spark, data_dir))))
 
 
 def match_listings_to_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +51,17 @@ def match_listings_to_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_listings_to_products(extract_listings(pages), staging.stg_products(data.raw_reviews))
 
 
+def claim_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often products draw complaints about the very themes that their current listings address."""
+    data = Dataset(spark, data_dir)
+    listings = materialize(extract_listings(_branded_pages(data)))
+    matches = matching.match_listings_to_products(listings, staging.stg_products(data.raw_reviews))
+    return catalog.claim_complaints(listings, matches, data.market_facts(), data.terms)
+
+
+def _branded_pages(data: Dataset) -> DataFrame:
+    return catalog.current_pages(data.snapshots(), catalog.branded_sources(data.table("page_sources")))
+
+
 def _focal_pages(data: Dataset) -> DataFrame:
     return catalog.current_pages(data.snapshots(), catalog.focal_sources(data.table("page_sources"), data.brands))

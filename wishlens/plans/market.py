@@ -54,6 +54,12 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.product_history(read_input(spark, data_dir, "raw_reviews"))
 
 
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings and complaints in the 90 days before and after each change of a product's price."""
+    data = Dataset(spark, data_dir)
+    return trends.price_change_impact(trends.product_history(data.raw_reviews), data.market_facts())
+
+
 def unthemed_wish_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases typical of wishes that no theme catches."""
     return phrases.unthemed_wish_phrases(Dataset(spark, data_dir).market_facts(wishes_only=True))

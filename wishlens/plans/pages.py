@@ -17,6 +17,11 @@ def write_snapshots(spark: SparkSession, data_dir: str, target: str | None = Non
     return ingest.write_snapshots(data.table("page_fetches"), target)
 
 
+def skipped_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetches of the pending scraping run that will not be saved, and why."""
+    return pages.skipped_fetches(Dataset(spark, data_dir).table("page_fetches"))
+
+
 def explode_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the snapshots into the table ``page_lines``, one row per line, and return it."""
     data = Dataset(spark, data_dir)

@@ -64,6 +64,11 @@ def duplicate_review_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_review_conflicts(read_input(spark, data_dir, "raw_reviews"))
 
 
+def shared_review_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ranking of unmet needs moves when a review shown under several products counts once."""
+    return audits.shared_review_impact(Dataset(spark, data_dir).focal_facts(wishes_only=True))
+
+
 def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brands that are split over several spellings."""
     data = Dataset(spark, data_dir)

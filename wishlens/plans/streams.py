@@ -6,14 +6,14 @@ from wishlens.plans.dataset import Dataset
 from wishlens.sources.inputs import stream_input
 from wishlens.sources.scratch import scratch_path
 from wishlens.sources.tables import read_table
-from wishlens.streaming import drain, pages, reviews
+from wishlens.streaming import pages, reviews
 
 
 def stream_review_signals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The log of labelled deliveries."""
     data, target = Dataset(spark, data_dir), target or scratch_path(spark, "streams")
     arrivals = stream_input(spark, data_dir, "review_arrivals")
-    drain(reviews.stream_review_signals(arrivals, data.products, data.terms, data.brands, target))
+    reviews.stream_review_signals(arrivals, data.products, data.terms, data.brands, target).drain()
     return spark.read.parquet(f"{target}/{reviews.SIGNAL_LOG}")
 
 
@@ -21,7 +21,7 @@ def stream_whitespace_summary(spark: SparkSession, data_dir: str, target: str |
     """The live ranking of unmet needs over the arriving reviews."""
     data, target = Dataset(spark, data_dir), target or scratch_path(spark, "streams")
     arrivals = stream_input(spark, data_dir, "review_arrivals")
-    drain(reviews.stream_whitespace_summary(arrivals, data.products, data.terms, data.brands, target))
+    reviews.stream_whitespace_summary(arrivals, data.products, data.terms, data.brands, target).drain()
     return read_table(spark, f"{target}/{reviews.LIVE_SUMMARY}")
 
 
@@ -29,19 +29,19 @@ def stream_weekly_sentiment(spark: SparkSession, data_dir: str, target: str | No
     """Each brand's weekly sentiment, with the number of reviews that came late."""
     data, target = Dataset(spark, data_dir), target or scratch_path(spark, "streams")
     arrivals = stream_input(spark, data_dir, "review_arrivals")
-    drain(reviews.stream_weekly_sentiment(arrivals, data.products, data.terms, target))
+    reviews.stream_weekly_sentiment(arrivals, data.products, data.terms, target).drain()
     return read_table(spark, f"{target}/{reviews.WEEKLY_SENTIMENT}")
 
 
 def stream_complaint_bursts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The alerts for runs of complaints about one product."""
     data, target = Dataset(spark, data_dir), target or scratch_path(spark, "streams")
-    drain(reviews.stream_complaint_bursts(stream_input(spark, data_dir, "review_arrivals"), data.terms, target))
+    reviews.stream_complaint_bursts(stream_input(spark, data_dir, "review_arrivals"), data.terms, target).drain()
     return read_table(spark, f"{target}/{reviews.COMPLAINT_BURSTS}")
 
 
 def stream_listing_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The price tracker for every product that was ever listed."""
     target = target or scratch_path(spark, "streams")
-    drain(pages.stream_listing_prices(stream_input(spark, data_dir, "snapshot_files"), target))
+    pages.stream_listing_prices(stream_input(spark, data_dir, "snapshot_files"), target).drain()
     return read_table(spark, f"{target}/{pages.PRICE_TRACKER}")

@@ -6,11 +6,12 @@ rewrites line ends inside quotes. The files are therefore scanned as text and cu
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wishlens.functions.expressions import evaluated_once, nested_literal
 from wishlens.operators.joins import join_dimension
+from wishlens.operators.ranking import first_per_group
 from wishlens.sources.inputs import RAW_REVIEW_TYPES
 from wishlens.sources.scratch import materialize
 from wishlens.sources.text_files import file_name
@@ -24,8 +25,11 @@ TEXT_LIMITS = {"review_text": 5000, "review_title": 500, "product_name": 500}
 # Files up to this size are read by one task each, without a shuffle. Larger ones are split among tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+# A quote opens a quoted field only at the start of a field. Anywhere else it is a plain character.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_QUOTED}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 _NUMBER_FORMATS = {"int": r"\A(-?\d+)(?:\.0+)?\z", "double": r"\A(-?\d+(?:\.\d+)?)\z"}
 
 
@@ -117,42 +121,50 @@ def _records_of_split_files(lines: DataFrame) -> DataFrame:
 
 
 def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line the number of its record within the file.
+    """Give each line ``record_no``, the number of records that end before it in its file.
 
-    A line opens a record if an even number of quotes precedes it. That count is the sum of a running count
-    within the line's split and the totals of the splits before it, so no task sees more than one split.
+    No task sees more than one split. Each split counts its record ends twice, as if it began outside quotes and
+    as if inside; a pass over the splits' last lines then tells which count holds, and what to add to it.
     """
-    so_far = (
-        Window.partitionBy("path", "split")
-        .orderBy("position")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_split = Window.partitionBy("path", "split").orderBy("line_no")
+    ends_before = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("path"),
+        file_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").rlike(_ENDS_IN_QUOTES).alias("if_outside"),
+        F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES).alias("if_inside"),
     )
     counted = materialize(
-        lines.select(
-            "value",
-            F.col("_metadata.file_path").alias("path"),
-            file_name().alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.regexp_count("value", F.lit('"')).alias("quotes"),
+        _carry_quotes(scanned, in_split).withColumns(
+            {f"ends_{case}": F.count_if(~F.col(case)).over(ends_before) for case in ("if_outside", "if_inside")}
         )
-        .withColumn("line_no", F.row_number().over(so_far))
-        .withColumn("after_odd", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
-        .withColumn("lines_after_odd", F.sum("after_odd").over(so_far))
     )
-    records_opened = F.expr("IF(starts_in_quotes, lines_after_odd, line_no - lines_after_odd)")
-    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("path").orderBy("split")
+    ends = F.expr("IF(starts_inside, ends_if_inside, ends_if_outside)")
+    own_end = F.expr("int(NOT if_outside)")
     splits = (
-        counted.groupBy("path", "split")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max("line_no").alias("line_no"),
-            F.max("lines_after_odd").alias("lines_after_odd"),
-        )
-        .withColumn("starts_in_quotes", F.zeroifnull(F.sum("quotes").over(earlier)) % 2 == 1)
-        .withColumn("records_before", F.zeroifnull(F.sum(records_opened).over(earlier)))
-        .select("path", "split", "starts_in_quotes", "records_before")
+        _carry_quotes(first_per_group(counted.drop("value"), ["path", "split"], [F.desc("line_no")]), in_file)
+        .withColumn("starts_inside", F.lag("if_outside", default=False).over(in_file))
+        .select("path", "split", "starts_inside", (F.sum(ends + own_end).over(in_file) - ends - own_end).alias("earlier"))
     )
-    return counted.join(splits, ["path", "split"]).withColumn(
-        "record_no", F.col("records_before") + records_opened
+    return counted.join(splits, ["path", "split"]).withColumn("record_no", F.col("earlier") + ends)
+
+
+def _carry_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Extend what is known of each piece of text to the piece together with all those before it.
+
+    ``if_outside`` and ``if_inside`` say whether a text ends inside quotes, if it starts outside or inside them.
+    A piece either keeps that state, flips it, or fixes it, so only the flips since the last fixing piece count.
+    """
+    flipped = F.count_if(F.expr("if_outside AND NOT if_inside")).over(in_order) % 2 == 1
+    fixed = F.last(F.expr("IF(if_outside = if_inside, if_outside != flipped, NULL)"), ignorenulls=True)
+    return (
+        pieces.withColumn("flipped", flipped)
+        .withColumn("fixed", fixed.over(in_order))
+        .withColumn("if_outside", F.expr("coalesce(fixed, false) != flipped"))
+        .withColumn("if_inside", F.expr("coalesce(fixed, true) != flipped"))
+        .drop("flipped", "fixed")
     )

@@ -108,10 +108,11 @@ class StoredTable:
         self.replace(self.read(), version.key, version.partition_by, version.tag)
 
     def superseded_paths(self) -> list[str]:
-        """The folders that the table no longer uses, for a retention job to expire between writes."""
+        """The folders and version files that the table no longer uses, for a retention job between writes."""
         version = self._current()
         unused = set(Folder(self.spark, self.path).names("rows-*")) - {version.base, *version.updates}
-        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+        old_versions = [f"{self._versions.location}/{name}" for name in self._versions.names("*.json")[:-1]]
+        return [f"{self.path}/{folder}" for folder in sorted(unused)] + old_versions
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"rows-{uuid.uuid4().hex}"

@@ -1,13 +1,12 @@
 """Structured Streaming jobs over the review feed and the page archive.
 
-Each job takes a streaming DataFrame and a target folder, and returns a configured ``DataStreamWriter``. Pass
-it to :func:`drain` to work off what has arrived and stop, or give it a trigger and :func:`start` it to keep
-it running. The checkpoint lies in the target folder, so a restart carries on with nothing lost or doubled.
+Each job takes a streaming DataFrame and a target folder, and returns a :class:`Stream`, which can be drained once
+or kept running. The checkpoint lies in the target folder, so a restart carries on with nothing lost or doubled.
 
-No job sets a watermark: a review may be delivered again, or for the first time, however late, and still has
-to count exactly once.
+No job sets a watermark: a review may be delivered again, or for the first time, however late, and still has to
+count exactly once.
 """
 
-from wishlens.streaming.sinks import drain, start
+from wishlens.streaming.sinks import Stream
 
-__all__ = ["drain", "start"]
+__all__ = ["Stream"]

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wishlens.operators.listings import extract_listings, listing_prices
 from wishlens.operators.pages import drop_short_pages, snapshots_from_files
 from wishlens.sources.scratch import cached
 from wishlens.sources.tables import StoredTable
-from wishlens.streaming.sinks import append_to, apply_batches, upsert
+from wishlens.streaming.sinks import Stream, append_to, apply_batches, upsert
 
 SNAPSHOT_LOG = "snapshot_log"
 PRICE_TRACKER = "listing_prices"
@@ -16,7 +15,7 @@ PRICE_TRACKER = "listing_prices"
 _PRODUCT = ["source", "product_key"]
 
 
-def stream_snapshots(files: DataFrame, target: str) -> DataStreamWriter:
+def stream_snapshots(files: DataFrame, target: str) -> Stream:
     """Append each new snapshot that is not nearly empty to the Parquet folder ``snapshot_log``."""
     return append_to(drop_short_pages(snapshots_from_files(files)), target, SNAPSHOT_LOG)
 
@@ -26,7 +25,7 @@ def read_snapshot_log(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema("source string, snapshot_date date, content string").parquet(f"{target}/{SNAPSHOT_LOG}")
 
 
-def stream_listing_prices(files: DataFrame, target: str) -> DataStreamWriter:
+def stream_listing_prices(files: DataFrame, target: str) -> Stream:
     """Keep the table ``listing_prices`` current: when each product was listed, and at which prices.
 
     The table itself is the state. A batch is merged with the stored rows of the products that it lists, and

@@ -7,7 +7,6 @@ import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from wishlens.functions.brands import focal_flag
 from wishlens.functions.scores import avg_rating, rating_totals
@@ -17,7 +16,7 @@ from wishlens.operators.arrivals import DELIVERY, label_arrivals
 from wishlens.rules import BrandRules, TermRules
 from wishlens.sources.scratch import cached
 from wishlens.sources.tables import write_table
-from wishlens.streaming.sinks import append_to, apply_batches, upsert
+from wishlens.streaming.sinks import Stream, append_to, apply_batches, upsert
 
 SIGNAL_LOG = "review_signals"
 LIVE_WISHES = "live_wishes"
@@ -29,7 +28,7 @@ COMPLAINT_BURSTS = "complaint_bursts"
 
 def stream_review_signals(
     arrivals: DataFrame, products: DataFrame, terms: TermRules, brands: BrandRules, target: str
-) -> DataStreamWriter:
+) -> Stream:
     """Label each delivery once and append it to the Parquet folder ``review_signals``."""
     signals = label_arrivals(_each_delivery_once(arrivals), products, terms).select(
         "arrival_id",
@@ -49,7 +48,7 @@ def stream_review_signals(
 
 def stream_whitespace_summary(
     arrivals: DataFrame, products: DataFrame, terms: TermRules, brands: BrandRules, target: str
-) -> DataStreamWriter:
+) -> Stream:
     """Keep the table ``live_whitespace_summary`` current, an edit replacing the review's earlier version.
 
     The state holds the latest version of each themed wish, without its text. Since the text is part of what
@@ -75,7 +74,7 @@ def stream_whitespace_summary(
 
 def stream_weekly_sentiment(
     arrivals: DataFrame, products: DataFrame, terms: TermRules, target: str, late_after_days: int = 7
-) -> DataStreamWriter:
+) -> Stream:
     """Keep the table ``weekly_sentiment`` current. A late review restates the week in which it was written."""
     is_late = F.datediff(F.to_date("arrived_at"), "review_date") > late_after_days
     weeks = (
@@ -103,7 +102,7 @@ def stream_weekly_sentiment(
 
 def stream_complaint_bursts(
     arrivals: DataFrame, terms: TermRules, target: str, gap_hours: int = 72, min_complaints: int = 3
-) -> DataStreamWriter:
+) -> Stream:
     """Keep the alert table ``complaint_bursts`` current: runs of complaints about one product.
 
     The state counts each product's complaints in fixed periods as long as the gap. A period's complaints all

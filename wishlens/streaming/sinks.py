@@ -1,46 +1,63 @@
 """Where streams write, and how they are run."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from wishlens.sources.tables import StoredTable
 
 
-def start(writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream. It gets :func:`_stream_settings` wherever the session has not chosen otherwise."""
-    spark = SparkSession.active()
-    unset = {name: value for name, value in _stream_settings(spark).items() if spark.conf.get(name, None) is None}
-    try:
-        for name, value in unset.items():
-            spark.conf.set(name, value)
-        return writer.start()
-    finally:
-        # The stream has taken a copy of the settings.
-        for name in unset:
-            spark.conf.unset(name)
-
-
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the last run, then stop."""
-    query = start(writer.trigger(availableNow=True))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def append_to(rows: DataFrame, target: str, name: str) -> DataStreamWriter:
+@dataclass(frozen=True)
+class Stream:
+    """A streaming job with its sink and checkpoint, ready to run."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+
+    def drain(self) -> None:
+        """Process everything that has arrived since the last run, then stop."""
+        self._run(self.writer.trigger(availableNow=True))
+
+    def keep_running(self, every: str = "1 minute") -> None:
+        """Process new input at intervals, until the query is stopped."""
+        self._run(self.writer.trigger(processingTime=every))
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        with ExitStack() as afterwards:
+            for name, value in self._settings().items():
+                if self.spark.conf.get(name, None) is None:
+                    self.spark.conf.set(name, value)
+                    afterwards.callback(self.spark.conf.unset, name)
+            query = writer.start()
+            afterwards.callback(query.stop)
+            query.awaitTermination()
+
+    def _settings(self) -> dict[str, str]:
+        """What holds while the stream runs, unless the session says otherwise."""
+        return {
+            # Rows are accepted however late, so the state belongs on disk and not in the heap.
+            "spark.sql.streaming.stateStore.providerClass": (
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+            ),
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            # Page files are tiny. Left alone, Spark looks each up in a task of its own and reads a few dozen per task.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": str(128 * 2**10),
+        }
+
+
+def append_to(rows: DataFrame, target: str, name: str) -> Stream:
     """Append each row exactly once to the Parquet folder ``<target>/<name>``."""
-    return _checkpointed(rows, target, name).format("parquet").option("path", f"{target}/{name}")
+    writer = _checkpointed(rows, target, name).format("parquet").option("path", f"{target}/{name}")
+    return Stream(rows.sparkSession, writer)
 
 
-def apply_batches(
-    rows: DataFrame, target: str, name: str, apply: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
+def apply_batches(rows: DataFrame, target: str, name: str, apply: Callable[[DataFrame, int], None]) -> Stream:
     """Hand the new or changed rows of each micro-batch to ``apply``, which may see the last one twice."""
-    return _checkpointed(rows, target, name).outputMode("update").foreachBatch(apply)
+    return Stream(rows.sparkSession, _checkpointed(rows, target, name).outputMode("update").foreachBatch(apply))
 
 
 def upsert(rows: DataFrame, path: str, key: Sequence[str], tag: str | None = None) -> StoredTable:
@@ -53,17 +70,5 @@ def upsert(rows: DataFrame, path: str, key: Sequence[str], tag: str | None = Non
     return table
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    return {
-        # Rows are accepted however late, so the state belongs on disk and not in the heap.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Left alone, Spark looks up each file of a batch in a task of its own, which takes longer than reading it.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-
-
 def _checkpointed(rows: DataFrame, target: str, name: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{target}/checkpoints/{name}")
