@@ -52,7 +52,16 @@ SENTENCES = [
     "Wish for a bigger jar.",
     "Fine overall.",
 ]
-NAMES = ["Day Cream", "day  cream", "Night Serum Cream", "Rose Night Serum SPF 30", "No. 5 Mini", "Éclat AHA", "™", None]
+NAMES = [
+    "Day Cream",
+    "day  cream",
+    "Night Serum Cream",
+    "Rose Night Serum SPF 30",
+    "No. 5 Mini",
+    "Éclat AHA",
+    "™",
+    None,
+]
 BRANDS = ["Maison", "MAISON", "Maïson", "Maïson", "Maison ", "Dermix", "DERMIX", "Acme", "A.C.M.E.", "&", None]
 TIMES = ["unknown", "2021-02-30", "2020", "03/14/2024", "2024-03-05x", " 2024-03-05", "2024-3-5", "", None]
 LINES = [
@@ -69,7 +78,7 @@ LINES = [
     "See - [Inline (3)](https://shop.example/e)",
     "$12.00",
 ]
-CLAIMS = ["  Soft veil with SPF  ", "Éclat in one sweep", "Pick a size:", "One size only", "[15 ml](https://x.example)", ""]
+CLAIMS = ["  Soft veil with SPF  ", "Éclat in one sweep", "Pick a size:", "One size only", "[15 ml](/small)", ""]
 
 
 def odd_tables(seed: int = 7) -> dict[str, list]:
@@ -115,7 +124,7 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
                 draw.choice([None, 1, 2, 9]),
                 draw.choice([None, *sources]),
                 draw.choice([None, "https://shop.example"]),
-                draw.choice([None, "", "  ", "\t", " ", " a ", "😀"]),
+                draw.choice([None, "", "  ", "\t", "\N{NO-BREAK SPACE}", " a ", "😀"]),
             )
             for _ in range(60)
         ],

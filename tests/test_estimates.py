@@ -50,7 +50,8 @@ def test_price_quantiles_are_prices_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_overlap_is_close_to_the_exact_one_for_every_pair_of_peers(spark, data_dir):
-    audiences = defined_rows("branded_facts", data_dir).dropna(subset="author_id").groupby("brand_key").author_id.agg(set)
+    facts = defined_rows("branded_facts", data_dir).dropna(subset="author_id")
+    audiences = facts.groupby("brand_key").author_id.agg(set)
     brands = sorted(set(defined_rows("peer_set", data_dir).brand_name.str.lower()))
 
     rows = estimates.approx_audience_overlap(spark, data_dir).collect()
@@ -95,12 +96,17 @@ def test_bootstrap_agrees_with_resampling_the_rows(spark, data_dir):
 
 def test_stratified_sample_draws_real_rows_and_weights_them_to_the_whole(spark, data_dir):
     population = dashboard.desire_evidence(spark, data_dir).fillna("Unthemed", "desire_category")
-    available = Counter(population.select("desire_category", "sentiment_bucket", "review_id", "rating", "review_text").collect())
+    columns = ["desire_category", "sentiment_bucket", "review_id", "rating", "review_text"]
+    available = Counter(population.select(columns).collect())
     sizes = Counter(row[:2] for row in available.elements())
 
     rows = dashboard.stratified_evidence_sample(spark, data_dir).collect()
 
-    expected = [(*stratum, draw + 1, size, size / min(size, 25)) for stratum, size in sizes.items() for draw in range(min(size, 25))]
+    expected = [
+        (*stratum, draw + 1, size, size / min(size, 25))
+        for stratum, size in sizes.items()
+        for draw in range(min(size, 25))
+    ]
     assert_same_rows((row[:5] for row in rows), expected)
     assert Counter(row[:2] + row[5:] for row in rows) <= available
 

@@ -88,14 +88,15 @@ def test_rules_are_ordered_by_priority_then_label(spark):
 
 
 def test_an_oversized_rule_table_is_refused(spark):
-    oversized = spark.range(rules.MAX_RULES + 1).selectExpr("'theme' rule_set", "'A' label", "1 priority", "string(id) term")
+    oversized = table(spark, "rule_terms", [("theme", "A", 1, str(term)) for term in range(rules.MAX_RULES + 1)])
     with pytest.raises(ValueError, match="at most"):
         TermRules.from_table(oversized)
 
 
 def test_ratios_round_exactly_with_halves_away_from_zero(spark):
     pairs = [(803, 200), (-803, 200), (1, 3), (-1, 1000), (9 * 10**18, 8 * 10**18), *((top, 80) for top in range(81))]
-    result = values(table(spark, "a bigint, b bigint", [*pairs, (1, 0), (None, 2)]), rounding.rounded_ratio("a", "b", 2))
+    counts = table(spark, "a bigint, b bigint", [*pairs, (1, 0), (None, 2)])
+    result = values(counts, rounding.rounded_ratio("a", "b", 2))
     expected = [int(Fraction(100 * top, bottom) + Fraction(1 if top > 0 else -1, 2)) / 100 for top, bottom in pairs]
     assert result == [*expected, None, None]
 
@@ -130,17 +131,19 @@ def test_price_tiers(spark):
 def test_brands_are_compared_in_lower_case_only(spark):
     focal = {"MAÏSON": True, "Maison ": False, "Maîson": False, None: None}
     assert_maps(spark, "string", brands.focal_flag("value", BRANDS), focal)
-    assert_maps(spark, "string", brands.brand_division("value", BRANDS), {"DERMIX": "Dermatological", None: "Consumer Products"})
-    assert_maps(spark, "string", brands.product_division("value", BRANDS), {"DERMIX": "Consumer Products", "Maison": "Luxe"})
+    listed = {"DERMIX": "Dermatological", "Maison": "Luxe", None: "Consumer Products"}
+    assert_maps(spark, "string", brands.brand_division("value", BRANDS), listed)
+    assert_maps(spark, "string", brands.product_division("value", BRANDS), listed | {"DERMIX": "Consumer Products"})
 
 
 def test_folding_removes_accents_in_either_unicode_form(spark):
-    folded = {"Maïson & Co. 2": "maisonco2", "MAÏSON": "maison", "Sørø": "sørø", "—": "", None: None}
+    folded = {"Maïson & Co. 2": "maisonco2", "MAI\N{COMBINING DIAERESIS}SON": "maison", "Ø": "ø", "—": "", None: None}
     assert_maps(spark, "string", text.fold_spelling("value"), folded)
 
 
 def test_phrases_run_across_any_separator(spark):
-    worded = table(spark, "value string", [("It's 2\nGOOD",), ("Two words",), ("",)]).select(text.words("value").alias("words"))
+    texts = table(spark, "value string", [("It's 2\nGOOD",), ("Two words",), ("",)])
+    worded = texts.select(text.words("value").alias("words"))
     assert values(worded, text.phrases("words", 3)) == [["it s 2", "s 2 good"], [], []]
 
 

@@ -28,7 +28,8 @@ def solve_page_rank(edges) -> dict:
         weights[nodes.index(origin), nodes.index(target)] = weight
     weights[weights.sum(axis=1) == 0] = 1
     steps = weights / weights.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * steps.T, np.full(len(nodes), 0.15 / len(nodes)))))
+    jumps = np.full(len(nodes), 0.15 / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * steps.T, jumps)))
 
 
 def test_components_follow_a_long_shuffled_chain_and_a_hub(spark):
@@ -39,7 +40,7 @@ def test_components_follow_a_long_shuffled_chain_and_a_hub(spark):
 
 
 def test_families_are_the_products_connected_by_shared_postings(spark, data_dir):
-    shown = connect(data_dir).sql("SELECT DISTINCT product_id, author_id, submission_time, review_text FROM raw_reviews")
+    shown = connect(data_dir).sql("SELECT product_id, author_id, submission_time, review_text FROM raw_reviews")
     rows = [row for row in shown.fetchall() if row[0] is not None]
     homes = {row[1:]: row[0] for row in rows if None not in row}
     family = components({row[0] for row in rows}, {(row[0], homes[row[1:]]) for row in rows if None not in row})
@@ -51,7 +52,8 @@ def test_families_are_the_products_connected_by_shared_postings(spark, data_dir)
 
 
 def test_page_rank_handles_dead_ends_cycles_and_a_split_hub(spark):
-    edges = [("a", "b", 3), ("b", "a", 1), ("b", "hub", 2), *(("hub", f"end{number}", number + 1) for number in range(9))]
+    spokes = [("hub", f"end{number}", number + 1) for number in range(9)]
+    edges = [("a", "b", 3), ("b", "a", 1), ("b", "hub", 2), *spokes]
     result = graphs.page_rank(table(spark, "origin string, target string, weight bigint", edges), edges_per_shard=4)
     assert dict(result.collect()) == pytest.approx(solve_page_rank(edges), abs=1e-9)
 

@@ -26,7 +26,8 @@ def test_the_weekly_run_resumes_after_a_stop_and_the_next_one_replaces_it(spark,
     summary = weekly.weekly_refresh(exports, *settings, run_id="week1")
 
     assert summary.collect() == [("Sun", 1, 100.0, 3.0, 0, 1, 1, 2.0, 1)]
-    assert [StoredTable(spark, f"{target}/{name}").superseded_paths() for name in ("raw_reviews", "fct_reviews")] == [[], []]
+    for finished_before_the_stop in ("raw_reviews", "fct_reviews"):
+        assert StoredTable(spark, f"{target}/{finished_before_the_stop}").superseded_paths() == []
     assert values(read_table(spark, f"{target}/quality_report"), "passed") == [True] * 56
 
     exports = write_files(tmp_path / "week2", {"a.csv": f"{HEADER},P2,Gel,Maison,2024-01-01,4,Needs a pump\n"})
@@ -35,10 +36,12 @@ def test_the_weekly_run_resumes_after_a_stop_and_the_next_one_replaces_it(spark,
     assert values(read_table(spark, f"{target}/quality_report").where("NOT passed"), "column_name") == ["author_id"] * 2
 
 
-def test_stored_tables_and_extracts_hold_their_queries_rows_in_order(spark, odd_dir, tmp_path):
+def test_views_tables_and_extracts_hold_their_queries_rows_in_order(spark, odd_dir, tmp_path):
     data = Dataset(spark, odd_dir)
-    for name, rows in warehouse.build_tables(data.raw_reviews, data.terms, data.brands, str(tmp_path)).items():
-        assert_matches_sql(rows, definition(name), odd_dir)
+    catalog = data.table("raw_catalog")
+    built = warehouse.build_warehouse(data.raw_reviews, catalog, data.terms, data.brands, str(tmp_path))
+    for name in built:
+        assert_matches_sql(spark.table(name), definition(name), odd_dir)
 
     dashboard.publish_extracts(spark, str(tmp_path), f"{tmp_path}/out")
 

@@ -44,7 +44,8 @@ def test_only_lines_of_spaces_are_blank(spark):
 
 def test_opportunity_is_share_times_missing_stars(spark):
     wishes = [review("I wish it had SPF", stars) for stars in (5, 4, 1)] + [review("Needs a pump", 3)]
-    ignored = [review("Good SPF", 1), review("I want more", 1), review("I wish it had SPF", product_id="P2", brand_name="Acme")]
+    of_rival = review("I wish it had SPF", product_id="P2", brand_name="Acme")
+    ignored = [review("Good SPF", 1), review("I want more", 1), of_rival]
     facts, _ = star_schema(spark, wishes + ignored)
     assert marts.whitespace_summary(facts).collect() == [
         ("Sun", 3, 75.0, 3.33, 1, 1, 3, 1.25),
@@ -67,7 +68,8 @@ def test_products_need_five_reviews_and_take_the_least_of_tied_themes(spark):
 
 def test_case_variants_of_a_brand_count_twice_unless_collapsed(spark):
     sizes = {"Acme": 25, "ACME": 25, "Small": 49, "Maison": 50}
-    facts, products = star_schema(spark, [review(product_id=name, brand_name=name) for name in sizes for _ in range(sizes[name])])
+    reviews = [review(product_id=name, brand_name=name) for name, size in sizes.items() for _ in range(size)]
+    facts, products = star_schema(spark, reviews)
     schema = (facts, star.dim_products(products, BRANDS), star.dim_brands(products, BRANDS), BRANDS)
 
     def counts(**options) -> dict:
@@ -80,7 +82,10 @@ def test_case_variants_of_a_brand_count_twice_unless_collapsed(spark):
 @pytest.mark.parametrize(
     ("brands", "expected"),
     [
-        ([("M", True, 9, 4.0), ("m", True, 1, 1.0), ("A", False, 5, 4.0), ("B", False, 1, 4.01)], (4.0, 4.005, -0.01, "below")),
+        (
+            [("M", True, 9, 4.0), ("m", True, 1, 1.0), ("A", False, 5, 4.0), ("B", False, 1, 4.01)],
+            (4.0, 4.005, -0.01, "below"),
+        ),
         ([("M", True, 9, None), ("m", True, 1, 1.0), ("A", False, 5, None)], (0.0, 0.0, 0.0, "above")),
         ([(name, False, 5, 1.0 if name == "F" else 4.0) for name in "ABCDEF"], (0.0, 4.0, -4.0, "below")),
     ],
@@ -108,4 +113,5 @@ def test_demand_projection(spark):
 def test_best_quote(spark, theme, reviews, expected):
     rows = [(theme, str(number), *row) for number, row in enumerate(reviews)]
     candidates = table(spark, "desire_category string, review_id string, rating int, review_text string", rows)
-    assert evidence.best_quote(candidates, TERMS).select("rating", "keyword_score", "quote_text").collect() == [expected]
+    quotes = evidence.best_quote(candidates, TERMS)
+    assert quotes.select("rating", "keyword_score", "quote_text").collect() == [expected]

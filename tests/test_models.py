@@ -86,7 +86,8 @@ def test_negative_model_ranks_and_is_calibrated_on_held_out_reviews(spark, sampl
     assert result.score.mean() == pytest.approx(result.is_negative.mean(), abs=0.03)
 
     later = table(spark, "review_text string", [("Total waste of money",), ("TOTAL WASTE OF MONEY",), ("A keeper",)])
-    bad, shouted, good = values(classifiers.score_negative(load_model(spark, f"{tmp_path}/negative_model"), later), "score")
+    model = load_model(spark, f"{tmp_path}/negative_model")
+    bad, shouted, good = values(classifiers.score_negative(model, later), "score")
     assert bad == shouted > good
 
 
@@ -119,7 +120,8 @@ def test_text_models_give_every_awkward_text_a_result(spark, odd_dir, query):
 def test_forecast_beats_the_mean_of_the_last_year(spark, sample_dir):
     result = learning.forecast_theme_demand(spark, sample_dir).toPandas()
 
-    wishes = defined_rows("fct_reviews", sample_dir).query("desire_flag").dropna(subset=["review_date", "desire_category"])
+    facts = defined_rows("fct_reviews", sample_dir)
+    wishes = facts.query("desire_flag").dropna(subset=["review_date", "desire_category"])
     actual = Counter(zip(wishes.desire_category, (date.replace(day=1) for date in wishes.review_date)))
     assert len(result) == 6 * wishes.desire_category.nunique() and (result.forecast >= 0).all()
     assert list(result.actual_count) == [actual[key] for key in zip(result.desire_category, result.review_month)]
@@ -143,10 +145,12 @@ def test_forecast_continues_a_steady_series_and_ignores_later_facts(spark):
 
 def test_topics_separate_what_two_brands_are_blamed_for(spark):
     leaks = [review("Bought online. Pump cracked, bottle leaked everywhere", 1) for _ in range(60)]
-    burns = [review("Bought online. Itchy cheeks, redness, hives", 1, product_id="P2", brand_name="Acme") for _ in range(60)]
+    rival = {"product_id": "P2", "brand_name": "Acme"}
+    burns = [review("Bought online. Itchy cheeks, redness, hives", 1, **rival) for _ in range(60)]
     praise = [review("Bought online. Lovely", 5) for _ in range(60)]
 
-    result = topics.complaint_topics(*star_schema(spark, [*leaks, *burns, *praise, review(None, 1)]), topics=2).toPandas()
+    facts, products = star_schema(spark, [*leaks, *burns, *praise, review(None, 1)])
+    result = topics.complaint_topics(facts, products, topics=2).toPandas()
 
     main = result.sort_values("topic_weight").groupby("brand_key").last()
     assert main.topic_weight.min() > 0.8 and main.topic_id.is_unique and set(main.complaint_count) == {60}

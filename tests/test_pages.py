@@ -13,7 +13,7 @@ from wishlens.plans import pages
 PAGE = r"""# Shop
 ###  Night   Cream
 
- Soft all night 
+ Soft all night
 $60.00 VALUE
 $1,041.00
 $5.00
@@ -71,7 +71,9 @@ def test_an_error_page_delists_nothing_and_a_returning_product_is_added_again(sp
     )
 
 
-@pytest.mark.parametrize(("max_short_name", "threshold"), [(0, Fraction(3, 5)), (5, Fraction(3, 5)), (10, Fraction(1, 2))])
+@pytest.mark.parametrize(
+    ("max_short_name", "threshold"), [(0, Fraction(3, 5)), (5, Fraction(3, 5)), (10, Fraction(1, 2))]
+)
 def test_matching_finds_what_comparing_all_pairs_finds(spark, max_short_name, threshold):
     draw = random.Random(max_short_name)
 

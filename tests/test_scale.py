@@ -10,7 +10,7 @@ from tests.builders import table, values
 from tests.comparison import assert_same_rows
 from wishlens.jobs.warehouse import build_tables
 from wishlens.operators import listings, marts
-from wishlens.operators.joins import join_dimension
+from wishlens.operators.joins import fits_broadcast, join_dimension
 from wishlens.operators.ranking import ascending, rank_by
 from wishlens.plans import warehouse
 from wishlens.plans.dataset import Dataset
@@ -20,20 +20,34 @@ def plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def large_input_spark(spark):
+    """A session to which the sample's raw table is too large to broadcast, but its products are not."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    return session
+
+
 @pytest.mark.parametrize("query", [warehouse.stg_reviews, warehouse.stg_products])
 def test_copies_are_reduced_before_a_single_shuffle(spark, sample_dir, query):
     _, below_shuffle = plan(query(spark, sample_dir)).split("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", below_shuffle)
 
 
-def test_the_fact_needs_one_shuffle_and_lower_cases_each_text_once(spark, sample_dir):
-    physical = plan(warehouse.fct_reviews(spark, sample_dir).where("desire_flag AND desire_category IS NOT NULL"))
+def test_the_fact_needs_one_shuffle_and_lower_cases_each_text_once(large_input_spark, sample_dir):
+    facts = warehouse.fct_reviews(large_input_spark, sample_dir)
+    physical = plan(facts.where("desire_flag AND desire_category IS NOT NULL"))
     assert physical.count("Exchange hashpartitioning") == 1
     assert physical.count("lower(review_text") == 1 and physical.count("sunscreen") == 1
 
 
-def test_the_summary_shuffles_only_focal_wishes_and_skips_unused_labels(spark, sample_dir):
-    physical = plan(warehouse.whitespace_summary(spark, sample_dir))
+def test_a_small_input_derives_its_products_within_the_same_plan(spark, sample_dir):
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan(warehouse.fct_reviews(spark, sample_dir)))
+    assert sorted(shuffle_keys) == ["author_id", "product_id"]
+
+
+def test_the_summary_shuffles_only_focal_wishes_and_skips_unused_labels(large_input_spark, sample_dir):
+    physical = plan(warehouse.whitespace_summary(large_input_spark, sample_dir))
     below_first_shuffle = physical.rpartition("Exchange hashpartitioning")[2]
     assert "LeftSemi" in below_first_shuffle and "would love" in below_first_shuffle
     assert "waste of money" not in physical
@@ -54,13 +68,20 @@ def test_cards_are_extracted_without_a_shuffle(spark, sample_dir):
 def test_a_dimension_too_large_to_broadcast_gives_the_same_rows(spark, spark_without_broadcasts, how):
     def joined(session) -> DataFrame:
         facts = session.range(0, 60, 1, 6).selectExpr("nullif(id % 4, 3) AS key", "id")
-        return join_dimension(facts, table(session, "key bigint, name string", [(0, "a"), (1, "b"), (None, "c")]), "key", how)
+        dimension = table(session, "key bigint, name string", [(0, "a"), (1, "b"), (None, "c")])
+        return join_dimension(facts, dimension, "key", how)
 
     small, large = joined(spark), joined(spark_without_broadcasts)
     assert "Broadcast" in plan(small) and "Broadcast" not in plan(large)
     assert_same_rows(large.collect(), small.collect())
 
 
+def test_a_small_part_of_a_large_dimension_is_measured_and_broadcast(spark):
+    dimension = spark.range(5_000_000).where("id < 3")
+    assert not fits_broadcast(dimension)
+    assert "Exchange hashpartitioning" not in plan(join_dimension(spark.range(10**9), dimension, "id"))
+
+
 def test_the_salted_join_spreads_identical_rows_of_one_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -29,9 +29,14 @@ def test_records_survive_csv_whether_or_not_files_are_split(spark, tmp_path, who
     pieces = ["a", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\r", "\\", "é😀", "long " * 4]
     columns = ["author_id", "review_text", "review_title"]
     expected = []
-    for number, (size, line_end, encoding) in enumerate([(150, "\n", "utf-8-sig"), (120, "\r\n", "utf-8"), (9, "\r\n", "utf-8-sig"), (0, "\n", "utf-8")]):
+    files = [(150, "\n", "utf-8-sig"), (120, "\r\n", "utf-8"), (9, "\r\n", "utf-8-sig"), (0, "\n", "utf-8")]
+
+    def field() -> str:
+        return "".join(draw.choices(pieces, k=draw.randrange(6)))
+
+    for number, (size, line_end, encoding) in enumerate(files):
         name = f"export {number}+é%.csv"
-        records = [{column: "".join(draw.choices(pieces, k=draw.randrange(6))) for column in columns} for _ in range(size)]
+        records = [{column: field() for column in columns} for _ in range(size)]
         records += [dict.fromkeys(columns, "spans several splits\n" * 99)] * (size > 100)
         with open(tmp_path / name, "w", encoding=encoding, newline="") as file:
             file.write(line_end * number)
@@ -86,7 +91,7 @@ def test_conforming_adds_absent_columns_and_drops_others(spark):
 
 
 def test_page_files_are_read_whole_and_stray_ones_skipped(spark, tmp_path):
-    text = "﻿# Tître\r\n\r\nlast line\r"
+    text = "\N{BYTE ORDER MARK}# Tître\r\n\r\nlast line\r"
     stray = dict.fromkeys(["a-2026-02-30.md", "a-2026-01-05.md.bak", "-2026-01-05.md", "a-2026-01-05.MD"], "text")
     folder = write_files(tmp_path, {"café 50%+-2025-12-31-2026-01-05.md": text, "empty-2026-01-05.md": "", **stray})
     assert ingest.read_snapshots(spark, folder).collect() == [("café 50%+-2025-12-31", day("2026-01-05"), text)]

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -37,7 +39,9 @@ def deliver(data_dir: Path, feed: str, rows: list) -> None:
         (streams.stream_listing_prices, "snapshot_files", pages.PRICE_TRACKER),
     ],
 )
-def test_two_runs_over_shuffled_rows_equal_one_batch(spark_without_broadcasts, odd_dir, tmp_path, query, feed, stopped_table):
+def test_two_runs_over_shuffled_rows_equal_one_batch(
+    spark_without_broadcasts, odd_dir, tmp_path, query, feed, stopped_table
+):
     tables = odd_tables()
     rows = tables.pop(feed)
     random.Random(2).shuffle(rows)
@@ -56,7 +60,8 @@ def test_two_runs_over_shuffled_rows_equal_one_batch(spark_without_broadcasts, o
 def test_a_late_complaint_joins_two_bursts(spark, tmp_path):
     def alerts_after(*hours: float) -> list:
         deliver(tmp_path, "review_arrivals", [arrival(int(time * 10), time, review(rating=2)) for time in hours])
-        reviews.stream_complaint_bursts(stream_input(spark, str(tmp_path), "review_arrivals"), TERMS, str(tmp_path)).drain()
+        arrivals = stream_input(spark, str(tmp_path), "review_arrivals")
+        reviews.stream_complaint_bursts(arrivals, TERMS, str(tmp_path)).drain()
         return read_table(spark, f"{tmp_path}/{reviews.COMPLAINT_BURSTS}").collect()
 
     apart = [("P1", hour(0), hour(2), 3, 2), ("P1", hour(146), hour(148), 3, 2)]
@@ -78,3 +83,24 @@ def test_each_run_appends_only_the_page_files_that_are_new(spark, tmp_path):
     write_files(folder, {"restored-2019-01-01.md": text})
     os.utime(folder / "restored-2019-01-01.md", (1.5e9, 1.5e9))
     assert_same_rows(run(), [("a b", day("2026-02-02"), text), ("restored", day("2019-01-01"), text)])
+
+
+def test_a_running_stream_picks_up_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    folder = write_files(tmp_path / "pages", {})
+    stream = pages.stream_snapshots(stream_text_files(session, folder), str(tmp_path))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream.keep_running, "100 milliseconds")
+        while not (session.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = session.streams.active
+        try:
+            write_files(tmp_path, {"finished.md": "x" * 100})
+            os.link(tmp_path / "finished.md", f"{folder}/shop-2026-02-02.md")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        running.result()
+    assert pages.read_snapshot_log(session, str(tmp_path)).count() == 1
+    assert session.conf.getAll == settings

@@ -118,7 +118,7 @@ class MonthlySentiment:
         is_focal = F.coalesce(focal_flag("brand_name", self._brands), F.lit(False))
         before = self.products.read().select("product_id", is_focal.alias("was_focal"))
         moved = products.join(before, "product_id").where(is_focal != F.col("was_focal")).select("product_id")
-        taken_along = join_dimension(reviews, materialize(moved), "product_id", "left_semi")
+        taken_along = join_dimension(reviews, moved, "product_id", "left_semi")
         arrived = star.of_focal_products(staging.cast_review_fields(arrivals), products, self._brands)
         return arrived.select(marts.review_month()).union(taken_along.select("review_month")).dropna().distinct()
 

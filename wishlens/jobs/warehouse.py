@@ -62,12 +62,18 @@ def build_warehouse(
     target: str,
     run_id: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Build all ten relations, offer each to SQL under its name, and return them."""
+    """Build all ten relations, offer each to SQL under its name, and return them.
+
+    Staging is computed once, on the way to the tables. Its views then read the rows that the tables already hold,
+    so that querying or testing a view does not deduplicate the whole raw table again.
+    """
+    tables = build_tables(raw_reviews, terms, brands, target, run_id)
+    without_product = staging.stg_reviews(raw_reviews.where("product_id IS NULL"))
     relations = {
-        "stg_reviews": staging.stg_reviews(raw_reviews),
-        "stg_products": staging.stg_products(raw_reviews),
+        "stg_reviews": tables["fct_reviews"].select(without_product.columns).union(without_product),
+        "stg_products": _staged_products(tables["dim_products"]),
         "stg_catalog": staging.stg_catalog(raw_catalog),
-        **build_tables(raw_reviews, terms, brands, target, run_id),
+        **tables,
     }
     register_views(relations)
     return relations
@@ -82,7 +88,7 @@ def build_tables(
     ``run_id`` has already written are kept, so a run that is started again goes on where it stopped.
     """
     stored = store_all({"dim_products": star.dim_products(staging.stg_products(raw_reviews), brands)}, target, run_id)
-    products = stored["dim_products"].withColumnRenamed("brand", "brand_name")
+    products = _staged_products(stored["dim_products"])
     of_products = {
         "fct_reviews": star.fct_reviews(staging.stg_reviews(raw_reviews), products, terms, brands),
         "dim_brands": star.dim_brands(products, brands),
@@ -143,3 +149,7 @@ def declared_checks(terms: TermRules) -> list[Check]:
         Check("fct_reviews", "product_id", "relationships", parent=("dim_products", "product_id")),
         Check("dim_products", "brand", "relationships", parent=("dim_brands", "brand_name")),
     ]
+
+
+def _staged_products(dim_products: DataFrame) -> DataFrame:
+    return dim_products.drop("division").withColumnRenamed("brand", "brand_name")

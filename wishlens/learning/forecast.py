@@ -41,11 +41,12 @@ def forecast_theme_demand(
         .withColumn("review_month", F.add_months(cutoff, "step"))
         .where("review_month >= first_month")
     )
+    year_ago = F.lag("seen", YEAR).over(theme.orderBy("step"))
     series = (
         calendar.join(counts, ["desire_category", "review_month"], "left")
         .fillna(0, ["actual_count"])
         .withColumn("seen", F.expr("IF(step <= 0, actual_count, 0)"))
-        .withColumn("year_ago", F.when(F.col("step").between(1 - YEAR, 0), F.lag("seen", YEAR).over(theme.orderBy("step"))))
+        .withColumn("year_ago", F.when(F.col("step").between(1 - YEAR, 0), year_ago))
     )
     growth = _damped_ratio("IF(year_ago IS NULL, 0, seen)", "year_ago", market)
     level = F.sum("seen").over(theme) / F.sum(F.expr("IF(step <= 0, trend, 0)")).over(theme)

@@ -65,7 +65,9 @@ def adjusted_product_ratings(
     mean = F.lit(totals["mean"])
     surplus = F.col("stars") - F.col("reviews") * mean
     damped_count = F.sum("reviews") + penalty
-    authors = pairs.groupBy("author_id").agg(damped_count.alias("author_weight"), F.sum(surplus).alias("author_surplus"))
+    authors = pairs.groupBy("author_id").agg(
+        damped_count.alias("author_weight"), F.sum(surplus).alias("author_surplus")
+    )
     pairs = materialize(pairs.join(authors, "author_id").withColumn("pull", F.expr("reviews / author_weight")))
     products = materialize(
         pairs.groupBy("product_id").agg(
@@ -121,4 +123,5 @@ def _with_effect(state: DataFrame, pairs: DataFrame) -> DataFrame:
         .agg(F.expr("sum(reviews * correction) AS absorbed"))
     )
     feedback = pairs.join(absorbed, "author_id").groupBy("product_id").agg(F.expr("sum(pull * absorbed) AS feedback"))
-    return state.join(feedback, "product_id").selectExpr("* EXCEPT (feedback)", "weight * correction - feedback AS effect")
+    effect = F.expr("weight * correction - feedback")
+    return state.join(feedback, "product_id").withColumn("effect", effect).drop("feedback")

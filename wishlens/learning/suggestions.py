@@ -115,7 +115,7 @@ def _usage(said: DataFrame) -> DataFrame:
 
 
 def _term_wordings(wordings: DataFrame, terms: TermRules) -> DataFrame:
-    """The commonest wording of each term of one or two words, such as "irritation" for "irritat"."""
+    """One row per rule of one or two words: its commonest wording, such as "irritation" for "irritat"."""
     starting_a_word = F.explode(matching_terms("wording", terms.all_theme_terms, MatchMode.WORD_START))
     matched = wordings.where(F.col("uses") >= SLIP_RARITY).withColumn("term", starting_a_word)
     whole = matched.where(F.size(words("term")) == F.size(words("wording")))

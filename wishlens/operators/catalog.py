@@ -148,7 +148,9 @@ def claim_complaints(listings: DataFrame, matches: DataFrame, facts: DataFrame,
     )
     complaint = F.expr("IF(complaint_flag, review_text, NULL)")
     experience = (
-        _with_text(facts, complaint).groupBy("product_id", signals.mentioned_themes("text", terms).alias("themes")).count()
+        _with_text(facts, complaint)
+        .groupBy("product_id", signals.mentioned_themes("text", terms).alias("themes"))
+        .count()
     )
     return (
         promises.join(experience, "product_id")

@@ -1,6 +1,7 @@
 """The figures that the dashboard and the slides derive from the fact and the marts."""
 
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -145,14 +146,12 @@ def demand_projection(
     ``review_rate`` is the share of buyers who write a review, and ``trial_rate`` the share of those buyers
     who would try the new product, at ``price``, in its first year.
     """
-    buyers = F.col("desire_count") / review_rate
-    customers = buyers * trial_rate
-    return summary.select(
-        "desire_category",
-        "desire_count",
-        buyers.alias("buyers"),
-        customers.alias("customers"),
-        (customers * price).alias("revenue_usd"),
+    buyers = 1 / Fraction(str(review_rate))
+    customers = buyers * Fraction(str(trial_rate))
+    per_wish = {"buyers": buyers, "customers": customers, "revenue_usd": customers * Fraction(str(price))}
+    wishes = F.col("desire_count").cast("double")
+    return summary.select("desire_category", "desire_count").withColumns(
+        {name: wishes * factor.numerator / factor.denominator for name, factor in per_wish.items()}
     )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wishlens.sources.scratch import materialize
+
 SALTS = 16
 
 
@@ -19,13 +21,20 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
+def with_known_size(frame: DataFrame) -> DataFrame:
+    """The frame itself if even its estimate is small enough to broadcast, else a stored copy of real size."""
+    return frame if fits_broadcast(frame) else materialize(frame)
+
+
 def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many fact rows to at most one dimension row each. ``how`` is inner or one of the left joins.
 
-    A dimension that passes the size check is broadcast, and the facts stay where they are. Otherwise the
-    join is salted: the facts of a hot key go to ``SALTS`` tasks by the partition they come from, which
-    spreads identical rows too, and adaptive execution splits any task that is still too large.
+    A dimension that passes the size check is broadcast, and the facts stay where they are. One that looks too
+    large is measured first, which costs little beside a shuffle of the facts. If it is, the join is salted: the
+    facts of a hot key go to ``SALTS`` tasks by the partition they come from, which spreads identical rows too,
+    and adaptive execution splits any task that is still too large.
     """
+    dimension = with_known_size(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)

@@ -30,8 +30,9 @@ def complaint_defections(facts: DataFrame, ratings: DataFrame, rivals: DataFrame
         F.col("review_date").alias("complaint_date"),
         F.col("rating").alias("complaint_rating"),
     )
+    of_rivals = with_brand_key(ratings.where(attributable), rivals)
     # Only the first review of a day can be the next one, which bounds a shared account by the calendar.
-    elsewhere = first_per_group(with_brand_key(ratings.where(attributable), rivals), ["author_id", "review_date"], order)
+    elsewhere = first_per_group(of_rivals, ["author_id", "review_date"], order)
     later = (
         elsewhere.join(complaints, "author_id")
         .withColumn("days", F.datediff("review_date", "complaint_date"))

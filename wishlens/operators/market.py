@@ -1,4 +1,7 @@
-"""Unmet needs across the market: by brand, by product category and by kind of consumer."""
+"""Unmet needs across the market: by brand, by product category and by kind of consumer.
+
+The market-wide totals that are broadcast here have one row per theme, so the rule table bounds them.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

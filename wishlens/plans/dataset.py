@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlens.operators import evidence, marts, pages, staging, star
-from wishlens.operators.joins import estimated_bytes
+from wishlens.operators.joins import estimated_bytes, with_known_size
 from wishlens.rules import BrandRules, TermRules
 from wishlens.sources.inputs import read_input
-from wishlens.sources.scratch import materialize
 
 # Pages compress so well that an archive of this size would be parsed by only a few tasks.
 SMALL_ARCHIVE_BYTES = 128 * 2**20
@@ -43,8 +42,8 @@ class Dataset:
 
     @cached_property
     def products(self) -> DataFrame:
-        """The staged products, stored so that joins can check their real size."""
-        return materialize(staging.stg_products(self.raw_reviews))
+        """The staged products, computed once for all joins unless the raw table is small."""
+        return with_known_size(staging.stg_products(self.raw_reviews))
 
     def reviews(self, wishes_only: bool = False) -> DataFrame:
         """The staged reviews that have a product, and so a row in the fact."""

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wishlens.operators.staging import stg_products
 from wishlens.plans.dataset import Dataset
 from wishlens.sources.inputs import stream_input
-from wishlens.sources.scratch import scratch_path
+from wishlens.sources.scratch import materialize, scratch_path
 from wishlens.sources.tables import read_table
 from wishlens.streaming import pages, reviews
 
@@ -13,7 +14,7 @@ def stream_review_signals(spark: SparkSession, data_dir: str, target: str | None
     """The log of labelled deliveries."""
     data, target = Dataset(spark, data_dir), target or scratch_path(spark, "streams")
     arrivals = stream_input(spark, data_dir, "review_arrivals")
-    reviews.stream_review_signals(arrivals, data.products, data.terms, data.brands, target).drain()
+    reviews.stream_review_signals(arrivals, _stored_products(data), data.terms, data.brands, target).drain()
     return spark.read.parquet(f"{target}/{reviews.SIGNAL_LOG}")
 
 
@@ -21,7 +22,7 @@ def stream_whitespace_summary(spark: SparkSession, data_dir: str, target: str |
     """The live ranking of unmet needs over the arriving reviews."""
     data, target = Dataset(spark, data_dir), target or scratch_path(spark, "streams")
     arrivals = stream_input(spark, data_dir, "review_arrivals")
-    reviews.stream_whitespace_summary(arrivals, data.products, data.terms, data.brands, target).drain()
+    reviews.stream_whitespace_summary(arrivals, _stored_products(data), data.terms, data.brands, target).drain()
     return read_table(spark, f"{target}/{reviews.LIVE_SUMMARY}")
 
 
@@ -29,7 +30,7 @@ def stream_weekly_sentiment(spark: SparkSession, data_dir: str, target: str | No
     """Each brand's weekly sentiment, with the number of reviews that came late."""
     data, target = Dataset(spark, data_dir), target or scratch_path(spark, "streams")
     arrivals = stream_input(spark, data_dir, "review_arrivals")
-    reviews.stream_weekly_sentiment(arrivals, data.products, data.terms, target).drain()
+    reviews.stream_weekly_sentiment(arrivals, _stored_products(data), data.terms, target).drain()
     return read_table(spark, f"{target}/{reviews.WEEKLY_SENTIMENT}")
 
 
@@ -45,3 +46,8 @@ def stream_listing_prices(spark: SparkSession, data_dir: str, target: str | None
     target = target or scratch_path(spark, "streams")
     pages.stream_listing_prices(stream_input(spark, data_dir, "snapshot_files"), target).drain()
     return read_table(spark, f"{target}/{pages.PRICE_TRACKER}")
+
+
+def _stored_products(data: Dataset) -> DataFrame:
+    """A stream reads its static side again for every micro-batch, so that must not be the raw table."""
+    return materialize(stg_products(data.raw_reviews))

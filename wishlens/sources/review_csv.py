@@ -92,7 +92,7 @@ def _fields(record: Column) -> Column:
 
 
 def _records_of_whole_files(files: DataFrame) -> DataFrame:
-    without_byte_order_mark = F.regexp_replace("value", r"\A﻿", "")
+    without_byte_order_mark = F.regexp_replace("value", r"\A\x{FEFF}", "")
     records = F.regexp_extract_all(without_byte_order_mark, F.lit(_RECORD), 0)
     return (
         files.select(file_name().alias("file_name"), records.alias("records"))
@@ -114,7 +114,7 @@ def _records_of_split_files(lines: DataFrame) -> DataFrame:
         F.min("record_no").alias("header_no"), _fields(F.min_by("record", "record_no")).alias("header")
     )
     return (
-        join_dimension(records, materialize(headers), "path")
+        join_dimension(records, headers, "path")
         .where("record_no > header_no")
         .select("file_name", "header", "record")
     )
@@ -144,11 +144,11 @@ def _number_records(lines: DataFrame) -> DataFrame:
     )
     in_file = Window.partitionBy("path").orderBy("split")
     ends = F.expr("IF(starts_inside, ends_if_inside, ends_if_outside)")
-    own_end = F.expr("int(NOT if_outside)")
     splits = (
         _carry_quotes(first_per_group(counted.drop("value"), ["path", "split"], [F.desc("line_no")]), in_file)
         .withColumn("starts_inside", F.lag("if_outside", default=False).over(in_file))
-        .select("path", "split", "starts_inside", (F.sum(ends + own_end).over(in_file) - ends - own_end).alias("earlier"))
+        .withColumn("ends", ends + F.expr("int(NOT if_outside)"))
+        .select("path", "split", "starts_inside", (F.sum("ends").over(in_file) - F.col("ends")).alias("earlier"))
     )
     return counted.join(splits, ["path", "split"]).withColumn("record_no", F.col("earlier") + ends)
 

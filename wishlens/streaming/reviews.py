@@ -76,6 +76,7 @@ def stream_weekly_sentiment(
     arrivals: DataFrame, products: DataFrame, terms: TermRules, target: str, late_after_days: int = 7
 ) -> Stream:
     """Keep the table ``weekly_sentiment`` current. A late review restates the week in which it was written."""
+    key = ["brand_key", "week_start"]
     is_late = F.datediff(F.to_date("arrived_at"), "review_date") > late_after_days
     weeks = (
         label_arrivals(_each_delivery_once(arrivals), products, terms)
@@ -91,11 +92,11 @@ def stream_weekly_sentiment(
             F.count_if("complaint_flag").alias("complaint_count"),
             F.count_if(is_late).alias("late_count"),
         )
-        .select("brand_key", "week_start", "arrival_count", avg_rating(), "desire_count", "complaint_count", "late_count")
+        .select(*key, "arrival_count", avg_rating(), "desire_count", "complaint_count", "late_count")
     )
 
     def update(batch: DataFrame, _: int) -> None:
-        upsert(batch, f"{target}/{WEEKLY_SENTIMENT}", ["brand_key", "week_start"])
+        upsert(batch, f"{target}/{WEEKLY_SENTIMENT}", key)
 
     return apply_batches(weeks, target, WEEKLY_SENTIMENT, update)
 
