@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
 
-from wishlens.sources.folders import Folder
+from wishlens.scaling.folders import Folder
 
 
 class Stopped(Exception):

@@ -10,10 +10,10 @@ from tests.builders import table, values
 from tests.comparison import assert_same_rows
 from wishlens.jobs.warehouse import build_tables
 from wishlens.operators import listings, marts
-from wishlens.operators.joins import fits_broadcast, join_dimension
-from wishlens.operators.ranking import ascending, rank_by
 from wishlens.plans import warehouse
 from wishlens.plans.dataset import Dataset
+from wishlens.scaling.joins import fits_broadcast, join_dimension
+from wishlens.scaling.ranking import ascending, rank_by
 
 
 def plan(frame: DataFrame) -> str:
@@ -42,8 +42,9 @@ def test_the_fact_needs_one_shuffle_and_lower_cases_each_text_once(large_input_s
 
 
 def test_a_small_input_derives_its_products_within_the_same_plan(spark, sample_dir):
-    shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan(warehouse.fct_reviews(spark, sample_dir)))
-    assert sorted(shuffle_keys) == ["author_id", "product_id"]
+    physical = plan(warehouse.fct_reviews(spark, sample_dir))
+    last_keys = re.findall(r"Exchange hashpartitioning\(.*?(\w+)#\d+, \d+\)", physical)
+    assert sorted(last_keys) == ["product_id", "review_text"]
 
 
 def test_the_summary_shuffles_only_focal_wishes_and_skips_unused_labels(large_input_spark, sample_dir):

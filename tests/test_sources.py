@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tests.builders import day, table, values, write_files
 from tests.comparison import assert_same_rows
 from wishlens.jobs import ingest
+from wishlens.scaling.folders import Folder
+from wishlens.scaling.scratch import materialize, shared_folder
 from wishlens.sources import tables
-from wishlens.sources.folders import Folder
 from wishlens.sources.inputs import RAW_REVIEW_TYPES
 from wishlens.sources.review_csv import WHOLE_FILE_BYTES, conform_reviews, read_reviews_csv
-from wishlens.sources.scratch import materialize, shared_folder
 from wishlens.sources.tables import StoredTable
 
 PAIRS = "key string, value int"

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from wishlens.functions.brands import focal_flag
 from wishlens.operators import marts, staging, star
 from wishlens.operators.arrivals import DELIVERY, latest_versions
-from wishlens.operators.joins import join_dimension, join_null_safe
-from wishlens.operators.ranking import first_per_group
 from wishlens.rules import BrandRules, TermRules
-from wishlens.sources.scratch import materialize
+from wishlens.scaling.joins import join_dimension, join_null_safe
+from wishlens.scaling.ranking import first_per_group
+from wishlens.scaling.scratch import materialize
 from wishlens.sources.tables import StoredTable
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlens.operators import pages
+from wishlens.scaling.scratch import cached
 from wishlens.sources.review_csv import conform_reviews, read_reviews_csv
-from wishlens.sources.scratch import cached
 from wishlens.sources.tables import StoredTable, write_table
 from wishlens.sources.text_files import read_text_files
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from wishlens.functions.brands import DIVISIONS
 from wishlens.functions.fields import PRICE_TIERS, SENTIMENTS
-from wishlens.jobs.parallel import for_each
 from wishlens.operators import marts, staging, star
 from wishlens.operators.quality import Check, Domain
 from wishlens.rules import BrandRules, TermRules
+from wishlens.scaling.parallel import for_each
 from wishlens.sources.tables import StoredTable, register_views
 
 VIEWS = ("stg_reviews", "stg_products", "stg_catalog")

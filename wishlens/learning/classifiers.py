@@ -11,8 +11,8 @@ from wishlens.functions.terms import blank_terms, lowered
 from wishlens.functions.text import words
 from wishlens.learning.features import wish_texts
 from wishlens.rules import TermRules
+from wishlens.scaling.scratch import cached, materialize_with_totals
 from wishlens.sources.models import save_model
-from wishlens.sources.scratch import cached, materialize_with_totals
 
 HASHED_FEATURES = 2**14
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wishlens.functions.terms import matching_elements
 from wishlens.functions.text import sentences
 from wishlens.learning.features import distinct_words, stop_words, wish_texts
-from wishlens.operators.ranking import top_per_group
 from wishlens.rules import TermRules
-from wishlens.sources.scratch import cached, materialize_with_totals
+from wishlens.scaling.ranking import top_per_group
+from wishlens.scaling.scratch import cached, materialize_with_totals
 
 HASHED_FEATURES = 2**13
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wishlens.operators import marts
-from wishlens.sources.scratch import materialize
+from wishlens.scaling.scratch import materialize
 
 YEAR = 12
 

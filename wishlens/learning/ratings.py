@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from wishlens.functions.expressions import literal_table
 from wishlens.functions.terms import lowered, matching_labels
-from wishlens.operators.joins import join_dimension
 from wishlens.rules import TermRules
-from wishlens.sources.scratch import materialize, materialize_with_totals
+from wishlens.scaling.joins import join_dimension
+from wishlens.scaling.scratch import materialize, materialize_with_totals
 
 _VALID_RATING = "rating BETWEEN 1 AND 5"
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from wishlens.functions.terms import matches_any, matching_terms
 from wishlens.functions.text import sentences, words
 from wishlens.learning.features import distinct_words, stop_words
-from wishlens.operators.ranking import first_per_group, top_per_group
 from wishlens.rules import MatchMode, TermRules
-from wishlens.sources.scratch import materialize
+from wishlens.scaling.ranking import first_per_group, top_per_group
+from wishlens.scaling.scratch import materialize
 
 MIN_SCORE = 0.3
 

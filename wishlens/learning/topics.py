@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wishlens.functions.expressions import literal_table, nested_literal
 from wishlens.learning.features import distinct_words, stop_words
 from wishlens.operators.star import join_products
-from wishlens.sources.scratch import cached, materialize, materialize_with_totals
+from wishlens.scaling.scratch import cached, materialize, materialize_with_totals
 
 # A word describes complaints if they use it this much more often than other reviews do.
 MIN_LIFT = 2.0

@@ -6,11 +6,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wishlens.operators.joins import join_dimension, join_null_safe
-from wishlens.operators.ranking import first_per_group
 from wishlens.operators.staging import REVIEW_KEY, cast_review_fields
 from wishlens.operators.star import label_reviews
 from wishlens.rules import TermRules
+from wishlens.scaling.joins import join_dimension, join_null_safe
+from wishlens.scaling.ranking import first_per_group
 
 # Of two deliveries of a review, the one that is greater in these columns is the later version.
 DELIVERY = ("arrived_at", "arrival_id")

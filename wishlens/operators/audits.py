@@ -12,12 +12,12 @@ from wishlens.functions.fields import surrogate_key
 from wishlens.functions.terms import lowered, matching_terms, term_pattern
 from wishlens.functions.text import fingerprint, fold_spelling
 from wishlens.operators import marts
-from wishlens.operators.joins import join_dimension
-from wishlens.operators.ranking import ascending, first_per_group
 from wishlens.operators.staging import REVIEW_DETAILS, REVIEW_KEY
 from wishlens.operators.star import label_reviews
 from wishlens.rules import BrandRules, MatchMode, TermRules
-from wishlens.sources.scratch import materialize
+from wishlens.scaling.joins import join_dimension
+from wishlens.scaling.ranking import ascending, first_per_group
+from wishlens.scaling.scratch import materialize
 
 NO_DESIRE = "No desire"
 

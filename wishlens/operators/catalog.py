@@ -7,11 +7,11 @@ from wishlens.functions import signals
 from wishlens.functions.brands import focal_flag
 from wishlens.functions.expressions import ColumnOrName, literal_table
 from wishlens.functions.terms import lowered, matching_terms
-from wishlens.operators.joins import join_dimension
 from wishlens.operators.marts import focal_cohort, rate
 from wishlens.operators.pages import latest_snapshots
-from wishlens.operators.ranking import top_per_group
 from wishlens.rules import BrandRules, TermRules
+from wishlens.scaling.joins import join_dimension
+from wishlens.scaling.ranking import top_per_group
 
 INGREDIENT_THEME = "Key Ingredients"
 

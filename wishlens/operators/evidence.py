@@ -9,9 +9,9 @@ from wishlens.functions.signals import UNTHEMED, keyword_score
 from wishlens.functions.terms import lowered
 from wishlens.operators import insights
 from wishlens.operators.marts import focal_cohort
-from wishlens.operators.ranking import ascending, first_per_group, position, top_per_group
 from wishlens.operators.star import join_products
 from wishlens.rules import TermRules
+from wishlens.scaling.ranking import ascending, first_per_group, position, top_per_group
 
 CONCEPT_FIELDS = ("product_name", "positioning", "consumer", "price_tier", "gap")
 NO_CONCEPT = "—"

@@ -7,7 +7,7 @@ as they go, so that a lost executor costs only the steps since then.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wishlens.sources.scratch import materialize, materialize_with_totals
+from wishlens.scaling.scratch import materialize, materialize_with_totals
 
 # A node with more outgoing edges than this is split, so that no task has to follow them all.
 EDGES_PER_SHARD = 100_000

@@ -10,8 +10,8 @@ from wishlens.functions.fields import SENTIMENTS, sentiment_bucket
 from wishlens.functions.rounding import in_units, percentage, rounded_ratio
 from wishlens.functions.scores import avg_rating, desire_one_in_n, rating_totals
 from wishlens.operators.marts import focal_cohort, with_opportunity_rank
-from wishlens.operators.ranking import ascending, position, rank_by, top_per_group
-from wishlens.sources.scratch import materialize
+from wishlens.scaling.ranking import ascending, position, rank_by, top_per_group
+from wishlens.scaling.scratch import materialize
 
 PEER_COUNT = 5
 
@@ -56,11 +56,16 @@ def top_competitors(benchmarks: DataFrame, count: int = PEER_COUNT) -> DataFrame
     return benchmarks.where("NOT is_focal").orderBy(*_most_reviewed_first()).limit(count)
 
 
-def peer_set(benchmarks: DataFrame, count: int = PEER_COUNT) -> DataFrame:
-    """Every focal spelling beside the most-reviewed competitors, ranked by rating and by complaints."""
+def focal_and_peers(benchmarks: DataFrame, count: int = PEER_COUNT) -> DataFrame:
+    """The rows of every focal spelling and of the :func:`top_competitors`, in one pass."""
     # Each focal spelling is a group of its own, so only the competitors are cut.
     group = F.expr("IF(is_focal, brand_name, NULL)")
-    return top_per_group(benchmarks, [group], _most_reviewed_first(), count, "_rank").select(
+    return top_per_group(benchmarks, [group], _most_reviewed_first(), count, "_rank").drop("_rank")
+
+
+def peer_set(benchmarks: DataFrame, count: int = PEER_COUNT) -> DataFrame:
+    """Every focal spelling beside the most-reviewed competitors, ranked by rating and by complaints."""
+    return focal_and_peers(benchmarks, count).select(
         "brand_name",
         "division",
         "is_focal",
@@ -75,7 +80,7 @@ def peer_set(benchmarks: DataFrame, count: int = PEER_COUNT) -> DataFrame:
 
 def peer_rating_delta(benchmarks: DataFrame, count: int = PEER_COUNT) -> DataFrame:
     """The main focal spelling's rating against the plain mean of its peers'. A missing side counts as 0."""
-    peers = peer_set(benchmarks, count).withColumn("hundredths", in_units("avg_rating", 2))
+    peers = focal_and_peers(benchmarks, count).withColumn("hundredths", in_units("avg_rating", 2))
     sides = peers.selectExpr(
         "zeroifnull(min_by(hundredths, struct(-review_count, brand_name)) FILTER (WHERE is_focal)) AS focal",
         "zeroifnull(sum(hundredths) FILTER (WHERE NOT is_focal)) AS peer_sum",

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from wishlens.functions.signals import UNTHEMED
 from wishlens.functions.text import fingerprint
 from wishlens.operators.graphs import connected_components, page_rank
-from wishlens.operators.joins import join_dimension
-from wishlens.operators.ranking import ascending, first_per_group
 from wishlens.operators.star import with_brand_key
-from wishlens.sources.scratch import materialize
+from wishlens.scaling.joins import join_dimension
+from wishlens.scaling.ranking import ascending, first_per_group
+from wishlens.scaling.scratch import materialize
 
 
 def complaint_defections(facts: DataFrame, ratings: DataFrame, rivals: DataFrame, max_days: int = 365) -> DataFrame:

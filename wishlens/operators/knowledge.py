@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from wishlens.functions.terms import lowered, matching_terms
 from wishlens.functions.text import lines, sentences, words
 from wishlens.operators.pages import SNAPSHOT_KEY, is_error_page, snapshot_file_name
-from wishlens.operators.ranking import first_per_group, top_per_group
 from wishlens.rules import MatchMode, TermRules
-from wishlens.sources.scratch import materialize_with_totals
+from wishlens.scaling.ranking import first_per_group, top_per_group
+from wishlens.scaling.scratch import materialize_with_totals
 
 # The usual BM25 constants: how soon repeats of a word stop counting, and how much a page's length does.
 SATURATION = 1.2

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wishlens.functions.expressions import evaluated_once
 from wishlens.functions.text import lines
 from wishlens.operators.pages import SNAPSHOT_KEY
-from wishlens.sources.scratch import materialize
+from wishlens.scaling.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from wishlens.operators import marts
 from wishlens.operators.staging import cast_review_fields, dedup_reviews
 from wishlens.operators.star import label_reviews, with_brand_key
 from wishlens.rules import BrandRules, TermRules
-from wishlens.sources.scratch import materialize
+from wishlens.scaling.scratch import materialize
 
 SKIN_TRAITS = ("skin_type", "skin_tone")
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wishlens.functions.text import words
-from wishlens.operators.ranking import first_per_group
-from wishlens.sources.scratch import materialize_with_totals
+from wishlens.scaling.ranking import first_per_group
+from wishlens.scaling.scratch import materialize_with_totals
 
 # A name of ten words has 386 subsets that could be its overlap with a match at a similarity of 3/5.
 MAX_SHORT_NAME = 10
@@ -99,11 +99,14 @@ def _by_rare_word(names: DataFrame, catalog: DataFrame, threshold: Fraction) ->
             .withColumn("word", F.explode(F.slice("by_rarity", 1, F.col("size") - _least_overlap(threshold) + 1)))
         )
 
-    offered = rarest_words(catalog, "product_id").selectExpr(
+    one_per_wording = first_per_group(catalog, ["brand_key", "words"], [F.asc("product_id")])
+    offered = rarest_words(one_per_wording, "product_id").selectExpr(
         "brand_key", "word", "product_id", "words AS product_words", "size AS product_size"
     )
     shared = F.array_size(F.array_intersect("words", "product_words")).alias("shared")
-    joined = rarest_words(names, "listing_name").join(offered, ["brand_key", "word"])
+    sizes = ("size", "product_size")
+    close_in_size = F.least(*sizes) * threshold.denominator >= F.greatest(*sizes) * threshold.numerator
+    joined = rarest_words(names, "listing_name").join(offered, ["brand_key", "word"]).where(close_in_size)
     return joined.select(*_LISTING, "size", "product_id", "product_size", shared)
 
 

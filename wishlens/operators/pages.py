@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wishlens.functions.expressions import ColumnOrName
 from wishlens.functions.text import calendar_date, fingerprint, lines
-from wishlens.operators.joins import join_dimension
-from wishlens.operators.ranking import first_per_group
+from wishlens.scaling.joins import join_dimension
+from wishlens.scaling.ranking import first_per_group
 
 SNAPSHOT_KEY = ("source", "snapshot_date")
 MIN_PAGE_CHARS = 100

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wishlens.functions.rounding import wide
 from wishlens.functions.text import phrases, words
-from wishlens.operators.ranking import position
-from wishlens.sources.scratch import materialize_with_totals
+from wishlens.scaling.ranking import position
+from wishlens.scaling.scratch import materialize_with_totals
 
 
 def unthemed_wish_phrases(facts: DataFrame, count: int = 100, min_lift: int = 5) -> DataFrame:

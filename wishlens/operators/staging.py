@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wishlens.functions.expressions import ColumnOrName
 from wishlens.functions.fields import RECOMMENDED, parse_recommended, price_tier, review_date, surrogate_key
 from wishlens.functions.text import fingerprint
-from wishlens.operators.ranking import ascending, first_per_group
+from wishlens.scaling.ranking import ascending, first_per_group
 
 # What identifies a review, and what its copies may disagree on.
 REVIEW_KEY = ("author_id", "product_id", "submission_time", "review_text")
@@ -30,7 +31,7 @@ STAGED_REVIEW_COLUMNS = (
 
 def dedup_reviews(raw: DataFrame) -> DataFrame:
     """One row per review. Of copies that disagree the least is kept, so the input order does not matter."""
-    return first_per_group(raw.drop(*PRODUCT_DETAILS), REVIEW_KEY, ascending(*REVIEW_DETAILS))
+    return first_per_group(raw.drop(*PRODUCT_DETAILS), _same_review(), ascending(*REVIEW_DETAILS))
 
 
 def cast_review_fields(raw: DataFrame, truthy: Sequence[str] = RECOMMENDED) -> DataFrame:
@@ -55,7 +56,7 @@ def stg_ratings(raw: DataFrame) -> DataFrame:
     For jobs that never read the text: it is replaced by a fingerprint before the shuffle.
     """
     keyed = raw.withColumns({"review_id": surrogate_key(*REVIEW_KEY), "review_text": fingerprint("review_text")})
-    return first_per_group(keyed, REVIEW_KEY, ascending("rating")).select(
+    return first_per_group(keyed, _same_review(), ascending("rating")).select(
         "review_id", "product_id", "author_id", "rating", review_date("submission_time").alias("review_date")
     )
 
@@ -95,3 +96,8 @@ def stg_catalog(lines: DataFrame) -> DataFrame:
         F.col("content").alias("content_text"),
         F.length("content").cast("bigint").alias("content_length"),
     )
+
+
+def _same_review() -> list[ColumnOrName]:
+    """The review key behind its own hash, which settles nearly every comparison while sorting."""
+    return [F.xxhash64(*REVIEW_KEY), *REVIEW_KEY]

@@ -8,8 +8,8 @@ from wishlens.functions.brands import brand_division, focal_flag, product_divisi
 from wishlens.functions.expressions import ColumnOrName, evaluated_once
 from wishlens.functions.fields import sentiment_bucket
 from wishlens.functions.terms import lowered
-from wishlens.operators.joins import join_dimension
 from wishlens.rules import BrandRules, TermRules
+from wishlens.scaling.joins import join_dimension
 
 
 def dim_products(products: DataFrame, brands: BrandRules) -> DataFrame:

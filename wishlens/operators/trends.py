@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from wishlens.functions.fields import month_number, review_date
 from wishlens.functions.rounding import percentage, rounded_ratio, wide
 from wishlens.operators import marts
-from wishlens.operators.ranking import ascending, first_per_group
 from wishlens.operators.staging import PRODUCT_DETAILS
-from wishlens.sources.scratch import materialize_with_totals
+from wishlens.scaling.ranking import ascending, first_per_group
+from wishlens.scaling.scratch import materialize_with_totals
 
 YEAR = 12
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wishlens.operators import catalog, insights, matching, staging
 from wishlens.operators.listings import extract_listings, facet_counts
 from wishlens.plans.dataset import Dataset
-from wishlens.sources.scratch import materialize
+from wishlens.scaling.scratch import materialize
 
 
 def price_ladder(spark: SparkSession, data_dir: str) -> DataFrame:

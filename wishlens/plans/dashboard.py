@@ -7,7 +7,7 @@ from wishlens.jobs.warehouse import build_tables
 from wishlens.operators import evidence, insights, marts
 from wishlens.plans import warehouse
 from wishlens.plans.dataset import Dataset
-from wishlens.sources.scratch import scratch_path
+from wishlens.scaling.scratch import scratch_path
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlens.operators import evidence, marts, pages, staging, star
-from wishlens.operators.joins import estimated_bytes, with_known_size
 from wishlens.rules import BrandRules, TermRules
+from wishlens.scaling.joins import estimated_bytes, with_known_size
 from wishlens.sources.inputs import read_input
 
 # Pages compress so well that an archive of this size would be parsed by only a few tasks.
@@ -83,9 +83,10 @@ class Dataset:
         return self._benchmark(self.market_facts())
 
     def rating_benchmarks(self) -> DataFrame:
-        """The brand mart's volumes and ratings, which need no texts. Its three rates are left at zero."""
-        unknown = dict.fromkeys(["is_recommended", "desire_flag", "complaint_flag"], F.lit(False))
-        return self._benchmark(self.ratings().withColumns(unknown))
+        """The brand mart's volumes and ratings alone, which need no texts."""
+        unread = dict.fromkeys(["is_recommended", "desire_flag", "complaint_flag"], F.lit(False))
+        benchmarks = self._benchmark(self.ratings().withColumns(unread))
+        return benchmarks.select("brand_name", "is_focal", "review_count", "avg_rating")
 
     def snapshots(self) -> DataFrame:
         """The page archive."""

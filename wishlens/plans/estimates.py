@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wishlens.learning import uncertainty
 from wishlens.operators import insights, sketches
 from wishlens.plans.dataset import Dataset
-from wishlens.sources.scratch import scratch_path
+from wishlens.scaling.scratch import scratch_path
 from wishlens.sources.tables import write_table
 
 
@@ -26,7 +26,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviewers the focal brand and its main competitors share."""
     data = Dataset(spark, data_dir)
-    peers = insights.peer_set(data.rating_benchmarks())
+    peers = insights.focal_and_peers(data.rating_benchmarks())
     return sketches.audience_overlap(data.raw_reviews, data.products, peers)
 
 

@@ -6,8 +6,8 @@ from wishlens.jobs.incremental import MonthlySentiment, ProductTable, ReviewTabl
 from wishlens.operators.arrivals import in_batches, mark_changes
 from wishlens.operators.staging import REVIEW_KEY
 from wishlens.plans.dataset import Dataset
+from wishlens.scaling.scratch import scratch_path
 from wishlens.sources.inputs import read_input
-from wishlens.sources.scratch import scratch_path
 
 
 def merge_review_arrivals(spark: SparkSession, data_dir: str, target: str | None = None, batches: int = 2) -> DataFrame:

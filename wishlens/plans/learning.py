@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wishlens.learning import classifiers, clusters, forecast, ratings, suggestions, topics
 from wishlens.plans.dataset import Dataset
-from wishlens.sources.scratch import scratch_path
+from wishlens.scaling.scratch import scratch_path
 from wishlens.sources.tables import write_table
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wishlens.jobs import ingest
 from wishlens.operators import knowledge, listings, pages
 from wishlens.plans.dataset import Dataset
-from wishlens.sources.scratch import scratch_path
+from wishlens.scaling.scratch import scratch_path
 from wishlens.sources.tables import write_table
 
 

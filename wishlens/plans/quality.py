@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wishlens.jobs.warehouse import build_warehouse, declared_checks
 from wishlens.operators import audits, quality, staging
 from wishlens.plans.dataset import Dataset
+from wishlens.scaling.scratch import scratch_path
 from wishlens.sources.inputs import read_input
-from wishlens.sources.scratch import scratch_path
 
 
 def quality_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

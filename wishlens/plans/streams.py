@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wishlens.operators.staging import stg_products
 from wishlens.plans.dataset import Dataset
+from wishlens.scaling.scratch import materialize, scratch_path
 from wishlens.sources.inputs import stream_input
-from wishlens.sources.scratch import materialize, scratch_path
 from wishlens.sources.tables import read_table
 from wishlens.streaming import pages, reviews
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wishlens.jobs import warehouse
 from wishlens.operators import marts, staging, star
 from wishlens.plans.dataset import Dataset
+from wishlens.scaling.scratch import scratch_path
 from wishlens.sources.inputs import read_input
-from wishlens.sources.scratch import scratch_path
 
 
 def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

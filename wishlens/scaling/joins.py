@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wishlens.sources.scratch import materialize
+from wishlens.scaling.scratch import materialize
 
 SALTS = 16
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wishlens.functions.expressions import ColumnOrName
-from wishlens.operators.joins import join_null_safe
-from wishlens.sources.scratch import materialize
+from wishlens.scaling.joins import join_null_safe
+from wishlens.scaling.scratch import materialize
 
 
 def ascending(*columns: ColumnOrName) -> list[Column]:

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from wishlens.sources.folders import Folder
+from wishlens.scaling.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:

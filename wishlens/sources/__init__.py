@@ -1 +1 @@
-"""Readers and writers: input tables, review exports, page files, stored tables and scratch space."""
+"""Readers and writers: input tables, review exports, page files, stored tables and saved models."""

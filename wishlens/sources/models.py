@@ -5,7 +5,7 @@ import datetime
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from wishlens.sources.folders import Folder
+from wishlens.scaling.folders import Folder
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wishlens.functions.expressions import evaluated_once, nested_literal
-from wishlens.operators.joins import join_dimension
-from wishlens.operators.ranking import first_per_group
+from wishlens.scaling.joins import join_dimension
+from wishlens.scaling.ranking import first_per_group
+from wishlens.scaling.scratch import materialize
 from wishlens.sources.inputs import RAW_REVIEW_TYPES
-from wishlens.sources.scratch import materialize
 from wishlens.sources.text_files import file_name
 
 # Field values that mean "no value".

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wishlens.operators.joins import join_null_safe
-from wishlens.sources.folders import Folder
+from wishlens.scaling.folders import Folder
+from wishlens.scaling.joins import join_null_safe
 
 # Updates are folded into a new full copy once this many have piled up.
 MAX_UPDATES = 50

@@ -6,7 +6,7 @@ As everywhere in Spark, files whose names start with a dot or an underscore coun
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wishlens.operators.joins import estimated_bytes
+from wishlens.scaling.joins import estimated_bytes
 from wishlens.sources.inputs import BYTES_PER_BATCH, NEVER_TOO_OLD
 
 BYTES_PER_TASK = 32 * 2**20

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wishlens.operators.listings import extract_listings, listing_prices
 from wishlens.operators.pages import drop_short_pages, snapshots_from_files
-from wishlens.sources.scratch import cached
+from wishlens.scaling.scratch import cached
 from wishlens.sources.tables import StoredTable
 from wishlens.streaming.sinks import Stream, append_to, apply_batches, upsert
 

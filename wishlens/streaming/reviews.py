@@ -14,7 +14,8 @@ from wishlens.functions.text import fingerprint
 from wishlens.operators import marts, star
 from wishlens.operators.arrivals import DELIVERY, label_arrivals
 from wishlens.rules import BrandRules, TermRules
-from wishlens.sources.scratch import cached
+from wishlens.scaling.joins import join_dimension
+from wishlens.scaling.scratch import cached
 from wishlens.sources.tables import write_table
 from wishlens.streaming.sinks import Stream, append_to, apply_batches, upsert
 
@@ -51,13 +52,15 @@ def stream_whitespace_summary(
 ) -> Stream:
     """Keep the table ``live_whitespace_summary`` current, an edit replacing the review's earlier version.
 
-    The state holds the latest version of each themed wish, without its text. Since the text is part of what
-    identifies a review, no edit can turn any other review into one.
+    The state holds the latest version of each themed wish that may be focal, without its text. Since the text and
+    the product are part of what identifies a review, no edit can turn any other review into one.
     """
     key = ["author_id", "product_id", "submission_time", "text_key"]
     version = F.struct("rating", "sentiment_bucket", "desire_flag", "desire_category", "is_focal")
+    rivals = products.where(~focal_flag("brand_name", brands)).select("product_id")
+    possibly_focal = join_dimension(arrivals, rivals, "product_id", "left_anti")
     changed = (
-        label_arrivals(star.wishes_only(arrivals, terms), products, terms)
+        label_arrivals(star.wishes_only(possibly_focal, terms), products, terms)
         .where(f"product_id IS NOT NULL AND {marts.THEMED_WISH}")
         .withColumns({"text_key": fingerprint("review_text"), "is_focal": focal_flag("brand_name", brands)})
         .groupBy(*key)
