@@ -47,6 +47,13 @@ def test_cards_of_all_layouts_are_extracted(spark, line_end):
     ]
 
 
+def test_a_huge_page_is_read_to_its_end(spark):
+    links = "[![" + "a - b](c) " * 20_000
+    page = "\n".join([links, f"## [{links}", *(f"### Cream {number}\n$5.00" for number in range(50_000))])
+    cards = listings.extract_listings(snapshots(spark, ("shop", "2026-01-05", page)))
+    assert cards.selectExpr("count(*)", "max(line_number)").first() == (50_000, 100_001)
+
+
 def test_a_new_layout_needs_only_its_patterns(spark):
     bullet = listings.CardLayout("bullet", opener=r"\* (.+)", price=r"Now (\$[\d.]+)", review_count=r"(\d+) reviews")
     page = snapshots(spark, ("shop", "2026-01-05", "* Balm\nVery calm\n12 reviews\nNow $3.50"))
@@ -102,20 +109,24 @@ def test_matching_finds_what_comparing_all_pairs_finds(spark, max_short_name, th
     assert_same_rows(result.collect(), [(*listing, *best(*listing)) for listing in listed])
 
 
-def test_the_digest_prefers_widely_made_statements_and_varies_its_terms(spark):
-    common = "Every [cream](https://news.example/spf) now has SPF."
+def test_the_digest_prefers_widely_made_points_and_varies_its_terms(spark):
+    common = "Every [cream](https://news.example/spf) in {} has SPF {}. Few serums have SPF though."
     archive = snapshots(
         spark,
-        ("news", "2026-01-01", f"{common} Few serums have SPF though. This is long lasting stuff."),
-        ("blog", "2026-01-08", f"### A heading about sunscreen\n{common}\nSunscreen sales rose again."),
-        ("dead", "2026-01-09", f"# Page not found\n{common}"),
+        ("news", "2026-01-01", common.format("Oslo", 15) + " This is long lasting stuff."),
+        ("wire", "2026-01-01", "Every cream in Rome has SPF 30."),
+        ("blog", "2026-01-08", f"### All about our sunscreen\n{common.format('Lima', 50)}\nSunscreen sales are up."),
+        ("dead", "2026-01-09", f"# Page not found\n{common.format('Bonn', 20)}"),
     )
     registry = table(spark, "page_sources", [("blog", "https://blog.example", None)])
-    digest = knowledge.knowledge_digest(archive, registry, TERMS).orderBy("point_no")
-    assert digest.select("desire_category", "statement", "source_count", "cited_file", "cited_url").collect() == [
-        ("Sun", "Every cream now has SPF.", 2, "blog-2026-01-08.md", "https://blog.example"),
-        ("Sun", "Sunscreen sales rose again.", 1, "blog-2026-01-08.md", "https://blog.example"),
+    digest = knowledge.knowledge_digest(archive, registry, TERMS).orderBy("point_no").collect()
+    assert [(row.statement, row.source_count) for row in digest] == [
+        ("Every cream in Lima has SPF 50.", 3),
+        ("Sunscreen sales are up.", 1),
+        ("Few serums have SPF though.", 2),
     ]
+    citations = {(row.desire_category, row.theme_sources, row.cited_file, row.cited_url) for row in digest}
+    assert citations == {("Sun", 3, "blog-2026-01-08.md", "https://blog.example")}
 
 
 def test_every_statement_of_the_digest_is_in_the_file_that_it_cites(spark, sample_dir):

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wishlens.functions.expressions import evaluated_once, nested_literal
 from wishlens.functions.terms import lowered, matching_terms
 from wishlens.functions.text import lines, sentences, words
 from wishlens.operators.pages import SNAPSHOT_KEY, is_error_page, snapshot_file_name
 from wishlens.rules import MatchMode, TermRules
-from wishlens.scaling.ranking import first_per_group, top_per_group
-from wishlens.scaling.scratch import materialize_with_totals
+from wishlens.scaling.ranking import top_per_group
+from wishlens.scaling.scratch import materialize, materialize_with_totals
 
 # The usual BM25 constants: how soon repeats of a word stop counting, and how much a page's length does.
 SATURATION = 1.2
@@ -19,6 +20,7 @@ MIN_STATEMENT_WORDS = 4
 # Lines that are page furniture and not prose: headings, links, list items, tables, prices and tile parts.
 _FURNITURE = r"\A *(?:[#\[|$]|[-*] \[|\*\*\$|Old price)|\\\\\z"
 _LINK = r"!?\[([^\[\]]*)\]\([^()]*\)"
+_NUMBER_OR_NAME = r"\d+|(?<= )\p{Lu}\p{Ll}+"
 
 
 def search_snapshots(pages: DataFrame, terms: TermRules, count: int = 10) -> DataFrame:
@@ -57,22 +59,26 @@ def search_snapshots(pages: DataFrame, terms: TermRules, count: int = 10) -> Dat
 def knowledge_digest(snapshots: DataFrame, registry: DataFrame, terms: TermRules, points: int = 5) -> DataFrame:
     """A few statements per theme, taken word for word from the archive, each with a snapshot to look it up in.
 
-    A statement is a sentence of prose or a product claim on a page that is not an error page. It belongs to
-    a theme if one of the theme's terms starts a word in it. The statements that most sources make come first,
-    and each term is represented only once, so that a digest covers different sides of its theme.
+    A statement is a sentence of prose or a product claim on a page that is not an error page. It belongs to a
+    theme if one of the theme's terms starts a word in it. Statements that differ only in numbers and names make
+    one point, shown in its latest wording. The points that most sources make come first, but a term gets a second
+    point only when every other has had one, so that a digest covers the different sides of its theme.
+    ``source_count`` is the sources that make the point, and ``theme_sources`` those that say anything on the theme.
     """
-    relevant = (
-        _statements(snapshots)
-        .withColumn("text", lowered("statement"))
-        .withColumn("term", F.explode(matching_terms("text", terms.all_theme_terms, MatchMode.WORD_START)))
-        .join(F.broadcast(terms.theme_table(snapshots.sparkSession)), "term")
+    point = ["desire_category", "term", "gist"]
+    mentions = materialize(_theme_mentions(snapshots, terms))
+    supported = mentions.groupBy(*point).agg(
+        F.count_distinct("source").alias("source_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max(F.struct("snapshot_date", "source", "statement")).alias("latest"),
     )
-    most_specific = [F.desc(F.length("term")), F.asc("term")]
-    best_supported = [F.desc("source_count"), F.desc("snapshot_count"), F.desc("snapshot_date"), F.asc("statement")]
-    filed = first_per_group(relevant, ["desire_category", "statement"], most_specific)
-    varied = first_per_group(filed, ["desire_category", "term"], best_supported)
+    best_first = [F.desc("source_count"), F.desc("latest")]
+    of_terms = top_per_group(supported, ["desire_category", "term"], best_first, points, "turn")
+    reach = mentions.groupBy("desire_category").agg(F.count_distinct("source").alias("theme_sources"))
     return (
-        top_per_group(varied, ["desire_category"], best_supported, points, "point_no")
+        top_per_group(of_terms, ["desire_category"], [F.asc("turn"), *best_first], points, "point_no")
+        .select("*", "latest.*")
+        .join(reach, "desire_category")
         .join(registry.select("source", "url"), "source", "left")
         .select(
             "desire_category",
@@ -80,7 +86,7 @@ def knowledge_digest(snapshots: DataFrame, registry: DataFrame, terms: TermRules
             "term",
             "statement",
             "source_count",
-            "snapshot_count",
+            "theme_sources",
             "first_seen",
             F.col("snapshot_date").alias("last_seen"),
             snapshot_file_name().alias("cited_file"),
@@ -89,27 +95,36 @@ def knowledge_digest(snapshots: DataFrame, registry: DataFrame, terms: TermRules
     )
 
 
+def _theme_mentions(snapshots: DataFrame, terms: TermRules) -> DataFrame:
+    """Each source's statements under each theme that they mention, filed under the theme's longest matching term."""
+    longest_first = [
+        {"theme": theme, "terms": sorted(own, key=len, reverse=True)} for theme, own in terms.theme_terms.items()
+    ]
+    filed = F.transform(
+        nested_literal(longest_first, "array<struct<theme string, terms array<string>>>"),
+        lambda rule: F.struct(
+            rule["theme"].alias("desire_category"), F.get(F.array_intersect(rule["terms"], "matched"), 0).alias("term")
+        ),
+    )
+    return (
+        _statements(snapshots)
+        .withColumn("text", lowered("statement"))
+        .withColumn("matched", evaluated_once(matching_terms("text", terms.all_theme_terms, MatchMode.WORD_START)))
+        .where("size(matched) > 0")
+        .withColumn("gist", F.array_join(words(F.regexp_replace("statement", _NUMBER_OR_NAME, "")), " "))
+        .select(*SNAPSHOT_KEY, "first_seen", "statement", "gist", F.inline(filed))
+        .where("term IS NOT NULL")
+    )
+
+
 def _statements(snapshots: DataFrame) -> DataFrame:
-    """Each distinct statement, how widely it is made, and the latest snapshot that makes it."""
-    prose = (
+    """Each source's distinct statements, with the day that each was first seen and its latest snapshot."""
+    return (
         snapshots.where(~is_error_page("content"))
         .select(*SNAPSHOT_KEY, F.explode(lines("content")).alias("line"))
         .where(F.contains("line", F.lit(" ")) & ~F.rlike("line", F.lit(_FURNITURE)))
         .withColumn("sentence", F.explode(sentences(F.regexp_replace("line", _LINK, "$1"))))
-    )
-    per_source = prose.groupBy(F.trim("sentence").alias("statement"), "source").agg(
-        F.count_distinct("snapshot_date").alias("snapshots"),
-        F.min("snapshot_date").alias("first_seen"),
-        F.max("snapshot_date").alias("snapshot_date"),
-    )
-    return (
-        per_source.groupBy("statement")
-        .agg(
-            F.count("*").alias("source_count"),
-            F.sum("snapshots").alias("snapshot_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max(F.struct("snapshot_date", "source")).alias("latest"),
-        )
-        .where(F.size(F.split("statement", " ")) >= MIN_STATEMENT_WORDS)
-        .select("statement", "source_count", "snapshot_count", "first_seen", "latest.*")
+        .where(F.size(F.split(F.trim("sentence"), " ")) >= MIN_STATEMENT_WORDS)
+        .groupBy(F.trim("sentence").alias("statement"), "source")
+        .agg(F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("snapshot_date"))
     )
