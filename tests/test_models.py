@@ -110,9 +110,16 @@ def test_a_single_known_theme_is_proposed_for_everything(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [learning.cluster_desires, learning.learned_theme_labels, learning.negative_review_model]
+    "query",
+    [
+        learning.cluster_desires,
+        learning.learned_theme_labels,
+        learning.negative_review_model,
+        learning.complaint_topics,
+        learning.forecast_theme_demand,
+    ],
 )
-def test_text_models_give_every_awkward_text_a_result(spark, odd_dir, query):
+def test_models_give_complete_results_on_awkward_data(spark, odd_dir, query):
     rows = query(spark, odd_dir).collect()
     assert rows and all(row[-1] is not None for row in rows)
 

@@ -1,43 +1,43 @@
-"""The topics inside complaints."""
+"""The topics inside complaints.
 
-from pyspark.ml.clustering import LDA, LDAModel
+Complaints are too short for a model of each text's mixture, such as LDA, to find clear topics. Following Yan et al.,
+"Learning Topics in Short Texts by Non-negative Matrix Factorization on Term Correlation Matrix", the topics are
+learnt from how words occur together. That takes one pass over the complaints, however many there are.
+"""
+
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wishlens.functions.expressions import literal_table, nested_literal
 from wishlens.learning.features import distinct_words, stop_words
 from wishlens.operators.star import join_products
-from wishlens.scaling.scratch import cached, materialize, materialize_with_totals
+from wishlens.scaling.scratch import materialize, materialize_with_totals
 
-# A word describes complaints if they use it this much more often than other reviews do.
-MIN_LIFT = 2.0
-MIN_COMPLAINTS_PER_WORD = 3
-WORDS_PER_TOPIC = 8
+# A word describes complaints if they use it this much more often than other reviews do, and is no rarity.
+MIN_LIFT = 1.5
+MIN_SHARE = 0.002
+MIN_COMPLAINTS = 3
 
-# The model learns in this many steps, which take one pass over the complaints, or more if a step would be smaller.
-STEPS = 20
-MIN_COMPLAINTS_PER_STEP = 2000
+WORDS_PER_TOPIC = 8
+FACTORIZATION_STEPS = 300
 
-_COLUMNS = {
-    "brand_key": "string",
-    "topic_id": "int",
-    "topic_words": "string",
-    "complaint_count": "bigint",
-    "topic_weight": "double",
-    "market_weight": "double",
-}
+_FIELDS = (
+    "brand_key string, topic_id int, topic_words string, complaint_count bigint, topic_weight double, "
+    "market_weight double"
+)
 
 
 def complaint_topics(
-    facts: DataFrame, products: DataFrame, topics: int = 10, vocabulary_size: int = 5000, seed: int = 0
+    facts: DataFrame, products: DataFrame, topics: int = 16, vocabulary_size: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """Fit a topic model (LDA) to the complaints, and give each topic's words and its weight for every brand.
+    """Each topic's words and its weight for every brand. A null ``brand_key`` stands for no brand.
 
-    The model sees only the words that set complaints apart, which keeps routines and small talk out of the
-    topics. ``complaint_count`` is a brand's complaints that hold such a word, ``topic_weight`` the topic's mean
-    share of them, and ``market_weight`` the same over all brands. A null ``brand_key`` stands for no brand.
+    Only the words that set complaints apart are used, which keeps routines and small talk out of the topics. A
+    complaint is shared out among the topics by its words. ``complaint_count`` is a brand's complaints that belong to
+    any topic, ``topic_weight`` the topic's mean share of them, and ``market_weight`` the same over all brands.
     """
     reviews, totals = materialize_with_totals(
         facts.where("review_text IS NOT NULL").select(
@@ -46,47 +46,74 @@ def complaint_topics(
         complaints=F.expr("count_if(complaint_flag)"),
         others=F.expr("count_if(NOT complaint_flag)"),
     )
-    vocabulary = _complaint_words(reviews, totals["complaints"] / max(totals["others"], 1), vocabulary_size)
+    vocabulary = _complaint_words(reviews, totals["complaints"], totals["others"], vocabulary_size)
+    nothing = literal_table(facts.sparkSession, [], _FIELDS)
     if not vocabulary:
-        return literal_table(facts.sparkSession, [], ", ".join(map(" ".join, _COLUMNS.items())))
+        return nothing
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     complaints = vectorizer.transform(reviews.where("complaint_flag"))
-    share_per_step = min(max(1 / STEPS, MIN_COMPLAINTS_PER_STEP / totals["complaints"]), 1.0)
-    learner = LDA(k=topics, seed=seed, maxIter=STEPS, subsamplingRate=share_per_step, learningOffset=1.0)
-    with cached(complaints.select("features")) as training:
-        model = learner.fit(training)
-    weights = _weights_per_brand(model.transform(complaints), products)
-    names = nested_literal(_topic_words(model, vocabulary), "array<string>")
-    return weights.withColumn("topic_words", F.get(names, "topic_id")).select(*_COLUMNS)
+    loadings = _factorize(_word_correlations(complaints), topics, seed)
+    names = nested_literal([_top_words(topic, vocabulary) for topic in loadings.T], "array<string>")
+    branded = join_products(complaints, products, F.lower("brand_name").alias("brand_key"))
+    weights = _weights_per_brand(_topic_shares(branded, loadings))
+    return weights.withColumn("topic_words", F.get(names, "topic_id")).select(nothing.columns)
 
 
-def _complaint_words(reviews: DataFrame, complaints_per_other: float, limit: int) -> list[str]:
+def _complaint_words(reviews: DataFrame, complaints: int, others: int, limit: int) -> list[str]:
     """The most used of the words that are typical of complaints."""
     uses = (
         reviews.select("complaint_flag", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.expr("count_if(complaint_flag) AS complaints"), F.expr("count_if(NOT complaint_flag) AS others"))
     )
-    needed = F.greatest(F.col("others") * (MIN_LIFT * complaints_per_other), F.lit(MIN_COMPLAINTS_PER_WORD))
+    expected = F.col("others") * (complaints / max(others, 1))
+    needed = F.greatest(expected * MIN_LIFT, F.lit(max(MIN_SHARE * complaints, MIN_COMPLAINTS)))
     # As one condition, the stop words are looked up once per distinct word and not once per use.
     is_typical = F.when(F.col("complaints") >= needed, ~F.array_contains(stop_words(), F.col("word")))
     return [row.word for row in uses.where(is_typical).orderBy(F.desc("complaints"), "word").take(limit)]
 
 
-def _topic_words(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    described = sorted(model.describeTopics(WORDS_PER_TOPIC).take(model.getK()))
-    return [", ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+def _word_correlations(complaints: DataFrame) -> np.ndarray:
+    """The positive correlations between different words; the vocabulary bounds the size of the matrix."""
+    correlations = Correlation.corr(complaints, "features").first()[0].toArray()
+    return np.nan_to_num(correlations).clip(min=0) * (1 - np.eye(len(correlations)))
+
+
+def _factorize(correlations: np.ndarray, topics: int, seed: int) -> np.ndarray:
+    """Non-negative loadings, a row per word and a column per topic, whose products approach the correlations."""
+    loadings = np.random.default_rng(seed).uniform(0, 0.1, (len(correlations), topics))
+    for _ in range(FACTORIZATION_STEPS):
+        loadings *= 0.5 + 0.5 * (correlations @ loadings) / (loadings @ (loadings.T @ loadings) + 1e-12)
+    return loadings.round(4)
+
+
+def _top_words(topic: np.ndarray, vocabulary: list[str]) -> str:
+    strongest = np.argsort(-topic, kind="stable")[:WORDS_PER_TOPIC]
+    return ", ".join(vocabulary[index] for index in strongest if topic[index] > topic.max() / 5)
+
+
+def _topic_shares(complaints: DataFrame, loadings: np.ndarray) -> DataFrame:
+    """(brand_key, topic_id, share) for each complaint. The shares are null if none of its words has a topic."""
+    of_word = nested_literal(loadings.tolist(), "array<array<double>>")
+    strengths = F.aggregate(
+        F.transform(F.unwrap_udt("features")["indices"], lambda word: F.get(of_word, word)),
+        F.array_repeat(F.lit(0.0), loadings.shape[1]),
+        lambda total, own: F.zip_with(total, own, lambda first, second: first + second),
+    )
+    return (
+        complaints.select("brand_key", strengths.alias("strengths"))
+        .selectExpr("*", "aggregate(strengths, 0D, (total, strength) -> total + strength) AS total")
+        .selectExpr("brand_key", "total", "posexplode_outer(strengths) AS (topic_id, strength)")
+        .selectExpr("brand_key", "topic_id", "try_divide(strength, total) AS share")
+    )
 
 
-def _weights_per_brand(complaints: DataFrame, products: DataFrame) -> DataFrame:
-    # A complaint without any word of the vocabulary has a share of 0 in every topic.
+def _weights_per_brand(shares: DataFrame) -> DataFrame:
     by_brand = materialize(
-        join_products(complaints, products, F.lower("brand_name").alias("brand_key"))
-        .select("brand_key", F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "share"))
-        .where("share > 0")
-        .groupBy("brand_key", "topic_id")
-        .agg(F.count("*").alias("complaint_count"), F.avg("share").alias("topic_weight"))
+        shares.groupBy("brand_key", "topic_id")
+        .agg(F.count("share").alias("complaint_count"), F.avg("share").alias("topic_weight"))
+        .where("complaint_count > 0")
     )
     one_row_per_topic = by_brand.groupBy("topic_id").agg(
         F.expr("sum(topic_weight * complaint_count) / sum(complaint_count) AS market_weight")
