@@ -38,9 +38,9 @@ class ReviewTable:
         offered = join_null_safe(latest_versions(arrivals), known, staging.REVIEW_KEY, "left")
         self._table.upsert(self._stage(offered.where(F.isnull("stored") | (delivery > F.col("stored")))))
 
-    def read(self) -> DataFrame:
-        """The current reviews."""
-        return self._table.read().select(*self.COLUMNS)
+    def read(self, product_ids: DataFrame | None = None) -> DataFrame:
+        """The current reviews, or those of some products."""
+        return self._table.read(only=product_ids).select(*self.COLUMNS)
 
     def _stage(self, reviews: DataFrame) -> DataFrame:
         return staging.cast_review_fields(reviews).select(*self.COLUMNS, *DELIVERY)
@@ -93,7 +93,7 @@ class MonthlySentiment:
         """Replace all three tables from a full load."""
         self.reviews.start(raw)
         self.products.start(raw)
-        self._mart.replace(self._summarize(self.reviews.read(), self.products.read()), ["review_month"])
+        self._mart.replace(self._summarize(self._focal_reviews(self.products.read())), ["review_month"])
 
     def refresh(self, arrivals: DataFrame) -> None:
         """Apply a batch, restate the months that it affects, and remove those that it empties.
@@ -102,10 +102,10 @@ class MonthlySentiment:
         enter or leave the focal brand.
         """
         self.reviews.merge(arrivals)
-        reviews = self.reviews.read().select("*", marts.review_month())
         products = materialize(self.products.preview(arrivals))
-        months = materialize(self._affected_months(arrivals, reviews, products))
-        restated = materialize(self._summarize(join_dimension(reviews, months, "review_month", "left_semi"), products))
+        months = materialize(self._affected_months(arrivals, products))
+        reviews = self._focal_reviews(products).select("*", marts.review_month())
+        restated = materialize(self._summarize(join_dimension(reviews, months, "review_month", "left_semi")))
         self._mart.upsert(restated, remove=months.join(restated, "review_month", "left_anti"))
         self.products.merge(arrivals)
 
@@ -113,15 +113,17 @@ class MonthlySentiment:
         """The current mart."""
         return self._mart.read()
 
-    def _affected_months(self, arrivals: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
+    def _affected_months(self, arrivals: DataFrame, products: DataFrame) -> DataFrame:
         """The months of the batch's focal reviews, and of all reviews of the products that change sides."""
         is_focal = F.coalesce(focal_flag("brand_name", self._brands), F.lit(False))
         before = self.products.read().select("product_id", is_focal.alias("was_focal"))
         moved = products.join(before, "product_id").where(is_focal != F.col("was_focal")).select("product_id")
-        taken_along = join_dimension(reviews, moved, "product_id", "left_semi")
+        taken_along = self.reviews.read(materialize(moved)).select(marts.review_month())
         arrived = star.of_focal_products(staging.cast_review_fields(arrivals), products, self._brands)
-        return arrived.select(marts.review_month()).union(taken_along.select("review_month")).dropna().distinct()
+        return arrived.select(marts.review_month()).union(taken_along).dropna().distinct()
+
+    def _focal_reviews(self, products: DataFrame) -> DataFrame:
+        return self.reviews.read(star.focal_product_ids(products, self._brands)).withColumn("is_focal", F.lit(True))
 
-    def _summarize(self, reviews: DataFrame, products: DataFrame) -> DataFrame:
-        focal = star.of_focal_products(reviews, products, self._brands).withColumn("is_focal", F.lit(True))
-        return marts.sentiment_over_time(star.label_reviews(focal, self._terms))
+    def _summarize(self, reviews: DataFrame) -> DataFrame:
+        return marts.sentiment_over_time(star.label_reviews(reviews, self._terms))

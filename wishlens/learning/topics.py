@@ -30,9 +30,7 @@ _FIELDS = (
 )
 
 
-def complaint_topics(
-    facts: DataFrame, products: DataFrame, topics: int = 16, vocabulary_size: int = 1000, seed: int = 0
-) -> DataFrame:
+def complaint_topics(facts: DataFrame, products: DataFrame, topics: int = 16, vocabulary_size: int = 1000) -> DataFrame:
     """Each topic's words and its weight for every brand. A null ``brand_key`` stands for no brand.
 
     Only the words that set complaints apart are used, which keeps routines and small talk out of the topics. A
@@ -53,7 +51,7 @@ def complaint_topics(
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     complaints = vectorizer.transform(reviews.where("complaint_flag"))
-    loadings = _factorize(_word_correlations(complaints), topics, seed)
+    loadings = _factorize(_word_correlations(complaints), topics)
     names = nested_literal([_top_words(topic, vocabulary) for topic in loadings.T], "array<string>")
     branded = join_products(complaints, products, F.lower("brand_name").alias("brand_key"))
     weights = _weights_per_brand(_topic_shares(branded, loadings))
@@ -80,9 +78,18 @@ def _word_correlations(complaints: DataFrame) -> np.ndarray:
     return np.nan_to_num(correlations).clip(min=0) * (1 - np.eye(len(correlations)))
 
 
-def _factorize(correlations: np.ndarray, topics: int, seed: int) -> np.ndarray:
-    """Non-negative loadings, a row per word and a column per topic, whose products approach the correlations."""
-    loadings = np.random.default_rng(seed).uniform(0, 0.1, (len(correlations), topics))
+def _factorize(correlations: np.ndarray, topics: int) -> np.ndarray:
+    """Non-negative loadings, a row per word and a column per topic, whose products approach the correlations.
+
+    Each topic starts from the word whose correlations those before it explain least. From a random start, several
+    topics would settle on the strongest group of words and leave weaker groups without any.
+    """
+    loadings = np.zeros((len(correlations), topics))
+    for topic in range(topics):
+        unexplained = (correlations - loadings @ loadings.T).clip(min=0)
+        anchor = np.linalg.norm(unexplained, axis=1).argmax()
+        unexplained[anchor, anchor] = unexplained[anchor].max()
+        loadings[:, topic] = np.sqrt(unexplained[anchor])
     for _ in range(FACTORIZATION_STEPS):
         loadings *= 0.5 + 0.5 * (correlations @ loadings) / (loadings @ (loadings.T @ loadings) + 1e-12)
     return loadings.round(4)

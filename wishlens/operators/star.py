@@ -49,13 +49,17 @@ def with_brand_key(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return join_products(reviews, branded, F.lower("brand_name").alias("brand_key"))
 
 
+def focal_product_ids(products: DataFrame, brands: BrandRules) -> DataFrame:
+    """The ``product_id`` of each staged product of the focal brand."""
+    return products.where(focal_flag("brand_name", brands)).select("product_id")
+
+
 def of_focal_products(reviews: DataFrame, products: DataFrame, brands: BrandRules) -> DataFrame:
     """Keep the rows of the products that now belong to the focal brand, whatever brand the rows name.
 
     All copies of a review share their product, so this may run before deduplication.
     """
-    focal = products.where(focal_flag("brand_name", brands)).select("product_id")
-    return join_dimension(reviews, focal, "product_id", "left_semi")
+    return join_dimension(reviews, focal_product_ids(products, brands), "product_id", "left_semi")
 
 
 def wishes_only(reviews: DataFrame, terms: TermRules) -> DataFrame:

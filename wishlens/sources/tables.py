@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wishlens.scaling.folders import Folder
-from wishlens.scaling.joins import join_null_safe
+from wishlens.scaling.joins import join_dimension, join_null_safe
 
 # Updates are folded into a new full copy once this many have piled up.
 MAX_UPDATES = 50
@@ -55,17 +55,24 @@ class StoredTable:
         version = self._latest() if tag else None
         return version is not None and version.tag == tag
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame keeps showing them when the table changes afterwards."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows. The frame keeps showing them when the table changes afterwards.
+
+        ``only`` holds the wanted values of one key column. Other rows are dropped before updates are laid over them.
+        """
+
+        def scan(schema: StructType, *folders: str) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+            if only is not None:
+                rows = join_dimension(rows, only, only.columns[0], "left_semi")
+            return rows.select(schema.names)
+
         version = self._current()
         schema = StructType.fromJson(version.schema)
-        base = self.spark.read.schema(schema).parquet(f"{self.path}/{version.base}").select(schema.names)
+        base = scan(schema, version.base)
         if not version.updates:
             return base
-        update_schema = StructType(list(schema)).add("_version", "integer").add("_removed", "boolean")
-        updates = self.spark.read.schema(update_schema).parquet(
-            *(f"{self.path}/{folder}" for folder in version.updates)
-        )
+        updates = scan(StructType(list(schema)).add("_version", "integer").add("_removed", "boolean"), *version.updates)
         recency = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_version")))
         updated = updates.withColumn("_recency", recency).where("_recency = 1 AND NOT _removed")
         untouched = join_null_safe(base, updates.select(*version.key), version.key, "left_anti")
