@@ -10,7 +10,7 @@ import pytest
 
 from tests.builders import TERMS, day, review, star_schema, table, values
 from tests.comparison import defined_rows
-from wishlens.learning import classifiers, forecast, suggestions, topics
+from wishlens.learning import classifiers, clusters, forecast, suggestions, topics
 from wishlens.plans import learning
 from wishlens.plans.dataset import Dataset
 from wishlens.sources.models import load_model
@@ -61,6 +61,13 @@ def test_clusters_recover_the_themes_without_seeing_them(spark, sample_dir, tmp_
     assert "spf" in set(itertools.chain(*described.typical_words))
 
 
+@pytest.mark.parametrize("texts", [["Wish"], ["I wish it had SPF", "I WISH IT HAD SPF", "Needs a pump"]])
+def test_there_may_be_fewer_texts_than_clusters(spark, texts):
+    facts, _ = star_schema(spark, map(review, texts))
+    groups = values(clusters.cluster_desires(facts, TERMS), "cluster_id")
+    assert len(groups) == len(texts) and set(groups) <= set(range(20))
+
+
 def test_learnt_themes_agree_with_the_rules_on_held_out_wishes(spark, sample_dir, tmp_path):
     result = learning.learned_theme_labels(spark, sample_dir, str(tmp_path)).toPandas()
 

@@ -1,7 +1,7 @@
 """Group wishes by their wording alone, to find product gaps that the theme lists do not name."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ MIN_TEXTS_PER_WORD = 5
 
 
 def cluster_desires(facts: DataFrame, terms: TermRules, clusters: int = 20, seed: int = 0) -> DataFrame:
-    """Give every distinct wish text a ``cluster_id``, by k-means over TF-IDF vectors of its ``words``.
+    """Give every distinct wish text a ``cluster_id``, by spherical k-means over TF-IDF vectors of its ``words``.
 
     Those are the words of the sentences that voice the wish, without the wish language itself, so that groups
     form around what is asked for. The theme rules play no part.
@@ -38,9 +38,13 @@ def cluster_desires(facts: DataFrame, terms: TermRules, clusters: int = 20, seed
 
     counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_FEATURES).transform(texts)
     weights = IDF(inputCol="counts", outputCol="weights", minDocFreq=MIN_TEXTS_PER_WORD).fit(counts).transform(counts)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weights)
+    # A faint constant feature gives a direction even to a text without any weighted word.
+    assembler = VectorAssembler(inputCols=["weights", "constant"], outputCol="features")
+    vectors = assembler.transform(weights.withColumn("constant", F.lit(0.001)))
+    # Unlike the block solver, the row solver copes with fewer distinct texts than clusters.
+    learner = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", solver="row", predictionCol="cluster_id")
     with cached(vectors.select("features")) as training:
-        model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(training)
+        model = learner.fit(training)
     return model.transform(vectors).select(*texts.columns, "cluster_id")
 
 

@@ -4,7 +4,7 @@ WITH themes AS (
         round(100 * sum(rating) / count(rating)) / 100 AS avg_rating,
         count(*) FILTER (sentiment_bucket = 'negative') AS negative_review_count,
         count(DISTINCT product_id) AS product_count, count(DISTINCT author_id) AS unique_reviewers,
-        round(10000 * count(*) * sum(5 - rating) / (sum(count(*)) OVER brand * count(rating))) / 10000
+        round(10000 * count(*) * sum(5 - rating::BIGINT) / (sum(count(*)) OVER brand * count(rating))) / 10000
             AS opportunity_score
     FROM branded_facts
     WHERE desire_flag AND desire_category IS NOT NULL AND brand_key IS NOT NULL

@@ -6,7 +6,8 @@ WITH once AS (
         OR row_number() OVER (PARTITION BY author_id, review_date, review_text ORDER BY rating) = 1
 ), unshared AS (
     SELECT desire_category, count(*) AS unshared_count,
-        round(10000 * count(*) * sum(5 - rating) / (sum(count(*)) OVER () * count(rating))) / 10000 AS unshared_score
+        round(10000 * count(*) * sum(5 - rating::BIGINT) / (sum(count(*)) OVER () * count(rating))) / 10000
+            AS unshared_score
     FROM once
     GROUP BY desire_category
 )

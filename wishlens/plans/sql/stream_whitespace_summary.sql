@@ -3,7 +3,7 @@ SELECT desire_category, count(*) AS desire_count,
     round(100 * sum(rating) / count(rating)) / 100 AS avg_rating,
     count(*) FILTER (sentiment_bucket = 'negative') AS negative_review_count,
     count(DISTINCT product_id) AS product_count, count(DISTINCT author_id) AS unique_reviewers,
-    round(10000 * count(*) * sum(5 - rating) / (sum(count(*)) OVER () * count(rating))) / 10000
+    round(10000 * count(*) * sum(5 - rating::BIGINT) / (sum(count(*)) OVER () * count(rating))) / 10000
         AS opportunity_score
 FROM latest_deliveries
 WHERE lower(brand_name) IN (FROM focal_spellings) AND desire_flag AND desire_category IS NOT NULL
