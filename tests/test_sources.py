@@ -3,6 +3,7 @@
 import csv
 import os
 import random
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -156,3 +157,11 @@ def test_nothing_that_exists_is_replaced_or_marked_for_removal(spark, tmp_path):
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = mock.Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

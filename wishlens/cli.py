@@ -1,6 +1,7 @@
 """Run the queries and the scheduled jobs from the command line."""
 
 import argparse
+import datetime
 import inspect
 from collections.abc import Sequence
 
@@ -21,19 +22,28 @@ _OPTIONS = {
     "folder": "the folder of files to read",
     "warehouse": "the folder of a built warehouse",
     "target": "the folder in which the job keeps its tables",
+    "last_month": "for the forecast: any day, as yyyy-MM-dd, of the last month to learn from",
     "output": "a new folder for the result as Parquet; without it the first rows are shown",
     "run_id": "a name for this run; starting it again under that name skips its finished tables",
 }
 
 
-def query(spark: SparkSession, name: str, data: str, target: str | None = None, output: str | None = None) -> None:
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    target: str | None = None,
+    last_month: datetime.date | None = None,
+    output: str | None = None,
+) -> None:
     """Run one named query."""
-    queries = named_queries()
-    if name not in queries:
+    chosen = named_queries().get(name)
+    if chosen is None:
         raise SystemExit(f"There is no query named {name}")
-    if target and "target" not in inspect.signature(queries[name]).parameters:
-        raise SystemExit(f"{name} keeps no tables and takes no --target")
-    result = queries[name](spark, data, target=target) if target else queries[name](spark, data)
+    given = {option: value for option, value in {"target": target, "last_month": last_month}.items() if value}
+    if unknown := sorted(given.keys() - inspect.signature(chosen).parameters.keys()):
+        raise SystemExit(f"{name} takes no {' and no '.join(unknown)}")
+    result = chosen(spark, data, **given)
     if output:
         result.write.parquet(output)
     else:
@@ -97,5 +107,6 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             required = parameter.default is parameter.empty
-            own.add_argument(f"--{name.replace('_', '-')}", required=required, help=_OPTIONS[name])
+            parse = datetime.date.fromisoformat if name == "last_month" else str
+            own.add_argument(f"--{name.replace('_', '-')}", type=parse, required=required, help=_OPTIONS[name])
     return parser
