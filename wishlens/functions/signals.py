@@ -1,29 +1,29 @@
-"""The keyword classifier. ``text`` is always the name of a lower-cased column."""
+"""The keyword classifier. Texts and names have to be lower-cased already."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wishlens.functions.expressions import ColumnOrName, as_column, nested_literal
-from wishlens.functions.terms import first_literal_label, first_matching_label, matches_any, matching_labels
-from wishlens.rules import TermRules
+from wishlens.functions.terms import first_matching_label, matches_any, matching_labels
+from wishlens.rules import MatchMode, TermRules
 
 COMPLAINT_RATING = 2
 OTHER_CATEGORY = "Other"
 UNTHEMED = "Unthemed"
 
 
-def complaint_flag(rating: ColumnOrName, text: str, rules: TermRules) -> Column:
+def complaint_flag(rating: ColumnOrName, text: ColumnOrName, rules: TermRules) -> Column:
     """Whether the review gives two stars or fewer, or uses a complaint term. Never null."""
     low_rating = as_column(rating) <= COMPLAINT_RATING
     return F.when(low_rating, True).otherwise(matches_any(text, rules.complaint, rules.mode))
 
 
-def desire_flag(text: str, rules: TermRules) -> Column:
+def desire_flag(text: ColumnOrName, rules: TermRules) -> Column:
     """Whether the text voices a wish. Never null."""
     return matches_any(text, rules.desire, rules.mode)
 
 
-def desire_category(text: str, rules: TermRules) -> Column:
+def desire_category(text: ColumnOrName, rules: TermRules) -> Column:
     """The first theme that the text mentions, in order of priority, whether or not it voices a wish."""
     return first_matching_label(text, rules.themes, rules.mode)
 
@@ -33,17 +33,17 @@ def desire_text(flag: ColumnOrName, review_text: ColumnOrName) -> Column:
     return F.when(as_column(flag), as_column(review_text))
 
 
-def mentioned_themes(text: str, rules: TermRules) -> Column:
+def mentioned_themes(text: ColumnOrName, rules: TermRules) -> Column:
     """All themes that the text mentions, in alphabetical order."""
     return matching_labels(text, rules.theme_terms, rules.mode)
 
 
-def product_category(name: str, rules: TermRules) -> Column:
+def product_category(name: ColumnOrName, rules: TermRules) -> Column:
     """The first category with a term in the product's name."""
-    return F.coalesce(first_literal_label(name, rules.categories), F.lit(OTHER_CATEGORY))
+    return F.coalesce(first_matching_label(name, rules.categories, MatchMode.LITERAL), F.lit(OTHER_CATEGORY))
 
 
-def keyword_score(text: str, theme: ColumnOrName, rules: TermRules) -> Column:
+def keyword_score(text: ColumnOrName, theme: ColumnOrName, rules: TermRules) -> Column:
     """How many of the theme's quote keywords the text holds; null for a theme that has none."""
     keywords = nested_literal(dict(rules.quote_keywords), "map<string,array<string>>")
     return F.array_size(F.filter(F.try_element_at(keywords, theme), lambda word: F.contains(text, word)))

@@ -1,11 +1,8 @@
-"""Keyword matching.
+"""Keyword matching on a text that is already lower-cased; see :func:`lowered`.
 
-A list of terms becomes a chain of substring tests, which the JVM runs several times faster than one regular
-expression with as many alternatives. A regular expression is consulted only after the longest literal piece
-of its term has been found. The chains are handed to Spark as SQL text, since building hundreds of column
-objects costs seconds.
-
-Every function takes the *name* of a column that is already lower-cased; see :func:`lowered`.
+The terms become one array literal that each row is tested against with plain substring searches, which the JVM runs
+several times faster than a regular expression with as many alternatives. A term's regular expression is consulted
+only once its longest literal piece has been found. The plan stays the same size however many terms there are.
 """
 
 import re
@@ -14,9 +11,15 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wishlens.functions.expressions import ColumnOrName, evaluated_once
+from wishlens.functions.expressions import ColumnOrName, evaluated_once, nested_literal
 from wishlens.rules import LabelledTerms, MatchMode
 
+# What a mode demands of the text before a term.
+_CONDITIONS = {MatchMode.WORD_START: "(?<![a-z])", MatchMode.SINGLE_LINE: r"\A(?=[^\n]*+\z)[^\n]*"}
+
+_SEARCHES = "array<struct<piece string, pattern string>>"
+_GROUPS = f"array<struct<label string, searches {_SEARCHES}>>"
+
 
 def lowered(text: ColumnOrName) -> Column:
     """The text in lower case, computed once per row however many terms are tested against it."""
@@ -25,44 +28,37 @@ def lowered(text: ColumnOrName) -> Column:
 
 def term_pattern(term: str, mode: MatchMode = MatchMode.ANYWHERE) -> str:
     """The regular expression for a term: a dot is any character but a line feed, all else is literal."""
-    pattern = r"[^\n]".join(re.escape(piece) for piece in term.split("."))
-    return f"(?<![a-z]){pattern}" if mode is MatchMode.WORD_START else pattern
+    return _CONDITIONS.get(mode, "") + r"[^\n]".join(map(re.escape, _pieces(term, mode)))
 
 
-def matches_any(text: str, terms: Iterable[str], mode: MatchMode = MatchMode.ANYWHERE) -> Column:
+def matches_any(text: ColumnOrName, terms: Iterable[str], mode: MatchMode = MatchMode.ANYWHERE) -> Column:
     """Whether any of the terms matches. A null text matches nothing."""
-    return F.expr(f"({_any_term(text, terms, mode)}) IS TRUE")
-
-
-def first_matching_label(text: str, groups: LabelledTerms, mode: MatchMode = MatchMode.ANYWHERE) -> Column:
-    """The label of the first group with a matching term, or null."""
-    return _first_label((label, _any_term(text, terms, mode)) for label, terms in groups)
+    searches = nested_literal([_search(term, mode) for term in terms], _SEARCHES)
+    return F.coalesce(_finds(text, searches), F.lit(False))
 
 
-def first_literal_label(text: str, groups: LabelledTerms) -> Column:
-    """Like :func:`first_matching_label`, for terms in which a dot is just a dot."""
-    return _first_label((label, _any(_contains(text, term) for term in terms)) for label, terms in groups)
+def first_matching_label(text: ColumnOrName, groups: LabelledTerms, mode: MatchMode = MatchMode.ANYWHERE) -> Column:
+    """The label of the first group with a matching term, or null. Later groups are not searched."""
+    return F.aggregate(
+        _groups(groups, mode),
+        F.lit(None).cast("string"),
+        lambda found, group: F.coalesce(found, F.when(_finds(text, group["searches"]), group["label"])),
+    )
 
 
 def matching_labels(
-    text: str, groups: Mapping[str, Iterable[str]], mode: MatchMode = MatchMode.ANYWHERE
+    text: ColumnOrName, groups: Mapping[str, Iterable[str]], mode: MatchMode = MatchMode.ANYWHERE
 ) -> Column:
     """The labels of all groups with a matching term, as an array in the order given."""
-    labels = (f"IF({_any_term(text, terms, mode)}, {_quote(label)}, NULL)" for label, terms in groups.items())
-    return F.expr(f"array_except(array({', '.join(labels)}), array(string(NULL)))")
+    return F.filter(_groups(groups.items(), mode), lambda group: _finds(text, group["searches"]))["label"]
 
 
-def matching_terms(text: str, terms: Iterable[str], mode: MatchMode = MatchMode.ANYWHERE) -> Column:
+def matching_terms(text: ColumnOrName, terms: Iterable[str], mode: MatchMode = MatchMode.ANYWHERE) -> Column:
     """The distinct terms that match, as an array in the order given."""
     return matching_labels(text, {term: [term] for term in terms}, mode)
 
 
-def matching_elements(texts: str, terms: Iterable[str], mode: MatchMode = MatchMode.ANYWHERE) -> Column:
-    """The elements of an array of texts that any of the terms matches."""
-    return F.expr(f"filter(`{texts}`, element -> {_any_term('element', terms, mode)})")
-
-
-def blank_terms(text: str, terms: Iterable[str]) -> Column:
+def blank_terms(text: ColumnOrName, terms: Iterable[str]) -> Column:
     """The text with a space for every match of a term, also where matches overlap.
 
     The text is cut wherever a match starts, and each piece loses as much as its own match, or one that
@@ -87,33 +83,24 @@ def blank_terms(text: str, terms: Iterable[str]) -> Column:
     return F.transform(F.array(occurring), blank)[0]
 
 
-def _first_label(conditions: Iterable[tuple[str, str]]) -> Column:
-    branches = " ".join(f"WHEN {condition} THEN {_quote(label)}" for label, condition in conditions)
-    return F.expr(f"CASE {branches} END" if branches else "string(NULL)")
-
-
-def _any_term(text: str, terms: Iterable[str], mode: MatchMode) -> str:
-    found = _any(_one_term(text, term, mode) for term in terms)
-    if mode is MatchMode.SINGLE_LINE:
-        return f"NOT contains(`{text}`, chr(10)) AND ({found})"
-    return found
-
+def _pieces(term: str, mode: MatchMode) -> list[str]:
+    return [term] if mode is MatchMode.LITERAL else term.split(".")
 
-def _one_term(text: str, term: str, mode: MatchMode) -> str:
-    if "." not in term and mode is not MatchMode.WORD_START:
-        return _contains(text, term)
-    longest_piece = max(term.split("."), key=len)
-    return f"{_contains(text, longest_piece)} AND `{text}` RLIKE {_quote(term_pattern(term, mode))}"
 
+def _search(term: str, mode: MatchMode) -> dict[str, str | None]:
+    """What to look for: a piece of text, and a pattern unless finding the piece is enough."""
+    pieces = _pieces(term, mode)
+    is_plain = len(pieces) == 1 and mode not in _CONDITIONS
+    return {"piece": max(pieces, key=len), "pattern": None if is_plain else term_pattern(term, mode)}
 
-def _any(conditions: Iterable[str]) -> str:
-    return " OR ".join(conditions) or "false"
 
+def _groups(groups: Iterable[tuple[str, Iterable[str]]], mode: MatchMode) -> Column:
+    rows = [{"label": label, "searches": [_search(term, mode) for term in terms]} for label, terms in groups]
+    return nested_literal(rows, _GROUPS)
 
-def _contains(text: str, piece: str) -> str:
-    return f"contains(`{text}`, {_quote(piece)})"
 
+def _finds(text: ColumnOrName, searches: Column) -> Column:
+    def succeeds(search: Column) -> Column:
+        return F.contains(text, search["piece"]) & F.coalesce(F.rlike(text, search["pattern"]), F.lit(True))
 
-def _quote(value: str) -> str:
-    """A SQL string. Anything but plain words is given as bytes, so that no term can be read as SQL."""
-    return f"'{value}'" if re.fullmatch(r"[\w &.-]*", value) else f"string(X'{value.encode().hex()}')"
+    return F.exists(searches, succeeds)

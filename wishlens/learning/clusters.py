@@ -5,7 +5,7 @@ from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wishlens.functions.terms import matching_elements
+from wishlens.functions.terms import matches_any
 from wishlens.functions.text import sentences
 from wishlens.learning.features import distinct_words, stop_words, wish_texts
 from wishlens.rules import TermRules
@@ -24,13 +24,11 @@ def cluster_desires(facts: DataFrame, terms: TermRules, clusters: int = 20, seed
     Those are the words of the sentences that voice the wish, without the wish language itself, so that groups
     form around what is asked for. The theme rules play no part.
     """
-    wish = F.array_join(matching_elements("sentences", terms.desire), " ")
+    wishing = F.filter(sentences(F.lower("review_text")), lambda sentence: matches_any(sentence, terms.desire))
     wish_verbs = sorted({term.partition(" ")[0] for term in terms.desire})
-    wished_for = F.array_except(distinct_words(wish), stop_words(also=wish_verbs))
+    wished_for = F.array_except(distinct_words(F.array_join(wishing, " ")), stop_words(also=wish_verbs))
     texts, totals = materialize_with_totals(
-        wish_texts(facts)
-        .withColumn("sentences", sentences(F.lower("review_text")))
-        .select("text_id", "review_count", "desire_category", wished_for.alias("words")),
+        wish_texts(facts).select("text_id", "review_count", "desire_category", wished_for.alias("words")),
         texts=F.count("*"),
     )
     if not totals["texts"]:

@@ -21,11 +21,16 @@ LabelledTerms = tuple[tuple[str, Terms], ...]
 
 
 class MatchMode(StrEnum):
-    """Where in a text a term may occur to count as a match."""
+    """When a term counts as a match.
+
+    ``ANYWHERE`` includes the inside of words. ``WORD_START`` does not count an occurrence right after a letter from
+    a to z, ``SINGLE_LINE`` none in a text with a line feed, and ``LITERAL`` takes a dot for a dot.
+    """
 
     ANYWHERE = "anywhere"
     WORD_START = "word_start"
     SINGLE_LINE = "single_line"
+    LITERAL = "literal"
 
 
 @dataclass(frozen=True)
