@@ -12,8 +12,9 @@ from wishlens.jobs.warehouse import build_tables
 from wishlens.operators import listings, marts
 from wishlens.plans import warehouse
 from wishlens.plans.dataset import Dataset
-from wishlens.scaling.joins import fits_broadcast, join_dimension
+from wishlens.scaling.joins import join_dimension
 from wishlens.scaling.ranking import ascending, rank_by
+from wishlens.scaling.sizes import fits_broadcast
 
 
 def plan(frame: DataFrame) -> str:

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wishlens.functions.expressions import ColumnOrName, nested_literal
+from wishlens.scaling.sizes import spread
 
 
 def wish_texts(facts: DataFrame) -> DataFrame:
     """Each distinct text that voices a wish, with its ``text_id``, theme and ``review_count``."""
     texts = facts.where("desire_flag").groupBy("review_text", "desire_category").agg(F.count("*").alias("review_count"))
-    return texts.withColumn("text_id", F.md5("review_text"))
+    return spread(texts.withColumn("text_id", F.md5("review_text")), "text_id")
 
 
 def distinct_words(text: ColumnOrName) -> Column:

@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from wishlens.operators import evidence, marts, pages, staging, star
 from wishlens.rules import BrandRules, TermRules
-from wishlens.scaling.joins import estimated_bytes, with_known_size
+from wishlens.scaling.sizes import spread, with_known_size
 from wishlens.sources.inputs import read_input
 
-# Pages compress so well that an archive of this size would be parsed by only a few tasks.
-SMALL_ARCHIVE_BYTES = 128 * 2**20
-
 
 class Dataset:
     """A data folder. Nothing is read until a query asks for it, and then only once."""
@@ -94,10 +91,7 @@ class Dataset:
 
     def spread_snapshots(self) -> DataFrame:
         """The page archive, spread over all cores even if it is small, for queries that parse every page."""
-        files = self.table("snapshot_files")
-        if estimated_bytes(files) < SMALL_ARCHIVE_BYTES:
-            files = files.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-        return pages.snapshots_from_files(files)
+        return pages.snapshots_from_files(spread(self.table("snapshot_files"), "file_name"))
 
     def _benchmark(self, facts: DataFrame) -> DataFrame:
         products, brands = star.dim_products(self.products, self.brands), star.dim_brands(self.products, self.brands)

@@ -5,27 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wishlens.scaling.scratch import materialize
+from wishlens.scaling.sizes import fits_broadcast, with_known_size
 
 SALTS = 16
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The planner's size for a frame: that of its files if it is stored, else a cautious overestimate."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
-
-
-def with_known_size(frame: DataFrame) -> DataFrame:
-    """The frame itself if even its estimate is small enough to broadcast, else a stored copy of real size."""
-    return frame if fits_broadcast(frame) else materialize(frame)
-
-
 def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many fact rows to at most one dimension row each. ``how`` is inner or one of the left joins.
 

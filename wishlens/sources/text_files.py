@@ -6,23 +6,15 @@ As everywhere in Spark, files whose names start with a dot or an underscore coun
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wishlens.scaling.joins import estimated_bytes
+from wishlens.scaling.sizes import in_full_tasks
 from wishlens.sources.inputs import BYTES_PER_BATCH, NEVER_TOO_OLD
 
-BYTES_PER_TASK = 32 * 2**20
-
 
 def file_name() -> Column:
     """The name of the file that a scanned row comes from, with its percent escapes undone."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
-def in_full_tasks(scan: DataFrame) -> DataFrame:
-    """Merge the tasks of a scan by size. Spark gives each at most a few dozen files, however small they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(max(cores, estimated_bytes(scan) // BYTES_PER_TASK))
-
-
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read each file of the folder as one whole text."""
     return _named(in_full_tasks(spark.read.text(folder, wholetext=True)))
