@@ -49,5 +49,9 @@ class Folder:
         self._files.mkdirs(folder)
         self._files.deleteOnExit(folder)
 
+    def remove(self) -> None:
+        """Delete this folder. It is only for scratch tables that the running application wrote itself."""
+        self._files.delete(self._path(self.location), True)
+
     def _entry(self, name: str):
         return self._path(self.location, name)

@@ -6,11 +6,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wishlens.scaling.folders import Folder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -33,11 +38,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows now and read them back from a scratch table.
 
     This cuts the lineage, lets several consumers share one computation, and gives the planner the real size
-    of the rows when it decides whether to broadcast them.
+    of the rows when it decides whether to broadcast them. The shuffle files behind the rows are freed at once.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "rows")
+    with _freeing_shuffles(spark):
+        frame.write.parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the scratch tables of frames that :func:`materialize` returned and that nothing will read again.
+
+    Any other frame is left alone, so only what this application wrote to its own scratch folder is ever removed.
     """
-    path = scratch_path(frame.sparkSession, "rows")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    for frame in frames:
+        if frame in _stored_at:
+            Folder(frame.sparkSession, _stored_at.pop(frame)).remove()
 
 
 def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -55,6 +74,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends. Otherwise they wait for a garbage collection."""
+    already = spark.conf.get(_FREE_SHUFFLES) == "true"
+    if not already:
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if not already:
+            spark.conf.set(_FREE_SHUFFLES, "false")
+
+
 @functools.cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
     folder = Folder(spark, f"{parent.rstrip('/')}/wishlens-{uuid.uuid4().hex}")

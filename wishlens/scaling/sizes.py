@@ -1,6 +1,6 @@
 """Decisions that depend on how large a frame is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wishlens.scaling.scratch import materialize
 
@@ -10,6 +10,11 @@ BYTES_PER_TASK = 32 * 2**20
 SMALL_INPUT_BYTES = 128 * 2**20
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's size for a frame, from the sizes of its files. It expects no filter or grouping to drop rows."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
