@@ -14,6 +14,9 @@ import pyarrow.compute as pc
 # Text that is worked on at once. A task's memory follows from this or from its longest text, not from its input.
 SLICE_BYTES = 2**19
 
+# Counters that a task holds before it adds them up, and passes them on if that does not halve them.
+HELD_COUNTERS = 2**21
+
 
 class Texts(NamedTuple):
     """The bytes of several texts."""
@@ -63,6 +66,29 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The numbers of all lists, end to end."""
+    return pc.list_flatten(lists).to_numpy()
+
+
+def counted(pieces: Iterable[pa.Array], name: str) -> Iterator[pa.RecordBatch]:
+    """Partial (name, count) rows for a stream of values, to be summed after a shuffle. Memory stays bounded."""
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        totals = pa.concat_tables(tables).group_by(name, use_threads=False).aggregate([("count", "sum")])
+        return totals.select([name, "count_sum"]).rename_columns([name, "count"])
+
+    held: list[pa.Table] = []
+    for piece in pieces:
+        held.append(pa.table(pc.value_counts(piece).flatten(), [name, "count"]))
+        if sum(map(len, held)) > HELD_COUNTERS:
+            held = [summed(held)]
+            if 2 * len(held[0]) > HELD_COUNTERS:
+                yield from held.pop().to_batches()
+    if held:
+        yield from summed(held).to_batches()
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of sequences with these sizes."""
     bounds = np.zeros(len(sizes) + 1, np.int64)
@@ -75,6 +101,19 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each run of equal neighbours, and the runs' bounds."""
+    changes = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=changes[1:-1])
+    bounds = np.flatnonzero(changes)
+    return values[bounds[:-1]], bounds
+
+
+def stretches(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One or more long slices of the values, end to end."""
+    return np.concatenate([values[start : start + size] for start, size in zip(starts.tolist(), sizes.tolist())])
+
+
 def ranges(starts: np.ndarray | int, sizes: np.ndarray, step: int = 1) -> np.ndarray:
     """Several arithmetic ranges, end to end."""
     bounds = bounds_of(sizes)
@@ -88,9 +127,18 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, with the constants of the SplitMix64 finalizer."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    mixed = values >> 30
+    mixed ^= values
+    mixed *= 0xBF58476D1CE4E5B9
+    mixed ^= mixed >> 27
+    mixed *= 0x94D049BB133111EB
+    mixed ^= mixed >> 31
+    return mixed
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The probabilities of some log odds, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
 def find_words(texts: Texts) -> Words:

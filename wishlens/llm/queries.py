@@ -3,13 +3,18 @@
 Long outputs such as texts and token ids are reported as digests, so that two runs can be compared cheaply.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlens.llm.chat import format_chats
-from wishlens.llm.corpus import read_corpus
+from wishlens.llm.convnet import ConvNet
+from wishlens.llm.corpus import in_fold, read_corpus
 from wishlens.llm.decontamination import find_contamination
 from wishlens.llm.exact_dedup import mark_copies
+from wishlens.llm.language import fit_language_filters, identify_languages
+from wishlens.llm.near_dedup import find_near_copies
+from wishlens.llm.quality import fit_quality_model, score_quality
+from wishlens.llm.substring_dedup import remove_repeated_passages
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +39,38 @@ def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that no longer one continues, in ChatML, with the spans to train on as JSON."""
     chats = format_chats(read_corpus(spark, data_dir, "conversations"))
     return chats.withColumn("trained_spans", F.to_json("trained_spans"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score. A third of the documents is held out of the training."""
+    scored = score_quality(read_corpus(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    return scored.select("doc_id", _classifier_holdout(), "score", "predicted")
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies."""
+    return find_near_copies(read_corpus(spark, data_dir, "documents"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A third of the documents is held out of the training."""
+    docs = read_corpus(spark, data_dir, "documents")
+    filters = fit_language_filters(docs.where(~_classifier_holdout()))
+    return identify_languages(docs, filters).select("doc_id", _classifier_holdout(), "lang_pred", "score")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the number of its words in repeated passages, and a digest of the other words."""
+    cut = remove_repeated_passages(read_corpus(spark, data_dir, "documents"))
+    kept_words = F.trim(F.regexp_replace("text", r"\s+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> ConvNet:
+    """The quality classifier that a corpus folder's labels give, without the held-out ones."""
+    labels = read_corpus(spark, data_dir, "labels").where(~_classifier_holdout())
+    return fit_quality_model(read_corpus(spark, data_dir, "documents"), labels)
+
+
+def _classifier_holdout() -> Column:
+    return in_fold(1, folds=3).alias("held_out")
