@@ -141,9 +141,14 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def in_words(data: np.ndarray) -> np.ndarray:
+    """Which bytes are not space, tab, line feed, vertical tab, form feed or carriage return."""
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+
+
 def find_words(texts: Texts) -> Words:
-    """The runs of bytes other than space, tab, line feed, vertical tab, form feed and carriage return."""
-    inside = (texts.data != 0x20) & ((texts.data < 0x09) | (texts.data > 0x0D))
+    """The runs of bytes between white space."""
+    inside = in_words(texts.data)
     continues = np.zeros(len(inside) + 1, bool)
     continues[1:-1] = inside[:-1] & inside[1:]
     continues[texts.bounds] = False

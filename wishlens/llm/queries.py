@@ -6,15 +6,19 @@ Long outputs such as texts and token ids are reported as digests, so that two ru
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wishlens.llm import bpe
 from wishlens.llm.chat import format_chats
-from wishlens.llm.convnet import ConvNet
 from wishlens.llm.corpus import in_fold, read_corpus
 from wishlens.llm.decontamination import find_contamination
 from wishlens.llm.exact_dedup import mark_copies
 from wishlens.llm.language import fit_language_filters, identify_languages
+from wishlens.llm.lm_scoring import fit_context_model, score_documents
 from wishlens.llm.near_dedup import find_near_copies
 from wishlens.llm.quality import fit_quality_model, score_quality
+from wishlens.llm.style_tree import extract_main_text
 from wishlens.llm.substring_dedup import remove_repeated_passages
+from wishlens.llm.unigram import unigram_scores
+from wishlens.scaling.joins import join_null_safe
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +47,8 @@ def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score. A third of the documents is held out of the training."""
-    scored = score_quality(read_corpus(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    docs = read_corpus(spark, data_dir, "documents")
+    scored = score_quality(docs, fit_quality_model(docs, training_labels(spark, data_dir)))
     return scored.select("doc_id", _classifier_holdout(), "score", "predicted")
 
 
@@ -66,10 +71,33 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> ConvNet:
-    """The quality classifier that a corpus folder's labels give, without the held-out ones."""
-    labels = read_corpus(spark, data_dir, "labels").where(~_classifier_holdout())
-    return fit_quality_model(read_corpus(spark, data_dir, "documents"), labels)
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of their ids and of the bytes that these decode to."""
+    return bpe.round_trip(read_corpus(spark, data_dir, "documents"), bpe.load_vocabulary()).selectExpr(
+        "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a unigram and a context-mixing model. A seventh is held out."""
+    docs = read_corpus(spark, data_dir, "documents")
+    held_out = in_fold(2, folds=7)
+    training = docs.where(~held_out)
+    scored = score_documents(docs, fit_context_model(training))
+    per_id = scored.groupBy("doc_id").agg(*(F.min(name).alias(name) for name in ("score", "bits_per_byte")))
+    return join_null_safe(unigram_scores(docs, training), per_id, ["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a classifier may learn from."""
+    return read_corpus(spark, data_dir, "labels").where(~_classifier_holdout())
 
 
 def _classifier_holdout() -> Column:
