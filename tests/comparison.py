@@ -46,6 +46,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(result.collect(), database.sql(statement).fetchall())
 
 
+def plan(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def sort_key(row: tuple) -> list[str]:
         return [f"{value + 0.0:.8g}" if isinstance(value, float) else repr(value) for value in row]

@@ -1,6 +1,13 @@
 """Find unmet customer needs in product reviews and catalog pages, with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from wishlens.rules import BrandRules, MatchMode, TermRules
 from wishlens.session import build_session
 
 __all__ = ["BrandRules", "MatchMode", "TermRules", "build_session"]
+
+# Tasks carry the code that they run, so the executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

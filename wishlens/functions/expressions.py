@@ -25,10 +25,10 @@ def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], fie
 
 
 def evaluated_once(column: Column) -> Column:
-    """Keep a costly expression in the projection that names it.
+    """A costly expression as a column of its own that is computed once per row. It cannot be nested in another.
 
     Spark pushes a filter through a projection by copying the projected expression into every place where
-    the filter mentions it, which would lower-case a review once per keyword. It leaves non-deterministic
-    expressions alone, and the condition below, though always true, counts as one.
+    the filter mentions it, which would lower-case a review once per keyword. A generator of one row holds
+    back just the filters that read its result; all others pass below it, down to the scan.
     """
-    return F.when(F.expr("spark_partition_id() >= 0"), column)
+    return F.explode_outer(F.array(column))

@@ -8,7 +8,7 @@ from wishlens.functions.expressions import literal_table
 from wishlens.functions.terms import lowered, matching_labels
 from wishlens.rules import TermRules
 from wishlens.scaling.joins import join_dimension
-from wishlens.scaling.scratch import materialize, materialize_with_totals
+from wishlens.scaling.scratch import materialize, materialize_with_totals, release
 
 _VALID_RATING = "rating BETWEEN 1 AND 5"
 
@@ -90,6 +90,7 @@ def _solve_offsets(products: DataFrame, pairs: DataFrame, tolerance: float, max_
     """
     state = products.selectExpr("*", "0D AS offset", "0D AS direction", "0D AS direction_effect")
     previous_norm = previous_step = float("inf")
+    stored = state
     for _ in range(max_steps):
         state, totals = materialize_with_totals(
             _with_effect(state.withColumn("correction", F.expr("residual / diagonal")), pairs),
@@ -97,6 +98,8 @@ def _solve_offsets(products: DataFrame, pairs: DataFrame, tolerance: float, max_
             curvature=F.expr("sum(effect * correction)"),
             largest=F.expr("zeroifnull(max(abs(correction)))"),
         )
+        release(stored)
+        stored = state
         if totals["largest"] < tolerance:
             return state.withColumn("offset", F.col("offset") + F.col("correction"))
         carry = totals["norm"] / previous_norm

@@ -1,13 +1,13 @@
 """Connected components and PageRank over edge tables.
 
 Neither gathers a node's neighbours in one place, and both store their state in the shared checkpoint folder
-as they go, so that a lost executor costs only the steps since then.
+as they go, so that a lost executor costs only the steps since then. Each state is freed once the next is stored.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wishlens.scaling.scratch import materialize, materialize_with_totals
+from wishlens.scaling.scratch import materialize, materialize_with_totals, release
 
 # A node with more outgoing edges than this is split, so that no task has to follow them all.
 EDGES_PER_SHARD = 100_000
@@ -27,8 +27,10 @@ def connected_components(edges: DataFrame, max_passes: int = 100) -> DataFrame:
     and Beyond", which need a logarithmic number of passes even for a long chain.
     """
     links = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").where("node != other")
+    superseded: tuple[DataFrame, ...] = ()
     for _ in range(max_passes):
         links = materialize(links.distinct())
+        release(*superseded)
         both_ways = links.unionByName(links.toDF("other", "node"))
         # The links are finished stars once no node has both a smaller neighbour and a second one.
         hubs, totals = materialize_with_totals(
@@ -37,6 +39,7 @@ def connected_components(edges: DataFrame, max_passes: int = 100) -> DataFrame:
         )
         if not totals["unsettled"]:
             return hubs.selectExpr("node", "hub AS component")
+        superseded = (links, hubs)
         large_star = links.join(hubs.selectExpr("node AS other", "hub"), "other").selectExpr("node", "hub AS other")
         least = large_star.groupBy("node").agg(F.min("other").alias("hub"))
         links = large_star.join(least, "node").selectExpr("IF(other = hub, node, other) AS node", "hub AS other")
@@ -59,6 +62,7 @@ def page_rank(
     moves = materialize(_sharded(_transitions(edges, damping), edges_per_shard))
     scores = moves.where("origin IS NULL").selectExpr("target AS node", "target_shards AS shards", "chance AS score")
     for _ in range(max_passes):
+        stored = scores
         before = scores.selectExpr("node", "shards", "0D AS score", "score AS before")
         for _ in range(STEPS_PER_PASS):
             scores = _step(scores, moves)
@@ -69,6 +73,7 @@ def page_rank(
             change=F.expr("zeroifnull(sum(abs(score - before)))"),
             on_nodes=F.expr("sum(IF(node IS NULL, 0, score))"),
         )
+        release(stored)
         if totals["change"] < tolerance:
             score = F.try_divide("score", F.lit(totals["on_nodes"] or 0.0))
             return scores.where("node IS NOT NULL").select("node", score.alias("score"))

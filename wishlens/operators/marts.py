@@ -78,6 +78,11 @@ def summarize_themes(wishes: DataFrame, within: Sequence[str] = ()) -> DataFrame
         F.count_distinct("product_id").alias("product_count"),
         F.count_distinct("author_id").alias("unique_reviewers"),
     )
+    return score_themes(themes, within)
+
+
+def score_themes(themes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Turn each theme's counts and rating totals into its share, mean rating and opportunity."""
     return share_of_total(themes, within).select(
         *within,
         "desire_category",
@@ -97,10 +102,14 @@ def with_opportunity_rank(summary: DataFrame, within: Sequence[str] = ()) -> Dat
     return summary.withColumn("opportunity_rank", F.row_number().over(order))
 
 
+def by_opportunity(summary: DataFrame) -> DataFrame:
+    """The themes from the greatest opportunity down."""
+    return summary.orderBy(F.desc_nulls_last("opportunity_score"), "desire_category")
+
+
 def whitespace_summary(facts: DataFrame) -> DataFrame:
     """The focal brand's unmet needs, the greatest opportunity first."""
-    summary = summarize_themes(focal_cohort(facts, desires_only=True))
-    return summary.orderBy(F.desc_nulls_last("opportunity_score"), "desire_category")
+    return by_opportunity(summarize_themes(focal_cohort(facts, desires_only=True)))
 
 
 def top_desire_category() -> Column:

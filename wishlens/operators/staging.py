@@ -34,6 +34,11 @@ def dedup_reviews(raw: DataFrame) -> DataFrame:
     return first_per_group(raw.drop(*PRODUCT_DETAILS), _same_review(), ascending(*REVIEW_DETAILS))
 
 
+def review_key() -> Column:
+    """32 bytes that identify a review. Unlike ``review_id``, they tell null from empty and one field from the next."""
+    return fingerprint(F.to_json(F.struct(*REVIEW_KEY))).alias("review_key")
+
+
 def cast_review_fields(raw: DataFrame, truthy: Sequence[str] = RECOMMENDED) -> DataFrame:
     """Add ``review_id`` and ``review_date``, and read ``is_recommended`` as a boolean."""
     return raw.withColumns(
@@ -87,14 +92,15 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where("trim(content) != ''")
 
 
-def stg_catalog(lines: DataFrame) -> DataFrame:
-    """The non-blank lines of scraped pages, untrimmed, with their lengths."""
+def stg_catalog(lines: DataFrame, *kept: str) -> DataFrame:
+    """The non-blank lines of scraped pages, untrimmed, with their lengths and any ``kept`` columns."""
     return drop_blank_lines(lines).select(
         "line_number",
         F.col("source").alias("source_name"),
         F.col("url").alias("source_url"),
         F.col("content").alias("content_text"),
         F.length("content").cast("bigint").alias("content_length"),
+        *kept,
     )
 
 

@@ -24,6 +24,11 @@ def dim_products(products: DataFrame, brands: BrandRules) -> DataFrame:
     )
 
 
+def staged_products(dimension: DataFrame) -> DataFrame:
+    """The reverse of :func:`dim_products`."""
+    return dimension.drop("division").withColumnRenamed("brand", "brand_name")
+
+
 def distinct_brands(products: DataFrame) -> DataFrame:
     """Each exact spelling of a brand that a staged product carries, null included."""
     return products.select("brand_name").distinct()
@@ -68,28 +73,29 @@ def wishes_only(reviews: DataFrame, terms: TermRules) -> DataFrame:
     return texts.where(signals.desire_flag("_text", terms)).drop("_text")
 
 
-def label_reviews(reviews: DataFrame, terms: TermRules, theme_if: str = "true") -> DataFrame:
+def label_reviews(reviews: DataFrame, terms: TermRules, theme_if: str | None = None) -> DataFrame:
     """Add sentiment, complaint, desire and theme, row by row. Labels that nobody reads are not computed.
 
-    The theme is by far the costliest label. A query that needs it only for some rows, such as those with
-    ``desire_flag``, can say so in ``theme_if``; the others then get none.
+    The theme is by far the costliest label. A query that is sure to read it says in ``theme_if`` for which rows,
+    such as those with ``desire_flag``. They get it exactly once, even if it is filtered on, and the others get none.
     """
-    flagged = reviews.withColumn("_text", lowered("review_text")).withColumns(
-        {
-            "sentiment_bucket": sentiment_bucket("rating"),
-            "complaint_flag": signals.complaint_flag("rating", "_text", terms),
-            "desire_flag": signals.desire_flag("_text", terms),
-        }
+    theme = signals.desire_category("_text", terms)
+    flags = {
+        "sentiment_bucket": sentiment_bucket("rating"),
+        "complaint_flag": signals.complaint_flag("rating", "_text", terms),
+        "desire_flag": signals.desire_flag("_text", terms),
+    }
+    return (
+        reviews.withColumn("_text", lowered("review_text"))
+        .withColumns(flags)
+        .withColumn("desire_category", evaluated_once(F.when(F.expr(theme_if), theme)) if theme_if else theme)
+        .withColumn("desire_text", signals.desire_text("desire_flag", "review_text"))
+        .drop("_text")
     )
-    return flagged.withColumns(
-        {
-            "desire_category": evaluated_once(F.when(F.expr(theme_if), signals.desire_category("_text", terms))),
-            "desire_text": signals.desire_text("desire_flag", "review_text"),
-        }
-    ).drop("_text")
 
 
 def fct_reviews(reviews: DataFrame, products: DataFrame, terms: TermRules, brands: BrandRules) -> DataFrame:
-    """The review fact: every staged review of a product, labelled."""
-    joined = join_products(reviews, products, focal_flag("brand_name", brands).alias("is_focal"))
-    return label_reviews(joined.select(*reviews.columns, "is_focal"), terms)
+    """The review fact: every staged review of a product, labelled. Filters on other columns precede the labelling."""
+    flagged = products.select("product_id", focal_flag("brand_name", brands).alias("is_focal"))
+    joined = join_dimension(reviews, flagged, "product_id", spread_by="review_id")
+    return label_reviews(joined.select(*reviews.columns, "is_focal"), terms, theme_if="true")

@@ -50,9 +50,9 @@ class TermRules:
     mode: MatchMode = MatchMode.ANYWHERE
 
     @classmethod
-    def from_table(cls, rule_terms: DataFrame) -> TermRules:
-        """Read a table of (rule_set, label, priority, term)."""
-        rows = sorted(_collect_rules(rule_terms.select("rule_set", "priority", "label", "term")))
+    def from_table(cls, rule_terms: DataFrame, max_rules: int = MAX_RULES) -> TermRules:
+        """Read a table of (rule_set, label, priority, term). More than ``max_rules`` rows are an error."""
+        rows = sorted(_collect_rules(rule_terms.select("rule_set", "priority", "label", "term"), max_rules))
 
         def ranked(rule_set: str) -> LabelledTerms:
             groups: dict[tuple[int, str], list[str]] = {}
@@ -83,7 +83,7 @@ class TermRules:
         return tuple(sorted({term for _, terms in self.themes for term in terms}))
 
     def theme_table(self, spark: SparkSession) -> DataFrame:
-        """The distinct (desire_category, term) pairs as a table of at most ``MAX_RULES`` rows."""
+        """The distinct (desire_category, term) pairs as a table, which the size check on the rules bounds."""
         pairs = ({"desire_category": theme, "term": term} for theme, own in self.theme_terms.items() for term in own)
         return literal_table(spark, pairs, "desire_category string, term string")
 
@@ -96,19 +96,19 @@ class BrandRules:
     divisions: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def from_table(cls, brand_rules: DataFrame) -> BrandRules:
-        """Read a table of (spelling, division, is_focal)."""
-        rows = sorted(_collect_rules(brand_rules.select("spelling", "division", "is_focal")))
+    def from_table(cls, brand_rules: DataFrame, max_rules: int = MAX_RULES) -> BrandRules:
+        """Read a table of (spelling, division, is_focal). More than ``max_rules`` rows are an error."""
+        rows = sorted(_collect_rules(brand_rules.select("spelling", "division", "is_focal"), max_rules))
         return cls(
             focal=tuple(row.spelling for row in rows if row.is_focal),
             divisions={row.spelling: row.division for row in rows},
         )
 
 
-def _collect_rules(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"A rule table may hold at most {MAX_RULES:,} rows")
+def _collect_rules(table: DataFrame, max_rules: int) -> list[Row]:
+    rows = table.take(max_rules + 1)
+    if len(rows) > max_rules:
+        raise ValueError(f"A rule table may hold at most {max_rules:,} rows; see spark.wishlens.maxRules")
     return rows
 
 

@@ -13,6 +13,14 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The location in full, with the file system that the session takes it to be on."""
+        return self._files.makeQualified(self._path(self.location)).toUri().toASCIIString()
+
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._files.exists(self._entry(name))
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last entry that matches a glob, if there is any."""
         found = self._files.globStatus(self._entry(pattern))
@@ -41,6 +49,10 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.location}/{name}")
 
+    def create(self) -> None:
+        """Make this folder unless it exists."""
+        self._files.mkdirs(self._path(self.location))
+
     def create_until_exit(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
         folder = self._path(self.location)

@@ -1,29 +1,69 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wishlens.scaling.sizes import fits_broadcast, with_known_size
+from wishlens.scaling.scratch import materialize
+from wishlens.scaling.sizes import fits_broadcast, shuffle_partitions, with_known_size
 
-SALTS = 16
+LEAST_SALTS = 16
 
+# The rows of one side of a many-to-many join that meet in one block.
+BLOCK_ROWS = 256
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+
+def join_dimension(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
     """Join many fact rows to at most one dimension row each. ``how`` is inner or one of the left joins.
 
     A dimension that passes the size check is broadcast, and the facts stay where they are. One that looks too
-    large is measured first, which costs little beside a shuffle of the facts. If it is, the join is salted: the
-    facts of a hot key go to ``SALTS`` tasks by the partition they come from, which spreads identical rows too,
-    and adaptive execution splits any task that is still too large.
+    large is measured first, which costs little beside a shuffle of the facts. If it is, the join is salted. Each
+    salt costs a copy of the dimension, so their number is the square root of the shuffle partitions, and adaptive
+    execution splits any task that is still too large.
+
+    The salt is the partition that a fact comes from, which spreads identical rows too. Where a column is nearly
+    unique, naming it in ``spread_by`` lets later filters pass through to the facts' scan.
     """
     dimension = with_known_size(dimension)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    salts = max(LEAST_SALTS, math.isqrt(shuffle_partitions(facts.sparkSession)))
+    origin = F.hash(spread_by) if spread_by else F.spark_partition_id()
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return facts.withColumn("_salt", F.pmod(origin, F.lit(salts))).join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """An inner join of two stored tables in which a key may have many rows on both sides.
+
+    A key's rows are dealt into blocks on each side, and every combination of two blocks goes to a task of its own.
+    The work of such a join lies in its output, which adaptive execution cannot see.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    grids = materialize(
+        sides.groupBy(*keys)
+        .agg(
+            F.expr(f"ceil(count_if(_left) / {block_rows}) AS _rows"),
+            F.expr(f"ceil(count_if(NOT _left) / {block_rows}) AS _columns"),
+        )
+        .where("_rows > 0 AND _columns > 0")
+    )
+    cell = [*keys, "_row", "_column"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            side.join(grids, list(keys))
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
+            .drop("_rows", "_columns")
+            .repartition(shuffle_partitions(side.sparkSession), *cell)
+        )
+
+    return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), cell).drop("_row", "_column")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,6 +13,7 @@ from wishlens.scaling.folders import Folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_own_folders: dict[tuple[str, str], str] = {}
 _stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -87,8 +87,10 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_FREE_SHUFFLES, "false")
 
 
-@functools.cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
-    folder = Folder(spark, f"{parent.rstrip('/')}/wishlens-{uuid.uuid4().hex}")
-    folder.create_until_exit()
-    return folder.location
+    owner = (spark.sparkContext.applicationId, parent)
+    if owner not in _own_folders:
+        folder = Folder(spark, f"{parent.rstrip('/')}/wishlens-{uuid.uuid4().hex}")
+        folder.create_until_exit()
+        _own_folders[owner] = folder.location
+    return _own_folders[owner]

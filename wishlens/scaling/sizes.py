@@ -36,9 +36,3 @@ def spread(frame: DataFrame, unique_key: str) -> DataFrame:
     if estimated_bytes(frame) >= SMALL_INPUT_BYTES:
         return frame
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, unique_key)
-
-
-def in_full_tasks(scan: DataFrame) -> DataFrame:
-    """Merge the tasks of a scan by size. Spark gives each at most a few dozen files, however small they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(max(cores, estimated_bytes(scan) // BYTES_PER_TASK))
