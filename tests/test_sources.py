@@ -3,6 +3,7 @@
 import csv
 import os
 import random
+import re
 from unittest import mock
 
 import pytest
@@ -10,22 +11,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import day, table, values, write_files
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan
 from wishlens.jobs import ingest
 from wishlens.scaling.folders import Folder
 from wishlens.scaling.scratch import materialize, shared_folder
 from wishlens.sources import tables
+from wishlens.sources.csv_pieces import SPLIT_BYTES, read_pieces
 from wishlens.sources.inputs import RAW_REVIEW_TYPES
-from wishlens.sources.review_csv import WHOLE_FILE_BYTES, conform_reviews, read_reviews_csv
+from wishlens.sources.review_csv import conform_reviews, read_reviews_csv, rejected_records
 from wishlens.sources.tables import StoredTable
 
 PAIRS = "key string, value int"
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 3000, 0])
-def test_records_survive_csv_whether_or_not_files_are_split(spark, tmp_path, whole_file_bytes):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+@pytest.mark.parametrize("split_bytes", [SPLIT_BYTES, 700, 7])
+def test_records_survive_csv_whether_or_not_files_are_split(spark, tmp_path, split_bytes):
     draw = random.Random(11)
     pieces = ["a", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\r", "\\", "é😀", "long " * 4]
     columns = ["author_id", "review_text", "review_title"]
@@ -46,20 +46,47 @@ def test_records_survive_csv_whether_or_not_files_are_split(spark, tmp_path, who
             writer.writerows(records)
         expected += [(name, False, *record.values()) for record in records]
 
-    result = read_reviews_csv(session, str(tmp_path), whole_file_bytes)
+    result = read_reviews_csv(spark, str(tmp_path), split_bytes)
 
     assert_same_rows(result.select("file_name", "is_rejected", *columns).collect(), expected)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
-def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, whole_file_bytes):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "50")
+@pytest.mark.parametrize("split_bytes", [SPLIT_BYTES, 50])
+def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, split_bytes):
     folder = write_files(tmp_path, {"a.csv": "rating,review_text\n" + '1,a 5" brush\n2,plain\n3,"two\nlines"\n' * 9})
-    records = read_reviews_csv(session, folder, whole_file_bytes).select("rating", "review_text")
+    records = read_reviews_csv(spark, folder, split_bytes).select("rating", "review_text")
     assert_same_rows(records.collect(), [("1", 'a 5" brush'), ("2", "plain"), ("3", "two\nlines")] * 9)
 
 
+def test_an_unclosed_quote_harms_one_record_and_no_task_gets_the_rest_of_the_file(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": 'rating,review_text\n1,"never closed\n' + "2,plain\n" * 1000})
+    for split_bytes in (SPLIT_BYTES, 100):
+        texts = values(read_reviews_csv(spark, folder, split_bytes), "review_text")
+        assert sorted(texts) == ['"never closed', *["plain"] * 1000]
+    assert max(values(read_pieces(spark, folder, 100), F.length("text"))) < 150
+
+
+def test_even_garbage_gives_the_same_records_and_rejects_at_any_split_size(spark, tmp_path):
+    draw, pieces = random.Random(5), ["a", "b", ",", ",", '"', '"', '""', "\n", "\n", "\r\n", "\r"]
+    files = {f"{number}.csv": "rating,author_id\n" + "".join(draw.choices(pieces, k=80)) for number in range(150)}
+    folder = write_files(tmp_path, files)
+    whole, *split = (read_reviews_csv(spark, folder, split_bytes) for split_bytes in (SPLIT_BYTES, 4, 23))
+    records, rejects = whole.drop("place").collect(), rejected_records(whole).collect()
+    assert len(rejects) == sum(row.is_rejected for row in records) > 50
+    for other in split:
+        assert_same_rows(other.drop("place").collect(), records)
+        assert_same_rows(rejected_records(other).collect(), rejects)
+
+
+def test_every_export_is_read_whatever_its_name(spark, tmp_path):
+    names = ["_a.csv", ".b.csv", "c:d.csv", "e[1].csv", "f?{g}.csv", "h.txt"]
+    folder = write_files(tmp_path / "a folder", dict.fromkeys([*names, "_SUCCESS", ".h.txt.crc"], "rating\n5"))
+    assert sorted(values(read_reviews_csv(spark, folder), "file_name")) == sorted(names)
+    assert values(read_reviews_csv(spark, f"{folder}/*.txt"), "file_name") == ["h.txt"]
+    with pytest.raises(FileNotFoundError):
+        read_reviews_csv(spark, f"{folder}/missing")
+
+
 def test_loading_types_pads_and_rejects_records(spark, tmp_path):
     export = [
         "rating,author_id,price_usd,review_text",
@@ -83,7 +110,8 @@ def test_loading_types_pads_and_rejects_records(spark, tmp_path):
         (None, "short", None, None, None),
         (3, "cut", 7.0, "😀" * 5000, None),
     ]
-    assert tables.read_table(spark, f"{tmp_path}/{ingest.REJECTED_RECORDS}").collect() == [("a.csv", "1,long,2,text,")]
+    rejects = tables.read_table(spark, f"{tmp_path}/{ingest.REJECTED_RECORDS}")
+    assert rejects.collect() == [("a.csv", 5, 4, 5, "1,long,2,text,")]
 
 
 def test_conforming_adds_absent_columns_and_drops_others(spark):
@@ -119,6 +147,15 @@ def test_updates_replace_and_remove_whole_keys(spark, tmp_path, monkeypatch):
     assert first_version.count() == 5
 
 
+def test_a_split_table_joins_only_the_parts_that_have_updates(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
+    stored.replace(spark.range(30).selectExpr("id", "0 AS value"), ["id"], split_by="id DIV 10")
+    stored.upsert(spark.range(25, 26).selectExpr("id", "1 AS value"), remove=spark.range(26, 27))
+    assert sorted(stored.read().collect()) == [(key, int(key == 25)) for key in range(30) if key != 26]
+    assert re.search(r"LeftAnti(?s:.*?)PartitionFilters: \[[^]]*_part#\d+L = 2", plan(stored.read()))
+    assert sorted(values(stored.read(around=spark.range(12, 13)), "id")) == list(range(10, 20))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
     stored.replace(spark.range(2), ["id"])

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlens.operators import pages
-from wishlens.scaling.scratch import cached
-from wishlens.sources.review_csv import conform_reviews, read_reviews_csv
-from wishlens.sources.tables import StoredTable, write_table
+from wishlens.sources.review_csv import conform_reviews, read_reviews_csv, rejected_records
+from wishlens.sources.tables import StoredTable, by_month, write_table
 from wishlens.sources.text_files import read_text_files
 
 RAW_REVIEWS = "raw_reviews"
@@ -14,20 +13,21 @@ REJECTED_RECORDS = "rejected_records"
 SNAPSHOTS = "snapshots"
 SKIPPED_FETCHES = "skipped_fetches"
 
+SNAPSHOT_MONTH = by_month("snapshot_date")
+
 
 def load_review_files(spark: SparkSession, folder: str, target: str, run_id: str | None = None) -> DataFrame:
     """Replace the raw review table under ``target`` with a folder of CSV exports, and return its rows.
 
-    Records with more fields than their header go to the table ``rejected_records``, with their file's name.
+    Records with more fields than their header go to the table ``rejected_records``, with their file and place.
     If ``run_id`` has already loaded the table, it is left as it is.
     """
     table = StoredTable(spark, f"{target}/{RAW_REVIEWS}")
     if table.written_by(run_id):
         return table.read()
     records = read_reviews_csv(spark, folder)
-    with cached(records.withColumn("record", F.when(records.is_rejected, records.record))) as parsed:
-        write_table(parsed.where("is_rejected").select("file_name", "record"), f"{target}/{REJECTED_RECORDS}")
-        table.replace(conform_reviews(parsed.where("NOT is_rejected")), tag=run_id)
+    write_table(rejected_records(records), f"{target}/{REJECTED_RECORDS}")
+    table.replace(conform_reviews(records.where("NOT is_rejected")), tag=run_id)
     return table.read()
 
 
@@ -37,11 +37,10 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_archive(snapshots: DataFrame, target: str) -> DataFrame:
-    """Replace the archive under ``target`` and return its rows."""
+    """Replace the archive under ``target``, which is split by month, and return its rows."""
     archive = StoredTable(snapshots.sparkSession, f"{target}/{SNAPSHOTS}")
     rows = snapshots.withColumn("fetch_id", F.lit(None).cast("bigint"))
-    # A source's snapshots mostly repeat each other, so side by side they compress far better.
-    archive.replace(rows.sortWithinPartitions(*pages.SNAPSHOT_KEY), pages.SNAPSHOT_KEY)
+    archive.replace(rows, pages.SNAPSHOT_KEY, split_by=SNAPSHOT_MONTH)
     return archive.read()
 
 

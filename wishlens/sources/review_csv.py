@@ -1,20 +1,18 @@
 """Review exports: CSV files that each bring their own header.
 
 Spark's CSV source applies one column order to all files, cannot tell a short record from a long one, and
-rewrites line ends inside quotes. The files are therefore scanned as text and cut with built-in expressions.
+rewrites line ends inside quotes. The files are therefore read as text and cut with built-in expressions.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wishlens.functions.expressions import evaluated_once, nested_literal
-from wishlens.scaling.joins import join_dimension
-from wishlens.scaling.ranking import first_per_group
 from wishlens.scaling.scratch import materialize
+from wishlens.sources.csv_pieces import FIELD, RECORD, SPLIT_BYTES, read_pieces
 from wishlens.sources.inputs import RAW_REVIEW_TYPES
-from wishlens.sources.text_files import file_name
 
 # Field values that mean "no value".
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
@@ -22,34 +20,51 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 # The raw table's column widths, in code points.
 TEXT_LIMITS = {"review_text": 5000, "review_title": 500, "product_name": 500}
 
-# Files up to this size are read by one task each, without a shuffle. Larger ones are split among tasks.
-WHOLE_FILE_BYTES = 32 * 2**20
-
-# A quote opens a quoted field only at the start of a field. Anywhere else it is a plain character.
-_QUOTED = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_QUOTED}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 _NUMBER_FORMATS = {"int": r"\A(-?\d+)(?:\.0+)?\z", "double": r"\A(-?\d+(?:\.\d+)?)\z"}
 
 
-def read_reviews_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Read every record of the CSV files in a folder or glob, as text.
+def read_reviews_csv(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Read every record of the CSV files in a folder or glob, as text, whatever their names and sizes.
 
-    Returns ``file_name``, ``record`` as written, ``is_rejected`` for a record with more fields than its
-    header, and the raw review columns, picked by name; a column that the file or record lacks is null.
+    Returns ``file_name``, the record's ``place`` in it, ``record_text`` as written, ``header_fields``,
+    ``record_fields``, ``is_rejected`` if the latter are more, and the raw review columns, picked by name. A column
+    that the file or record lacks is null.
     """
-    size = F.col("_metadata.file_size")
-    files = spark.read.text(path, wholetext=True)
-    records = _records_of_whole_files(files.where(size <= whole_file_bytes))
-    lines_of_large_files = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
-    if not lines_of_large_files.isEmpty():
-        records = records.unionByName(_records_of_split_files(lines_of_large_files))
-    return records.withColumn("fields", evaluated_once(_fields(F.col("record")))).selectExpr(
-        "file_name",
-        "record",
-        "size(fields) > size(header) AS is_rejected",
-        *(f"get(fields, int(array_position(header, '{name}')) - 1) AS {name}" for name in RAW_REVIEW_TYPES),
+    header = F.transform(_fields(F.get("records", 0)), _unquoted)
+    values = {name: F.expr(f"get(fields, int(array_position(header, '{name}')) - 1)") for name in RAW_REVIEW_TYPES}
+    return (
+        read_pieces(spark, path, split_bytes)
+        .withColumn("records", F.regexp_extract_all("text", F.lit(RECORD), 0))
+        .withColumns({"header": header, "in_piece": F.size("records") - 1})
+        .selectExpr("*", "posexplode(slice(records, 2, size(records))) AS (index, record_text)")
+        .withColumn("fields", evaluated_once(_fields(F.col("record_text"))))
+        .select(
+            "file_name",
+            F.struct("start", "index", "in_piece").alias("place"),
+            "record_text",
+            F.size("header").alias("header_fields"),
+            F.size("fields").alias("record_fields"),
+            F.expr("size(fields) > size(header) AS is_rejected"),
+            *(value.alias(name) for name, value in values.items()),
+        )
+        .withColumns({name: _unquoted(F.col(name)) for name in values})
+    )
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The rejected rows of :func:`read_reviews_csv`, with their ``record_number`` in the file, from 1."""
+    details = ["header_fields", "record_fields", "record_text"]
+    ends_piece = "place.index + 1 = place.in_piece"
+    noted = materialize(records.where(f"is_rejected OR {ends_piece}").select("file_name", "place", *details))
+    before = Window.partitionBy("file_name").orderBy("place.start").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = noted.where(ends_piece).select(
+        "file_name", "place.start", F.zeroifnull(F.sum("place.in_piece").over(before)).alias("earlier")
+    )
+    return (
+        noted.where("record_fields > header_fields")
+        .select("*", "place.start")
+        .join(pieces, ["file_name", "start"])
+        .selectExpr("file_name", "earlier + place.index + 1 AS record_number", *details)
     )
 
 
@@ -84,87 +99,9 @@ def truncate_text(records: DataFrame, limits: Mapping[str, int] = TEXT_LIMITS) -
 
 
 def _fields(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)
 
-
-def _records_of_whole_files(files: DataFrame) -> DataFrame:
-    without_byte_order_mark = F.regexp_replace("value", r"\A\x{FEFF}", "")
-    records = F.regexp_extract_all(without_byte_order_mark, F.lit(_RECORD), 0)
-    return (
-        files.select(file_name().alias("file_name"), records.alias("records"))
-        .withColumn("header", _fields(F.get("records", 0)))
-        .selectExpr("file_name", "header", "explode(slice(records, 2, size(records))) AS record")
-    )
-
-
-def _records_of_split_files(lines: DataFrame) -> DataFrame:
-    """Put the lines of split files together into records, which may cross the border between splits."""
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "value")))
-    records = materialize(
-        _number_records(lines)
-        .groupBy("path", "file_name", "record_no")
-        .agg(F.regexp_replace(F.array_join(in_order["value"], "\n"), r"\r\z", "").alias("record"))
-        .where("record != ''")
-    )
-    headers = records.groupBy("path").agg(
-        F.min("record_no").alias("header_no"), _fields(F.min_by("record", "record_no")).alias("header")
-    )
-    return (
-        join_dimension(records, headers, "path")
-        .where("record_no > header_no")
-        .select("file_name", "header", "record")
-    )
-
-
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line ``record_no``, the number of records that end before it in its file.
-
-    No task sees more than one split. Each split counts its record ends twice, as if it began outside quotes and
-    as if inside; a pass over the splits' last lines then tells which count holds, and what to add to it.
-    """
-    in_split = Window.partitionBy("path", "split").orderBy("line_no")
-    ends_before = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    scanned = lines.select(
-        "value",
-        F.col("_metadata.file_path").alias("path"),
-        file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").rlike(_ENDS_IN_QUOTES).alias("if_outside"),
-        F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES).alias("if_inside"),
-    )
-    counted = materialize(
-        _carry_quotes(scanned, in_split).withColumns(
-            {f"ends_{case}": F.count_if(~F.col(case)).over(ends_before) for case in ("if_outside", "if_inside")}
-        )
-    )
-    in_file = Window.partitionBy("path").orderBy("split")
-    ends = F.expr("IF(starts_inside, ends_if_inside, ends_if_outside)")
-    splits = (
-        _carry_quotes(first_per_group(counted.drop("value"), ["path", "split"], [F.desc("line_no")]), in_file)
-        .withColumn("starts_inside", F.lag("if_outside", default=False).over(in_file))
-        .withColumn("ends", ends + F.expr("int(NOT if_outside)"))
-        .select("path", "split", "starts_inside", (F.sum("ends").over(in_file) - F.col("ends")).alias("earlier"))
-    )
-    return counted.join(splits, ["path", "split"]).withColumn("record_no", F.col("earlier") + ends)
-
-
-def _carry_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Extend what is known of each piece of text to the piece together with all those before it.
-
-    ``if_outside`` and ``if_inside`` say whether a text ends inside quotes, if it starts outside or inside them.
-    A piece either keeps that state, flips it, or fixes it, so only the flips since the last fixing piece count.
-    """
-    flipped = F.count_if(F.expr("if_outside AND NOT if_inside")).over(in_order) % 2 == 1
-    fixed = F.last(F.expr("IF(if_outside = if_inside, if_outside != flipped, NULL)"), ignorenulls=True)
-    return (
-        pieces.withColumn("flipped", flipped)
-        .withColumn("fixed", fixed.over(in_order))
-        .withColumn("if_outside", F.expr("coalesce(fixed, false) != flipped"))
-        .withColumn("if_inside", F.expr("coalesce(fixed, true) != flipped"))
-        .drop("flipped", "fixed")
-    )
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)

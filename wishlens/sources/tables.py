@@ -3,16 +3,20 @@
 Every write goes to a new folder and is then published by a small numbered file that lists the folders
 making up the table. A job that stops half way leaves the table as it was, a job may read a table while
 rewriting it, and nothing is ever deleted. Each table has one writer at a time.
+
+A table that is updated can be split into parts, such as months or hash buckets. A batch then reads only the parts
+that it touches, and only parts with updates are ever joined to them.
 """
 
 from __future__ import annotations
 
+import functools
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +36,8 @@ class _Version:
     base: str
     updates: list[str]
     tag: str | None
+    split_by: str | None = None
+    updated_parts: list[int] = field(default_factory=list)
 
 
 class StoredTable:
@@ -45,6 +51,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._versions = Folder(spark, f"{path}/_versions")
+        self._seen = 0
 
     def exists(self) -> bool:
         """Whether any write has been published."""
@@ -55,28 +62,41 @@ class StoredTable:
         version = self._latest() if tag else None
         return version is not None and version.tag == tag
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
+    def read(self, only: DataFrame | None = None, around: DataFrame | None = None) -> DataFrame:
         """The current rows. The frame keeps showing them when the table changes afterwards.
 
-        ``only`` holds the wanted values of one key column. Other rows are dropped before updates are laid over them.
+        ``only`` holds the wanted values of one column that the key determines. Other rows are dropped before updates
+        are laid over them. ``around`` limits a split table to the parts in which its rows would lie.
         """
-
-        def scan(schema: StructType, *folders: str) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
-            if only is not None:
-                rows = join_dimension(rows, only, only.columns[0], "left_semi")
-            return rows.select(schema.names)
-
         version = self._current()
         schema = StructType.fromJson(version.schema)
-        base = scan(schema, version.base)
+        wanted = has_updates = F.lit(True)
+        if version.split_by:
+            has_updates = F.col("_part").isin(version.updated_parts)
+            if around is not None:
+                parts = around.select(_part(version.split_by)).distinct().collect()
+                wanted = F.col("_part").isin([part for (part,) in parts])
+
+        def scan(folders: Sequence[str]) -> DataFrame:
+            columns = StructType(list(schema)).add("_version", "integer").add("_removed", "boolean")
+            reader = self.spark.read.schema(columns.add("_rows", "string").add("_part", "long"))
+            return reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in folders))
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            rows = rows.where(wanted)
+            return rows if only is None else join_dimension(rows, only, only.columns[0], "left_semi")
+
+        base = scan([version.base])
         if not version.updates:
-            return base
-        updates = scan(StructType(list(schema)).add("_version", "integer").add("_removed", "boolean"), *version.updates)
+            return narrowed(base).select(schema.names)
+        updates = narrowed(scan(version.updates))
         recency = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_version")))
-        updated = updates.withColumn("_recency", recency).where("_recency = 1 AND NOT _removed")
-        untouched = join_null_safe(base, updates.select(*version.key), version.key, "left_anti")
-        return untouched.unionByName(updated.select(schema.names))
+        pieces = (
+            narrowed(base.where(~has_updates)),
+            join_null_safe(narrowed(base.where(has_updates)), updates.select(*version.key), version.key, "left_anti"),
+            updates.withColumn("_recency", recency).where("_recency = 1 AND NOT _removed"),
+        )
+        return functools.reduce(DataFrame.union, (piece.select(schema.names) for piece in pieces))
 
     def replace(
         self,
@@ -84,15 +104,19 @@ class StoredTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         tag: str | None = None,
+        split_by: str | None = None,
     ) -> None:
-        """Make ``rows`` the whole table. Only a table with a ``key`` can be updated later."""
+        """Make ``rows`` the whole table. Only a table with a ``key`` can be updated later.
+
+        ``split_by`` is an SQL expression over key columns whose few whole-number values name the parts.
+        """
         previous = self._latest()
-        base = self._write(rows, partition_by)
+        base = self._write(rows, split_by, partition_by)
         number = previous.number + 1 if previous else 1
-        self._publish(_Version(number, rows.schema.jsonValue(), list(key), list(partition_by), base, [], tag))
+        self._publish(_Version(number, rows.schema.jsonValue(), list(key), list(partition_by), base, [], tag, split_by))
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, tag: str | None = None) -> None:
-        """Replace all stored rows of the keys that ``rows`` carries, and drop those of the keys in ``remove``.
+        """Replace all stored rows of the keys that ``rows`` or ``remove`` carry with ``rows``.
 
         Only the changes are written; readers lay them over the rest.
         """
@@ -104,34 +128,44 @@ class StoredTable:
         if remove is not None:
             removals = remove.select(*version.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        updates = [*version.updates, self._write(changes.withColumn("_version", F.lit(number)))]
-        self._publish(replace(version, number=number, updates=updates, tag=tag))
-        if len(updates) >= MAX_UPDATES:
+        folder = self._write(changes.withColumn("_version", F.lit(number)), version.split_by)
+        written = Folder(self.spark, f"{self.path}/{folder}").names("_part=*")
+        parts = sorted({*version.updated_parts, *(int(name.partition("=")[2]) for name in written)})
+        self._publish(replace(version, number=number, updates=[*version.updates, folder], tag=tag, updated_parts=parts))
+        if len(version.updates) + 1 >= MAX_UPDATES:
             self.compact()
 
     def compact(self) -> None:
         """Fold the updates into a new full copy, so that reading needs no join."""
         version = self._current()
-        self.replace(self.read(), version.key, version.partition_by, version.tag)
+        self.replace(self.read(), version.key, version.partition_by, version.tag, version.split_by)
 
     def superseded_paths(self) -> list[str]:
-        """The folders and version files that the table no longer uses, for a retention job between writes."""
+        """The folders and version files that the table no longer uses, to be expired in this order between writes."""
         version = self._current()
-        unused = set(Folder(self.spark, self.path).names("rows-*")) - {version.base, *version.updates}
+        unused = set(Folder(self.spark, self.path).names("_rows=*")) - {version.base, *version.updates}
         old_versions = [f"{self._versions.location}/{name}" for name in self._versions.names("*.json")[:-1]]
         return [f"{self.path}/{folder}" for folder in sorted(unused)] + old_versions
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"rows-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, split_by: str | None, partition_by: Sequence[str] = ()) -> str:
+        if split_by:
+            # Rebalancing gives a small part one file and spreads a large one over many tasks.
+            rows = rows.withColumn("_part", _part(split_by)).hint("rebalance", "_part")
+            partition_by = ["_part", *partition_by]
+        folder = f"_rows={uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
         return folder
 
     def _publish(self, version: _Version) -> None:
-        self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
     def _latest(self) -> _Version | None:
-        name = self._versions.last_name("*.json")
-        return _Version(**json.loads(self._versions.read_text(name))) if name else None
+        """The versions are listed only once; after that it is enough to look for the next number."""
+        if not self._versions.holds(_version_file(self._seen)):
+            self._seen = int((self._versions.last_name("*.json") or "0").removesuffix(".json"))
+        while self._versions.holds(_version_file(self._seen + 1)):
+            self._seen += 1
+        return _Version(**json.loads(self._versions.read_text(_version_file(self._seen)))) if self._seen else None
 
     def _current(self) -> _Version:
         version = self._latest()
@@ -140,6 +174,11 @@ class StoredTable:
         return version
 
 
+def by_month(date_column: str) -> str:
+    """The ``split_by`` expression for one part per calendar month."""
+    return f"year({date_column}) * 100 + month({date_column})"
+
+
 def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), tag: str | None = None
 ) -> DataFrame:
@@ -159,3 +198,11 @@ def register_views(relations: Mapping[str, DataFrame]) -> None:
     """Offer relations to ``spark.sql`` under their names, without storing them."""
     for name, rows in relations.items():
         rows.createOrReplaceTempView(name)
+
+
+def _part(split_by: str) -> Column:
+    return F.expr(f"zeroifnull(bigint({split_by}))")
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"

@@ -1,30 +1,108 @@
 """Folders of text files, read as (file_name, content).
 
-As everywhere in Spark, files whose names start with a dot or an underscore count as hidden.
+Spark's file sources hide names that start with a dot or an underscore, cannot open names with a colon, and take
+brackets for a glob. A file's name is data here, so folders are listed with PyArrow, and tasks read the files by name.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import fnmatch
+import posixpath
+from collections.abc import Iterator
 
-from wishlens.scaling.sizes import in_full_tasks
-from wishlens.sources.inputs import BYTES_PER_BATCH, NEVER_TOO_OLD
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
+from wishlens.scaling.folders import Folder
+from wishlens.scaling.sizes import BYTES_PER_TASK
+from wishlens.sources.inputs import NEVER_TOO_OLD
 
-def file_name() -> Column:
-    """The name of the file that a scanned row comes from, with its percent escapes undone."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+# Checksums and markers that Hadoop writers leave beside the data.
+_BYPRODUCTS = (".*.crc", "_SUCCESS")
 
+# Opening a file costs about as much as reading this many bytes.
+_OPENING_BYTES = 2**16
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read each file of the folder as one whole text."""
-    return _named(in_full_tasks(spark.read.text(folder, wholetext=True)))
+_NAMES = "file_name string"
 
 
-def stream_text_files(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """Follow the folder as a stream of whole files. A file that is rewritten is not read again."""
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).options(**NEVER_TOO_OLD)
-    return _named(reader.text(folder, wholetext=True))
+class TextFolder:
+    """The files directly in a folder, or those that a glob in the last part of the location matches.
 
+    The object can be sent to tasks. The folder may lie on HDFS, an object store or a disk that all machines share.
+    """
 
-def _named(scan: DataFrame) -> DataFrame:
-    return scan.select(file_name().alias("file_name"), F.col("value").alias("content"))
+    def __init__(self, spark: SparkSession, location: str):
+        self._store, self._root = fs.FileSystem.from_uri(Folder(spark, location).uri().replace("s3a://", "s3://", 1))
+        self._pattern = "*"
+        found = self._store.get_file_info(self._root).type
+        if found != fs.FileType.Directory:
+            self._root, self._pattern = posixpath.split(self._root)
+            if found == fs.FileType.NotFound and set(self._pattern).isdisjoint("*?["):
+                raise FileNotFoundError(location)
+
+    def sizes(self) -> dict[str, int]:
+        """The size of each file that is not empty, in order of name."""
+        entries = sorted(self._store.get_file_info(fs.FileSelector(self._root)), key=lambda entry: entry.path)
+        return {file.base_name: file.size for file in entries if file.size and self._is_wanted(file.base_name)}
+
+    def open(self, name: str) -> pa.NativeFile:
+        """A file, for reading at any position."""
+        return self._store.open_input_file(posixpath.join(self._root, name))
+
+    def read(self, name: str, start: int = 0, stop: int | None = None) -> bytes:
+        """A file's bytes, or a range of them."""
+        with self.open(name) as file:
+            return file.read_at((file.size() if stop is None else stop) - start, start)
+
+    def _is_wanted(self, name: str) -> bool:
+        is_byproduct = any(fnmatch.fnmatchcase(name, pattern) for pattern in _BYPRODUCTS)
+        return fnmatch.fnmatchcase(name, self._pattern) and not is_byproduct
+
+
+def read_text_files(spark: SparkSession, location: str) -> DataFrame:
+    """Read each file of the folder that is not empty as one whole text."""
+    folder = TextFolder(spark, location)
+    sizes = folder.sizes()
+    files = pa.table({"file_name": pa.array(sizes, pa.string()), "size": pa.array(sizes.values(), pa.int64())})
+    return _with_content(dealt_by_size(spark, files).drop("size"), folder)
+
+
+def note_new_files(spark: SparkSession, location: str, ledger: str) -> None:
+    """Append the names of the folder's new files to the Parquet folder ``ledger``. No name is ever noted twice."""
+    Folder(spark, ledger).create()
+    names = spark.createDataFrame(pa.table({"file_name": pa.array(TextFolder(spark, location).sizes(), pa.string())}))
+    new = names.join(spark.read.schema(_NAMES).parquet(ledger), "file_name", "left_anti")
+    if not new.isEmpty():
+        new.write.parquet(ledger, mode="append")
+
+
+def stream_text_files(spark: SparkSession, location: str, ledger: str) -> DataFrame:
+    """Follow the files that :func:`note_new_files` enters in the ledger, each once and whole."""
+    Folder(spark, ledger).create()
+    names = spark.readStream.schema(_NAMES).options(**NEVER_TOO_OLD).parquet(ledger)
+    spread = names.repartition(spark.sparkContext.defaultParallelism, "file_name")
+    return _with_content(spread, TextFolder(spark, location))
+
+
+def dealt_by_size(spark: SparkSession, work: pa.Table) -> DataFrame:
+    """Deal rows that each stand for ``size`` bytes to read to tasks of equal load, one per core at least."""
+    loads = work["size"].to_numpy() + _OPENING_BYTES
+    tasks = max(1, min(len(work), max(spark.sparkContext.defaultParallelism, int(loads.sum()) // BYTES_PER_TASK)))
+    task = pa.array(((np.cumsum(loads) - loads) / loads.sum() * tasks).astype(np.int32))
+    return spark.createDataFrame(work.append_column("task", task)).repartitionById(tasks, "task").drop("task")
+
+
+def _with_content(names: DataFrame, folder: TextFolder) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, held = [], 0
+            for count, name in enumerate(batch["file_name"].to_pylist(), 1):
+                contents.append(folder.read(name))
+                held += len(contents[-1])
+                if held >= BYTES_PER_TASK or count == len(batch):
+                    yield batch[count - len(contents) : count].append_column("content", pa.array(contents))
+                    contents, held = [], 0
+
+    files = names.mapInArrow(read, f"{_NAMES}, content binary")
+    return files.selectExpr("file_name", "string(content) AS content")
