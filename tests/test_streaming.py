@@ -10,16 +10,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import TERMS, arrival, arrow_table, day, hour, review, write_files
+from tests.builders import BRANDS, TERMS, arrival, arrow_table, day, hour, review, table, write_files
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_tables import odd_tables, write_tables
 from tests.stops import stop_at_write
+from wishlens.jobs.ingest import read_snapshots
+from wishlens.operators.pages import snapshots_from_files
 from wishlens.plans import streams
 from wishlens.plans.sql import definition
 from wishlens.sources.inputs import SCHEMAS, stream_input
 from wishlens.sources.tables import read_table
-from wishlens.sources.text_files import stream_text_files
 from wishlens.streaming import pages, reviews
+from wishlens.streaming.sinks import BucketedTable
 
 
 def deliver(data_dir: Path, feed: str, rows: list) -> None:
@@ -34,6 +36,7 @@ def deliver(data_dir: Path, feed: str, rows: list) -> None:
     [
         (streams.stream_review_signals, "review_arrivals", None),
         (streams.stream_whitespace_summary, "review_arrivals", reviews.LIVE_WISHES),
+        (streams.stream_whitespace_summary, "review_arrivals", reviews.LIVE_TOTALS),
         (streams.stream_weekly_sentiment, "review_arrivals", reviews.WEEKLY_SENTIMENT),
         (streams.stream_complaint_bursts, "review_arrivals", reviews.COMPLAINT_PERIODS),
         (streams.stream_listing_prices, "snapshot_files", pages.PRICE_TRACKER),
@@ -73,7 +76,7 @@ def test_each_run_appends_only_the_page_files_that_are_new(spark, tmp_path):
     folder, target, text = tmp_path / "pages", str(tmp_path), "😀" * 98 + "\r\n"
 
     def run() -> list:
-        pages.stream_snapshots(stream_text_files(spark, str(folder)), target).drain()
+        pages.stream_snapshots(spark, str(folder), target).drain()
         return pages.read_snapshot_log(spark, target).collect()
 
     folder.mkdir()
@@ -85,20 +88,62 @@ def test_each_run_appends_only_the_page_files_that_are_new(spark, tmp_path):
     assert_same_rows(run(), [("a b", day("2026-02-02"), text), ("restored", day("2019-01-01"), text)])
 
 
+def test_stream_batch_and_table_agree_on_awkward_file_names(spark, tmp_path):
+    sources = ["plain", "a?", "_shop", ".shop", "a:b", "x{y}", "a*"]
+    files = {f"{source}-2026-01-05.md": source * 100 for source in sources} | {"notes[1].txt": "x" * 100}
+    folder = write_files(tmp_path / "pages", files)
+    expected = [(source, day("2026-01-05"), source * 100) for source in sources]
+    for _ in range(2):
+        pages.stream_snapshots(spark, folder, str(tmp_path)).drain()
+        assert_same_rows(pages.read_snapshot_log(spark, str(tmp_path)).collect(), expected)
+    assert_same_rows(read_snapshots(spark, folder).collect(), expected)
+    assert_same_rows(snapshots_from_files(table(spark, "snapshot_files", files.items())).collect(), expected)
+
+
+def test_a_batch_of_one_row_reads_only_its_own_bucket(spark, tmp_path):
+    state = BucketedTable(spark, str(tmp_path), ["id"])
+    state.upsert(spark.range(200))
+    state.upsert(spark.range(100, 300))
+    others = [file for file in tmp_path.rglob("*.parquet") if 150 not in pq.read_table(file)["id"].to_pylist()]
+    for file in others:
+        # Spoiled for the test, so that reading any of them would fail.
+        file.write_bytes(b"spoiled")
+    assert len(others) >= 14 and state.rows_like(spark.range(150, 151)).collect() == [(150,)]
+
+
+def test_an_edit_can_take_a_wish_out_of_the_live_summary(spark, tmp_path):
+    def summary_after(*deliveries: dict) -> list:
+        deliver(tmp_path, "review_arrivals", list(deliveries))
+        arrivals = stream_input(spark, str(tmp_path), "review_arrivals")
+        no_products = table(spark, "product_id string, brand_name string", [])
+        reviews.stream_whitespace_summary(arrivals, no_products, TERMS, BRANDS, str(tmp_path)).drain()
+        return read_table(spark, f"{tmp_path}/{reviews.LIVE_SUMMARY}").collect()
+
+    sun, other_sun, pump = review("Needs SPF", 1), review("Needs SPF", 3, product_id="P2"), review("Needs a pump", 2)
+    assert summary_after(arrival(1, 0, sun), arrival(2, 0, other_sun), arrival(3, 0, pump)) == [
+        ("Sun", 2, 66.7, 2.0, 1, 2, 2, 2.0),
+        ("Packaging", 1, 33.3, 2.0, 1, 1, 1, 1.0),
+    ]
+    rebranded = [arrival(number, 1, row, brand_name="Acme") for number, row in [(5, other_sun), (6, pump)]]
+    assert summary_after(arrival(4, 1, sun, rating=4), *rebranded) == [("Sun", 1, 100.0, 4.0, 0, 1, 1, 1.0)]
+
+
 def test_a_running_stream_picks_up_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     session = spark.newSession()
     settings = session.conf.getAll
     folder = write_files(tmp_path / "pages", {})
-    stream = pages.stream_snapshots(stream_text_files(session, folder), str(tmp_path))
+    stream = pages.stream_snapshots(session, folder, str(tmp_path))
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(stream.keep_running, "100 milliseconds")
+        running = pool.submit(stream.keep_running, 0.1)
         while not (session.streams.active or running.done()):
             time.sleep(0.05)
         (query,) = session.streams.active
         try:
             write_files(tmp_path, {"finished.md": "x" * 100})
             os.link(tmp_path / "finished.md", f"{folder}/shop-2026-02-02.md")
-            query.processAllAvailable()
+            deadline = time.monotonic() + 120
+            while not any(batch.numInputRows for batch in query.recentProgress) and time.monotonic() < deadline:
+                time.sleep(0.1)
         finally:
             query.stop()
         running.result()

@@ -9,41 +9,51 @@ from pyspark.sql import functions as F
 
 from wishlens.functions.brands import focal_flag
 from wishlens.operators import marts, staging, star
-from wishlens.operators.arrivals import DELIVERY, latest_versions
+from wishlens.operators.arrivals import DELIVERY, latest_versions, mark_changes
 from wishlens.rules import BrandRules, TermRules
-from wishlens.scaling.joins import join_dimension, join_null_safe
-from wishlens.scaling.ranking import first_per_group
-from wishlens.scaling.scratch import materialize
-from wishlens.sources.tables import StoredTable
+from wishlens.scaling.ranking import ascending, first_per_group
+from wishlens.scaling.scratch import materialize, release
+from wishlens.sources.tables import StoredTable, by_month
 
 
 class ReviewTable:
-    """The staged reviews, with the raw ``submission_time`` that is part of a review's identity."""
-
-    COLUMNS = (*staging.STAGED_REVIEW_COLUMNS, "submission_time")
+    """The staged reviews, under a key of fixed width and split by month. A batch reads only its own months."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path)
 
-    def start(self, raw: DataFrame) -> None:
-        """Replace the table with a full load, which any arrival may overrule."""
+    def start(self, raw: DataFrame) -> DataFrame:
+        """Replace the table with a full load, which any arrival may overrule, and return the stored rows."""
         undelivered = {"arrived_at": F.lit(None).cast("timestamp_ntz"), "arrival_id": F.lit(None).cast("bigint")}
-        self._table.replace(self._stage(staging.dedup_reviews(raw).withColumns(undelivered)), staging.REVIEW_KEY)
+        keyed = raw.select("*", staging.review_key()).withColumns(undelivered)
+        reviews = self._stage(first_per_group(keyed, ["review_key"], ascending(*staging.REVIEW_DETAILS)))
+        self._table.replace(reviews, ["review_key", "review_date"], split_by=by_month("review_date"))
+        return self._table.read()
 
     def merge(self, arrivals: DataFrame) -> None:
         """Insert or replace the reviews of a batch, unless the same or a later delivery is already stored."""
+        latest = materialize(self._stage(latest_versions(arrivals)))
         delivery = F.struct(*DELIVERY)
-        applied = self._table.read().where("arrival_id IS NOT NULL")
-        known = applied.select(*staging.REVIEW_KEY, delivery.alias("stored"))
-        offered = join_null_safe(latest_versions(arrivals), known, staging.REVIEW_KEY, "left")
-        self._table.upsert(self._stage(offered.where(F.isnull("stored") | (delivery > F.col("stored")))))
-
-    def read(self, product_ids: DataFrame | None = None) -> DataFrame:
-        """The current reviews, or those of some products."""
-        return self._table.read(only=product_ids).select(*self.COLUMNS)
+        applied = self._table.read(around=latest).where("arrival_id IS NOT NULL")
+        offered = latest.join(applied.select("review_key", delivery.alias("stored")), "review_key", "left")
+        self._table.upsert(offered.where(F.isnull("stored") | (delivery > F.col("stored"))).drop("stored"))
+        release(latest)
+
+    def read(self, product_ids: DataFrame | None = None, months: DataFrame | None = None) -> DataFrame:
+        """The current reviews, or those of some products, or those of some months."""
+        around = None if months is None else months.toDF("review_date")
+        return self._table.read(product_ids, around).select(*staging.STAGED_REVIEW_COLUMNS)
+
+    def changes_since(self, full_load: DataFrame) -> DataFrame:
+        """The current reviews with their ``change_type`` since :meth:`start`. Only delivered ones are compared."""
+        current = self._table.read()
+        delivered = materialize(current.where("arrival_id IS NOT NULL"))
+        compared = mark_changes(full_load.select("review_key", *staging.REVIEW_DETAILS), delivered, ["review_key"])
+        untouched = current.where("arrival_id IS NULL").withColumn("change_type", F.lit("unchanged"))
+        return untouched.unionByName(compared).select(*staging.STAGED_REVIEW_COLUMNS, "change_type")
 
     def _stage(self, reviews: DataFrame) -> DataFrame:
-        return staging.cast_review_fields(reviews).select(*self.COLUMNS, *DELIVERY)
+        return staging.cast_review_fields(reviews).select("review_key", *staging.STAGED_REVIEW_COLUMNS, *DELIVERY)
 
 
 class ProductTable:
@@ -104,10 +114,9 @@ class MonthlySentiment:
         self.reviews.merge(arrivals)
         products = materialize(self.products.preview(arrivals))
         months = materialize(self._affected_months(arrivals, products))
-        reviews = self._focal_reviews(products).select("*", marts.review_month())
-        restated = materialize(self._summarize(join_dimension(reviews, months, "review_month", "left_semi")))
-        self._mart.upsert(restated, remove=months.join(restated, "review_month", "left_anti"))
+        self._mart.upsert(self._summarize(self._focal_reviews(products, months)), remove=months)
         self.products.merge(arrivals)
+        release(products, months)
 
     def read(self) -> DataFrame:
         """The current mart."""
@@ -117,13 +126,17 @@ class MonthlySentiment:
         """The months of the batch's focal reviews, and of all reviews of the products that change sides."""
         is_focal = F.coalesce(focal_flag("brand_name", self._brands), F.lit(False))
         before = self.products.read().select("product_id", is_focal.alias("was_focal"))
-        moved = products.join(before, "product_id").where(is_focal != F.col("was_focal")).select("product_id")
-        taken_along = self.reviews.read(materialize(moved)).select(marts.review_month())
+        changed_sides = products.join(before, "product_id").where(is_focal != F.col("was_focal"))
+        moved = materialize(changed_sides.select("product_id"))
         arrived = star.of_focal_products(staging.cast_review_fields(arrivals), products, self._brands)
-        return arrived.select(marts.review_month()).union(taken_along).dropna().distinct()
-
-    def _focal_reviews(self, products: DataFrame) -> DataFrame:
-        return self.reviews.read(star.focal_product_ids(products, self._brands)).withColumn("is_focal", F.lit(True))
+        months = arrived.select(marts.review_month())
+        if not moved.isEmpty():
+            months = months.union(self.reviews.read(moved).select(marts.review_month()))
+        return months.dropna().distinct()
+
+    def _focal_reviews(self, products: DataFrame, months: DataFrame | None = None) -> DataFrame:
+        focal = star.focal_product_ids(products, self._brands)
+        return self.reviews.read(focal, months).withColumn("is_focal", F.lit(True))
 
     def _summarize(self, reviews: DataFrame) -> DataFrame:
         return marts.sentiment_over_time(star.label_reviews(reviews, self._terms))

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wishlens.operators.staging import REVIEW_KEY, cast_review_fields
+from wishlens.operators.staging import cast_review_fields, review_key
 from wishlens.operators.star import label_reviews
 from wishlens.rules import TermRules
 from wishlens.scaling.joins import join_dimension, join_null_safe
@@ -17,8 +17,8 @@ DELIVERY = ("arrived_at", "arrival_id")
 
 
 def latest_versions(arrivals: DataFrame) -> DataFrame:
-    """The last delivery of each review."""
-    return first_per_group(arrivals, REVIEW_KEY, [F.desc(name) for name in DELIVERY])
+    """The last delivery of each review, with its ``review_key``."""
+    return first_per_group(arrivals.select("*", review_key()), ["review_key"], [F.desc(name) for name in DELIVERY])
 
 
 def label_arrivals(arrivals: DataFrame, products: DataFrame, terms: TermRules) -> DataFrame:
@@ -45,8 +45,8 @@ def in_batches(arrivals: DataFrame, count: int) -> list[DataFrame]:
 
 
 def mark_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``after`` with a ``change_type``: inserted, updated or unchanged since ``before``."""
-    values = F.struct(*(name for name in after.columns if name not in key))
+    """The rows of ``after`` with a ``change_type``: inserted, updated or unchanged in the columns of ``before``."""
+    values = F.struct(*(name for name in before.columns if name not in key))
     compared = join_null_safe(after, before.select(*key, values.alias("_before")), key, "left")
     change_type = (
         F.when(F.isnull("_before"), "inserted").when(F.col("_before") == values, "unchanged").otherwise("updated")

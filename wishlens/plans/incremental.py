@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wishlens.jobs.incremental import MonthlySentiment, ProductTable, ReviewTable
 from wishlens.operators.arrivals import in_batches, mark_changes
-from wishlens.operators.staging import REVIEW_KEY
 from wishlens.plans.dataset import Dataset
 from wishlens.scaling.scratch import scratch_path
 from wishlens.sources.inputs import read_input
@@ -13,11 +12,10 @@ from wishlens.sources.inputs import read_input
 def merge_review_arrivals(spark: SparkSession, data_dir: str, target: str | None = None, batches: int = 2) -> DataFrame:
     """The staged reviews after new, resent and edited ones have been merged in."""
     table = ReviewTable(spark, f"{target or scratch_path(spark, 'incremental')}/reviews")
-    table.start(read_input(spark, data_dir, "raw_reviews"))
-    before = table.read()
+    full_load = table.start(read_input(spark, data_dir, "raw_reviews"))
     for batch in in_batches(read_input(spark, data_dir, "review_arrivals"), batches):
         table.merge(batch)
-    return mark_changes(before, table.read(), REVIEW_KEY).drop("submission_time")
+    return table.changes_since(full_load)
 
 
 def upsert_products(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

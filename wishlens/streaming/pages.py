@@ -1,13 +1,15 @@
-"""Jobs over a stream of page files, given as (file_name, content). No file is delivered twice."""
+"""Jobs over a stream of page files, as (file_name, content). No file is delivered twice."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlens.operators.listings import extract_listings, listing_prices
 from wishlens.operators.pages import drop_short_pages, snapshots_from_files
-from wishlens.scaling.scratch import cached
-from wishlens.sources.tables import StoredTable
-from wishlens.streaming.sinks import Stream, append_to, apply_batches, upsert
+from wishlens.scaling.scratch import materialize, release
+from wishlens.sources.text_files import note_new_files, stream_text_files
+from wishlens.streaming.sinks import BucketedTable, Stream, append_to, apply_batches
 
 SNAPSHOT_LOG = "snapshot_log"
 PRICE_TRACKER = "listing_prices"
@@ -15,9 +17,12 @@ PRICE_TRACKER = "listing_prices"
 _PRODUCT = ["source", "product_key"]
 
 
-def stream_snapshots(files: DataFrame, target: str) -> Stream:
-    """Append each new snapshot that is not nearly empty to the Parquet folder ``snapshot_log``."""
-    return append_to(drop_short_pages(snapshots_from_files(files)), target, SNAPSHOT_LOG)
+def stream_snapshots(spark: SparkSession, folder: str, target: str) -> Stream:
+    """Append each new snapshot in a folder of page files, unless it is nearly empty, to the folder ``snapshot_log``."""
+    ledger = f"{target}/checkpoints/page_files"
+    snapshots = drop_short_pages(snapshots_from_files(stream_text_files(spark, folder, ledger)))
+    stream = append_to(snapshots, target, SNAPSHOT_LOG)
+    return replace(stream, look_for_input=lambda: note_new_files(spark, folder, ledger))
 
 
 def read_snapshot_log(spark: SparkSession, target: str) -> DataFrame:
@@ -31,22 +36,20 @@ def stream_listing_prices(files: DataFrame, target: str) -> Stream:
     The table itself is the state. A batch is merged with the stored rows of the products that it lists, and
     its number is published with the result, so that a batch that is replayed is not counted twice.
     """
+    tracker = BucketedTable(files.sparkSession, f"{target}/{PRICE_TRACKER}", _PRODUCT)
 
-    def update(snapshots: DataFrame, batch_id: int) -> None:
-        tracker = StoredTable(snapshots.sparkSession, f"{target}/{PRICE_TRACKER}")
-        tag = f"batch-{batch_id}"
-        if tracker.written_by(tag):
-            return
-        with cached(_sightings(snapshots)) as sightings:
-            known = tracker.read().join(sightings, _PRODUCT, "left_semi") if tracker.exists() else sightings.limit(0)
-            upsert(_merge(sightings.unionByName(known)), tracker.path, _PRODUCT, tag)
+    def update(cards: DataFrame, tag: str) -> None:
+        sightings = materialize(_sightings(cards))
+        tracker.upsert(_merge(sightings.unionByName(tracker.rows_like(sightings))), tag)
+        release(sightings)
 
-    return apply_batches(snapshots_from_files(files), target, PRICE_TRACKER, update)
+    cards = extract_listings(snapshots_from_files(files)).select("source", "snapshot_date", "name", "price_low")
+    return apply_batches(cards, target, PRICE_TRACKER, update)
 
 
-def _sightings(snapshots: DataFrame) -> DataFrame:
+def _sightings(cards: DataFrame) -> DataFrame:
     """A tracker row for each product on each snapshot, as if that were its only one."""
-    return listing_prices(extract_listings(snapshots)).selectExpr(
+    return listing_prices(cards).selectExpr(
         *_PRODUCT,
         "snapshot_date AS first_seen",
         "snapshot_date AS last_seen",

@@ -4,28 +4,33 @@
 """
 
 import datetime
+import functools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wishlens.functions.brands import focal_flag
 from wishlens.functions.scores import avg_rating, rating_totals
-from wishlens.functions.text import fingerprint
 from wishlens.operators import marts, star
 from wishlens.operators.arrivals import DELIVERY, label_arrivals
+from wishlens.operators.staging import review_key
 from wishlens.rules import BrandRules, TermRules
 from wishlens.scaling.joins import join_dimension
-from wishlens.scaling.scratch import cached
-from wishlens.sources.tables import write_table
-from wishlens.streaming.sinks import Stream, append_to, apply_batches, upsert
+from wishlens.scaling.scratch import materialize, release
+from wishlens.sources.tables import StoredTable
+from wishlens.streaming.sinks import BucketedTable, Stream, append_to, apply_batches
 
 SIGNAL_LOG = "review_signals"
 LIVE_WISHES = "live_wishes"
+LIVE_MEMBERS = "live_theme_members"
+LIVE_TOTALS = "live_theme_totals"
 LIVE_SUMMARY = "live_whitespace_summary"
 WEEKLY_SENTIMENT = "weekly_sentiment"
 COMPLAINT_PERIODS = "complaint_periods"
 COMPLAINT_BURSTS = "complaint_bursts"
 
+_MEMBER = ["desire_category", "kind", "member"]
+
 
 def stream_review_signals(
     arrivals: DataFrame, products: DataFrame, terms: TermRules, brands: BrandRules, target: str
@@ -55,24 +60,18 @@ def stream_whitespace_summary(
     The state holds the latest version of each themed wish that may be focal, without its text. Since the text and
     the product are part of what identifies a review, no edit can turn any other review into one.
     """
-    key = ["author_id", "product_id", "submission_time", "text_key"]
-    version = F.struct("rating", "sentiment_bucket", "desire_flag", "desire_category", "is_focal")
+    version = F.struct("author_id", "product_id", "rating", "sentiment_bucket", "desire_category", "is_focal")
     rivals = products.where(~focal_flag("brand_name", brands)).select("product_id")
     possibly_focal = join_dimension(arrivals, rivals, "product_id", "left_anti")
     changed = (
         label_arrivals(star.wishes_only(possibly_focal, terms), products, terms)
         .where(f"product_id IS NOT NULL AND {marts.THEMED_WISH}")
-        .withColumns({"text_key": fingerprint("review_text"), "is_focal": focal_flag("brand_name", brands)})
-        .groupBy(*key)
+        .withColumn("is_focal", focal_flag("brand_name", brands))
+        .groupBy(review_key())
         .agg(F.max_by(version, F.struct(*DELIVERY)).alias("latest"))
-        .select(*key, "latest.*")
+        .select("review_key", "latest.*")
     )
-
-    def update(batch: DataFrame, _: int) -> None:
-        wishes = upsert(batch, f"{target}/{LIVE_WISHES}", key).read()
-        write_table(marts.whitespace_summary(wishes), f"{target}/{LIVE_SUMMARY}")
-
-    return apply_batches(changed, target, LIVE_SUMMARY, update)
+    return apply_batches(changed, target, LIVE_SUMMARY, _LiveSummary(arrivals.sparkSession, target).update)
 
 
 def stream_weekly_sentiment(
@@ -97,11 +96,8 @@ def stream_weekly_sentiment(
         )
         .select(*key, "arrival_count", avg_rating(), "desire_count", "complaint_count", "late_count")
     )
-
-    def update(batch: DataFrame, _: int) -> None:
-        upsert(batch, f"{target}/{WEEKLY_SENTIMENT}", key)
-
-    return apply_batches(weeks, target, WEEKLY_SENTIMENT, update)
+    table = BucketedTable(arrivals.sparkSession, f"{target}/{WEEKLY_SENTIMENT}", key)
+    return apply_batches(weeks, target, WEEKLY_SENTIMENT, table.upsert)
 
 
 def stream_complaint_bursts(
@@ -125,17 +121,75 @@ def stream_complaint_bursts(
             F.min("rating").alias("lowest_rating"),
         )
     )
+    spark, product = arrivals.sparkSession, ["product_id"]
+    periods = BucketedTable(spark, f"{target}/{COMPLAINT_PERIODS}", [*product, "period"], bucket_by=product)
+    bursts = BucketedTable(spark, f"{target}/{COMPLAINT_BURSTS}", product)
 
-    def update(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            periods = upsert(batch, f"{target}/{COMPLAINT_PERIODS}", ["product_id", "period"]).read()
-            runs = _join_periods(periods.join(batch.select("product_id"), "product_id", "left_semi"), gap_hours)
-            # Runs only grow, so a product that had alerts has new ones to replace them.
-            upsert(runs.where(runs.complaint_count >= min_complaints), f"{target}/{COMPLAINT_BURSTS}", ["product_id"])
+    def update(batch: DataFrame, tag: str) -> None:
+        periods.upsert(batch, tag)
+        runs = _join_periods(periods.rows_like(batch), gap_hours)
+        # Runs only grow, so a product that had alerts has new ones to replace them.
+        bursts.upsert(runs.where(runs.complaint_count >= min_complaints), tag)
 
     return apply_batches(changed, target, COMPLAINT_BURSTS, update)
 
 
+class _LiveSummary:
+    """Applies each batch's differences to totals per theme, so that no batch reads the wishes that it leaves alone.
+
+    The distinct counts stay exact through the number of wishes of each product and author within each theme.
+    """
+
+    def __init__(self, spark: SparkSession, target: str):
+        self._wishes = BucketedTable(spark, f"{target}/{LIVE_WISHES}", ["review_key"])
+        self._members = BucketedTable(spark, f"{target}/{LIVE_MEMBERS}", _MEMBER)
+        self._totals = StoredTable(spark, f"{target}/{LIVE_TOTALS}")
+        self._summary = StoredTable(spark, f"{target}/{LIVE_SUMMARY}")
+
+    def update(self, latest: DataFrame, tag: str) -> None:
+        """Each table is written before those that its changes come from, so a replay finds the same changes."""
+        replaced = self._wishes.rows_like(latest).withColumn("sign", F.lit(-1))
+        signed = materialize(latest.withColumn("sign", F.lit(1)).unionByName(replaced).where("is_focal"))
+        members = materialize(self._recount_members(signed))
+        if not self._totals.written_by(tag):
+            self._totals.replace(self._new_totals(signed, members), tag=tag)
+        self._summary.replace(marts.by_opportunity(marts.score_themes(self._totals.read().where("desire_count > 0"))))
+        self._members.upsert(members.drop("entered"), tag)
+        self._wishes.upsert(latest, tag)
+        release(signed, members)
+
+    def _recount_members(self, signed: DataFrame) -> DataFrame:
+        """The new ``wishes`` of the touched members, and whether they ``entered`` (1) or left (-1) their theme."""
+        changes = (
+            signed.selectExpr("*", "stack(2, 'product', product_id, 'author', author_id) AS (kind, member)")
+            .where("member IS NOT NULL")
+            .groupBy(*_MEMBER)
+            .agg(F.sum("sign").alias("wishes"))
+        )
+        return (
+            changes.join(self._members.rows_like(changes).withColumnRenamed("wishes", "before"), _MEMBER, "left")
+            .withColumn("wishes", F.expr("zeroifnull(before) + wishes"))
+            .selectExpr(*_MEMBER, "wishes", "int(wishes > 0) - int(zeroifnull(before) > 0) AS entered")
+        )
+
+    def _new_totals(self, signed: DataFrame, members: DataFrame) -> DataFrame:
+        volumes = signed.selectExpr(
+            "desire_category",
+            "sign AS desire_count",
+            "sign * bigint(rating) AS rating_sum",
+            "sign * int(rating IS NOT NULL) AS rated",
+            "sign * int(sentiment_bucket = 'negative') AS negative_review_count",
+        )
+        reach = members.selectExpr(
+            "desire_category",
+            "IF(kind = 'product', entered, 0) AS product_count",
+            "IF(kind = 'author', entered, 0) AS unique_reviewers",
+        )
+        parts = [volumes, reach, *([self._totals.read()] if self._totals.exists() else [])]
+        rows = functools.reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+        return rows.groupBy("desire_category").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
+
+
 def _each_delivery_once(arrivals: DataFrame) -> DataFrame:
     return arrivals.dropDuplicates(["arrival_id"])
 

@@ -7,25 +7,30 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from wishlens.scaling.joins import join_null_safe
+from wishlens.scaling.scratch import materialize, release
+from wishlens.scaling.sizes import shuffle_partitions
 from wishlens.sources.tables import StoredTable
 
 
 @dataclass(frozen=True)
 class Stream:
-    """A streaming job with its sink and checkpoint, ready to run."""
+    """A streaming job with its sink and checkpoint, ready to run. ``look_for_input`` feeds a source that needs it."""
 
     spark: SparkSession
     writer: DataStreamWriter
+    look_for_input: Callable[[], None] = lambda: None
 
     def drain(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self._run(self.writer.trigger(availableNow=True))
 
-    def keep_running(self, every: str = "1 minute") -> None:
+    def keep_running(self, every_seconds: float = 60) -> None:
         """Process new input at intervals, until the query is stopped."""
-        self._run(self.writer.trigger(processingTime=every))
+        self._run(self.writer.trigger(processingTime=f"{every_seconds:f} seconds"), every_seconds)
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def _run(self, writer: DataStreamWriter, every_seconds: float | None = None) -> None:
+        self.look_for_input()
         with ExitStack() as afterwards:
             for name, value in self._settings().items():
                 if self.spark.conf.get(name, None) is None:
@@ -33,7 +38,8 @@ class Stream:
                     afterwards.callback(self.spark.conf.unset, name)
             query = writer.start()
             afterwards.callback(query.stop)
-            query.awaitTermination()
+            while query.awaitTermination(every_seconds) is False:
+                self.look_for_input()
 
     def _settings(self) -> dict[str, str]:
         """What holds while the stream runs, unless the session says otherwise."""
@@ -43,31 +49,56 @@ class Stream:
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
             ),
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            # Page files are tiny. Left alone, Spark looks each up in a task of its own and reads a few dozen per task.
+            # Left alone, Spark lists each file or bucket of a micro-batch in a task of its own.
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
-            "spark.sql.files.openCostInBytes": str(128 * 2**10),
         }
 
 
+class BucketedTable:
+    """A stored table that a stream updates by key. The first batch creates it.
+
+    It is split by a hash of ``bucket_by``, a part of the key, into as many buckets as the stream has partitions. A
+    batch reads and writes only the buckets of its own rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], bucket_by: Sequence[str] = ()):
+        self.stored = StoredTable(spark, path)
+        self._key = key
+        self._bucket_by = bucket_by or key
+        self._bucket = f"pmod(xxhash64({', '.join(self._bucket_by)}), {shuffle_partitions(spark)})"
+
+    def rows_like(self, batch: DataFrame) -> DataFrame:
+        """The stored rows that agree in ``bucket_by`` with a row of the batch, which has the table's columns."""
+        if not self.stored.exists():
+            return batch.limit(0)
+        return join_null_safe(self.stored.read(around=batch), batch.select(*self._bucket_by), self._bucket_by, "semi")
+
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Replace the stored rows of the same keys, unless the latest write already carries this tag."""
+        if not self.stored.exists():
+            self.stored.replace(rows, self._key, tag=tag, split_by=self._bucket)
+        elif not self.stored.written_by(tag):
+            self.stored.upsert(rows, tag=tag)
+
+
 def append_to(rows: DataFrame, target: str, name: str) -> Stream:
     """Append each row exactly once to the Parquet folder ``<target>/<name>``."""
     writer = _checkpointed(rows, target, name).format("parquet").option("path", f"{target}/{name}")
     return Stream(rows.sparkSession, writer)
 
 
-def apply_batches(rows: DataFrame, target: str, name: str, apply: Callable[[DataFrame, int], None]) -> Stream:
-    """Hand the new or changed rows of each micro-batch to ``apply``, which may see the last one twice."""
-    return Stream(rows.sparkSession, _checkpointed(rows, target, name).outputMode("update").foreachBatch(apply))
+def apply_batches(rows: DataFrame, target: str, name: str, apply: Callable[[DataFrame, str], None]) -> Stream:
+    """Hand the new or changed rows of each micro-batch to ``apply``, with a tag. It may see the last batch twice.
+
+    The rows are stored first, so that ``apply`` can read them several times without redoing the stream's work.
+    """
 
+    def apply_stored(batch: DataFrame, batch_id: int) -> None:
+        stored = materialize(batch)
+        apply(stored, f"batch-{batch_id}")
+        release(stored)
 
-def upsert(rows: DataFrame, path: str, key: Sequence[str], tag: str | None = None) -> StoredTable:
-    """Upsert rows into the stored table at ``path``. The first batch creates it."""
-    table = StoredTable(rows.sparkSession, path)
-    if table.exists():
-        table.upsert(rows, tag=tag)
-    else:
-        table.replace(rows, key, tag=tag)
-    return table
+    return Stream(rows.sparkSession, _checkpointed(rows, target, name).outputMode("update").foreachBatch(apply_stored))
 
 
 def _checkpointed(rows: DataFrame, target: str, name: str) -> DataStreamWriter:
