@@ -1,11 +1,13 @@
 """Batch jobs: reruns, restarts after a stop, and arrivals in any order."""
 
+import re
+
 import pytest
 
 from tests.builders import BRANDS, TERMS, arrival, day, hour, review, snapshots, table, values, write_files
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, plan
 from tests.stops import Stopped, stop_at_write
-from wishlens.jobs import dashboard, ingest, warehouse, weekly
+from wishlens.jobs import catalog, dashboard, ingest, warehouse, weekly
 from wishlens.jobs.incremental import MonthlySentiment, ProductTable, ReviewTable
 from wishlens.operators.arrivals import in_batches
 from wishlens.plans.dataset import Dataset
@@ -117,3 +119,47 @@ def test_a_product_that_changes_brand_restates_its_months_even_after_a_stop(spar
         mart.refresh(arrivals)
         ratings = dict(mart.read().select("review_month", "avg_rating").collect())
         assert ratings == {day("2024-01-01"): 1.0, day("2024-03-01"): 5.0, day("2024-04-01"): 5.0}
+
+
+def test_a_batch_reads_only_its_own_months_and_never_shuffles_on_text(spark_without_broadcasts, tmp_path):
+    spark = spark_without_broadcasts
+    march = review(submission_time="2024-03-10")
+    raw = table(spark, "raw_reviews", [march, review(submission_time="2020-01-10")])
+    edit = table(spark, "review_arrivals", [arrival(1, 0, march, rating=1)])
+    reviews = ReviewTable(spark, f"{tmp_path}/alone")
+    full_load = reviews.start(raw)
+    reviews.merge(edit)
+    physical = plan(reviews.changes_since(full_load))
+    assert re.search(r"PartitionFilters: \[[^]]*202403", physical)
+    assert not re.search(r"Exchange hashpartitioning.*review_text", physical)
+
+    mart = MonthlySentiment(spark, str(tmp_path), TERMS, BRANDS)
+    mart.start(raw)
+    (other_month,) = tmp_path.glob("reviews/*/_part=202001/*.parquet")
+    # Spoiled for the test, so that reading it would fail.
+    other_month.write_bytes(b"spoiled")
+    mart.refresh(edit)
+    ratings = dict(mart.read().select("review_month", "avg_rating").collect())
+    assert ratings == {day("2020-01-01"): 5.0, day("2024-03-01"): 1.0}
+
+
+def test_the_page_run_replaces_all_rows_of_a_snapshot_even_after_a_stop(spark, tmp_path):
+    target, registry = str(tmp_path), table(spark, "page_sources", [("a", "https://a.example", None)])
+    page, empty_shelf = "- [Serum (2)](url)\n\n### Gel\n$5.00\n" + "x" * 100, "y" * 100
+    old = snapshots(spark, ("a", "2026-01-01", page), ("b", "2026-01-01", page), ("c", "2025-12-01", page))
+    before = catalog.start_catalog(old, registry, target)
+    fetched = [(1, "a", hour(9), empty_shelf, None), (2, "b", hour(9), page, None), (3, "c", hour(9), page, None)]
+    fetches = table(spark, "page_fetches", fetched)
+    with stop_at_write(catalog.LISTINGS), pytest.raises(Stopped):
+        catalog.refresh_catalog(fetches, registry, target)
+
+    assert_same_rows(
+        catalog.catalog_report(before, catalog.refresh_catalog(fetches, registry, target)).collect(),
+        [
+            ("a", day("2026-01-01"), "updated", True, 1, 1, 0, 0),
+            ("b", day("2026-01-01"), "unchanged", True, 5, 4, 1, 1),
+            ("c", day("2025-12-01"), "unchanged", False, 5, 4, 1, 1),
+            ("c", day("2026-01-01"), "inserted", True, 5, 4, 1, 1),
+        ],
+    )
+    assert spark.sql("SELECT content_text FROM staged_lines WHERE source_url IS NOT NULL").collect() == [(empty_shelf,)]

@@ -5,15 +5,15 @@ import datetime
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wishlens.jobs import dashboard, ingest, weekly
+from wishlens.jobs import catalog, dashboard, ingest, weekly
 from wishlens.jobs.incremental import MonthlySentiment
+from wishlens.jobs.warehouse import open_warehouse
 from wishlens.plans import named_queries
 from wishlens.plans.dataset import Dataset
 from wishlens.session import build_session
 from wishlens.sources.inputs import read_input
-from wishlens.sources.text_files import stream_text_files
 from wishlens.streaming.pages import stream_snapshots
 
 _OPTIONS = {
@@ -21,6 +21,7 @@ _OPTIONS = {
     "data": "the folder that holds the input tables",
     "folder": "the folder of files to read",
     "warehouse": "the folder of a built warehouse",
+    "statement": "a Spark SQL statement that names the warehouse's tables",
     "target": "the folder in which the job keeps its tables",
     "last_month": "for the forecast: any day, as yyyy-MM-dd, of the last month to learn from",
     "output": "a new folder for the result as Parquet; without it the first rows are shown",
@@ -33,6 +34,7 @@ def query(
     name: str,
     data: str,
     target: str | None = None,
+    warehouse: str | None = None,
     last_month: datetime.date | None = None,
     output: str | None = None,
 ) -> None:
@@ -40,14 +42,17 @@ def query(
     chosen = named_queries().get(name)
     if chosen is None:
         raise SystemExit(f"There is no query named {name}")
-    given = {option: value for option, value in {"target": target, "last_month": last_month}.items() if value}
+    options = {"target": target, "warehouse": warehouse, "last_month": last_month}
+    given = {option: value for option, value in options.items() if value}
     if unknown := sorted(given.keys() - inspect.signature(chosen).parameters.keys()):
         raise SystemExit(f"{name} takes no {' and no '.join(unknown)}")
-    result = chosen(spark, data, **given)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=60)
+    _deliver(chosen(spark, data, **given), output)
+
+
+def sql(spark: SparkSession, warehouse: str, statement: str, output: str | None = None) -> None:
+    """Run a SQL statement over the tables of a built warehouse."""
+    open_warehouse(spark, warehouse)
+    _deliver(spark.sql(statement), output)
 
 
 def weekly_refresh(spark: SparkSession, folder: str, data: str, target: str, run_id: str | None = None) -> None:
@@ -81,9 +86,17 @@ def save_fetches(spark: SparkSession, data: str, target: str) -> None:
     ingest.write_snapshots(read_input(spark, data, "page_fetches"), target)
 
 
+def refresh_catalog(spark: SparkSession, data: str, target: str) -> None:
+    """Save a scraping run and update the line, listing and facet tables, loading those if need be."""
+    inputs = Dataset(spark, data)
+    if not catalog.is_started(spark, target):
+        catalog.start_catalog(inputs.snapshots(), inputs.table("page_sources"), target)
+    catalog.refresh_catalog(inputs.table("page_fetches"), inputs.table("page_sources"), target)
+
+
 def follow_pages(spark: SparkSession, folder: str, target: str) -> None:
     """Append the page files that are new in a folder to the snapshot log."""
-    stream_snapshots(stream_text_files(spark, folder), target).drain()
+    stream_snapshots(spark, folder, target).drain()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -97,12 +110,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(f"{name:<30}{inspect.getdoc(function)}")
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
+
+
 def _parser() -> argparse.ArgumentParser:
     """One subcommand per function above, with an option for each of its parameters after ``spark``."""
     parser = argparse.ArgumentParser(prog="wishlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
-    for command in (query, weekly_refresh, publish_dashboard, catch_up, import_pages, save_fetches, follow_pages):
+    review_commands = (query, sql, weekly_refresh, publish_dashboard, catch_up)
+    for command in (*review_commands, import_pages, save_fetches, refresh_catalog, follow_pages):
         own = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         own.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:

@@ -1,9 +1,11 @@
-"""The six small result sets that feed the dashboard."""
+"""What feeds the dashboard: six small stored result sets, or any panel as a list of cells."""
 
 import functools
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from wishlens.jobs.warehouse import store_all
 from wishlens.operators import evidence, insights
@@ -47,3 +49,19 @@ def publish_extracts(spark: SparkSession, warehouse: str, target: str) -> DataFr
         for name, rows in store_all(extracts, target).items()
     )
     return functools.reduce(DataFrame.unionByName, sizes)
+
+
+def panel_cells(panel: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """(panel, item, field, number_value, text_value) for each cell outside the key. ``item`` spells the row's key."""
+
+    def cell(field: StructField) -> Column:
+        value, is_number = F.col(field.name), isinstance(field.dataType, NumericType)
+        return F.struct(
+            F.lit(field.name).alias("field"),
+            (value if is_number else F.lit(None)).cast("double").alias("number_value"),
+            (F.lit(None) if is_number else value).cast("string").alias("text_value"),
+        )
+
+    item = F.concat_ws("|", *(F.expr(f"coalesce(string({name}), '')") for name in key))
+    cells = F.array(*(cell(field) for field in rows.schema if field.name not in key))
+    return rows.select(F.lit(panel).alias("panel"), item.alias("item"), F.inline(cells))

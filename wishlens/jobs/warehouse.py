@@ -3,7 +3,7 @@
 import functools
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlens.functions.brands import DIVISIONS
@@ -12,9 +12,18 @@ from wishlens.operators import marts, staging, star
 from wishlens.operators.quality import Check, Domain
 from wishlens.rules import BrandRules, TermRules
 from wishlens.scaling.parallel import for_each
-from wishlens.sources.tables import StoredTable, register_views
+from wishlens.sources.tables import StoredTable, read_table, register_views
 
 VIEWS = ("stg_reviews", "stg_products", "stg_catalog")
+TABLES = (
+    "fct_reviews",
+    "dim_products",
+    "dim_brands",
+    "whitespace_summary",
+    "product_performance",
+    "sentiment_over_time",
+    "competitor_benchmarks",
+)
 
 # The focal brand is a small part of the market, and most readers of the fact want only that part.
 _PARTITIONS = {"fct_reviews": ["is_focal"]}
@@ -71,7 +80,7 @@ def build_warehouse(
     without_product = staging.stg_reviews(raw_reviews.where("product_id IS NULL"))
     relations = {
         "stg_reviews": tables["fct_reviews"].select(without_product.columns).union(without_product),
-        "stg_products": _staged_products(tables["dim_products"]),
+        "stg_products": star.staged_products(tables["dim_products"]),
         "stg_catalog": staging.stg_catalog(raw_catalog),
         **tables,
     }
@@ -88,7 +97,7 @@ def build_tables(
     ``run_id`` has already written are kept, so a run that is started again goes on where it stopped.
     """
     stored = store_all({"dim_products": star.dim_products(staging.stg_products(raw_reviews), brands)}, target, run_id)
-    products = _staged_products(stored["dim_products"])
+    products = star.staged_products(stored["dim_products"])
     of_products = {
         "fct_reviews": star.fct_reviews(staging.stg_reviews(raw_reviews), products, terms, brands),
         "dim_brands": star.dim_brands(products, brands),
@@ -104,6 +113,16 @@ def build_tables(
     return stored | store_all(summaries, target, run_id)
 
 
+def open_warehouse(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """Offer the tables of a built warehouse to SQL under their names, and return them.
+
+    Any session can do this, with no server or metastore. Nothing is written, and opening again shows a rebuild.
+    """
+    tables = {name: read_table(spark, f"{location}/{name}") for name in TABLES}
+    register_views(tables)
+    return tables
+
+
 def store_all(relations: Mapping[str, DataFrame], target: str, run_id: str | None = None) -> dict[str, DataFrame]:
     """Replace tables that do not depend on each other, side by side, and return their stored rows."""
     spark = next(iter(relations.values())).sparkSession
@@ -149,7 +168,3 @@ def declared_checks(terms: TermRules) -> list[Check]:
         Check("fct_reviews", "product_id", "relationships", parent=("dim_products", "product_id")),
         Check("dim_products", "brand", "relationships", parent=("dim_brands", "brand_name")),
     ]
-
-
-def _staged_products(dim_products: DataFrame) -> DataFrame:
-    return dim_products.drop("division").withColumnRenamed("brand", "brand_name")

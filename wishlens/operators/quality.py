@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wishlens.functions.expressions import literal_table, nested_literal
+from wishlens.functions.text import fingerprint
 
 
 @dataclass(frozen=True)
@@ -121,6 +122,41 @@ def quality_report(relations: Mapping[str, DataFrame], checks: Sequence[Check])
     )
 
 
+def profile_columns(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """Each column's type, and its exact numbers of rows, nulls and distinct values, from one scan of each relation."""
+    columns = [
+        {"relation": relation, "column_name": name, "data_type": data_type}
+        for relation, rows in relations.items()
+        for name, data_type in rows.dtypes
+    ]
+    cells: dict[str, list[Column]] = {}
+    for number, column in enumerate(columns):
+        column["column_no"] = number
+        value = _comparable(column["column_name"], column["data_type"])
+        cells.setdefault(column["relation"], []).append(F.struct(F.lit(number).alias("column_no"), value.alias("value")))
+    scans = (relations[name].select(F.inline(F.array(*own))) for name, own in cells.items())
+    counts = (
+        functools.reduce(DataFrame.union, scans)
+        .groupBy("column_no", "value")
+        .count()
+        .groupBy("column_no")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
+            F.count("value").alias("distinct_count"),
+        )
+    )
+    fields = "column_no int, relation string, column_name string, data_type string"
+    declared = literal_table(counts.sparkSession, columns, fields)
+    return declared.join(counts, "column_no", "left").drop("column_no").fillna(0)
+
+
+def _comparable(column: str, data_type: str) -> Column:
+    """A value as at most 32 bytes. Adding zero makes the two zeros of floating point one."""
+    text = (F.col(column) + 0.0 if data_type == "double" else F.col(column)).cast("string")
+    return F.when(F.octet_length(text) < 32, text.cast("binary")).otherwise(fingerprint(text))
+
+
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("n_records"))
 

@@ -1,118 +1,123 @@
-"""The dashboard: headline figures, peers, evidence and the launch brief."""
+"""The dashboard: headline figures, peers, evidence and the launch brief.
+
+Given ``warehouse``, the folder of a built warehouse, a query reads its tables and never the raw reviews.
+"""
+
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wishlens.jobs.dashboard import publish_extracts
+from wishlens.jobs.dashboard import panel_cells, publish_extracts
 from wishlens.jobs.warehouse import build_tables
 from wishlens.operators import evidence, insights, marts
-from wishlens.plans import warehouse
-from wishlens.plans.dataset import Dataset
+from wishlens.plans.dataset import Dataset, open_dataset
+from wishlens.plans.warehouse import whitespace_summary
 from wishlens.scaling.scratch import scratch_path
 
 
-def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def headline_kpis(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The focal brand's reviews, rating and "one in N wants more"."""
-    return insights.headline_kpis(Dataset(spark, data_dir).focal_facts())
+    return insights.headline_kpis(open_dataset(spark, data_dir, warehouse).focal_facts())
 
 
-def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_distribution(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The focal brand's reviews per star rating."""
-    return insights.rating_distribution(Dataset(spark, data_dir).focal_ratings())
+    return insights.rating_distribution(open_dataset(spark, data_dir, warehouse).focal_ratings())
 
 
-def sentiment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_breakdown(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The focal brand's rated reviews as positive, neutral and negative."""
-    return insights.sentiment_breakdown(rating_distribution(spark, data_dir))
+    return insights.sentiment_breakdown(rating_distribution(spark, data_dir, warehouse))
 
 
-def supported_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def supported_months(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The focal brand's months with enough reviews to be plotted."""
-    return insights.supported_months(warehouse.sentiment_over_time(spark, data_dir))
+    return insights.supported_months(open_dataset(spark, data_dir, warehouse).months())
 
 
-def top_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_competitors(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The benchmarks of the five most-reviewed competitors."""
-    return insights.top_competitors(Dataset(spark, data_dir).benchmarks())
+    return insights.top_competitors(open_dataset(spark, data_dir, warehouse).benchmarks())
 
 
-def peer_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_set(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The focal brand beside its five main competitors, ranked by rating and by complaints."""
-    return insights.peer_set(Dataset(spark, data_dir).benchmarks())
+    return insights.peer_set(open_dataset(spark, data_dir, warehouse).benchmarks())
 
 
-def peer_rating_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_rating_delta(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """How far the focal brand's rating lies above or below that of its main competitors."""
-    return insights.peer_rating_delta(Dataset(spark, data_dir).rating_benchmarks())
+    return insights.peer_rating_delta(open_dataset(spark, data_dir, warehouse).rating_benchmarks())
 
 
-def top_volume_theme(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_volume_theme(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The unmet need that the most reviews voice."""
-    return insights.top_volume_theme(Dataset(spark, data_dir).summary())
+    return insights.top_volume_theme(open_dataset(spark, data_dir, warehouse).summary())
 
 
-def most_frustrated_theme(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_frustrated_theme(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The unmet need with the lowest rating."""
-    return insights.most_frustrated_theme(Dataset(spark, data_dir).summary())
+    return insights.most_frustrated_theme(open_dataset(spark, data_dir, warehouse).summary())
 
 
-def theme_share_of_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def theme_share_of_reviews(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each unmet need as a share of the focal brand's wishes, and of all its reviews."""
-    facts = Dataset(spark, data_dir).focal_facts(theme_if="desire_flag")
+    facts = open_dataset(spark, data_dir, warehouse).focal_overview()
     shares = insights.theme_share_of_reviews(marts.whitespace_summary(facts), insights.headline_kpis(facts))
     return shares.select("desire_category", "desire_count", "pct_of_all_desires", "pct_of_reviews")
 
 
-def theme_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def theme_rating_gap(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each theme's rating against the brand's, with its rank by volume, frustration and opportunity."""
-    facts = Dataset(spark, data_dir).focal_facts(theme_if="desire_flag")
+    facts = open_dataset(spark, data_dir, warehouse).focal_overview()
     return insights.theme_rating_gap(marts.whitespace_summary(facts), insights.headline_kpis(facts))
 
 
-def product_gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_gap_ranking(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The focal products ranked by whitespace score, overall and within their main theme."""
-    return insights.product_gap_ranking(warehouse.product_performance(spark, data_dir))
+    return insights.product_gap_ranking(open_dataset(spark, data_dir, warehouse).product_performance())
 
 
-def demand_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_projection(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Buyers, first-year customers and revenue for a launch against each unmet need."""
-    return insights.demand_projection(Dataset(spark, data_dir).summary())
+    return insights.demand_projection(open_dataset(spark, data_dir, warehouse).summary())
 
 
-def desire_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def desire_evidence(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every focal review that voices a wish."""
-    return Dataset(spark, data_dir).evidence()
+    return open_dataset(spark, data_dir, warehouse).evidence()
 
 
-def evidence_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def evidence_sample(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """A repeatable extract of 2,000 evidence reviews."""
-    return evidence.evidence_sample(desire_evidence(spark, data_dir))
+    return evidence.evidence_sample(desire_evidence(spark, data_dir, warehouse))
 
 
-def stratified_evidence_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_evidence_sample(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """A weighted random sample from every theme and sentiment, for checking labels by hand."""
-    return evidence.stratified_evidence_sample(desire_evidence(spark, data_dir))
+    return evidence.stratified_evidence_sample(desire_evidence(spark, data_dir, warehouse))
 
 
-def browse_theme(spark: SparkSession, data_dir: str) -> DataFrame:
+def browse_theme(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Fifty evidence reviews of every theme, laid out for reading."""
-    return evidence.browse_theme(desire_evidence(spark, data_dir))
+    return evidence.browse_theme(desire_evidence(spark, data_dir, warehouse))
 
 
-def best_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_quote(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The most on-topic critical review of each theme."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir, warehouse)
     return evidence.best_quote(data.evidence(), data.terms)
 
 
-def lowest_rated_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_rated_quote(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The harshest review of each theme."""
-    return evidence.lowest_rated_quote(desire_evidence(spark, data_dir))
+    return evidence.lowest_rated_quote(desire_evidence(spark, data_dir, warehouse))
 
 
-def opportunity_brief(spark: SparkSession, data_dir: str) -> DataFrame:
+def opportunity_brief(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """A launch brief per unmet need: size, rating, product idea and a quote."""
-    data = Dataset(spark, data_dir)
-    facts = data.focal_facts(theme_if="desire_flag")
+    data = open_dataset(spark, data_dir, warehouse)
+    facts = data.focal_overview()
     quotes = evidence.best_quote(evidence.desire_evidence(facts, data.products), data.terms)
     return evidence.opportunity_brief(
         marts.whitespace_summary(facts),
@@ -128,3 +133,23 @@ def dashboard_extracts(spark: SparkSession, data_dir: str, target: str | None =
     target = target or scratch_path(spark, "warehouse")
     build_tables(data.raw_reviews, data.terms, data.brands, target)
     return publish_extracts(spark, target, f"{target}/dashboard")
+
+
+def serve_dashboard(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every cell of the dashboard's nine panels, from a stored warehouse. Without one, it is built first."""
+    if warehouse is None:
+        data, warehouse = Dataset(spark, data_dir), scratch_path(spark, "warehouse")
+        build_tables(data.raw_reviews, data.terms, data.brands, warehouse)
+    keys = {
+        headline_kpis: [],
+        rating_distribution: ["rating"],
+        sentiment_breakdown: ["sentiment"],
+        supported_months: ["review_month"],
+        whitespace_summary: ["desire_category"],
+        browse_theme: ["desire_category", "review_rank"],
+        peer_set: ["brand_name"],
+        peer_rating_delta: [],
+        opportunity_brief: ["desire_category"],
+    }
+    cells = (panel_cells(panel.__name__, panel(spark, data_dir, warehouse), key) for panel, key in keys.items())
+    return functools.reduce(DataFrame.union, cells)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlens.operators import evidence, marts, pages, staging, star
-from wishlens.rules import BrandRules, TermRules
+from wishlens.rules import MAX_RULES, BrandRules, TermRules
+from wishlens.scaling.scratch import materialize
 from wishlens.scaling.sizes import spread, with_known_size
 from wishlens.sources.inputs import read_input
+from wishlens.sources.tables import read_table
 
 
 class Dataset:
@@ -30,12 +32,12 @@ class Dataset:
     @cached_property
     def terms(self) -> TermRules:
         """The keyword rules."""
-        return TermRules.from_table(self.table("rule_terms"))
+        return TermRules.from_table(self.table("rule_terms"), self._max_rules())
 
     @cached_property
     def brands(self) -> BrandRules:
         """The brand rules."""
-        return BrandRules.from_table(self.table("brand_rules"))
+        return BrandRules.from_table(self.table("brand_rules"), self._max_rules())
 
     @cached_property
     def products(self) -> DataFrame:
@@ -54,23 +56,36 @@ class Dataset:
         """The review fact."""
         return star.fct_reviews(self.reviews(), self.products, self.terms, self.brands)
 
-    def market_facts(self, wishes_only: bool = False, theme_if: str = "true") -> DataFrame:
+    def market_facts(self, wishes_only: bool = False, theme_if: str | None = None) -> DataFrame:
         """The facts without ``is_focal``, which spares the join with the products."""
-        return star.label_reviews(self.reviews(wishes_only), self.terms, theme_if)
+        return self._label(self.reviews(wishes_only), wishes_only, theme_if)
 
     def focal_ratings(self) -> DataFrame:
         """The focal brand's staged reviews without their texts."""
         return staging.stg_ratings(self._focal_rows()).withColumn("is_focal", F.lit(True))
 
-    def focal_facts(self, wishes_only: bool = False, theme_if: str = "true") -> DataFrame:
+    def focal_facts(self, wishes_only: bool = False, theme_if: str | None = None) -> DataFrame:
         """The focal brand's facts. All other rows are dropped before the deduplicating shuffle."""
         reviews = self._stage(self._focal_rows(), wishes_only).withColumn("is_focal", F.lit(True))
-        return star.label_reviews(reviews, self.terms, theme_if)
+        return self._label(reviews, wishes_only, theme_if)
 
     def summary(self) -> DataFrame:
         """The focal brand's unmet needs by theme."""
         return marts.whitespace_summary(self.focal_facts(wishes_only=True))
 
+    def months(self) -> DataFrame:
+        """The focal brand's monthly mart."""
+        return marts.sentiment_over_time(self.focal_facts())
+
+    def product_performance(self) -> DataFrame:
+        """The focal brand's product mart."""
+        return marts.product_performance(self.focal_facts(), self.products)
+
+    def focal_overview(self) -> DataFrame:
+        """The focal facts for queries that read them several times: labelled once, with texts and themes of wishes."""
+        facts = self.focal_facts(theme_if="desire_flag").withColumn("review_text", F.col("desire_text"))
+        return materialize(facts.drop("desire_text", "review_title", "complaint_flag"))
+
     def evidence(self) -> DataFrame:
         """The focal brand's wishes, with their product names."""
         return evidence.desire_evidence(self.focal_facts(wishes_only=True), self.products)
@@ -93,6 +108,9 @@ class Dataset:
         """The page archive, spread over all cores even if it is small, for queries that parse every page."""
         return pages.snapshots_from_files(spread(self.table("snapshot_files"), "file_name"))
 
+    def _max_rules(self) -> int:
+        return int(self.spark.conf.get("spark.wishlens.maxRules", str(MAX_RULES)))
+
     def _benchmark(self, facts: DataFrame) -> DataFrame:
         products, brands = star.dim_products(self.products, self.brands), star.dim_brands(self.products, self.brands)
         return marts.competitor_benchmarks(facts, products, brands, self.brands)
@@ -102,3 +120,57 @@ class Dataset:
 
     def _stage(self, raw: DataFrame, wishes_only: bool) -> DataFrame:
         return staging.stg_reviews(star.wishes_only(raw, self.terms) if wishes_only else raw)
+
+    def _label(self, reviews: DataFrame, wishes_only: bool, theme_if: str | None) -> DataFrame:
+        return star.label_reviews(reviews, self.terms, "true" if wishes_only else theme_if)
+
+
+class StoredDataset(Dataset):
+    """A data folder whose facts, products and marts come from a built warehouse. No review is labelled again."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse: str):
+        super().__init__(spark, data_dir)
+        self._warehouse = warehouse
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return star.staged_products(self._stored("dim_products"))
+
+    def facts(self) -> DataFrame:
+        return self._stored("fct_reviews")
+
+    def market_facts(self, wishes_only: bool = False, theme_if: str | None = None) -> DataFrame:
+        facts = self.facts().where("desire_flag" if wishes_only else "true")
+        return facts.withColumn("desire_category", F.expr(f"IF({theme_if or 'true'}, desire_category, NULL)"))
+
+    def focal_facts(self, wishes_only: bool = False, theme_if: str | None = None) -> DataFrame:
+        return self.market_facts(wishes_only, theme_if).where("is_focal")
+
+    def focal_ratings(self) -> DataFrame:
+        return self.focal_facts()
+
+    def focal_overview(self) -> DataFrame:
+        return self.focal_facts()
+
+    def summary(self) -> DataFrame:
+        return self._stored("whitespace_summary")
+
+    def months(self) -> DataFrame:
+        return self._stored("sentiment_over_time")
+
+    def product_performance(self) -> DataFrame:
+        return self._stored("product_performance")
+
+    def benchmarks(self) -> DataFrame:
+        return self._stored("competitor_benchmarks")
+
+    def rating_benchmarks(self) -> DataFrame:
+        return self.benchmarks()
+
+    def _stored(self, name: str) -> DataFrame:
+        return read_table(self.spark, f"{self._warehouse}/{name}")
+
+
+def open_dataset(spark: SparkSession, data_dir: str, warehouse: str | None) -> Dataset:
+    """The data folder, answered from the tables in ``warehouse`` if one is given."""
+    return StoredDataset(spark, data_dir, warehouse) if warehouse else Dataset(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wishlens.jobs import ingest
+from wishlens.jobs import catalog, ingest
 from wishlens.operators import knowledge, listings, pages
 from wishlens.plans.dataset import Dataset
 from wishlens.scaling.scratch import scratch_path
@@ -17,6 +17,14 @@ def write_snapshots(spark: SparkSession, data_dir: str, target: str | None = Non
     return ingest.write_snapshots(data.table("page_fetches"), target)
 
 
+def weekly_catalog_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the archive with its lines, listings and facets, apply the pending scraping run, and report on it."""
+    data = Dataset(spark, data_dir)
+    target, registry = target or scratch_path(spark, "catalog"), data.table("page_sources")
+    before = catalog.start_catalog(data.snapshots(), registry, target)
+    return catalog.catalog_report(before, catalog.refresh_catalog(data.table("page_fetches"), registry, target))
+
+
 def skipped_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches of the pending scraping run that will not be saved, and why."""
     return pages.skipped_fetches(Dataset(spark, data_dir).table("page_fetches"))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wishlens.jobs import warehouse
-from wishlens.operators import marts, staging, star
-from wishlens.plans.dataset import Dataset
+from wishlens.jobs import warehouse as jobs
+from wishlens.operators import quality, staging, star
+from wishlens.plans.dataset import Dataset, open_dataset
 from wishlens.scaling.scratch import scratch_path
 from wishlens.sources.inputs import read_input
 
@@ -34,35 +34,43 @@ def dim_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_brands(stg_products(spark, data_dir), Dataset(spark, data_dir).brands)
 
 
-def fct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_reviews(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every review, labelled with focal brand, sentiment, complaint, wish and theme."""
-    return Dataset(spark, data_dir).facts()
+    return open_dataset(spark, data_dir, warehouse).facts()
 
 
-def whitespace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def whitespace_summary(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The focal brand's unmet needs, scored by volume and dissatisfaction."""
-    return Dataset(spark, data_dir).summary()
+    return open_dataset(spark, data_dir, warehouse).summary()
 
 
-def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_performance(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Volume, satisfaction, wishes and complaints per focal product."""
-    data = Dataset(spark, data_dir)
-    return marts.product_performance(data.focal_facts(), data.products)
+    return open_dataset(spark, data_dir, warehouse).product_performance()
 
 
-def sentiment_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_over_time(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The focal brand's volume, rating, sentiment and wishes by month."""
-    return marts.sentiment_over_time(Dataset(spark, data_dir).focal_facts())
+    return open_dataset(spark, data_dir, warehouse).months()
 
 
-def competitor_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def competitor_benchmarks(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rating, recommendations, wishes and complaints of every well-reviewed brand."""
-    return Dataset(spark, data_dir).benchmarks()
+    return open_dataset(spark, data_dir, warehouse).benchmarks()
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the views and tables of the warehouse in one run, and list them with their sizes."""
     data = Dataset(spark, data_dir)
     target = target or scratch_path(spark, "warehouse")
-    relations = warehouse.build_warehouse(data.raw_reviews, data.table("raw_catalog"), data.terms, data.brands, target)
-    return warehouse.inventory(relations)
+    relations = jobs.build_warehouse(data.raw_reviews, data.table("raw_catalog"), data.terms, data.brands, target)
+    return jobs.inventory(relations)
+
+
+def open_warehouse(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """What each column of a stored warehouse holds, as a new session sees it. Without one, it is built first."""
+    if warehouse is None:
+        data, warehouse = Dataset(spark, data_dir), scratch_path(spark, "warehouse")
+        jobs.build_tables(data.raw_reviews, data.terms, data.brands, warehouse)
+    reader = spark.newSession()
+    return quality.profile_columns({name: reader.table(name) for name in jobs.open_warehouse(reader, warehouse)})
