@@ -47,6 +47,21 @@ def test_cards_of_all_layouts_are_extracted(spark, line_end):
     ]
 
 
+def test_links_in_running_text_are_neither_facets_nor_cards(spark):
+    lines = [
+        "- [Vitamin C (Pure) (12)](https://shop.example/c_(pure))",
+        "- [Retinol (7)](url) is popular (see below)",
+        "- [A (1)](url) and [B (2)](url)",
+        "- [Too many (1234567890)](url)",
+        "## [Gel](url) is back (at last)\n" + "Old priceNew price$8.00",
+        "## [Gel](url) and [Balm](url)\n" + "Old priceNew price$8.00",
+        "[![Logo](image) - [Gel](url)\\\\\n" + "**$8.00**",
+    ]
+    page = snapshots(spark, ("shop", "2026-01-05", "\n".join(lines)))
+    assert [row[2:] for row in listings.facet_counts(page).collect()] == [("Vitamin C (Pure)", 12)]
+    assert listings.extract_listings(page).collect() == []
+
+
 def test_a_huge_page_is_read_to_its_end(spark):
     links = "[![" + "a - b](c) " * 20_000
     page = "\n".join([links, f"## [{links}", *(f"### Cream {number}\n$5.00" for number in range(50_000))])

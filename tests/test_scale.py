@@ -1,15 +1,16 @@
 """The properties of plans and helpers that matter only on large, skewed tables."""
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import table, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan
 from wishlens.jobs.warehouse import build_tables
-from wishlens.operators import listings, marts
+from wishlens.operators import listings, marts, matching
 from wishlens.plans import warehouse
 from wishlens.plans.dataset import Dataset
 from wishlens.scaling.joins import join_dimension
@@ -17,10 +18,6 @@ from wishlens.scaling.ranking import ascending, rank_by
 from wishlens.scaling.sizes import fits_broadcast
 
 
-def plan(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def large_input_spark(spark):
     """A session to which the sample's raw table is too large to broadcast, but its products are not."""
@@ -42,6 +39,15 @@ def test_the_fact_needs_one_shuffle_and_lower_cases_each_text_once(large_input_s
     assert physical.count("lower(review_text") == 1 and physical.count("sunscreen") == 1
 
 
+@pytest.mark.parametrize("session", ["large_input_spark", "spark_without_broadcasts"])
+def test_filters_on_the_fact_pass_below_the_labelling(request, sample_dir, session):
+    facts = warehouse.fct_reviews(request.getfixturevalue(session), sample_dir)
+    (scan,) = re.findall(r"FileScan.*review_text.*", plan(facts.where("product_id = 'P100001'")))
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(product_id,P100001\)", scan)
+    above_labelling, below = plan(facts.where("is_focal")).split("lower(review_text")
+    assert "Filter" not in above_labelling and re.search(r"Filter .*(is_focal|lower\(brand_name)", below)
+
+
 def test_a_small_input_derives_its_products_within_the_same_plan(spark, sample_dir):
     physical = plan(warehouse.fct_reviews(spark, sample_dir))
     last_keys = re.findall(r"Exchange hashpartitioning\(.*?(\w+)#\d+, \d+\)", physical)
@@ -94,6 +100,17 @@ def test_the_salted_join_spreads_identical_rows_of_one_key(spark):
     assert sum(per_task) == 32_000 and max(per_task) < 32_000 / 3
 
 
+def test_one_brand_of_long_names_is_matched_in_many_tasks(spark_without_broadcasts):
+    def names(key: str) -> DataFrame:
+        words = "concat(transform(sequence(1, 11), n -> string(n)), array('u' || id)) AS words"
+        rows = spark_without_broadcasts.range(700)
+        return rows.selectExpr("'brand' AS brand_key", f"string(id) AS {key}", words, "12 AS size")
+
+    pairs = matching.rare_word_candidates(names("listing_name"), names("product_id"), Fraction(3, 5))
+    per_task = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) >= 700**2 and max(per_task) < sum(per_task) / 3
+
+
 def test_ranks_run_on_across_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

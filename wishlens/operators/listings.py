@@ -32,13 +32,16 @@ class CardLayout:
 
 _AMOUNT = r"\$(?:\d{1,3}(?:,\d{3})+|\d+)\.\d{2}"
 
-# The atomic groups, (?>...), keep a long line full of links from being retried at each of them.
+# A link's text cannot run on into another link, and its target ends at its own closing parenthesis.
+_LINK_TEXT = r"(?:(?!\]\().)++"
+_LINK_TARGET = r"\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
+
 LAYOUTS = (
     CardLayout("editorial", opener=r"### (.+)", price=rf"({_AMOUNT})"),
-    CardLayout("grid", opener=r"## \[(?>(.+)\]\().*\)", price=rf"Old price.*New price({_AMOUNT})"),
+    CardLayout("grid", opener=rf"## \[({_LINK_TEXT})\]{_LINK_TARGET}", price=rf"Old price.*New price({_AMOUNT})"),
     CardLayout(
         "tile",
-        opener=r"\[!\[(?>.*? - )(?>(.+)\]\().*\)\\\\",
+        opener=rf"\[!\[(?:(?! - |\]\().)*+ - ({_LINK_TEXT})\]{_LINK_TARGET}\\\\",
         price=rf"\*\*({_AMOUNT}(?: - {_AMOUNT})?)\*\*.*",
         # A bare count, or one in parentheses after the star rating.
         review_count=r"(?:[\d.]+\((?=.*\))|(?!.*\)))(\d+(?:\.\d+)?K?)\)?\\\\",
@@ -49,7 +52,7 @@ LAYOUTS = (
 # Lines that may follow a product's name without being its claim: links, prompts and the size notice.
 _NOT_A_CLAIM = r"(?s)\A(?:\[.*|.*:|One size only|)\z"
 _FIRST_TEXT = r"(?dm)^ *([^ \n].*)$"
-_FACET = r"- \[(?>(.+) \((\d{1,9})\)\]\().*\)"
+_FACET = rf"- \[((?:(?!\]\(| \(\d+\)\]\().)++) \((\d{{1,9}})\)\]{_LINK_TARGET}"
 
 
 def extract_listings(snapshots: DataFrame, layouts: Sequence[CardLayout] = LAYOUTS) -> DataFrame:

@@ -10,9 +10,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wishlens.functions.expressions import nested_literal
 from wishlens.functions.text import words
+from wishlens.scaling.joins import join_in_blocks
 from wishlens.scaling.ranking import first_per_group
-from wishlens.scaling.scratch import materialize_with_totals
+from wishlens.scaling.scratch import materialize, materialize_with_totals
 
 # A name of ten words has 386 subsets that could be its overlap with a match at a similarity of 3/5.
 MAX_SHORT_NAME = 10
@@ -40,11 +42,11 @@ def match_listings_to_products(
         "product_name",
     )
     is_short = F.col("size") <= max_short_name
-    candidates = _by_shared_subset(names.where(is_short), catalog.where(is_short), threshold)
+    candidates = _by_shared_subset(names.where(is_short), catalog.where(is_short), threshold, max_short_name)
     if longest_name > max_short_name:
-        candidates = candidates.unionByName(_by_rare_word(names.where(~is_short), catalog, threshold))
+        candidates = candidates.unionByName(rare_word_candidates(names.where(~is_short), catalog, threshold))
     if longest_product > max_short_name:
-        candidates = candidates.unionByName(_by_rare_word(names.where(is_short), catalog.where(~is_short), threshold))
+        candidates = candidates.unionByName(rare_word_candidates(names.where(is_short), catalog.where(~is_short), threshold))
 
     shared, either = F.col("shared"), F.expr("size + product_size - shared")
     qualified = candidates.where(shared * threshold.denominator >= either * threshold.numerator)
@@ -60,7 +62,7 @@ def _with_words(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     return stored, totals["longest"] or 0
 
 
-def _by_shared_subset(names: DataFrame, catalog: DataFrame, threshold: Fraction) -> DataFrame:
+def _by_shared_subset(names: DataFrame, catalog: DataFrame, threshold: Fraction, longest: int) -> DataFrame:
     """Candidates from a join on every large enough subset of a name's words.
 
     Of all products that contain a subset, the one with the fewest words is the most similar to any listing
@@ -68,45 +70,52 @@ def _by_shared_subset(names: DataFrame, catalog: DataFrame, threshold: Fraction)
     understates a pair's similarity, and the true overlap is among the subsets.
     """
     shortest = first_per_group(
-        _subsets(catalog, threshold), ["brand_key", "subset"], [F.asc("size"), F.asc("product_id")]
+        _subsets(catalog, threshold, longest), ["brand_key", "subset"], [F.asc("size"), F.asc("product_id")]
     ).select("brand_key", "subset", "product_id", F.col("size").alias("product_size"))
-    joined = _subsets(names, threshold).join(shortest, ["brand_key", "subset"])
+    joined = _subsets(names, threshold, longest).join(shortest, ["brand_key", "subset"])
     return joined.select(*_LISTING, "size", "product_id", "product_size", "shared")
 
 
-def _subsets(rows: DataFrame, threshold: Fraction) -> DataFrame:
+def _subsets(rows: DataFrame, threshold: Fraction, longest: int) -> DataFrame:
     """One row per subset of at least ``threshold`` of a row's words, picked by the bits of a mask."""
+    masks = [
+        [mask for mask in range(1, 2**size) if mask.bit_count() >= size * threshold] for size in range(longest + 1)
+    ]
     return (
-        rows.where("size > 0")
-        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size) - 1))"))
+        rows.withColumn("mask", F.explode(F.get(nested_literal(masks, "array<array<int>>"), "size")))
         .withColumn("shared", F.bit_count("mask"))
-        .where(F.col("shared") >= _least_overlap(threshold))
         .withColumn("subset", F.expr("array_join(filter(words, (word, index) -> getbit(mask, index) = 1), ' ')"))
     )
 
 
-def _by_rare_word(names: DataFrame, catalog: DataFrame, threshold: Fraction) -> DataFrame:
-    """Candidates from a prefix filter: similar names must share one of their few rarest words."""
-    frequencies = catalog.select("brand_key", F.explode("words").alias("word")).groupBy("brand_key", "word").count()
+def rare_word_candidates(names: DataFrame, catalog: DataFrame, threshold: Fraction) -> DataFrame:
+    """Candidates from a prefix filter: similar names must share one of their few rarest words.
+
+    From the rarest shared word on, both must also have enough words left for the overlap that their sizes demand.
+    A word that many names of a brand have among their rarest is joined in blocks.
+    """
+    uses = catalog.select("brand_key", F.explode("words").alias("word"))
+    frequencies = materialize(uses.groupBy("brand_key", "word").count())
 
     def rarest_words(rows: DataFrame, key: str) -> DataFrame:
         by_rarity = F.sort_array(F.collect_list(F.struct(F.zeroifnull("count"), "word")))["word"]
-        return (
+        prefix = F.slice("by_rarity", 1, F.col("size") - _least_overlap(threshold) + 1)
+        return materialize(
             rows.withColumn("word", F.explode("words"))
             .join(frequencies, ["brand_key", "word"], "left")
             .groupBy("brand_key", key, "words", "size")
             .agg(by_rarity.alias("by_rarity"))
-            .withColumn("word", F.explode(F.slice("by_rarity", 1, F.col("size") - _least_overlap(threshold) + 1)))
+            .select("brand_key", key, "words", "size", F.posexplode(prefix).alias("skipped", "word"))
         )
 
     one_per_wording = first_per_group(catalog, ["brand_key", "words"], [F.asc("product_id")])
-    offered = rarest_words(one_per_wording, "product_id").selectExpr(
-        "brand_key", "word", "product_id", "words AS product_words", "size AS product_size"
+    offered = rarest_words(one_per_wording, "product_id").withColumnsRenamed(
+        {name: f"product_{name}" for name in ("words", "size", "skipped")}
     )
     shared = F.array_size(F.array_intersect("words", "product_words")).alias("shared")
-    sizes = ("size", "product_size")
-    close_in_size = F.least(*sizes) * threshold.denominator >= F.greatest(*sizes) * threshold.numerator
-    joined = rarest_words(names, "listing_name").join(offered, ["brand_key", "word"]).where(close_in_size)
+    at_most, together = F.expr("least(size - skipped, product_size - product_skipped)"), F.expr("size + product_size")
+    can_qualify = at_most * threshold.denominator >= (together - at_most) * threshold.numerator
+    joined = join_in_blocks(rarest_words(names, "listing_name"), offered, ["brand_key", "word"]).where(can_qualify)
     return joined.select(*_LISTING, "size", "product_id", "product_size", shared)
 
 

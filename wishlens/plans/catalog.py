@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wishlens.operators import catalog, insights, matching, staging
+from wishlens.operators import catalog, insights, matching, staging, star
 from wishlens.operators.listings import extract_listings, facet_counts
 from wishlens.plans.dataset import Dataset
+from wishlens.scaling.joins import join_dimension
 from wishlens.scaling.scratch import materialize
 
 
@@ -55,8 +56,10 @@ def claim_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often products draw complaints about the very themes that their current listings address."""
     data = Dataset(spark, data_dir)
     listings = materialize(extract_listings(_branded_pages(data)))
-    matches = matching.match_listings_to_products(listings, staging.stg_products(data.raw_reviews))
-    return catalog.claim_complaints(listings, matches, data.market_facts(), data.terms)
+    matches = materialize(matching.match_listings_to_products(listings, staging.stg_products(data.raw_reviews)))
+    of_matched = join_dimension(data.raw_reviews, matches.select("product_id").distinct(), "product_id", "left_semi")
+    facts = star.label_reviews(staging.stg_reviews(of_matched), data.terms)
+    return catalog.claim_complaints(listings, matches, facts, data.terms)
 
 
 def _branded_pages(data: Dataset) -> DataFrame:

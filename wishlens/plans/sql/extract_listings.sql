@@ -2,10 +2,10 @@ WITH marked AS (
     SELECT *,
         CASE
             WHEN line LIKE '### _%' THEN 'editorial'
-            WHEN line LIKE '## [_%](%)' THEN 'grid'
-            WHEN line LIKE '[![% - _%](%)\\' THEN 'tile'
+            WHEN link_start LIKE '## [_%' AND after_link = '' THEN 'grid'
+            WHEN link_start LIKE '[![% - _%' AND after_link = '\\' THEN 'tile'
         END AS opens
-    FROM snapshot_lines
+    FROM snapshot_links
 ), grouped AS (
     SELECT *,
         max(line_number) FILTER (opens IS NOT NULL OR line LIKE '#%')
@@ -19,8 +19,8 @@ WITH marked AS (
     SELECT *,
         CASE layout
             WHEN 'editorial' THEN lines[1][5:]
-            WHEN 'grid' THEN regexp_extract(lines[1], '\[(.*)\]\(', 1)
-            ELSE regexp_extract(lines[1], ' - (.*)\]\(', 1)
+            WHEN 'grid' THEN regexp_extract(lines[1], '\[(.*?)\]\(', 1)
+            ELSE regexp_extract(lines[1], ' - (.*?)\]\(', 1)
         END AS raw_name,
         CASE layout
             WHEN 'editorial' THEN [l FOR l IN lines IF regexp_full_match(l, '\$[\d,]+\.\d\d')]
