@@ -1,14 +1,32 @@
-"""Recurring phrases in reviews, as leads for rules that do not exist yet."""
+"""Parts of reviews: the sentences that voice a wish, and recurring phrases as leads for new rules."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wishlens.functions import signals
 from wishlens.functions.rounding import wide
-from wishlens.functions.text import phrases, words
+from wishlens.functions.terms import lowered
+from wishlens.functions.text import phrases, sentences, words
+from wishlens.rules import TermRules
 from wishlens.scaling.ranking import position
 from wishlens.scaling.scratch import materialize_with_totals
 
 
+def wish_sentences(facts: DataFrame, terms: TermRules) -> DataFrame:
+    """Each sentence that voices a wish, themed alone: what a review asks for, as against what it only mentions."""
+    pieces = F.array_remove(F.transform(sentences("review_text"), lambda piece: F.trim(piece)), "")
+    review = ["review_id", "product_id", "is_focal", "rating"]
+    return (
+        facts.where("desire_flag")
+        .select(*review, F.posexplode(pieces).alias("sentence_no", "sentence"), F.expr("desire_category AS review_theme"))
+        .withColumn("sentence_no", F.col("sentence_no") + 1)
+        .withColumn("_text", lowered("sentence"))
+        .where(signals.desire_flag("_text", terms))
+        .withColumn("sentence_theme", signals.desire_category("_text", terms))
+        .drop("_text")
+    )
+
+
 def unthemed_wish_phrases(facts: DataFrame, count: int = 100, min_lift: int = 5) -> DataFrame:
     """The commonest word pairs that are ``min_lift`` times as frequent in wishes without a theme as in others."""
     wishes, totals = materialize_with_totals(

@@ -93,31 +93,37 @@ def product_history(raw: DataFrame) -> DataFrame:
     )
 
 
-def price_change_impact(history: DataFrame, facts: DataFrame, days: int = 90, min_reviews: int = 5) -> DataFrame:
-    """For each change of price in a product history: reviews, rating and complaints in the days before and after.
+def price_change_impact(history: DataFrame, facts: DataFrame, days: int = 90) -> DataFrame:
+    """For every change of price in a product history: reviews, rating and complaints in the days before and after.
 
-    The day of the change counts as after. Changes with too few reviews on either side are left out.
+    The day of the change counts as after. A side ends early at a neighbouring change, so its reviews were all
+    written at one price. An empty side has 0 reviews, and no rating or rate.
     """
     previous_price = F.lag("price_usd").over(Window.partitionBy("product_id").orderBy("valid_from"))
     changes = history.select("product_id", "valid_from", previous_price, "price_usd").toDF(
-        "product_id", "changed_on", "old_price", "new_price"
+        "product_id", "day", "old_price", "new_price"
     )
-    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("changed_on"))
-    sides = {"before": by_day.rangeBetween(-days, -1), "after": by_day.rangeBetween(0, days - 1)}
+    so_far = Window.partitionBy("product_id").orderBy("day")
+    later = Window.partitionBy("product_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    change_day = F.expr("IF(old_price IS NULL, NULL, day)")
 
     def measures(side: str) -> list[Column]:
-        totals = {name: F.sum(name).over(sides[side]) for name in marts.REVIEW_TOTALS}
+        totals = {name: F.expr(f"sum(IF(side = '{side}', {name}, NULL))") for name in marts.REVIEW_TOTALS}
         return [
-            totals["review_count"].alias(f"reviews_{side}"),
+            F.zeroifnull(totals["review_count"]).alias(f"reviews_{side}"),
             rounded_ratio(totals["rating_sum"], totals["rated"], 2).alias(f"rating_{side}"),
             percentage(totals["complaint_count"], totals["review_count"]).alias(f"complaint_rate_{side}"),
         ]
 
+    prices = (F.expr(f"max(IF(side = 'after', {name}, NULL)) AS {name}") for name in ("old_price", "new_price"))
     return (
         facts.where("review_date IS NOT NULL")
-        .groupBy("product_id", F.col("review_date").alias("changed_on"))
+        .groupBy("product_id", F.col("review_date").alias("day"))
         .agg(*marts.review_totals())
-        .join(changes.where("old_price != new_price").dropna(), ["product_id", "changed_on"], "full")
-        .select(*changes.columns, *measures("before"), *measures("after"))
-        .where(f"old_price IS NOT NULL AND reviews_before >= {min_reviews} AND reviews_after >= {min_reviews}")
+        .join(changes.where("old_price != new_price").dropna(), ["product_id", "day"], "full")
+        .withColumns({"last_change": F.max(change_day).over(so_far), "next_change": F.min(change_day).over(later)})
+        .selectExpr("*", "stack(2, 'after', last_change, 'before', next_change) AS (side, changed_on)")
+        .where(F.datediff("day", "changed_on").between(-days, days - 1))
+        .groupBy("product_id", "changed_on")
+        .agg(*prices, *measures("before"), *measures("after"))
     )

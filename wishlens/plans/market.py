@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wishlens.functions.brands import focal_flag
-from wishlens.operators import journeys, market, phrases, staging, trends
+from wishlens.operators import journeys, lines, market, phrases, staging, star, trends
 from wishlens.plans.dataset import Dataset
 from wishlens.sources.inputs import read_input
 
@@ -55,11 +55,25 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings and complaints in the 90 days before and after each change of a product's price."""
+    """Ratings and complaints in up to 90 days before and after each change of a product's price."""
     data = Dataset(spark, data_dir)
     return trends.price_change_impact(trends.product_history(data.raw_reviews), data.market_facts())
 
 
+def product_line_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's named product lines, ranked by how well they could carry a launch against each unmet need."""
+    data = Dataset(spark, data_dir)
+    named = lines.product_lines(data.products, data.terms)
+    return lines.product_line_needs(data.market_facts(theme_if="desire_flag"), named, data.brands)
+
+
+def wish_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentences that voice a wish, each with its own theme beside that of its review."""
+    data = Dataset(spark, data_dir)
+    wishes = star.fct_reviews(data.reviews(wishes_only=True), data.products, data.terms, data.brands)
+    return phrases.wish_sentences(wishes, data.terms)
+
+
 def unthemed_wish_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases typical of wishes that no theme catches."""
     return phrases.unthemed_wish_phrases(Dataset(spark, data_dir).market_facts(wishes_only=True))
