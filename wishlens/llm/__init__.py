@@ -3,10 +3,3 @@
 Operators on documents read the columns ``doc_id`` (an integer) and ``text``. Other columns never matter, whatever
 they are called, and the ``drop_`` functions hand them on unchanged. Nothing else in the library imports this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so the executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
