@@ -2,7 +2,8 @@
 
 Every window of a fixed number of words gets two Rabin-Karp hashes. One deals it to a bucket, and the other is counted
 there. The buckets grow in number with the corpus and not in size, so a task's memory and the chance of taking a
-window for a repeat (about 1e-13) are the same at any scale. Repeated windows then merge into maximal intervals.
+window for a repeat (about 1e-13) are the same at any scale. The repeated windows are dealt again by document, and
+merge into maximal intervals.
 
 Windows travel as arrays, one row per batch and bucket. A batch sends at most two occurrences of a window to its
 bucket, so a passage in a third of all documents makes no bucket hot.
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wishlens.llm import arrays
@@ -31,6 +32,9 @@ _COUNTED_BASE, _ROUTING_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 # Stands in for the hash of a window that its own batch already shows to be repeated.
 _KNOWN_REPEAT = 0
 
+_WINDOWS = "bucket int, keys array<bigint>, starts array<int>"
+_SPANS = "spans array<struct<start: int, stop: int>>"
+
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, n_words, n_removed, spans, text) for every row, with the repeated passages cut out of the text.
@@ -44,33 +48,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     A row without an id is treated like the others; different texts under one id lose each other's spans too.
     """
     texts = docs.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("key"), text_or_empty())
-    spans = materialize(_intervals(_repeated_windows(texts.drop("doc_id"), window), window))
+    spans = materialize(_repeated_spans(texts.drop("doc_id"), window))
     marked = texts.join(spans, "key", "left").selectExpr("bigint(doc_id) AS doc_id", "spans", "text")
-    schema = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: int, stop: int>>, text string"
-    return marked.mapInArrow(_cut, schema)
+    return marked.mapInArrow(_cut, f"doc_id bigint, n_words bigint, n_removed bigint, {_SPANS}, text string")
 
 
-def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """(key, starts): where repeated windows start, in several rows per document."""
+def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+    """(key, spans) for the documents that have a repeated window."""
+    tasks = shuffle_partitions(texts.sparkSession)
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    buckets = max(shuffle_partitions(texts.sparkSession), text_bytes // TEXT_BYTES_PER_BUCKET)
-    dealt = texts.mapInArrow(
-        functools.partial(_deal_windows, window=window, buckets=buckets),
-        "bucket bigint, keys array<bigint>, starts array<int>, hashes array<bigint>",
-    )
-    return dealt.groupBy("bucket").applyInArrow(_count_bucket, "key bigint, starts array<int>")
+    buckets = tasks * (text_bytes // (tasks * TEXT_BYTES_PER_BUCKET) + 1)
 
+    def by_bucket(windows: DataFrame) -> GroupedData:
+        return windows.repartitionById(tasks, "bucket").groupBy("bucket")
 
-def _intervals(repeats: DataFrame, window: int) -> DataFrame:
-    """(key, spans): windows that overlap or touch are one interval."""
-    return (
-        repeats.groupBy("key")
-        .agg(F.expr("sort_array(flatten(collect_set(starts))) AS starts"))
-        .withColumn("start", F.expr(f"filter(starts, (at, i) -> (get(starts, i - 1) + {window} >= at) IS NOT TRUE)"))
-        .withColumn("last", F.expr(f"filter(starts, (at, i) -> (at + {window} >= get(starts, i + 1)) IS NOT TRUE)"))
-        .withColumn("stop", F.expr(f"transform(last, at -> at + {window})"))
-        .selectExpr("key", "arrays_zip(start, stop) AS spans")
-    )
+    deal = functools.partial(_deal_windows, window=window, buckets=buckets)
+    hashed = texts.mapInArrow(deal, f"{_WINDOWS}, hashes array<bigint>")
+    repeated = by_bucket(hashed).applyInArrow(lambda bucket: _count(bucket, buckets), _WINDOWS)
+    return by_bucket(repeated).applyInArrow(lambda bucket: _merge(bucket, window), f"key bigint, {_SPANS}")
 
 
 def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -83,12 +78,7 @@ def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int)
         surplus = by_hash[2:][ordered[2:] == ordered[:-2]]
         hashes[surplus] = _KNOWN_REPEAT
         routes[surplus] = arrays.mix((keys[surplus] ^ (surplus >> 12)).view(np.uint64))
-
-        routes = (routes % buckets).astype(np.min_scalar_type(buckets))
-        by_bucket = np.argsort(routes, kind="stable")
-        bucket, bounds = arrays.runs(routes[by_bucket])
-        lists = [arrays.to_lists(column[by_bucket], bounds) for column in (keys, starts, hashes.view(np.int64))]
-        yield pa.record_batch([bucket.astype(np.int64), *lists], ["bucket", "keys", "starts", "hashes"])
+        yield _packed(routes, buckets, keys=keys, starts=starts, hashes=hashes.view(np.int64))
 
 
 def _hash_windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
@@ -106,14 +96,36 @@ def _hash_windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
     )
 
 
-def _count_bucket(bucket: pa.Table) -> pa.Table:
+def _count(bucket: pa.Table, buckets: int) -> pa.Table:
+    """The windows of a bucket that occur more than once, dealt by document."""
     keys, starts, hashes = (arrays.flat(bucket[name]) for name in ("keys", "starts", "hashes"))
     by_hash = np.argsort(hashes)
     counts = np.diff(arrays.runs(hashes[by_hash])[1])
     repeated = hashes == _KNOWN_REPEAT
     repeated[by_hash[np.repeat(counts > 1, counts)]] = True
-    key, bounds = arrays.runs(keys[repeated])
-    return pa.table({"key": key, "starts": arrays.to_lists(starts[repeated], bounds)})
+    keys, starts = keys[repeated], starts[repeated]
+    return pa.table(_packed(arrays.mix(keys.view(np.uint64)), buckets, keys=keys, starts=starts))
+
+
+def _merge(bucket: pa.Table, window: int) -> pa.Table:
+    """Each document's maximal intervals: windows that overlap or touch are one."""
+    keys, starts = arrays.flat(bucket["keys"]), arrays.flat(bucket["starts"])
+    in_order = np.lexsort((starts, keys))
+    keys, starts = keys[in_order], starts[in_order]
+    apart = (keys[1:] != keys[:-1]) | (np.diff(starts) > window)
+    first, last = np.append(True, apart), np.append(apart, True)
+    spans = pa.StructArray.from_arrays([starts[first], starts[last] + window], ["start", "stop"])
+    key, bounds = arrays.runs(keys[first])
+    return pa.table({"key": key, "spans": arrays.to_lists(spans, bounds)})
+
+
+def _packed(routes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket that the routes lead to, with its share of every column as a list."""
+    routes = (routes % buckets).astype(np.min_scalar_type(buckets))
+    by_bucket = np.argsort(routes, kind="stable")
+    bucket, bounds = arrays.runs(routes[by_bucket])
+    lists = {name: arrays.to_lists(column[by_bucket], bounds) for name, column in columns.items()}
+    return pa.record_batch({"bucket": bucket.astype(np.int32), **lists})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
