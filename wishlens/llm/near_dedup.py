@@ -39,8 +39,13 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     sketches = materialize(texts.mapInArrow(functools.partial(_sketch, minhash=minhash), schema))
     linkable = sketches.where("digest IS NOT NULL").withColumnRenamed("doc_id", "node")
     components = _components(texts, first_per_group(linkable, ["digest"], [F.col("node")]), minhash)
-    nodes = linkable.groupBy("digest").agg(F.min("node").alias("node"))
-    classes = nodes.join(components, "node", "left").selectExpr("digest", "coalesce(component, node) AS component")
+    classes = materialize(
+        linkable.groupBy("digest")
+        .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+        .join(components, "node", "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .selectExpr("digest", "coalesce(component, node) AS component")
+    )
     return (
         sketches.join(classes, "digest", "left")
         .selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
@@ -107,7 +112,8 @@ def _prefixes(unsettled: DataFrame, percent: int) -> DataFrame:
     by ``reach``. Shingles that occur in one component only do not count. Most nodes therefore keep no shingle,
     among them those that only have boilerplate in common.
     """
-    entries = unsettled.selectExpr("node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    sized = unsettled.withColumn("size", F.size("shingles").cast("bigint"))
+    entries = sized.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     crossing = entries.groupBy("shingle").agg(
         F.expr("min(component) != max(component) AS crosses"),
         F.count("*").alias("frequency"),
