@@ -2,6 +2,7 @@
 
 import datetime
 import itertools
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,10 +10,11 @@ import pandas as pd
 import pytest
 
 from tests.builders import TERMS, day, review, star_schema, table, values
-from tests.comparison import defined_rows
+from tests.comparison import defined_rows, plan
 from wishlens.learning import classifiers, clusters, forecast, suggestions, topics
 from wishlens.plans import learning
 from wishlens.plans.dataset import Dataset
+from wishlens.scaling import sizes
 from wishlens.sources.models import load_model
 from wishlens.sources.tables import read_table
 
@@ -61,6 +63,14 @@ def test_clusters_recover_the_themes_without_seeing_them(spark, sample_dir, tmp_
     assert "spf" in set(itertools.chain(*described.typical_words))
 
 
+def test_clusters_do_not_depend_on_the_layout_of_the_input(spark, odd_dir, monkeypatch):
+    data = Dataset(spark, odd_dir)
+    facts = data.market_facts(wishes_only=True)
+    spread_out = clusters.cluster_desires(facts, data.terms).collect()
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
+    assert sorted(clusters.cluster_desires(facts.repartition(3), data.terms).collect()) == sorted(spread_out)
+
+
 @pytest.mark.parametrize("texts", [["Wish"], ["I wish it had SPF", "I WISH IT HAD SPF", "Needs a pump"]])
 def test_there_may_be_fewer_texts_than_clusters(spark, texts):
     facts, _ = star_schema(spark, map(review, texts))
@@ -157,6 +167,29 @@ def test_forecast_continues_a_steady_series_and_ignores_later_facts(spark):
     ]
 
 
+def test_forecast_learns_from_every_month_however_old(spark):
+    facts = [(True, "Sun", day("2024-12-09"))] * 50 + [(True, "Wear", day("2018-01-09"))] * 50
+    schema = "desire_flag boolean, desire_category string, review_date date"
+    result = forecast.forecast_theme_demand(table(spark, schema, facts), day("2024-12-01"), horizon=1)
+    expected = dict(result.select("desire_category", "forecast").collect())
+    assert 0 < expected["Wear"] < expected["Sun"] / 50
+
+
+def test_topics_keep_every_typical_word_and_account_for_every_complaint(spark):
+    def made_up_words(letters: str, count: int) -> str:
+        return " ".join("".join(word) for word in itertools.islice(itertools.product(letters, repeat=5), count))
+
+    alphabets = "abc def ghi jkl mno pqr stu vwx".split()
+    common = [review(made_up_words(letters, 130), 1) for letters in alphabets for _ in range(4)]
+    rare = [review("zit zone", 1) for _ in range(3)]
+    facts, products = star_schema(spark, [*common, *rare, review("Meh", 1), review("Lovely", 5)])
+
+    result = topics.complaint_topics(facts, products).toPandas().set_index("topic_words")
+
+    assert set(result.complaint_count) == {36} and result.topic_weight.sum() == pytest.approx(1)
+    assert result.topic_weight[["zit, zone", topics.UNASSIGNED]].to_list() == pytest.approx([3 / 36, 1 / 36])
+
+
 def test_topics_separate_what_two_brands_are_blamed_for(spark):
     leaks = [review("Bought online. Pump cracked, bottle leaked everywhere", 1) for _ in range(60)]
     rival = {"product_id": "P2", "brand_name": "Acme"}
@@ -191,3 +224,11 @@ def test_suggestions_find_a_planted_misspelling_and_a_related_word(spark):
         ("misspelling", "sunscrene", "sunscreen", 1),
         ("related", "beach", "sunscreen", 1),
     ]
+
+
+def test_a_context_shared_by_the_whole_vocabulary_pairs_only_real_slips(spark):
+    fillers = [f"It has no filler{number} here." for number in range(20_000)]
+    texts = [*fillers, *["It has no sunscreen here."] * 3, "It has no sunscrean here."]
+    result = suggestions.rule_term_suggestions(table(spark, "review_text string", zip(texts)), TERMS)
+    assert not re.search(r"Join \[context#\d+L\]", plan(result))
+    assert result.select("kind", "suggested_term", "score").collect() == [("misspelling", "sunscrean", 1.0)]

@@ -14,6 +14,9 @@ from wishlens.scaling.scratch import cached, materialize_with_totals
 
 HASHED_FEATURES = 2**13
 
+# K-means draws its start partition by partition, so the texts are laid out by their ids and number alone.
+TEXTS_PER_PARTITION, LEAST_PARTITIONS = 200_000, 8
+
 # Rarer words, mostly typos, get no weight.
 MIN_TEXTS_PER_WORD = 5
 
@@ -22,7 +25,7 @@ def cluster_desires(facts: DataFrame, terms: TermRules, clusters: int = 20, seed
     """Give every distinct wish text a ``cluster_id``, by spherical k-means over TF-IDF vectors of its ``words``.
 
     Those are the words of the sentences that voice the wish, without the wish language itself, so that groups
-    form around what is asked for. The theme rules play no part.
+    form around what is asked for. The theme rules play no part, and neither does the layout of the input.
     """
     wishing = F.filter(sentences(F.lower("review_text")), lambda sentence: matches_any(sentence, terms.desire))
     wish_verbs = sorted({term.partition(" ")[0] for term in terms.desire})
@@ -41,7 +44,9 @@ def cluster_desires(facts: DataFrame, terms: TermRules, clusters: int = 20, seed
     vectors = assembler.transform(weights.withColumn("constant", F.lit(0.001)))
     # Unlike the block solver, the row solver copes with fewer distinct texts than clusters.
     learner = KMeans(k=clusters, seed=seed, distanceMeasure="cosine", solver="row", predictionCol="cluster_id")
-    with cached(vectors.select("features")) as training:
+    partitions = LEAST_PARTITIONS + totals["texts"] // TEXTS_PER_PARTITION
+    laid_out = vectors.repartition(partitions, "text_id").sortWithinPartitions("text_id")
+    with cached(laid_out.select("features")) as training:
         model = learner.fit(training)
     return model.transform(vectors).select(*texts.columns, "cluster_id")
 

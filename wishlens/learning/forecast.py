@@ -15,13 +15,13 @@ PRIOR_WISHES = 20
 
 
 def forecast_theme_demand(
-    facts: DataFrame, last_month: datetime.date, horizon: int = 6, history: int = 3 * YEAR
+    facts: DataFrame, last_month: datetime.date, horizon: int = 6, half_life: float = YEAR
 ) -> DataFrame:
     """Wishes per theme for the months after ``last_month``, beside the actual counts as far as there are any.
 
     A forecast is the theme's level times the market's growth times the theme's index for that month of the
     year. Growth is the last year's over the one before and is shared by all themes, which steadies the small
-    ones. Only the ``history`` months up to ``last_month`` are learnt from.
+    ones. Every month up to ``last_month`` is learnt from, with a weight that halves every ``half_life`` months.
     """
     cutoff = F.lit(last_month.replace(day=1))
     counts = materialize(
@@ -37,9 +37,9 @@ def forecast_theme_demand(
         .groupBy("desire_category")
         .agg(F.min("review_month").alias("first_month"))
         .withColumn("first_month", F.min("first_month").over(market))
-        .withColumn("step", F.explode(F.sequence(F.lit(1 - history), F.lit(horizon))))
+        .withColumn("step", F.explode(F.sequence(F.months_between("first_month", cutoff).cast("int"), F.lit(horizon))))
         .withColumn("review_month", F.add_months(cutoff, "step"))
-        .where("review_month >= first_month")
+        .withColumn("weight", F.expr(f"IF(step <= 0, pow(2, step / {half_life}), 0)"))
     )
     year_ago = F.lag("seen", YEAR).over(theme.orderBy("step"))
     series = (
@@ -49,16 +49,25 @@ def forecast_theme_demand(
         .withColumn("year_ago", F.when(F.col("step").between(1 - YEAR, 0), year_ago))
     )
     growth = _damped_ratio("IF(year_ago IS NULL, 0, seen)", "year_ago", market)
-    level = F.sum("seen").over(theme) / F.sum(F.expr("IF(step <= 0, trend, 0)")).over(theme)
+    seen, trend = (F.sum(F.col("weight") * F.col(name)).over(theme) for name in ("seen", "trend"))
+    level = F.zeroifnull(F.try_divide(seen, trend))
     return (
-        series.withColumn("trend", F.pow(growth, F.col("step") / YEAR))
+        series.withColumn("years_back", F.expr(f"greatest(-step, 0) DIV {YEAR}"))
+        .withColumn("slope", F.pow(growth, F.col("step") / YEAR + F.col("years_back")))
+        .withColumn("trend", F.col("slope") * _year_scale())
         .withColumn("expected", F.col("trend") * level)
-        .withColumn("forecast", F.col("expected") * _damped_ratio("seen", "IF(step <= 0, expected, 0)", season))
+        .withColumn("forecast", F.col("expected") * _damped_ratio("weight * seen", "weight * expected", season))
         .where("step > 0")
         .select("desire_category", "review_month", "actual_count", "forecast")
     )
 
 
+def _year_scale() -> Column:
+    """Fits the slope to the market's volume in each past year, so that today's growth is not read into history."""
+    year = Window.partitionBy("years_back")
+    return F.sum("seen").over(year) / F.sum(F.expr("IF(step <= 0, slope, 0)")).over(year)
+
+
 def _damped_ratio(observed: str, expected: str, over: WindowSpec) -> Column:
     def total(expression: str) -> Column:
         return F.zeroifnull(F.sum(F.expr(expression)).over(over)) + PRIOR_WISHES

@@ -1,6 +1,6 @@
 """Candidates for new theme terms, learnt from how reviewers use words."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wishlens.functions.terms import matches_any, matching_terms
@@ -78,12 +78,21 @@ def _related_words(said: DataFrame, terms: TermRules) -> DataFrame:
 
 
 def _misspellings(said: DataFrame, terms: TermRules) -> DataFrame:
-    """Wordings are compared only with the terms, never with each other, so the rules bound their partners."""
+    """Slips are found among the distinct wordings first. Each use of one then meets at most one use of its term."""
     usage = materialize(_usage(said))
     wordings = materialize(usage.groupBy("wording").agg(F.sum("count").alias("uses")))
-    of_terms = usage.join(F.broadcast(_term_wordings(wordings, terms)), "wording").selectExpr(
-        "context", "desire_category", "term", "wording AS correct", "uses AS term_uses", "count AS term_count"
+    of_terms = materialize(_term_wordings(wordings, terms).withColumnsRenamed({"wording": "correct", "uses": "term_uses"}))
+    term_usage = usage.toDF("correct", "context", "term_count").join(F.broadcast(of_terms), "correct", "left_semi")
+    return (
+        usage.join(materialize(_slips(wordings, of_terms)), "wording")
+        .join(term_usage, ["correct", "context"])
+        .groupBy("desire_category", F.expr("wording AS suggested_term"), F.expr("term AS nearest_term"))
+        .agg(F.expr("sum(sqrt(count / uses * term_count / term_uses)) AS score"), F.max("uses").alias("new_matches"))
     )
+
+
+def _slips(wordings: DataFrame, of_terms: DataFrame) -> DataFrame:
+    """Each wording with the terms that it is one slip from. Only those that share a spelling key are compared."""
     # A swap of two letters counts as two edits, but leaves the same letters.
     one_slip = """
         CASE levenshtein(wording, correct, 2)
@@ -91,13 +100,25 @@ def _misspellings(said: DataFrame, terms: TermRules) -> DataFrame:
             WHEN 2 THEN sort_array(split(wording, '')) = sort_array(split(correct, ''))
         END
     """
+    keyed_terms = of_terms.withColumn("key", F.explode(_spelling_keys("correct")))
     return (
-        usage.join(of_terms, "context")
-        .where(one_slip)
-        .join(wordings, "wording")
+        wordings.withColumn("key", F.explode(_spelling_keys("wording")))
+        .join(F.broadcast(keyed_terms), "key")
         .where(F.col("uses") * SLIP_RARITY <= F.col("term_uses"))
-        .groupBy("desire_category", F.expr("wording AS suggested_term"), F.expr("term AS nearest_term"))
-        .agg(F.expr("sum(sqrt(count / uses * term_count / term_uses)) AS score"), F.max("uses").alias("new_matches"))
+        .where(one_slip)
+        .drop("key")
+        .distinct()
+    )
+
+
+def _spelling_keys(wording: str) -> Column:
+    """Hashes of a wording's letters in any order: of all of them, and of all but each one."""
+    letters = F.transform(F.split(wording, ""), lambda letter: F.hash(letter).cast("bigint"))
+    return F.aggregate(
+        letters,
+        F.lit(0).cast("bigint"),
+        lambda total, letter: total + letter,
+        lambda total: F.array_distinct(F.array_append(F.transform(letters, lambda letter: total - letter), total)),
     )
 
 

@@ -2,19 +2,19 @@
 
 Complaints are too short for a model of each text's mixture, such as LDA, to find clear topics. Following Yan et al.,
 "Learning Topics in Short Texts by Non-negative Matrix Factorization on Term Correlation Matrix", the topics are
-learnt from how words occur together. That takes one pass over the complaints, however many there are.
+learnt from how words occur together. The correlations are a sparse table and are factorised where they lie, so the
+vocabulary may have any size; only a matrix of topics by topics leaves the executors.
 """
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wishlens.functions.expressions import literal_table, nested_literal
+from wishlens.functions.expressions import nested_literal
 from wishlens.learning.features import distinct_words, stop_words
 from wishlens.operators.star import join_products
-from wishlens.scaling.scratch import materialize, materialize_with_totals
+from wishlens.scaling.joins import join_dimension
+from wishlens.scaling.ranking import position, top_per_group
+from wishlens.scaling.scratch import materialize, materialize_with_totals, release
 
 # A word describes complaints if they use it this much more often than other reviews do, and is no rarity.
 MIN_LIFT = 1.5
@@ -22,44 +22,54 @@ MIN_SHARE = 0.002
 MIN_COMPLAINTS = 3
 
 WORDS_PER_TOPIC = 8
-FACTORIZATION_STEPS = 300
+FACTORIZATION_STEPS = 6
 
-_FIELDS = (
-    "brand_key string, topic_id int, topic_words string, complaint_count bigint, topic_weight double, "
-    "market_weight double"
-)
+# The row for complaints in which no word belongs to a topic.
+UNASSIGNED_ID, UNASSIGNED = -1, "(unassigned)"
 
 
-def complaint_topics(facts: DataFrame, products: DataFrame, topics: int = 16, vocabulary_size: int = 1000) -> DataFrame:
+def complaint_topics(facts: DataFrame, products: DataFrame, topics: int = 16) -> DataFrame:
     """Each topic's words and its weight for every brand. A null ``brand_key`` stands for no brand.
 
     Only the words that set complaints apart are used, which keeps routines and small talk out of the topics. A
-    complaint is shared out among the topics by its words. ``complaint_count`` is a brand's complaints that belong to
-    any topic, ``topic_weight`` the topic's mean share of them, and ``market_weight`` the same over all brands.
+    complaint is shared out among the topics by its words, or else is unassigned. ``complaint_count`` is all of a
+    brand's complaints that have a text, ``topic_weight`` the topic's mean share of them, and ``market_weight`` the
+    same over all brands.
     """
     reviews, totals = materialize_with_totals(
         facts.where("review_text IS NOT NULL").select(
-            "product_id", "complaint_flag", distinct_words("review_text").alias("words")
+            F.monotonically_increasing_id().alias("review"),
+            "product_id",
+            "complaint_flag",
+            distinct_words("review_text").alias("words"),
         ),
         complaints=F.expr("count_if(complaint_flag)"),
         others=F.expr("count_if(NOT complaint_flag)"),
     )
-    vocabulary = _complaint_words(reviews, totals["complaints"], totals["others"], vocabulary_size)
-    nothing = literal_table(facts.sparkSession, [], _FIELDS)
-    if not vocabulary:
-        return nothing
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    complaints = vectorizer.transform(reviews.where("complaint_flag"))
-    loadings = _factorize(_word_correlations(complaints), topics)
-    names = nested_literal([_top_words(topic, vocabulary) for topic in loadings.T], "array<string>")
+    complaints = reviews.where("complaint_flag")
+    vocabulary = materialize(_complaint_words(reviews, totals["complaints"], totals["others"]))
+    said = complaints.select("review", F.explode("words").alias("word"))
+    uses = materialize(join_dimension(said, vocabulary, "word"))
+    loadings = _factorize(materialize(_word_correlations(uses, totals["complaints"])), topics)
+
     branded = join_products(complaints, products, F.lower("brand_name").alias("brand_key"))
-    weights = _weights_per_brand(_topic_shares(branded, loadings))
-    return weights.withColumn("topic_words", F.get(names, "topic_id")).select(nothing.columns)
+    shares = branded.join(_topic_shares(uses, loadings), "review", "left").fillna({"topic_id": UNASSIGNED_ID, "share": 1})
+    by_brand = materialize(shares.groupBy("brand_key", "topic_id").agg(F.sum("share").alias("share")))
+    market_weight = F.try_divide(F.sum("share"), F.lit(totals["complaints"])).alias("market_weight")
+    one_row_per_topic = by_brand.groupBy("topic_id").agg(market_weight).join(_top_words(loadings), "topic_id", "left")
+    brand_total = F.round(F.sum("share").over(Window.partitionBy("brand_key")))
+    return by_brand.join(F.broadcast(one_row_per_topic), "topic_id").select(
+        "brand_key",
+        "topic_id",
+        F.coalesce("topic_words", F.lit(UNASSIGNED)).alias("topic_words"),
+        brand_total.cast("bigint").alias("complaint_count"),
+        (F.col("share") / brand_total).alias("topic_weight"),
+        "market_weight",
+    )
 
 
-def _complaint_words(reviews: DataFrame, complaints: int, others: int, limit: int) -> list[str]:
-    """The most used of the words that are typical of complaints."""
+def _complaint_words(reviews: DataFrame, complaints: int, others: int) -> DataFrame:
+    """(word, rate): every word that is typical of complaints, with the share of them that use it."""
     uses = (
         reviews.select("complaint_flag", F.explode("words").alias("word"))
         .groupBy("word")
@@ -69,60 +79,100 @@ def _complaint_words(reviews: DataFrame, complaints: int, others: int, limit: in
     needed = F.greatest(expected * MIN_LIFT, F.lit(max(MIN_SHARE * complaints, MIN_COMPLAINTS)))
     # As one condition, the stop words are looked up once per distinct word and not once per use.
     is_typical = F.when(F.col("complaints") >= needed, ~F.array_contains(stop_words(), F.col("word")))
-    return [row.word for row in uses.where(is_typical).orderBy(F.desc("complaints"), "word").take(limit)]
+    return uses.where(is_typical).select("word", (F.col("complaints") / max(complaints, 1)).alias("rate"))
 
 
-def _word_correlations(complaints: DataFrame) -> np.ndarray:
-    """The positive correlations between different words; the vocabulary bounds the size of the matrix."""
-    correlations = Correlation.corr(complaints, "features").first()[0].toArray()
-    return np.nan_to_num(correlations).clip(min=0) * (1 - np.eye(len(correlations)))
-
+def _word_correlations(uses: DataFrame, complaints: int) -> DataFrame:
+    """(word, other, correlation) for the different words that complaints use together more often than by chance."""
+    covariance = F.col("count") / max(complaints, 1) - F.expr("rate * other_rate")
+    correlation = F.try_divide(covariance, F.expr("sqrt(rate * (1 - rate) * other_rate * (1 - other_rate))"))
+    return (
+        uses.groupBy("review")
+        .agg(F.expr("collect_list(struct(word, rate)) AS own"))
+        .selectExpr("own", "inline(own)")
+        .selectExpr("word", "rate", "inline(own) AS (other, other_rate)")
+        .where("word != other")
+        .groupBy("word", "rate", "other", "other_rate")
+        .count()
+        .select("word", "other", F.round(correlation, 9).alias("correlation"))
+        .where("correlation > 0")
+    )
 
-def _factorize(correlations: np.ndarray, topics: int) -> np.ndarray:
-    """Non-negative loadings, a row per word and a column per topic, whose products approach the correlations.
 
-    Each topic starts from the word whose correlations those before it explain least. From a random start, several
-    topics would settle on the strongest group of words and leave weaker groups without any.
-    """
-    loadings = np.zeros((len(correlations), topics))
-    for topic in range(topics):
-        unexplained = (correlations - loadings @ loadings.T).clip(min=0)
-        anchor = np.linalg.norm(unexplained, axis=1).argmax()
-        unexplained[anchor, anchor] = unexplained[anchor].max()
-        loadings[:, topic] = np.sqrt(unexplained[anchor])
+def _factorize(correlations: DataFrame, topics: int) -> DataFrame:
+    """(word, topic_id, loading): non-negative loadings whose products approach the correlations."""
+    loadings = materialize(_anchored(correlations, topics))
     for _ in range(FACTORIZATION_STEPS):
-        loadings *= 0.5 + 0.5 * (correlations @ loadings) / (loadings @ (loadings.T @ loadings) + 1e-12)
-    return loadings.round(4)
+        entries = loadings.selectExpr("loadings", "posexplode(loadings) AS (topic_id, loading)")
+        overlaps = entries.groupBy("topic_id").agg(F.expr(_weighted_sum("loading", topics))).collect()
+        pulls = (
+            join_dimension(correlations, loadings.withColumnRenamed("word", "other"), "other")
+            .groupBy("word")
+            .agg(F.expr(_weighted_sum("correlation", topics)).alias("pull"))
+        )
+        explained = "aggregate(zip_with(loadings, overlaps[topic], (a, b) -> a * b), 1e-12, (total, x) -> total + x)"
+        updated = f"transform(loadings, (loading, topic) -> loading * (0.5 + 0.5 * pull[topic] / {explained}))"
+        previous, loadings = loadings, materialize(
+            loadings.join(pulls, "word")
+            .withColumn("overlaps", nested_literal([row for _, row in sorted(overlaps)], "array<array<double>>"))
+            .selectExpr("word", f"{updated} AS loadings")
+        )
+        release(previous)
+    entries = loadings.selectExpr("word", "posexplode(loadings) AS (topic_id, loading)")
+    return entries.withColumn("loading", F.round("loading", 2)).where("loading > 0")
+
+
+def _anchored(correlations: DataFrame, topics: int) -> DataFrame:
+    """(word, loadings) to start from. Each topic grows from a strong word that is not close to a stronger one.
+
+    From a random start, several topics would settle on the strongest group of words and leave weaker ones without.
+    """
+    strengths = materialize(
+        correlations.groupBy("word").agg(
+            F.expr("round(sum(correlation * correlation), 6) AS strength"), F.max("correlation").alias("closest")
+        )
+    )
+    stronger = "(other_strength, word) > (strength, other)"
+    peaks = (
+        join_dimension(correlations, strengths.selectExpr("word AS other", "strength AS other_strength"), "other")
+        .join(strengths, "word")
+        .groupBy("word", "strength", "closest")
+        .agg(F.expr(f"strength * pow(1 - max(IF({stronger}, correlation, 0)) / closest, 2) AS prominence"))
+        .where("prominence > 0")
+    )
+    order = [F.desc("prominence"), F.asc("word")]
+    anchors = materialize(peaks.orderBy(*order).limit(topics).withColumn("topic_id", position(*order) - 1))
+    return (
+        correlations.join(F.broadcast(anchors), "word")
+        .select("other", "topic_id", "correlation")
+        .union(anchors.select("word", "topic_id", "closest"))
+        .groupBy(F.col("other").alias("word"))
+        .agg(F.expr("map_from_entries(collect_list(struct(topic_id, sqrt(correlation)))) AS near"))
+        .selectExpr("word", f"transform(sequence(0, {topics - 1}), topic -> zeroifnull(near[topic])) AS loadings")
+    )
 
 
-def _top_words(topic: np.ndarray, vocabulary: list[str]) -> str:
-    strongest = np.argsort(-topic, kind="stable")[:WORDS_PER_TOPIC]
-    return ", ".join(vocabulary[index] for index in strongest if topic[index] > topic.max() / 5)
+def _weighted_sum(weight: str, topics: int) -> str:
+    return f"array({', '.join(f'sum({weight} * loadings[{topic}])' for topic in range(topics))})"
 
 
-def _topic_shares(complaints: DataFrame, loadings: np.ndarray) -> DataFrame:
-    """(brand_key, topic_id, share) for each complaint. The shares are null if none of its words has a topic."""
-    of_word = nested_literal(loadings.tolist(), "array<array<double>>")
-    strengths = F.aggregate(
-        F.transform(F.unwrap_udt("features")["indices"], lambda word: F.get(of_word, word)),
-        F.array_repeat(F.lit(0.0), loadings.shape[1]),
-        lambda total, own: F.zip_with(total, own, lambda first, second: first + second),
-    )
+def _top_words(loadings: DataFrame) -> DataFrame:
+    strongest = top_per_group(loadings, ["topic_id"], [F.desc("loading"), F.asc("word")], WORDS_PER_TOPIC, "rank")
     return (
-        complaints.select("brand_key", strengths.alias("strengths"))
-        .selectExpr("*", "aggregate(strengths, 0D, (total, strength) -> total + strength) AS total")
-        .selectExpr("brand_key", "total", "posexplode_outer(strengths) AS (topic_id, strength)")
-        .selectExpr("brand_key", "topic_id", "try_divide(strength, total) AS share")
+        strongest.groupBy("topic_id")
+        .agg(F.expr("sort_array(collect_list(struct(rank, word, loading))) AS own"))
+        .selectExpr("topic_id", "array_join(filter(own, w -> w.loading > own[0].loading / 5).word, ', ') AS topic_words")
     )
 
 
-def _weights_per_brand(shares: DataFrame) -> DataFrame:
-    by_brand = materialize(
-        shares.groupBy("brand_key", "topic_id")
-        .agg(F.count("share").alias("complaint_count"), F.avg("share").alias("topic_weight"))
-        .where("complaint_count > 0")
-    )
-    one_row_per_topic = by_brand.groupBy("topic_id").agg(
-        F.expr("sum(topic_weight * complaint_count) / sum(complaint_count) AS market_weight")
+def _topic_shares(uses: DataFrame, loadings: DataFrame) -> DataFrame:
+    """(review, topic_id, share) for each complaint with a word that belongs to a topic."""
+    of_word = loadings.groupBy("word").agg(F.expr("collect_list(struct(topic_id, loading)) AS loadings"))
+    return (
+        join_dimension(uses, of_word, "word")
+        .repartition("review")
+        .select("review", F.inline("loadings"))
+        .groupBy("review", "topic_id")
+        .agg(F.sum("loading").alias("strength"))
+        .withColumn("share", F.col("strength") / F.sum("strength").over(Window.partitionBy("review")))
     )
-    return by_brand.join(F.broadcast(one_row_per_topic), "topic_id")
