@@ -1,6 +1,7 @@
 """Product lines: the names under which a brand sells several kinds of product, and the needs that they could serve."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from wishlens.functions import signals
 from wishlens.functions.brands import focal_flag
 from wishlens.functions.scores import TOP_RATING, avg_rating, rating_totals
-from wishlens.functions.terms import lowered, matches_any
+from wishlens.functions.terms import lowered, term_pattern
 from wishlens.functions.text import phrases, words
 from wishlens.operators import marts
-from wishlens.rules import BrandRules, MatchMode, TermRules
+from wishlens.rules import BrandRules, TermRules
 from wishlens.scaling.ranking import first_per_group, rank_by
 from wishlens.scaling.scratch import materialize
 
@@ -28,21 +29,22 @@ def product_lines(products: DataFrame, terms: TermRules) -> DataFrame:
     """(product_id, brand_key, line_name, category) for each staged product that belongs to a line.
 
     A line's name stands before the kind of product, and the brand uses it in several categories; that rules out
-    sizes and the names of single products. Claims, which match a theme term, are no names. A product takes the
+    sizes and the names of single products. It also ends before a claim, such as "SPF 30". A product takes the
     phrase that the most products of its brand share, and of those the longest.
     """
-    kinds = "|".join(["(?!)", *(re.escape(term) for _, own in terms.categories for term in own)])
+    kinds = _any_of(re.escape(term) for _, own in terms.categories for term in own)
+    claims = _any_of(map(term_pattern, terms.all_theme_terms)) + r"(?!\p{L})"
+    not_a_name = rf"(?s)\A{claims}|(?<!\p{{L}})(?:{kinds}|{claims}).*"
     candidates = materialize(
         products.where("product_id IS NOT NULL AND brand_name IS NOT NULL")
         .withColumn("name", lowered("product_name"))
-        .withColumn("words", words(F.regexp_replace("name", rf"(?s)(?<!\p{{L}})(?:{kinds}).*", "")))
+        .withColumn("words", words(F.regexp_replace("name", not_a_name, "")))
         .select(
             "product_id",
             F.lower("brand_name").alias("brand_key"),
             F.explode(F.concat(*(phrases("words", length + 1) for length in range(LINE_WORDS)))).alias("line_name"),
             signals.product_category("name", terms).alias("category"),
         )
-        .where(~matches_any("line_name", terms.all_theme_terms, MatchMode.WORD_START))
         .distinct()
     )
     shared = candidates.groupBy(*_LINE).agg(F.count("*").alias("products"), F.collect_set("category").alias("kinds"))
@@ -89,3 +91,7 @@ def product_line_needs(facts: DataFrame, lines: DataFrame, brands: BrandRules) -
         )
     )
     return rank_by(scored, [F.desc("launch_score"), F.asc("line_name")], "line_rank", ["brand_key", "desire_category"])
+
+
+def _any_of(patterns: Iterable[str]) -> str:
+    return "(?:" + "|".join(["(?!)", *patterns]) + ")"
