@@ -43,6 +43,6 @@ def test_partial_counts_add_up_when_a_task_runs_out_of_counters(monkeypatch):
     monkeypatch.setattr(arrays, "HELD_COUNTERS", 50)
     pieces = np.random.default_rng(0).integers(200, size=(30, 40))
     totals = Counter()
-    for batch in arrays.counted(map(pa.array, pieces), "value"):
+    for batch in arrays.counted(pieces, "value"):
         totals.update(dict(zip(batch["value"].to_pylist(), batch["count"].to_pylist())))
     assert totals == Counter(pieces.ravel().tolist())

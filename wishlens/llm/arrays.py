@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 # Text that is worked on at once. A task's memory follows from this or from its longest text, not from its input.
 SLICE_BYTES = 2**19
 
-# Counters that a task holds before it adds them up, and passes them on if that does not halve them.
-HELD_COUNTERS = 2**21
+# About as many counters are held by a task before it passes them on.
+HELD_COUNTERS = 2**20
 
 
 class Texts(NamedTuple):
@@ -45,6 +45,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) ->
     for batch in batches:
         for rows in cuts(pc.binary_length(batch["text"]).to_numpy(), budget):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def to_texts(strings: pa.Array) -> Texts:
@@ -57,7 +58,7 @@ def to_texts(strings: pa.Array) -> Texts:
 
 def to_binary(texts: Texts) -> pa.Array:
     """The reverse of :func:`to_texts`."""
-    buffers = [None, pa.py_buffer(texts.bounds.astype(np.int64)), pa.py_buffer(texts.data)]
+    buffers = [None, pa.py_buffer(texts.bounds.astype(np.int64, copy=False)), pa.py_buffer(texts.data)]
     return pa.Array.from_buffers(pa.large_binary(), len(texts.bounds) - 1, buffers).cast(pa.binary())
 
 
@@ -71,22 +72,20 @@ def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
-def counted(pieces: Iterable[pa.Array], name: str) -> Iterator[pa.RecordBatch]:
-    """Partial (name, count) rows for a stream of values, to be summed after a shuffle. Memory stays bounded."""
-
-    def summed(tables: list[pa.Table]) -> pa.Table:
-        totals = pa.concat_tables(tables).group_by(name, use_threads=False).aggregate([("count", "sum")])
-        return totals.select([name, "count_sum"]).rename_columns([name, "count"])
-
-    held: list[pa.Table] = []
-    for piece in pieces:
-        held.append(pa.table(pc.value_counts(piece).flatten(), [name, "count"]))
-        if sum(map(len, held)) > HELD_COUNTERS:
-            held = [summed(held)]
-            if 2 * len(held[0]) > HELD_COUNTERS:
-                yield from held.pop().to_batches()
-    if held:
-        yield from summed(held).to_batches()
+def counted(pieces: Iterable[np.ndarray], name: str) -> Iterator[pa.RecordBatch]:
+    """Partial (name, count) rows for a stream of 64-bit numbers, to be summed after a shuffle."""
+    values = counts = np.zeros(0, np.int64)
+    for block in _gathered(pieces, 2 * HELD_COUNTERS):
+        block.sort()
+        new, bounds = runs(block)
+        values, counts = np.concatenate([values, new]), np.concatenate([counts, np.diff(bounds)])
+        merged = np.argsort(values, kind="stable")
+        values, bounds = runs(values[merged])
+        counts = np.diff(bounds_of(counts[merged])[bounds])
+        if len(values) > HELD_COUNTERS:
+            yield pa.record_batch({name: values, "count": counts})
+            values = counts = np.zeros(0, np.int64)
+    yield pa.record_batch({name: values, "count": counts})
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -176,6 +175,17 @@ def rolling_hashes(values: np.ndarray, starts: np.ndarray, widths: np.ndarray |
     return mix((prefixes[starts + widths] - prefixes[starts]) * inverse_powers[starts])
 
 
+def _gathered(pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    waiting: list[np.ndarray] = []
+    for piece in pieces:
+        waiting.append(piece)
+        if sum(map(len, waiting)) >= size:
+            block, waiting = np.concatenate(waiting), []
+            yield block
+    if waiting:
+        yield np.concatenate(waiting)
+
+
 def _running_sums(values: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(values) + 1, values.dtype)
     np.cumsum(values, out=sums[1:])

@@ -119,7 +119,7 @@ def learn_mixer(counts: np.ndarray, grams: np.ndarray, occurrences: np.ndarray)
 class Scorer:
     """Remembers the costs of recent grams, since most of a text's grams have just been seen in another."""
 
-    def __init__(self, model: ContextModel, places: int = 2**22):
+    def __init__(self, model: ContextModel, places: int = 2**21):
         self._model = model
         self._grams = np.full(places, -1, np.int64)
         self._bits = np.zeros(places, np.float32)

@@ -138,7 +138,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             pieces = arrays.text_slices([batch.filter(pc.equal(batch["lang"], lang))])
-            grams = (pa.array(hashes.view(np.int64)) for piece in pieces for hashes, _ in _grams(piece["text"]))
+            grams = (hashes.view(np.int64) for piece in pieces for hashes, _ in _grams(piece["text"]))
             for counts in arrays.counted(grams, "gram"):
                 yield counts.add_column(0, "lang", pa.repeat(lang, len(counts)))
 

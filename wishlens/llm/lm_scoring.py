@@ -56,7 +56,7 @@ def _hashed_counts(grams: DataFrame, slots: int) -> np.ndarray:
     def add_block(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(block_cells, np.int64)
         for batch in batches:
-            np.add.at(totals, arrays.flat(batch["cells"]) % block_cells, arrays.flat(batch["counts"]))
+            np.add.at(totals, arrays.flat(batch["cells"]), arrays.flat(batch["counts"]))
         yield pa.record_batch({"block": [key[0].as_py()], "counts": [totals.astype(np.float32).tobytes()]})
 
     schema = "block bigint, cells array<int>, counts array<bigint>"
@@ -85,8 +85,7 @@ def _averaged_mixer(grams: DataFrame, counts: np.ndarray) -> Mixer:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = arrays.text_slices(batches, 4 * arrays.SLICE_BYTES)
-    return arrays.counted((pa.array(context_mixing.grams_of(piece["text"])[0]) for piece in pieces), "gram")
+    return arrays.counted((context_mixing.grams_of(piece["text"])[0] for piece in arrays.text_slices(batches)), "gram")
 
 
 def _count_cells(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
@@ -94,10 +93,9 @@ def _count_cells(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.R
     for batch in batches:
         cells = context_mixing.cells_of(batch["gram"].to_numpy(), slots)
         np.add.at(counts, cells.ravel(), np.broadcast_to(batch["count"].to_numpy(), cells.shape).ravel())
-    used = np.flatnonzero(counts).astype(np.int32)
-    block, bounds = arrays.runs(used // (2 * slots // _BLOCKS))
-    lists = [arrays.to_lists(column, bounds) for column in (used, counts[used])]
-    yield pa.record_batch([block.astype(np.int64), *lists], ["block", "cells", "counts"])
+    for block, own in enumerate(counts.reshape(_BLOCKS, -1)):
+        used = np.flatnonzero(own).astype(np.int32)
+        yield pa.record_batch({"block": [block], "cells": [used], "counts": [own[used]]})
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: ContextModel) -> Iterator[pa.RecordBatch]:

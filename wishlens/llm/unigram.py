@@ -22,6 +22,9 @@ from wishlens.scaling.scratch import materialize, materialize_with_totals
 FREQUENT_WORDS = 2**21
 FREQUENT_WORD_BYTES = 32
 
+# Text whose words are counted, or looked up, at once.
+_COUNTED_BYTES, _LOOKED_UP_BYTES = 12 * 2**20, 2 * 2**20
+
 
 def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score) for every row of ``docs``, each judged alone.
@@ -38,7 +41,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = F
     )
     ends = training.count()
     tokens, distinct = totals["words"] + ends, totals["distinct"] + (ends > 0)
-    is_frequent = (F.col("count") >= math.ceil(tokens / frequent_words)) & (F.octet_length("word") <= FREQUENT_WORD_BYTES)
+    is_frequent = f"count >= {math.ceil(tokens / frequent_words)} AND octet_length(word) <= {FREQUENT_WORD_BYTES}"
 
     look_up = functools.partial(_look_up, frequent=counts.where(is_frequent).toArrow().combine_chunks())
     schema = "doc_id bigint, n_words bigint, n_frequent bigint, frequent_logs double, rare array<string>"
@@ -68,13 +71,14 @@ def _words(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = arrays.text_slices(batches, 8 * arrays.SLICE_BYTES)
-    return arrays.counted((_words(piece["text"])[0] for piece in pieces), "word")
+    for batch in arrays.text_slices(batches, _COUNTED_BYTES):
+        words = pa.chunked_array(_words(piece["text"])[0] for piece in arrays.text_slices([batch]))
+        yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
 
 
 def _look_up(batches: Iterator[pa.RecordBatch], frequent: pa.Table) -> Iterator[pa.RecordBatch]:
     logs = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)
-    for batch in arrays.text_slices(batches, 8 * arrays.SLICE_BYTES):
+    for batch in arrays.text_slices(batches, _LOOKED_UP_BYTES):
         words, bounds = _words(batch["text"])
         places = pc.index_in(words, frequent["word"].cast(pa.string())).fill_null(-1).to_numpy()
         rare = np.flatnonzero(places < 0)
