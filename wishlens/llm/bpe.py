@@ -11,7 +11,7 @@ import base64
 import functools
 import heapq
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 from typing import NamedTuple
 
@@ -36,7 +36,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LONGEST_QUERIED_WORD = 256
 
 # What is worked on at once: text whose words are encoded together, bytes of words, and tokens to decode.
-_TEXT_BYTES, _WORD_BYTES, _TOKENS = 32 * 2**20, 2**19, 2**18
+_TEXT_BYTES, _WORD_BYTES, _TOKENS = 16 * 2**20, 2**19, 2**19
 
 # A row is a token over the bytes start to stop of a word, with the token after it. Contracting a pair drops its left
 # row, stretches its right row over both, and tells the row before them. The rank of a pair is its merged token.
@@ -58,10 +58,14 @@ UNION ALL SELECT word, start, token FROM finished
 ORDER BY word, start
 """
 
-# A token need not be valid UTF-8 by itself, so its bytes are spelled as Latin-1 characters.
+# A token need not be valid UTF-8 by itself, so its bytes are spelled as Latin-1 characters. One sort ahead of the
+# aggregation is several times faster than one per document; the query checks that the order did reach it.
 _DECODE = """
-SELECT document, string_agg(coalesce(spelling, error('Unknown token id ' || token)), '' ORDER BY position)
-FROM positions LEFT JOIN vocabulary USING (token)
+SELECT document, if(
+    list(position::BIGINT) = range(min(position), max(position) + 1),
+    string_agg(coalesce(spelling, error('Unknown token id ' || token)), ''),
+    error('Tokens were aggregated out of order'))
+FROM (SELECT document, position, token, spelling FROM positions LEFT JOIN vocabulary USING (token) ORDER BY position)
 GROUP BY document
 """
 
@@ -82,7 +86,10 @@ def load_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vo
 
 
 def build_vocabulary(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Vocabulary:
-    """Every way to cut a token into two others is a merge. The pattern must have no capturing group."""
+    """Every way to cut a token into two others is a merge.
+
+    As in the published patterns, no match may run from a visible character on into a space, nor capture a group.
+    """
     if not all(bytes([byte]) in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for every byte")
     merges = [
@@ -125,32 +132,28 @@ class Codec:
     """One task's in-process database, loaded with a vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._pattern = regex.compile(vocabulary.pattern)
         self._entries = vocabulary.entries
         self._byte_tokens = self._whole_tokens(pa.array([bytes([byte]) for byte in range(256)]))
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(vocabulary.entries).create("vocabulary")
         self._database.from_arrow(vocabulary.merges).create("merges")
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of one or more texts."""
-        counts, pieces = [], []
-        for rows in arrays.cuts(pc.binary_length(texts).to_numpy(), arrays.SLICE_BYTES):
-            split = pa.array([self._split(text) for text in texts[rows].to_pylist()], pa.list_(pa.string()))
-            counts.append(split.offsets)
-            pieces.append(split.flatten())
-        numbered = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
-        del pieces
-        words = numbered.dictionary.cast(pa.binary())
-        encoded = [self._encode_words(words[rows]) for rows in arrays.cuts(_sizes(words), _WORD_BYTES)]
-        by_word = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
-
-        by_text, done = [], 0
-        for bounds in counts:
-            tokens = by_word.take(numbered.indices.slice(done, bounds[-1].as_py()))
-            by_text.append(pa.ListArray.from_arrays(tokens.offsets.take(bounds), tokens.values))
-            done += len(tokens)
-        return pa.concat_arrays(by_text)
+    def encode(self, strings: pa.Array) -> pa.ListArray:
+        """The token ids of each text. What lies between spaces is split once, and each word is encoded once."""
+        data, bounds = arrays.to_texts(strings)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1].view(np.int8) > 0x20)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = arrays.to_binary(arrays.Texts(data, cuts)).view(pa.string()).dictionary_encode()
+        text_bounds = np.searchsorted(cuts, bounds)
+        del is_cut, cuts
+
+        split = _in_slices(self._split, stretches.dictionary, pa.string())
+        words = split.values.dictionary_encode()
+        by_word = _in_slices(self._encode_words, words.dictionary.cast(pa.binary()), pa.int32())
+        return _joined(_joined(by_word, words.indices, split.offsets), stretches.indices, text_bounds)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of token ids stands for."""
@@ -167,6 +170,9 @@ class Codec:
                 decoded[rows.start + document] = spelling.encode("latin-1")
         return pa.array(decoded, pa.binary())
 
+    def _split(self, stretches: pa.Array) -> pa.ListArray:
+        return pa.array(list(map(self._pattern.findall, stretches.to_pylist())), pa.list_(pa.string()))
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         whole = self._whole_tokens(words)
         known = np.flatnonzero(whole >= 0)
@@ -218,6 +224,17 @@ def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in stops.items()]
 
 
+def _in_slices(expand: Callable[[pa.Array], pa.ListArray], strings: pa.Array, item: pa.DataType) -> pa.ListArray:
+    expanded = [expand(strings[rows]) for rows in arrays.cuts(_sizes(strings), _WORD_BYTES)]
+    return pa.chunked_array(expanded, pa.list_(item)).combine_chunks()
+
+
+def _joined(lists: pa.ListArray, picks: pa.Array, bounds: pa.Array | np.ndarray) -> pa.ListArray:
+    """For each sequence of picks, the picked lists end to end."""
+    picked = lists.take(picks)
+    return pa.ListArray.from_arrays(picked.offsets.take(bounds), picked.values)
+
+
 def _token_rows(words: np.ndarray, starts: np.ndarray, tokens: np.ndarray) -> pa.Table:
     return pa.table([column.astype(np.int32) for column in (words, starts, tokens)], ["word", "start", "token"])
 
