@@ -16,7 +16,7 @@ def labels(spark, rows):
     return cluttered(spark.createDataFrame(rows, "doc_id bigint, quality int"))
 
 
-@pytest.mark.parametrize("size", [0, 1, 132, 133, 134, 261, 262, 1000])
+@pytest.mark.parametrize("size", [0, 1, 68, 69, 70, 133, 134, 1000])
 def test_chunks_hold_every_run_of_bytes_that_a_filter_spans(size):
     data = np.random.default_rng(size).integers(255, size=size).astype(np.uint8).tobytes()
     chunks, bounds = convnet.chunk(arrays.to_texts(pa.array([b"before", data, b"after"])))
@@ -28,7 +28,7 @@ def test_chunks_hold_every_run_of_bytes_that_a_filter_spans(size):
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
     net = convnet.ConvNet(*(part + 0.1 * chance.normal(size=part.shape) for part in convnet.initial(chance)))
-    chunks = chance.integers(256, size=(6, 1, convnet.CHUNK_BYTES)).astype(np.uint8)
+    chunks = chance.integers(256, size=(6, convnet.CHUNK_BYTES)).astype(np.uint8)
     texts, truth = arrays.Texts(chunks.ravel(), np.arange(7) * convnet.CHUNK_BYTES), np.array([0, 1] * 3)
 
     def loss(name, change):

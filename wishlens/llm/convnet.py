@@ -1,10 +1,11 @@
 """A small convolutional network over bytes, in NumPy.
 
 A text is covered by overlapping chunks. In each chunk the bytes are embedded, learned filters slide over them, and
-each filter's strongest response is kept. A hidden layer turns these into the chunk's logit, and the text's logit is the
-mean over its chunks. Pooling by chunk lets the network see monotony too: repeated words excite few filters.
+each filter's strongest response is kept. A hidden layer turns these into the chunk's logit, and the text's logit is
+the mean over its chunks. Pooling by chunk lets the network see monotony too: repeated words excite few filters.
 """
 
+import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -19,13 +20,16 @@ FILTERS = 32
 HIDDEN = 32
 
 # Neighbouring chunks overlap so far that every run of ``FILTER_BYTES`` bytes lies within one.
-CHUNK_STRIDE = 128
+CHUNK_STRIDE = 64
 CHUNK_BYTES = CHUNK_STRIDE + FILTER_BYTES - 1
 
 # Fills up a text that is shorter than a chunk. UTF-8 never holds this byte.
 _PADDING = 0xFF
 
-_TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 48, 3
+# Bytes of one kind start out with similar embeddings, so that a few examples speak for all capitals or marks.
+_BYTE_KINDS = (string.ascii_uppercase, string.digits, string.whitespace, string.punctuation, chr(_PADDING))
+
+_CHUNKS_PER_STEP = 256
 _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 0.02
 
 
@@ -65,7 +69,7 @@ def probabilities(net: ConvNet, texts: arrays.Texts) -> np.ndarray:
 
 
 def train(samples: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int = 0) -> ConvNet:
-    """Fit the network to each text's chunks and label with Adam. Without samples it answers 0.5 to everything."""
+    """Fit the network with Adam, each chunk taking its text's label. Without samples it always answers 0.5."""
     chance = np.random.default_rng(seed)
     net = initial(chance)
     if not len(samples):
@@ -73,10 +77,10 @@ def train(samples: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: i
     chunks, bounds = np.concatenate(samples), arrays.bounds_of(np.array([len(own) for own in samples]))
     means, squares = [np.zeros_like(part) for part in net], [np.zeros_like(part) for part in net]
     for step in range(1, steps + 1):
-        texts = chance.integers(len(samples), size=(_TEXTS_PER_STEP, 1))
-        drawn = chance.integers(bounds[texts], bounds[texts + 1], size=(_TEXTS_PER_STEP, _CHUNKS_PER_TEXT))
+        texts = chance.integers(len(samples), size=_CHUNKS_PER_STEP)
+        drawn = chance.integers(bounds[texts], bounds[texts + 1])
         rate = _LEARNING_RATE * min(1, 2 * (1 - (step - 1) / steps))
-        slopes = gradients(net, chunks[drawn], labels[texts[:, 0]])
+        slopes = gradients(net, chunks[drawn], labels[texts])
         for weights, slope, mean, square in zip(net, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
@@ -87,8 +91,12 @@ def train(samples: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: i
 
 def initial(chance: np.random.Generator) -> ConvNet:
     """Random weights under an output layer of zeros."""
+    kinds = np.zeros(256, int)
+    for kind, members in enumerate(_BYTE_KINDS, 1):
+        kinds[list(map(ord, members))] = kind
+    by_kind = chance.normal(size=(EMBEDDING, len(_BYTE_KINDS) + 1))
     weights = (
-        chance.normal(size=(EMBEDDING, 256)) * 0.3,
+        0.5 * by_kind[:, kinds] + 0.3 * chance.normal(size=(EMBEDDING, 256)),
         chance.normal(size=(FILTERS, FILTER_BYTES * EMBEDDING)) / np.sqrt(FILTER_BYTES * EMBEDDING),
         chance.normal(size=(HIDDEN, FILTERS)) / np.sqrt(FILTERS),
         np.zeros((HIDDEN, 1)),
@@ -99,15 +107,12 @@ def initial(chance: np.random.Generator) -> ConvNet:
 
 
 def gradients(net: ConvNet, chunks: np.ndarray, labels: np.ndarray) -> ConvNet:
-    """The gradients of the mean log loss, for chunks of shape (texts, chunks per text, bytes)."""
-    texts, per_text, _ = chunks.shape
-    chunks = chunks.reshape(texts * per_text, CHUNK_BYTES)
+    """The gradients of the chunks' mean log loss."""
     responses = net.filters @ _windows(net, chunks)
     pooled, strongest = responses.max(axis=0), responses.argmax(axis=0)
     hidden = _hidden(net, pooled)
-    logits = (net.output @ hidden + net.output_bias).reshape(texts, per_text).mean(axis=1)
 
-    at_logits = np.repeat(arrays.sigmoid(logits) - labels, per_text) / len(chunks)
+    at_logits = (arrays.sigmoid(net.output @ hidden + net.output_bias) - labels) / len(chunks)
     at_hidden = np.outer(net.output, at_logits) * (hidden > 0)
     at_pooled = net.hidden.T @ at_hidden
     # Only the bytes under a filter's strongest response have any effect.

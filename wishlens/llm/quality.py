@@ -17,7 +17,7 @@ from wishlens.llm.corpus import text_or_empty
 from wishlens.scaling.ranking import first_per_group
 
 SAMPLE_DOCUMENTS = 8192
-SAMPLE_CHUNKS = 16
+SAMPLE_CHUNKS = 32
 TRAINING_STEPS = 800
 
 
@@ -31,7 +31,7 @@ def fit_quality_model(
     """Learn from (doc_id, quality) labels, where 1 is good and 0 is bad. Only the texts are inputs.
 
     The sample is at most ``sample_documents`` labelled documents, chosen by a hash of their ids, and at most
-    ``sample_chunks`` chunks of each, spread evenly over its whole text: 17 MB with the defaults. The model does
+    ``sample_chunks`` chunks of each, spread evenly over its whole text: 18 MB with the defaults. The model does
     not depend on how the rows are partitioned.
 
     Null labels and ids are ignored. An id with several labels takes the lowest, and one with several texts the
