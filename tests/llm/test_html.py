@@ -35,9 +35,10 @@ def unmarked_page(number):
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>x --><p title="a>b">y', ["y"]),
         ("<header>h</header><nav>n</nav><p>text</p><aside>s</aside><form>f</form><footer>f", ["text"]),
         ("<div class='top-ad'>a</div><div class=shadow>text</div><div id=userComments><p>c</div>", ["text"]),
+        ("<div class='page has-sidebar'><h2 id=related>T</h2><pre>x <i class=comment># y</i>", ["T", "x # y"]),
         ("<p>a <span hidden>b</span><button>c</button>d<svg/>e", ["a de"]),
         ("<div>beside</div><article><header><h1>T</h1></header>x<footer>f</footer></article>", ["T", "x"]),
-        ("<form><div class=with-sidebar><main>text</main><div class=sidebar>s</div></div></form>", ["text"]),
+        ("<form><div class=sidebar-layout><main>text</main><div class=sidebar>s</div></div></form>", ["text"]),
         ("<div>the story itself</div><aside><article><h1>teaser</h1></article></aside>", ["the story itself"]),
         ("<ul><li><a href=/>Home</a><li><a href=/a>More</a></ul><p>see <a href=/b>this</a> here", ["see this here"]),
         ("</div></p>stray<div <p>x</div><a href='never closed", ["stray", "x"]),

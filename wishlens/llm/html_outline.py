@@ -17,9 +17,8 @@ CONTAINERS = frozenset(
     "article aside center details dialog div dl fieldset figure footer form header main menu nav ol section table td "
     "ul".split()
 )
-PARAGRAPHS = frozenset(
-    "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hgroup legend li p pre summary th tr".split()
-)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS.union("address blockquote caption dd dt figcaption hgroup legend li p pre summary th tr".split())
 SELF_ENDING = frozenset("dd dt li td th tr".split())
 VOID = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
 
@@ -45,6 +44,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_STATE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|without|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -128,8 +128,9 @@ class _Builder:
             if tag in ("br", "hr") or tag in PARAGRAPHS:
                 self.end_block()
             return
-        name, marked = _describe(attributes) if attributes else ("", False)
-        marked = tag in BOILERPLATE_TAGS or marked
+        name, marked = _describe(tag, attributes) if attributes else ("", False)
+        is_listing = self._open_tags["pre"] or self._open_tags["code"]
+        marked = tag in BOILERPLATE_TAGS or marked and not is_listing
         if tag in CONTAINERS or tag in PARAGRAPHS:
             self._open_block(tag, name, marked)
         else:
@@ -170,10 +171,12 @@ class _Builder:
         return branch
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name, from the words of its id and first class, and whether it is marked as boilerplate."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes, element_id = values.get("class", ""), values.get("id", "")
+    classes = _STATE_CLASS.sub("", values.get("class", ""))
+    # A heading's id repeats its text and says nothing about its role.
+    element_id = "" if tag in HEADINGS else values.get("id", "")
     name = "".join(f".{word.lower()}" for word in _NAME_WORD.findall(" ".join([element_id, *classes.split()[:1]])))
     words = _NAME_WORD.findall(f"{element_id} {classes} {values.get('role', '')}")
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
