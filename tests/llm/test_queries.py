@@ -12,6 +12,7 @@ import corpus_pipeline
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import cluttered, prose
 from wishlens.llm import queries, sql
+from wishlens.llm.__main__ import main
 from wishlens.llm.corpus import SCHEMAS, read_corpus
 from wishlens.scaling.scratch import materialize
 
@@ -22,6 +23,13 @@ def write_corpus(spark, folder, **tables):
     return str(folder)
 
 
+def defined(name, data_dir):
+    database = duckdb.connect()
+    for table in SCHEMAS:
+        database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    return database.sql(sql.definition(name))
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"))
@@ -29,10 +37,7 @@ def empty_corpus(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", ["exact_dedup", "decontamination", "near_dedup", "substring_dedup"])
 def test_a_query_equals_its_sql_definition(spark, sample_dir, name):
-    database = duckdb.connect()
-    for table in SCHEMAS:
-        database.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
-    result, expected = getattr(queries, name)(spark, sample_dir), database.sql(sql.definition(name))
+    result, expected = getattr(queries, name)(spark, sample_dir), defined(name, sample_dir)
     assert result.columns == expected.columns
     assert_same_rows(result.collect(), expected.fetchall())
 
@@ -48,28 +53,16 @@ def test_languages_are_predicted_on_held_out_documents(spark, sample_dir):
     assert found.where("held_out").agg(F.expr("avg(int(lang_pred = lang))")).first()[0] > 0.98
 
 
-def test_held_out_documents_compress_well(spark, sample_dir):
-    held_out = queries.lm_scoring(spark, sample_dir).where("held_out")
+def test_baseline_scores_are_exact_and_held_out_documents_compress_well(spark, sample_dir, tmp_path):
+    main(["lm_scoring", "--data", sample_dir, "--output", f"{tmp_path}/scores"])
+    scores, baseline = spark.read.parquet(f"{tmp_path}/scores"), defined("unigram_scores", sample_dir)
+    assert_same_rows(scores.select(baseline.columns).collect(), baseline.fetchall())
+    held_out = scores.where("held_out")
     bits, agreement = held_out.agg(F.median("bits_per_byte"), F.corr("score", "base_score")).first()
     assert bits < 2.3 and agreement > 0.95
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.exact_dedup,
-        queries.html_extraction,
-        queries.decontamination,
-        queries.chat_formatting,
-        queries.quality_classifier,
-        queries.near_dedup,
-        queries.bpe_round_trip,
-        queries.language_id,
-        queries.substring_dedup,
-        queries.lm_scoring,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 

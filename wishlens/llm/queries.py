@@ -90,9 +90,8 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~held_out)
     scored = score_documents(docs, fit_context_model(training))
     per_id = scored.groupBy("doc_id").agg(*(F.min(name).alias(name) for name in ("score", "bits_per_byte")))
-    return join_null_safe(unigram_scores(docs, training), per_id, ["doc_id"]).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
-    )
+    both = join_null_safe(unigram_scores(docs, training), per_id, ["doc_id"])
+    return both.select("doc_id", held_out.alias("held_out"), *both.columns[1:])
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +101,17 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _classifier_holdout() -> Column:
     return in_fold(1, folds=3).alias("held_out")
+
+
+QUERIES = (
+    html_extraction,
+    language_id,
+    quality_classifier,
+    lm_scoring,
+    exact_dedup,
+    near_dedup,
+    substring_dedup,
+    decontamination,
+    chat_formatting,
+    bpe_round_trip,
+)
