@@ -1,31 +1,18 @@
 """A warehouse that was built once answers other sessions and the dashboard, without the raw reviews."""
 
-import math
 import shutil
-from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from tests.builders import BRANDS, TERMS, review, table
-from tests.comparison import assert_matches_sql, assert_same_rows, connect
+from tests.comparison import assert_matches_sql
 from wishlens.cli import main
 from wishlens.jobs.warehouse import TABLES, build_tables, open_warehouse
 from wishlens.plans import dashboard, warehouse
 from wishlens.plans.dataset import Dataset
 from wishlens.plans.sql import definition
 
-KEY_COLUMNS = {
-    "headline_kpis": 0,
-    "rating_distribution": 1,
-    "sentiment_breakdown": 1,
-    "supported_months": 1,
-    "whitespace_summary": 1,
-    "browse_theme": 2,
-    "peer_set": 1,
-    "peer_rating_delta": 0,
-    "opportunity_brief": 1,
-}
-
 
 @pytest.fixture(scope="module")
 def built(spark, odd_dir, tmp_path_factory):
@@ -36,26 +23,13 @@ def built(spark, odd_dir, tmp_path_factory):
 
 def test_every_panel_is_served_without_the_raw_reviews(spark, odd_dir, built, tmp_path):
     settings_only = str(shutil.copytree(odd_dir, tmp_path / "data", ignore=shutil.ignore_patterns("raw_*")))
-    expected = []
-    for panel, keys in KEY_COLUMNS.items():
-        defined = connect(odd_dir).sql(definition(panel))
-        for row in defined.fetchall():
-            item = "|".join("" if value is None else str(value) for value in row[:keys])
-            for field, value in zip(defined.columns[keys:], row[keys:]):
-                value = str(value).lower() if isinstance(value, bool) else value
-                is_number = isinstance(value, int | float)
-                expected.append((panel, item, field, float(value) if is_number else None, None if is_number else value))
-    assert_same_rows(dashboard.serve_dashboard(spark, settings_only, built).collect(), expected)
+    assert_matches_sql(dashboard.serve_dashboard(spark, settings_only, built), definition("serve_dashboard"), odd_dir)
 
 
-def test_the_profile_counts_what_each_column_holds(spark, odd_dir, built):
-    expected = []
-    for name, stored in open_warehouse(spark.newSession(), built).items():
-        rows = connect(odd_dir).sql(definition(name)).fetchall()
-        for index, (column, data_type) in enumerate(stored.dtypes):
-            cells = Counter("NaN" if isinstance(r[index], float) and math.isnan(r[index]) else r[index] for r in rows)
-            expected.append((name, column, data_type, len(rows), cells.pop(None, 0), len(cells)))
-    assert_same_rows(warehouse.open_warehouse(spark, "no such folder", built).collect(), expected)
+def test_opening_needs_only_the_location_and_changes_nothing(spark, odd_dir, built):
+    files = sorted(Path(built).rglob("*"))
+    assert_matches_sql(warehouse.open_warehouse(spark, "no such folder", built), definition("open_warehouse"), odd_dir)
+    assert sorted(Path(built).rglob("*")) == files
 
 
 def test_sql_finds_the_tables_by_name(spark, odd_dir, built, tmp_path):
