@@ -12,6 +12,9 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, by_id, prose, with_ids
 from wishlens.llm import bpe
 
+ANY_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"]))
+TRICKY_TEXT = st.text("al1's \n\t\x1c\x85\xa0")
+
 
 def tiktoken_for(vocabulary):
     ranks = dict(zip(vocabulary.entries["bytes"].to_pylist(), vocabulary.entries["token"].to_pylist()))
@@ -31,7 +34,7 @@ def assert_like_tiktoken(codec, expected, texts):
 
 
 @settings(deadline=None, database=None, max_examples=15)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("al1's \n\t\x1c\x85\xa0"), min_size=20))
+@given(st.lists(ANY_TEXT | TRICKY_TEXT, min_size=20))
 def test_any_text_is_encoded_as_tiktoken_does(codecs, texts):
     assert_like_tiktoken(*codecs, texts)
 

@@ -79,4 +79,5 @@ def test_odd_pages(spark):
         (None, "https://c.example/", "<p>twice"),
     ]
     texts = ["", "", "no url 😀", "deep", long_text, "twice", "twice"]
-    assert by_id(extract_main_text(pages(spark, rows))) == [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
+    expected = [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
+    assert by_id(extract_main_text(pages(spark, rows))) == expected

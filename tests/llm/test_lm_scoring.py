@@ -2,7 +2,6 @@ import math
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_ids
@@ -70,4 +69,5 @@ def test_unigram_scores_equal_brute_force(spark, training, frequent_words):
     for row, (doc_id, text) in zip(scored, rows, strict=True):
         own = [counts[token] for token in tokens(text)]
         assert row[:4] == (doc_id, len(own), sum(map(bool, own)), counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in own))
+        chances = [(count + 1) / (counts.total() + len(counts) + 1) for count in own]
+        assert row.base_score == pytest.approx(sum(map(math.log10, chances)))

@@ -1,5 +1,10 @@
 """Prepare text for training language models: extract, filter, deduplicate, decontaminate, score and tokenize.
 
-Operators on documents read the columns ``doc_id`` (an integer) and ``text``. Other columns never matter, whatever
-they are called, and the ``drop_`` functions hand them on unchanged. Nothing else in the library imports this package.
+Operators on documents read the columns ``doc_id`` (an integer) and ``text``. For every operator:
+
+- Other columns never matter, whatever they are called, and the ``drop_`` functions hand them on unchanged.
+- A text is processed whole, however long it is.
+- An empty table gives an empty result with the usual columns.
+
+Nothing else in the library imports this package.
 """

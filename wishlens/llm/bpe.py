@@ -108,13 +108,17 @@ def build_vocabulary(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(doc_id, token_ids) for every row, each alone and on its whole text. A null or empty text has no tokens."""
+    """(doc_id, token_ids) for every row, each alone and on its whole text. A null or empty text has no tokens.
+
+    Of equal pairs the leftmost merges first. Document ids, null or repeated, are only passed on. Other columns are
+    ignored, and no rows give no rows.
+    """
     schema = "doc_id bigint, token_ids array<int>"
     return _texts(docs).mapInArrow(functools.partial(_encode, vocabulary=vocabulary), schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(doc_id, decoded) bytes for every (doc_id, token_ids) row. Null ids are none, and an unknown id is an error."""
+    """(doc_id, decoded) bytes for every (doc_id, token_ids) row. Null tokens are skipped; unknown ones raise."""
     ids = encoded.selectExpr("bigint(doc_id) AS doc_id", "coalesce(array_compact(token_ids), array()) AS token_ids")
     return ids.mapInArrow(functools.partial(_decode, vocabulary=vocabulary), "doc_id bigint, decoded binary")
 

@@ -46,7 +46,8 @@ def format_chats(
 
     Turn numbers only give the order, and a null one comes last. Repeated rows count once. Different messages with
     one number all stay, in order of their digests. A null text is empty, a null role is the template's unknown
-    one, and rows without a ``conv_id`` belong to no conversation. Other columns are ignored.
+    one, and rows without a ``conv_id`` belong to no conversation. No text is cut, other columns are ignored, and
+    no rows give no rows.
     """
     messages = (
         turns.where("conv_id IS NOT NULL")

@@ -39,7 +39,8 @@ def find_contamination(
     is contaminated if it has hits and they are at least ``percent`` of its words.
 
     Null and empty texts have no words, on either side. Every document row is judged alone, whether its id is null
-    or repeated. A repeated item counts once, and an item without an id hits words but is not listed.
+    or repeated. A repeated item counts once, and an item without an id hits words but is not listed. Texts of any
+    length are searched whole, and other columns are ignored. No items give no hits, and no documents no rows.
     """
     items = materialize(_item_fingerprints(benchmark, window))
     guarantees = sorted(row.guarantee for row in items.select("guarantee").distinct().collect()) or [window]
@@ -105,7 +106,10 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _document_seeds(docs: DataFrame, items: DataFrame, guarantees: Sequence[int], window: int) -> DataFrame:
-    """The fingerprints that the benchmark may have, and one row that ``opens`` each document in any case."""
+    """The fingerprints that the benchmark may have, and in any case one row per document with ``opens_row``.
+
+    Selection, screen and surroundings are one generated loop, in which a document's words are never copied.
+    """
     cell, bit = F.expr(f"pmod(fingerprint >> 6, {SCREEN_CELLS})"), F.expr("shiftleft(1L, int(fingerprint & 63))")
     screen = items.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _words())

@@ -26,8 +26,10 @@ FAN_IN = 16
 def mark_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row. Of equal texts, the largest id is kept.
 
-    Repeated rows each count and get the same answer. A null id loses against any other. ``counters`` is the size
-    of the summary and bounds the broadcast; it changes the plan, never the result.
+    Repeated rows each count and get the same answer. A null id loses against any other, a null text is empty, and
+    long texts are compared whole. Other columns are ignored, and no rows give no rows.
+
+    ``counters`` is the size of the summary and bounds the broadcast; it changes the plan, never the result.
     """
     digests = materialize(docs.select("doc_id", _digest()))
     winners = F.broadcast(frequent_winners(digests, counters))

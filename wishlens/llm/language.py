@@ -82,7 +82,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     The score is the share of the text's n-grams that are typical of the language, net of false positives. A tie
     goes to the first language by name. A text that is null or has no letter is ``und`` with a score of 0, and so
-    is every text if no language was learned.
+    is every text if no language was learned. Ids, null or repeated, are only passed on. Other columns are ignored,
+    and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
     schema = "doc_id bigint, lang_pred string, score double"

@@ -43,7 +43,8 @@ def score_documents(docs: DataFrame, model: ContextModel) -> DataFrame:
     """(doc_id, n_bytes, bits, bits_per_byte, score) for every row, each judged alone and on its whole text.
 
     The model sees the words lower-cased in A-Z, a space after each, and an end mark; ``n_bytes`` counts these.
-    A null or blank text is the end mark alone. ``score`` is the log10 probability of it all.
+    A null or blank text is the end mark alone. ``score`` is the log10 probability of it all. Ids, null or
+    repeated, are only passed on. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
     scored = texts.mapInArrow(functools.partial(_score, model=model), "doc_id bigint, n_bytes bigint, bits double")

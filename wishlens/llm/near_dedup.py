@@ -22,6 +22,7 @@ from wishlens.llm import arrays
 from wishlens.llm.corpus import text_or_empty
 from wishlens.llm.minhash import MinHash
 from wishlens.operators.graphs import connected_components
+from wishlens.scaling.joins import join_in_blocks
 from wishlens.scaling.ranking import first_per_group
 from wishlens.scaling.scratch import materialize, release
 
@@ -32,7 +33,8 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     Texts are lower-cased in A-Z and split at ASCII white space. Two are linked if their sets of shingles have a
     Jaccard similarity of at least ``minhash.percent``. A null text, or one without words, is linked with nothing.
     So is a row without an id, which is kept and has a null component. Repeated rows get the same answer, and
-    different texts under one id may pass their links on to each other.
+    different texts under one id may pass their links on to each other. A similarity right at the threshold links.
+    Texts of any length count whole, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
     schema = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
@@ -134,8 +136,7 @@ def _prefix_pairs(prefixes: DataFrame) -> DataFrame:
     """(node, other) across components. Only outsiders search, so a large component never meets itself."""
     others = prefixes.select("shingle", F.struct("node", "component", "size", "reach").alias("other"))
     return (
-        prefixes.where("outsider")
-        .join(others, "shingle")
+        join_in_blocks(prefixes.where("outsider"), others, ["shingle"])
         .where("component != other.component AND size <= other.reach AND other.size <= reach")
         .selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS other")
     )

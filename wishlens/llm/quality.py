@@ -68,7 +68,11 @@ def quality_score(model: convnet.ConvNet) -> Column:
 
 
 def score_quality(docs: DataFrame, model: convnet.ConvNet) -> DataFrame:
-    """(doc_id, score, predicted) for every row, each judged alone. A score of 0.5 or more predicts 1."""
+    """(doc_id, score, predicted) for every row, each judged alone. A score of 0.5 or more predicts 1.
+
+    A null text scores as the empty one, and a long text is read whole. Ids, null or repeated, are only passed on.
+    Other columns are ignored, and no rows give no rows.
+    """
     scored = docs.select("doc_id", quality_score(model).alias("score"))
     return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
 

@@ -1,7 +1,8 @@
 -- The empty string stands for the end token. DuckDB has no CRC-32, so it is worked out bit by bit.
 WITH folds AS (
     SELECT doc_id, text, xor(list_reduce(
-        flatten([[(ascii(digit) >> bit)::BIGINT & 1 FOR bit IN range(8)] FOR digit IN string_split(doc_id::VARCHAR, '')]),
+        flatten([[(ascii(digit) >> bit)::BIGINT & 1 FOR bit IN range(8)]
+                 FOR digit IN string_split(doc_id::VARCHAR, '')]),
         lambda crc, bit: xor(crc >> 1, xor(crc & 1, bit) * 3988292384),
         4294967295), 4294967295) % 7 = 2 AS held_out
     FROM documents),

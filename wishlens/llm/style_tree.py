@@ -45,6 +45,7 @@ def extract_main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTAN
     The text is the blocks of the important branches in page order, one per line, with character references decoded
     and white space collapsed. Null or empty HTML gives an empty text. A page whose url names no host is a site of
     its own. Repeated rows each get their text, and copies of a page count once in the tree. Ids are only passed on.
+    A branch right at ``least_importance`` stays. No page is cut, other columns are ignored, and no rows give no rows.
     """
     outlines = _outlines(pages)
     skeletons = materialize(_skeletons(outlines))

@@ -46,6 +46,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     A null text is empty, and texts shorter than a window stay. Repeated rows remove each other like any copies.
     A row without an id is treated like the others; different texts under one id lose each other's spans too.
+    Texts of any length count whole, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("key"), text_or_empty())
     spans = materialize(_repeated_spans(texts.drop("doc_id"), window))
