@@ -113,9 +113,9 @@ def test_every_price_change_is_reported_and_sides_end_at_the_next_change(spark,
         ("2023-10-03", 30.0, 4),
         ("2024-01-01", 20.0, 2),
     ]
-    data = folder(raw_reviews=[review("Ok", stars, submission_time=on, price_usd=price) for on, price, stars in history])
+    rows = [review("Ok", stars, submission_time=on, price_usd=price) for on, price, stars in history]
     assert_same_rows(
-        market.price_change_impact(spark, data).collect(),
+        market.price_change_impact(spark, folder(raw_reviews=rows)).collect(),
         [
             ("P1", day("2023-01-01"), 10.0, 20.0, 0, None, None, 2, 2.5, 50.0),
             ("P1", day("2023-01-11"), 20.0, 30.0, 2, 2.5, 50.0, 2, 3.0, 0.0),

@@ -81,7 +81,8 @@ def _misspellings(said: DataFrame, terms: TermRules) -> DataFrame:
     """Slips are found among the distinct wordings first. Each use of one then meets at most one use of its term."""
     usage = materialize(_usage(said))
     wordings = materialize(usage.groupBy("wording").agg(F.sum("count").alias("uses")))
-    of_terms = materialize(_term_wordings(wordings, terms).withColumnsRenamed({"wording": "correct", "uses": "term_uses"}))
+    as_correct = {"wording": "correct", "uses": "term_uses"}
+    of_terms = materialize(_term_wordings(wordings, terms).withColumnsRenamed(as_correct))
     term_usage = usage.toDF("correct", "context", "term_count").join(F.broadcast(of_terms), "correct", "left_semi")
     return (
         usage.join(materialize(_slips(wordings, of_terms)), "wording")

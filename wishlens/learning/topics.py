@@ -53,7 +53,8 @@ def complaint_topics(facts: DataFrame, products: DataFrame, topics: int = 16) ->
     loadings = _factorize(materialize(_word_correlations(uses, totals["complaints"])), topics)
 
     branded = join_products(complaints, products, F.lower("brand_name").alias("brand_key"))
-    shares = branded.join(_topic_shares(uses, loadings), "review", "left").fillna({"topic_id": UNASSIGNED_ID, "share": 1})
+    unassigned = {"topic_id": UNASSIGNED_ID, "share": 1}
+    shares = branded.join(_topic_shares(uses, loadings), "review", "left").fillna(unassigned)
     by_brand = materialize(shares.groupBy("brand_key", "topic_id").agg(F.sum("share").alias("share")))
     market_weight = F.try_divide(F.sum("share"), F.lit(totals["complaints"])).alias("market_weight")
     one_row_per_topic = by_brand.groupBy("topic_id").agg(market_weight).join(_top_words(loadings), "topic_id", "left")
@@ -161,7 +162,8 @@ def _top_words(loadings: DataFrame) -> DataFrame:
     return (
         strongest.groupBy("topic_id")
         .agg(F.expr("sort_array(collect_list(struct(rank, word, loading))) AS own"))
-        .selectExpr("topic_id", "array_join(filter(own, w -> w.loading > own[0].loading / 5).word, ', ') AS topic_words")
+        .withColumn("telling", F.expr("filter(own, entry -> entry.loading > own[0].loading / 5)"))
+        .select("topic_id", F.array_join("telling.word", ", ").alias("topic_words"))
     )
 
 

@@ -46,7 +46,8 @@ def match_listings_to_products(
     if longest_name > max_short_name:
         candidates = candidates.unionByName(rare_word_candidates(names.where(~is_short), catalog, threshold))
     if longest_product > max_short_name:
-        candidates = candidates.unionByName(rare_word_candidates(names.where(is_short), catalog.where(~is_short), threshold))
+        long_products = catalog.where(~is_short)
+        candidates = candidates.unionByName(rare_word_candidates(names.where(is_short), long_products, threshold))
 
     shared, either = F.col("shared"), F.expr("size + product_size - shared")
     qualified = candidates.where(shared * threshold.denominator >= either * threshold.numerator)

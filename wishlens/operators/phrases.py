@@ -18,7 +18,8 @@ def wish_sentences(facts: DataFrame, terms: TermRules) -> DataFrame:
     review = ["review_id", "product_id", "is_focal", "rating"]
     return (
         facts.where("desire_flag")
-        .select(*review, F.posexplode(pieces).alias("sentence_no", "sentence"), F.expr("desire_category AS review_theme"))
+        .select(*review, F.posexplode(pieces).alias("sentence_no", "sentence"), "desire_category")
+        .withColumnRenamed("desire_category", "review_theme")
         .withColumn("sentence_no", F.col("sentence_no") + 1)
         .withColumn("_text", lowered("sentence"))
         .where(signals.desire_flag("_text", terms))

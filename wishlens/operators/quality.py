@@ -132,8 +132,8 @@ def profile_columns(relations: Mapping[str, DataFrame]) -> DataFrame:
     cells: dict[str, list[Column]] = {}
     for number, column in enumerate(columns):
         column["column_no"] = number
-        value = _comparable(column["column_name"], column["data_type"])
-        cells.setdefault(column["relation"], []).append(F.struct(F.lit(number).alias("column_no"), value.alias("value")))
+        value = _comparable(column["column_name"], column["data_type"]).alias("value")
+        cells.setdefault(column["relation"], []).append(F.struct(F.lit(number).alias("column_no"), value))
     scans = (relations[name].select(F.inline(F.array(*own))) for name, own in cells.items())
     counts = (
         functools.reduce(DataFrame.union, scans)

@@ -62,7 +62,8 @@ def read_pieces(spark: SparkSession, location: str, split_bytes: int = SPLIT_BYT
         described = dealt_by_size(spark, pa.Table.from_pylist(splits, _RANGES)).mapInArrow(
             functools.partial(_describe_splits, folder=folder), from_arrow_schema(_SPLITS)
         )
-        aligned = described.groupBy("file_name").applyInArrow(lambda own: _align(own, folder), from_arrow_schema(_PIECES))
+        by_file = described.groupBy("file_name")
+        aligned = by_file.applyInArrow(lambda own: _align(own, folder), from_arrow_schema(_PIECES))
         # Like the splits that Spark plans for any scan, these are one small row per task's worth of text.
         pieces = pa.concat_tables([pieces, aligned.toArrow().cast(_PIECES)])
     schema = "file_name string, start bigint, text binary"
