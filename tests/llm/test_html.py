@@ -58,6 +58,15 @@ def test_entropy_removes_a_template_only_where_the_host_repeats_it(spark):
     assert lone.text.startswith("Welcome to our site\nFree shipping\nTitle 1")
 
 
+def test_a_small_slot_beside_the_main_branch_goes_even_if_it_always_varies(spark):
+    def page(number):
+        title, _, body = story(number)
+        return f"<div><div>Buy {number}</div></div><div><div><h1>{title}</h1></div><div>{body}</div></div>"
+
+    found = by_id(extract_main_text(pages(spark, [(number, "//host/", page(number)) for number in range(5)])))
+    assert [row.text.split("\n") for row in found] == [story(number)[::2] for number in range(5)]
+
+
 def test_importance_comes_from_presentation_and_content(spark):
     markups = [f"<div id=fixed>same</div><div id=shape>{'<p>' * (n % 2)}</div><div id=own>{n}</div>" for n in range(4)]
     trees = site_style_trees(pages(spark, [(n, "//host/", markup) for n, markup in enumerate(markups)]))

@@ -3,12 +3,14 @@
 After Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining": the pages of a host are merged into
 one tree, and a node is important as far as its presentation (the sequence of its children) or its content varies from
 page to page, both measured by entropy. What a template repeats is not important, and is removed from each page.
+So is a side branch, such as a slot of rotating adverts, that holds little of the information under its parent.
 
 The trees are rows of a table, merged by grouping on the nodes' paths, so no task ever holds a host's pages. Entropy
 cannot tell reader comments from an article, or anything from a host's only page, so a node's importance is weighted
 by what the page's markup says about it.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +26,9 @@ from wishlens.scaling.scratch import materialize, release
 
 LEAST_IMPORTANCE = 0.3
 
+# A child with this share of its parent's information, on so many pages, makes its siblings side branches.
+MAIN_SHARE, LEAST_PAGES = 0.75, 3
+
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 _BRANCH = pa.struct({"node": pa.int64(), "parent": pa.int64(), "label": pa.string(), "style": pa.string()})
@@ -49,8 +54,9 @@ def extract_main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTAN
     """
     outlines = _outlines(pages)
     skeletons = materialize(_skeletons(outlines))
-    importances = materialize(_by_layout(skeletons, _merge(skeletons)))
-    release(skeletons)
+    trees = materialize(_merge(skeletons))
+    importances = materialize(_by_layout(skeletons, trees))
+    release(skeletons, trees)
     important = F.filter("blocks", lambda block: block.weight * F.get("importances", block.branch) >= least_importance)
     return (
         join_dimension(outlines.select("page_id", "url", "layout", "blocks"), importances, "layout", "left")
@@ -60,7 +66,11 @@ def extract_main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTAN
 
 
 def site_style_trees(pages: DataFrame) -> DataFrame:
-    """(host, node, parent, label, pages, presentation, content, importance) for every node of every host's tree."""
+    """One row for every (host, node), with its parent, label and pages, and whether it is ever ``titled``.
+
+    ``importance`` combines those of its ``presentation`` and ``content``, each from 0 to 1. ``information`` is its
+    text per page, in characters, as far as that varies.
+    """
     return _merge(materialize(_skeletons(_outlines(pages))))
 
 
@@ -74,13 +84,14 @@ def _outlines(pages: DataFrame) -> DataFrame:
 
 def _skeletons(outlines: DataFrame) -> DataFrame:
     """The distinct pages, with hashes in place of their texts."""
+    branch = "b.node, b.parent, b.label, xxhash64(b.style) AS style, b.style RLIKE '(^| )h1' AS titled"
+    block = "branches[b.branch].node AS node, xxhash64(b.text) AS feature, length(b.text) AS chars, b.weight"
     hashed = outlines.selectExpr(
         "host",
         "layout",
         "xxhash64(filter(blocks, block -> block.weight > 0)) AS digest",
-        "transform(branches, b -> struct(b.node, b.parent, b.label, xxhash64(b.style) AS style)) AS branches",
-        "transform(blocks, b -> struct(branches[b.branch].node AS node, xxhash64(b.text) AS feature,"
-        " length(b.text) AS chars)) AS blocks",
+        f"transform(branches, b -> struct({branch})) AS branches",
+        f"transform(blocks, b -> struct({block})) AS blocks",
     )
     return first_per_group(hashed, ["layout", "digest"], [F.xxhash64("branches", "blocks")])
 
@@ -90,10 +101,14 @@ def _merge(skeletons: DataFrame) -> DataFrame:
     node = ["host", "node", "parent", "label"]
     styles = (
         skeletons.select("host", F.inline("branches"))
-        .groupBy(*node, "style")
+        .groupBy(*node, "style", "titled")
         .count()
         .groupBy(*node)
-        .agg(F.sum("count").alias("pages"), F.expr("ln(sum(count)) - sum(count * ln(count)) / sum(count) AS variety"))
+        .agg(
+            F.sum("count").alias("pages"),
+            F.max("titled").alias("titled"),
+            F.expr("greatest(ln(sum(count)) - sum(count * ln(count)) / sum(count), 0) AS variety"),
+        )
     )
     # A text on n pages is spread over them with an entropy of ln(n). Long texts weigh more.
     once_per_page = "filter(blocks, (block, i) -> NOT block <=> get(blocks, i - 1))"
@@ -101,29 +116,63 @@ def _merge(skeletons: DataFrame) -> DataFrame:
         skeletons.select(F.sort_array("blocks").alias("blocks"))
         .select(F.inline(F.expr(once_per_page)))
         .groupBy("node", "feature", "chars")
-        .count()
+        .agg(F.count("*").alias("count"), F.expr("sum(chars * least(weight, 1)) AS volume"))
         .groupBy("node")
-        .agg(F.expr("sum(chars * count * ln(count)) / sum(chars * count) AS spread"))
+        .agg(F.expr("sum(chars * count * ln(count)) / sum(chars * count) AS spread"), F.sum("volume").alias("volume"))
     )
     hosts = materialize(skeletons.groupBy("host").agg(F.expr("ln(count(*) + 1) AS scale")))
     return (
         styles.join(texts, "node", "left")
         .join(hosts, "host")
-        .selectExpr(*node, "pages", "variety / scale AS presentation", "zeroifnull(1 - spread / scale) AS content")
+        .withColumns({"presentation": F.expr("variety / scale"), "content": F.expr("zeroifnull(1 - spread / scale)")})
         .withColumn("importance", F.expr("1 - (1 - presentation) * (1 - content)"))
+        .withColumn("information", F.expr("zeroifnull(volume) * content / pages"))
+        .select(*node, "pages", "titled", "presentation", "content", "importance", "information")
     )
 
 
 def _by_layout(skeletons: DataFrame, trees: DataFrame) -> DataFrame:
     """(layout, importances): the importance of each branch of a layout, so never more than one page's worth."""
-    layouts = skeletons.select("layout", F.posexplode("branches.node").alias("branch", "node")).distinct()
+
+    @F.arrow_udf("array<double>")
+    def composite(layouts: pa.Array) -> pa.Array:
+        return pa.array((_composite_importances(nodes.as_py()) for nodes in layouts), pa.list_(pa.float64()))
+
+    nodes = F.struct("branch", "node", "parent", "label", "pages", "titled", "importance", "information")
     return (
-        layouts.join(trees.select("node", "importance"), "node")
+        skeletons.select("layout", F.posexplode("branches.node").alias("branch", "node"))
+        .distinct()
+        .join(trees, "node")
         .groupBy("layout")
-        .agg(F.expr("sort_array(collect_list(struct(branch, importance))).importance AS importances"))
+        .agg(composite(F.sort_array(F.collect_list(nodes))).alias("importances"))
     )
 
 
+def _composite_importances(nodes: list[dict]) -> list[float]:
+    """Scale the importance of each side branch, and of all below it, by its share of its parent's information.
+
+    The main branch is followed from the root until it reaches an article, or would leave a page's title behind.
+    """
+    information = {node["node"]: node["information"] for node in nodes}
+    titles = {node["node"]: int(node["titled"] and node["importance"] >= LEAST_IMPORTANCE) for node in nodes}
+    children = defaultdict(list)
+    for node in reversed(nodes[1:]):
+        information[node["parent"]] += information[node["node"]]
+        titles[node["parent"]] += titles[node["node"]]
+        children[node["parent"]].append(node)
+
+    main, shares = nodes[0], {None: 1.0}
+    while children[main["node"]] and not main["label"].startswith("article"):
+        parent = main["node"]
+        main = max(children[parent], key=lambda child: information[child["node"]])
+        dominates = information[main["node"]] > MAIN_SHARE * information[parent] and main["pages"] >= LEAST_PAGES
+        if not dominates or titles[main["node"]] < titles[parent]:
+            break
+        sides = (child["node"] for child in children[parent] if child is not main)
+        shares |= {side: information[side] / information[parent] for side in sides}
+    return [node["importance"] * shares.setdefault(node["node"], shares[node["parent"]]) for node in nodes]
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_slices(batches):
         branches, blocks = [], []
