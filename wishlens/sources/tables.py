@@ -143,7 +143,7 @@ class StoredTable:
     def superseded_paths(self) -> list[str]:
         """The folders and version files that the table no longer uses, to be expired in this order between writes."""
         version = self._current()
-        unused = set(Folder(self.spark, self.path).names("_rows=*")) - {version.base, *version.updates}
+        unused = set(Folder(self.spark, self.path).names("*rows[-=]*")) - {version.base, *version.updates}
         old_versions = [f"{self._versions.location}/{name}" for name in self._versions.names("*.json")[:-1]]
         return [f"{self.path}/{folder}" for folder in sorted(unused)] + old_versions
 
