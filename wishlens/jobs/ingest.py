@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wishlens.operators import pages
-from wishlens.sources.review_csv import conform_reviews, read_reviews_csv, rejected_records
+from wishlens.scaling.parallel import for_each
+from wishlens.sources.review_csv import accepted_reviews, read_reviews_csv, rejected_records
 from wishlens.sources.tables import StoredTable, by_month, write_table
 from wishlens.sources.text_files import read_text_files
 
@@ -20,15 +21,18 @@ def load_review_files(spark: SparkSession, folder: str, target: str, run_id: str
     """Replace the raw review table under ``target`` with a folder of CSV exports, and return its rows.
 
     Records with more fields than their header go to the table ``rejected_records``, with their file and place.
-    If ``run_id`` has already loaded the table, it is left as it is.
+    If ``run_id`` has already written both tables, they are left as they are.
     """
-    table = StoredTable(spark, f"{target}/{RAW_REVIEWS}")
-    if table.written_by(run_id):
-        return table.read()
-    records = read_reviews_csv(spark, folder)
-    write_table(rejected_records(records), f"{target}/{REJECTED_RECORDS}")
-    table.replace(conform_reviews(records.where("NOT is_rejected")), tag=run_id)
-    return table.read()
+    tables = {name: StoredTable(spark, f"{target}/{name}") for name in (RAW_REVIEWS, REJECTED_RECORDS)}
+    if not all(table.written_by(run_id) for table in tables.values()):
+        records = read_reviews_csv(spark, folder)
+
+        def store(name: str) -> None:
+            rows = rejected_records(records) if name == REJECTED_RECORDS else accepted_reviews(records)
+            tables[name].replace(rows, tag=run_id)
+
+        for_each(spark, tables, store)
+    return tables[RAW_REVIEWS].read()
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:

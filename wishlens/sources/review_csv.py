@@ -51,6 +51,11 @@ def read_reviews_csv(spark: SparkSession, path: str, split_bytes: int = SPLIT_BY
     )
 
 
+def accepted_reviews(records: DataFrame) -> DataFrame:
+    """The rows of :func:`read_reviews_csv` that are not rejected, as raw reviews."""
+    return conform_reviews(records.where("NOT is_rejected"))
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The rejected rows of :func:`read_reviews_csv`, with their ``record_number`` in the file, from 1."""
     details = ["header_fields", "record_fields", "record_text"]
