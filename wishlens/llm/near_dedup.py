@@ -1,7 +1,7 @@
 """Group near copies with one-permutation MinHash, banded buckets and star-shaped candidate edges.
 
 1. Documents with the same shingle set become one node, so exact copies cost nothing more.
-2. In each bucket, every node is paired with the least one only. A bucket of n nodes gives n - 1 pairs.
+2. In each bucket, every node is paired with the most central one only. A bucket of n nodes gives n - 1 pairs.
 3. Pairs are confirmed on their full shingle sets, and the links are closed into components.
 4. A star misses two nodes that resemble each other but not its centre. So the nodes of buckets that still span several
    components go through an exact prefix filter, which finds those links without pairing up the bucket.
@@ -26,6 +26,8 @@ from wishlens.scaling.joins import join_in_blocks
 from wishlens.scaling.ranking import first_per_group
 from wishlens.scaling.scratch import materialize, release
 
+_PREFIX_DETAILS = ("node", "component", "size", "reach", "rarer")
+
 
 def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row. The least id names a component and is kept.
@@ -80,10 +82,17 @@ def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFra
 
 
 def _spokes(nodes: DataFrame) -> DataFrame:
-    """(bucket, node, other): each node of a bucket with the bucket's least one."""
+    """(bucket, node, other): each node of a bucket with its hub.
+
+    The hub is the node that has the most company over all its buckets. Among variants of a text that is the one
+    nearest to the original, which resembles more of them than any other does.
+    """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    hubs = entries.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("nodes"))
-    return entries.join(materialize(hubs.where("nodes > 1").drop("nodes")), "bucket").where("node != other")
+    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
+    company = F.sum("count").over(Window.partitionBy("node"))
+    members = materialize(entries.join(shared, "bucket").select("bucket", "node", company.alias("company")))
+    hubs = materialize(members.groupBy("bucket").agg(F.expr("max_by(node, struct(company, node)) AS other")))
+    return members.drop("company").join(hubs, "bucket").where("node != other")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -126,18 +135,23 @@ def _prefixes(unsettled: DataFrame, percent: int) -> DataFrame:
     return (
         entries.join(materialize(crossing.where("crosses")), "shingle")
         .withColumn("remaining", F.row_number().over(commonest_first).cast("bigint"))
+        .withColumn("rarer", F.lead("shingle").over(commonest_first))
         .withColumn("reach", F.expr(f"({100 + percent} * remaining) DIV {percent} - size"))
         .where("reach >= greatest(least_size, remaining)")
-        .selectExpr("shingle", "node", "component", "size", "reach", "component != usual_component AS outsider")
+        .select("shingle", *_PREFIX_DETAILS, F.expr("component != usual_component AS outsider"))
     )
 
 
 def _prefix_pairs(prefixes: DataFrame) -> DataFrame:
-    """(node, other) across components. Only outsiders search, so a large component never meets itself."""
-    others = prefixes.select("shingle", F.struct("node", "component", "size", "reach").alias("other"))
+    """(node, other) across components. Only outsiders search, so a large component never meets itself.
+
+    Two nodes with the same next ``rarer`` shingle have already met there.
+    """
+    others = prefixes.select("shingle", F.struct(*_PREFIX_DETAILS).alias("other"))
     return (
         join_in_blocks(prefixes.where("outsider"), others, ["shingle"])
         .where("component != other.component AND size <= other.reach AND other.size <= reach")
+        .where("(rarer = other.rarer) IS NOT TRUE")
         .selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS other")
     )
 
