@@ -31,6 +31,7 @@ def unmarked_page(number):
     "markup, expected",
     [
         ("plain &lt;b&gt; &amp;amp; &#x1F600;&nbsp; 1 < 2", ["plain <b> &amp; 😀 1 < 2"]),
+        pytest.param("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"], id="endless reference"),
         ("<P>one\n <b>tw</b>o<br>three<p><i>four<li>five<li>six", ["one two", "three", "four", "five", "six"]),
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>x --><p title="a>b">y', ["y"]),
         ("<header>h</header><nav>n</nav><p>text</p><aside>s</aside><form>f</form><footer>f", ["text"]),

@@ -45,6 +45,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|without|tag|category)[-_]\S*")
+# Python refuses to read numbers of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -112,7 +114,7 @@ class _Builder:
     def add_text(self, text: str) -> None:
         inside = self._stack[-1]
         if not inside.muted:
-            self._pieces.append(text := html.unescape(text))
+            self._pieces.append(text := html.unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)))
             if inside.linked:
                 inside.branch.link_chars += len(" ".join(text.split()))
 
