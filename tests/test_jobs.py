@@ -7,11 +7,12 @@ import pytest
 from tests.builders import BRANDS, TERMS, arrival, day, hour, review, snapshots, table, values, write_files
 from tests.comparison import assert_matches_sql, assert_same_rows, plan
 from tests.stops import Stopped, stop_at_write
+from wishlens.cli import main
 from wishlens.jobs import catalog, dashboard, ingest, warehouse, weekly
 from wishlens.jobs.incremental import MonthlySentiment, ProductTable, ReviewTable
 from wishlens.operators.arrivals import in_batches
 from wishlens.plans.dataset import Dataset
-from wishlens.plans.sql import definition
+from wishlens.plans.sql import definition, statements
 from wishlens.sources.tables import StoredTable, read_table
 
 HEADER = "author_id,product_id,product_name,brand_name,submission_time,rating,review_text\n"
@@ -163,3 +164,13 @@ def test_the_page_run_replaces_all_rows_of_a_snapshot_even_after_a_stop(spark, t
         ],
     )
     assert spark.sql("SELECT content_text FROM staged_lines WHERE source_url IS NOT NULL").collect() == [(empty_shelf,)]
+
+
+def test_after_the_page_run_each_table_equals_its_query_over_the_new_archive(spark, odd_dir, tmp_path):
+    main(["refresh-catalog", "--data", odd_dir, "--target", str(tmp_path)])
+    known = statements()
+    saved = known["write_snapshots"].replace("FROM snapshots", "FROM earlier")
+    new_archive = {"earlier": known["snapshots"], "snapshots": saved}
+    queries = {"page_lines": "explode_lines", "listings": "extract_listings", "facets": "facet_counts"}
+    for name, query in queries.items():
+        assert_matches_sql(spark.table(name), definition(query, new_archive), odd_dir)

@@ -84,7 +84,7 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         if not already:
-            spark.conf.set(_FREE_SHUFFLES, "false")
+            spark.conf.unset(_FREE_SHUFFLES)
 
 
 def _own_folder(spark: SparkSession, parent: str) -> str:
