@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wishlens.operators import evidence, marts, pages, staging, star
 from wishlens.rules import MAX_RULES, BrandRules, TermRules
-from wishlens.scaling.scratch import materialize
 from wishlens.scaling.sizes import spread, with_known_size
 from wishlens.sources.inputs import read_input
 from wishlens.sources.tables import read_table
@@ -82,9 +81,9 @@ class Dataset:
         return marts.product_performance(self.focal_facts(), self.products)
 
     def focal_overview(self) -> DataFrame:
-        """The focal facts for queries that read them several times: labelled once, with texts and themes of wishes."""
+        """The focal facts with the texts and themes of wishes, stored for repeated reading unless they are few."""
         facts = self.focal_facts(theme_if="desire_flag").withColumn("review_text", F.col("desire_text"))
-        return materialize(facts.drop("desire_text", "review_title", "complaint_flag"))
+        return with_known_size(facts.drop("desire_text", "review_title", "complaint_flag"))
 
     def evidence(self) -> DataFrame:
         """The focal brand's wishes, with their product names."""
