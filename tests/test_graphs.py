@@ -32,10 +32,12 @@ def solve_page_rank(edges) -> dict:
     return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * steps.T, jumps)))
 
 
-def test_components_follow_a_long_shuffled_chain_and_a_hub(spark):
+@pytest.mark.parametrize("edges_per_shard", [2, 100_000])
+def test_components_follow_a_long_shuffled_chain_and_a_hub(spark, edges_per_shard):
     chain = [f"c{number:03}" for number in random.Random(3).sample(range(60), 60)]
     links = [*zip(chain, chain[1:]), *(("z", f"h{number}") for number in range(30)), ("x", "y"), ("y", "x"), ("x", "x")]
-    result = graphs.connected_components(table(spark, "node string, other string", links))
+    edges = table(spark, "node string, other string", links)
+    result = graphs.connected_components(edges, edges_per_shard=edges_per_shard)
     assert dict(result.collect()) == components({node for link in links for node in link}, links)
 
 

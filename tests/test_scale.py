@@ -16,6 +16,7 @@ from wishlens.plans.dataset import Dataset
 from wishlens.scaling.joins import join_dimension
 from wishlens.scaling.ranking import ascending, rank_by
 from wishlens.scaling.sizes import fits_broadcast
+from wishlens.scaling.skew import hot_keys, join_sharded
 
 
 @pytest.fixture
@@ -100,6 +101,21 @@ def test_the_salted_join_spreads_identical_rows_of_one_key(spark):
     assert sum(per_task) == 32_000 and max(per_task) < 32_000 / 3
 
 
+def test_only_a_hot_key_is_sharded_and_no_task_gets_all_of_it(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    counts = rows.groupBy("key").count()
+    hot = hot_keys(counts, 30_000, shard_rows=100)
+    assert hot.collect() == [(0, 11)]
+
+    joined = join_sharded(rows, counts, "key", hot)
+    assert sorted(joined.collect()) == sorted(rows.join(counts, "key").collect())
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 5_000
+
+
 def test_one_brand_of_long_names_is_matched_in_many_tasks(spark_without_broadcasts):
     def names(key: str) -> DataFrame:
         words = "concat(transform(sequence(1, 11), n -> string(n)), array('u' || id)) AS words"

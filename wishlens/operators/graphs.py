@@ -1,16 +1,15 @@
 """Connected components and PageRank over edge tables.
 
-Neither gathers a node's neighbours in one place, and both store their state in the shared checkpoint folder
-as they go, so that a lost executor costs only the steps since then. Each state is freed once the next is stored.
+A node with more edges than a task's share is split into shards, so no task has to follow them all. Both store their
+state in the shared checkpoint folder as they go, so that a lost executor costs only the steps since then. Each state
+is freed once the next is stored.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wishlens.scaling.scratch import materialize, materialize_with_totals, release
-
-# A node with more outgoing edges than this is split, so that no task has to follow them all.
-EDGES_PER_SHARD = 100_000
+from wishlens.scaling.skew import SHARD_ROWS, deal_to_shards, hot_keys, join_sharded, with_shard_count
 
 # PageRank steps between two stored states.
 STEPS_PER_PASS = 8
@@ -20,7 +19,7 @@ STEPS_PER_PASS = 8
 _JUMP_DELAY = 0.4
 
 
-def connected_components(edges: DataFrame, max_passes: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_passes: int = 100, edges_per_shard: int = SHARD_ROWS) -> DataFrame:
     """(node, component) for every node of the (node, other) edges; a component is named by its least node.
 
     Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
@@ -36,13 +35,12 @@ def connected_components(edges: DataFrame, max_passes: int = 100) -> DataFrame:
         hubs, totals = materialize_with_totals(
             both_ways.groupBy("node").agg(F.expr("least(node, min(other)) AS hub"), F.count("*").alias("degree")),
             unsettled=F.expr("count_if(hub < node AND degree > 1)"),
+            ends=F.sum("degree"),
         )
         if not totals["unsettled"]:
             return hubs.selectExpr("node", "hub AS component")
         superseded = (links, hubs)
-        large_star = links.join(hubs.selectExpr("node AS other", "hub"), "other").selectExpr("node", "hub AS other")
-        least = large_star.groupBy("node").agg(F.min("other").alias("hub"))
-        links = large_star.join(least, "node").selectExpr("IF(other = hub, node, other) AS node", "hub AS other")
+        links = _stars(links, hubs, hot_keys(hubs.select("node", "degree"), totals["ends"], edges_per_shard))
     raise RuntimeError(f"Connected components did not settle in {max_passes} passes")
 
 
@@ -51,7 +49,7 @@ def page_rank(
     damping: float = 0.85,
     tolerance: float = 1e-9,
     max_passes: int = 100,
-    edges_per_shard: int = EDGES_PER_SHARD,
+    edges_per_shard: int = SHARD_ROWS,
 ) -> DataFrame:
     """(node, score) for every node of the (origin, target, weight) edges. The scores add up to 1.
 
@@ -59,7 +57,7 @@ def page_rank(
     null one, which makes a step a plain join and sum with no total to fetch in between. The walk ends when a
     pass moves the scores by less than ``tolerance`` in all.
     """
-    moves = materialize(_sharded(_transitions(edges, damping), edges_per_shard))
+    moves = materialize(_transitions(edges, damping, edges_per_shard))
     scores = moves.where("origin IS NULL").selectExpr("target AS node", "target_shards AS shards", "chance AS score")
     for _ in range(max_passes):
         stored = scores
@@ -80,30 +78,37 @@ def page_rank(
     raise RuntimeError(f"PageRank did not converge in {max_passes * STEPS_PER_PASS} steps")
 
 
-def _transitions(edges: DataFrame, damping: float) -> DataFrame:
-    """(origin, target, chance) for the edges and for the ways to and from the jump node."""
+def _stars(links: DataFrame, hubs: DataFrame, hot: DataFrame) -> DataFrame:
+    """The links after a large-star and a small-star step."""
+    large_star = join_sharded(links, hubs.selectExpr("node AS other", "hub"), "other", hot)
+    least = large_star.groupBy("node").agg(F.min("hub").alias("least_hub"))
+    small_star = join_sharded(large_star, least, "node", hot)
+    return small_star.selectExpr("IF(hub = least_hub, node, hub) AS node", "least_hub AS other")
+
+
+def _transitions(edges: DataFrame, damping: float, edges_per_shard: int) -> DataFrame:
+    """The edges and the ways to and from the jump node, each with its chance.
+
+    Each move lies in one shard of its origin, and knows into how many its target's moves are dealt.
+    """
     nodes, totals = materialize_with_totals(
         edges.selectExpr("stack(2, origin, weight, target, NULL) AS (origin, weight)")
         .groupBy("origin")
-        .agg(F.sum("weight").alias("outflow")),
+        .agg(F.sum("weight").alias("outflow"), F.count("weight").alias("degree")),
         count=F.count("*"),
+        edges=F.zeroifnull(F.sum("degree")),
     )
-    follow = edges.join(nodes, "origin").select("origin", "target", F.expr("weight / outflow") * damping)
+    jump = edges.sparkSession.range(0, 1, 1, 1).select(F.lit(None).alias("node"))
+    degrees = nodes.select("origin", "degree").union(jump.select("node", F.lit(totals["count"])))
+    hot = hot_keys(degrees, totals["edges"] + totals["count"], edges_per_shard)
+
+    follow = join_sharded(edges, nodes, "origin", hot).select("origin", "target", F.expr("weight / outflow") * damping)
     leave = nodes.select("origin", F.lit(None), F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping))
     land = nodes.select(F.lit(None), "origin", F.lit((1 - _JUMP_DELAY) / max(totals["count"], 1)))
-    wait = edges.sparkSession.range(0, 1, 1, 1).select(F.lit(None), F.lit(None), F.lit(_JUMP_DELAY))
-    return follow.union(leave).union(land).union(wait).toDF("origin", "target", "chance")
-
-
-def _sharded(moves: DataFrame, edges_per_shard: int) -> DataFrame:
-    """Deal each origin's moves into shards, and tell every move into how many its target's are dealt."""
-    shards = moves.groupBy(F.col("origin").alias("node")).agg(F.ceil(F.count("*") / edges_per_shard).alias("shards"))
-    return (
-        moves.join(shards, F.expr("origin <=> node"))
-        .selectExpr("origin", "pmod(xxhash64(target), shards) AS origin_shard", "target", "chance")
-        .join(shards, F.expr("target <=> node"))
-        .selectExpr("origin", "origin_shard", "target", "shards AS target_shards", "chance")
-    )
+    wait = jump.select("node", "node", F.lit(_JUMP_DELAY))
+    moves = follow.union(leave).union(land).union(wait).toDF("origin", "target", "chance")
+    dealt = deal_to_shards(moves, "origin", hot).selectExpr("origin", "shard AS origin_shard", "target", "chance")
+    return with_shard_count(dealt, "target", hot, "target_shards")
 
 
 def _step(scores: DataFrame, moves: DataFrame) -> DataFrame:
