@@ -12,6 +12,7 @@ import pytest
 from tests.builders import TERMS, day, review, star_schema, table, values
 from tests.comparison import defined_rows, plan
 from wishlens.learning import classifiers, clusters, forecast, suggestions, topics
+from wishlens.learning.ratings import adjusted_product_ratings
 from wishlens.plans import learning
 from wishlens.plans.dataset import Dataset
 from wishlens.scaling import sizes
@@ -35,6 +36,22 @@ def test_adjusted_ratings_solve_the_ridge_regression(spark, data_dir):
     assert result.adjusted_rating.to_numpy() == pytest.approx(expected, abs=1e-7)
 
 
+def test_a_shared_account_is_solved_exactly_across_its_shards(spark):
+    shared = [("shared", f"p{number}", 1 + number % 3) for number in range(30)]
+    others = [(f"a{number // 2}", f"p{number * 7 % 32}", 1 + number % 5) for number in range(41)]
+    rows = [*shared, *others, ("loner", "unlinked", 5)]
+    rated = pd.DataFrame(rows, columns=["author_id", "product_id", "rating"])
+    design, mean = pd.get_dummies(rated[["product_id", "author_id"]], dtype=float), rated.rating.mean()
+    normal = design.T.to_numpy() @ design.to_numpy() + 5 * np.eye(design.shape[1])
+    offsets = pd.Series(np.linalg.solve(normal, design.T @ (rated.rating - mean)), design.columns)
+
+    given = table(spark, "author_id string, product_id string, rating int", rows)
+    result = adjusted_product_ratings(given, pairs_per_shard=4).select("product_id", "adjusted_rating")
+
+    expected = {product: mean + offsets[f"product_id_{product}"] for product in rated.product_id}
+    assert dict(result.collect()) == pytest.approx(expected, abs=1e-7)
+
+
 def test_rating_drivers_solve_the_ridge_regression(spark, data_dir):
     rated = defined_rows("fct_reviews", data_dir).query("1 <= rating <= 5")
     matches = defined_rows("term_matches", data_dir).query("rule_set == 'theme'")

@@ -1,16 +1,19 @@
 """What a star rating is made of: the product, the reviewer, and the themes that the review mentions."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wishlens.functions.expressions import literal_table
 from wishlens.functions.terms import lowered, matching_labels
 from wishlens.rules import TermRules
 from wishlens.scaling.joins import join_dimension
-from wishlens.scaling.scratch import materialize, materialize_with_totals, release
+from wishlens.scaling.scratch import cached, materialize, materialize_with_totals, release
+from wishlens.scaling.sizes import shuffle_partitions
+from wishlens.scaling.skew import SHARD_ROWS, deal_to_shards, hot_keys, join_sharded
 
 _VALID_RATING = "rating BETWEEN 1 AND 5"
+_AUTHOR_SHARD = ("author_id", "shard")
 
 
 def theme_rating_drivers(reviews: DataFrame, terms: TermRules, penalty: float = 1.0) -> DataFrame:
@@ -48,37 +51,53 @@ def theme_rating_drivers(reviews: DataFrame, terms: TermRules, penalty: float =
 
 
 def adjusted_product_ratings(
-    ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-8, max_steps: int = 500
+    ratings: DataFrame,
+    penalty: float = 5.0,
+    tolerance: float = 1e-8,
+    max_steps: int = 500,
+    pairs_per_shard: int = SHARD_ROWS,
 ) -> DataFrame:
     """Each product's rating with the leniency of its reviewers taken out and thin evidence damped.
 
     Fits rating = mean + author offset + product offset by ridge regression. For given product offsets the best
     author offsets are plain damped means, so the authors are eliminated, which leaves one linear equation per
     product. Those are solved by conjugate gradients, with every vector a table.
+
+    Only authors of several products tie the equations together. Their pairs are laid out by author once, with a
+    shared account in several shards, and stay in place for as long as a vector is small enough to broadcast.
     """
     pairs, totals = materialize_with_totals(
         ratings.where(f"author_id IS NOT NULL AND product_id IS NOT NULL AND {_VALID_RATING}")
         .groupBy("author_id", "product_id")
         .agg(F.count("*").alias("reviews"), F.sum("rating").alias("stars")),
         mean=F.expr("zeroifnull(sum(stars) / sum(reviews))"),
+        count=F.count("*"),
     )
     mean = F.lit(totals["mean"])
     surplus = F.col("stars") - F.col("reviews") * mean
     damped_count = F.sum("reviews") + penalty
-    authors = pairs.groupBy("author_id").agg(
-        damped_count.alias("author_weight"), F.sum(surplus).alias("author_surplus")
+    authors = materialize(
+        pairs.groupBy("author_id").agg(
+            F.count("*").alias("products"), damped_count.alias("author_weight"), F.sum(surplus).alias("author_surplus")
+        )
     )
-    pairs = materialize(pairs.join(authors, "author_id").withColumn("pull", F.expr("reviews / author_weight")))
+    hot = hot_keys(authors.select("author_id", "products"), totals["count"], pairs_per_shard)
+    pull = F.expr("reviews / author_weight")
+    weighted = materialize(join_sharded(pairs, authors, "author_id", hot).withColumn("pull", pull))
     products = materialize(
-        pairs.groupBy("product_id").agg(
+        weighted.groupBy("product_id").agg(
             F.sum("reviews").alias("rated_count"),
             F.expr("sum(stars) / sum(reviews) AS mean_rating"),
-            damped_count.alias("weight"),
             (damped_count - F.expr("sum(reviews * pull)")).alias("diagonal"),
             F.sum(surplus - F.expr("pull * author_surplus")).alias("residual"),
         )
     )
-    solved = _solve_offsets(products, pairs, tolerance, max_steps)
+    ties = weighted.where("products > 1").select("author_id", "product_id", "reviews", "pull")
+    tasks = min(shuffle_partitions(ratings.sparkSession), totals["count"] // pairs_per_shard + 1)
+    by_author = deal_to_shards(ties, "author_id", hot).repartition(tasks, *_AUTHOR_SHARD)
+    with cached(by_author.sortWithinPartitions(*_AUTHOR_SHARD)) as laid_out:
+        solved = _solve_offsets(products, laid_out, tolerance, max_steps)
+    release(pairs, authors, weighted, products)
     return solved.select("product_id", "rated_count", "mean_rating", (mean + F.col("offset")).alias("adjusted_rating"))
 
 
@@ -119,12 +138,19 @@ def _solve_offsets(products: DataFrame, pairs: DataFrame, tolerance: float, max_
 
 
 def _with_effect(state: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add ``effect``: what ``correction`` does to each product's equation once the authors have adapted."""
-    absorbed = (
-        join_dimension(pairs, state.select("product_id", "correction"), "product_id")
-        .groupBy("author_id")
-        .agg(F.expr("sum(reviews * correction) AS absorbed"))
+    """Add ``effect``: what ``correction`` does to each product's equation once the authors have adapted.
+
+    Authors in several shards are fewer than the shuffle partitions, so their sums can be broadcast.
+    """
+    moves = join_dimension(pairs, state.select("product_id", "correction"), "product_id")
+    own = F.expr("reviews * correction")
+    across_shards = moves.where("shards > 1").groupBy("author_id").agg(F.sum(own).alias("across_shards"))
+    absorbed = F.coalesce("across_shards", F.sum(own).over(Window.partitionBy(*_AUTHOR_SHARD)))
+    feedback = (
+        moves.join(F.broadcast(across_shards), "author_id", "left")
+        .withColumn("from_others", absorbed - own)
+        .groupBy("product_id")
+        .agg(F.expr("sum(pull * from_others) AS feedback"))
     )
-    feedback = pairs.join(absorbed, "author_id").groupBy("product_id").agg(F.expr("sum(pull * absorbed) AS feedback"))
-    effect = F.expr("weight * correction - feedback")
-    return state.join(feedback, "product_id").withColumn("effect", effect).drop("feedback")
+    effect = F.expr("diagonal * correction - zeroifnull(feedback)")
+    return state.join(feedback, "product_id", "left").withColumn("effect", effect).drop("feedback")
