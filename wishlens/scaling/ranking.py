@@ -37,7 +37,9 @@ def position(*order: ColumnOrName) -> Column:
     return F.row_number().over(Window.orderBy(*order))
 
 
-def rank_by(rows: DataFrame, order: Sequence[Column], rank: str, within: Sequence[str] = ()) -> DataFrame:
+def rank_by(
+    rows: DataFrame, order: Sequence[Column], rank: str, within: Sequence[str] = (), rank_type: str = "int"
+) -> DataFrame:
     """Number any amount of rows 1, 2, ... in ``order``, overall or within groups.
 
     The rows are cut into ranges that are numbered in parallel, and each range is then shifted by the sizes
@@ -50,5 +52,5 @@ def rank_by(rows: DataFrame, order: Sequence[Column], rank: str, within: Sequenc
         ranged.groupBy(*keys).count().select(*keys, F.zeroifnull(F.sum("count").over(earlier)).alias("_offset"))
     )
     numbered = ranged.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    shifted = join_null_safe(numbered, offsets, keys).withColumn(rank, F.expr(f"int(`{rank}` + _offset)"))
+    shifted = join_null_safe(numbered, offsets, keys).withColumn(rank, F.expr(f"`{rank}` + _offset").cast(rank_type))
     return shifted.drop("_range", "_offset")
