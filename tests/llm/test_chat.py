@@ -55,8 +55,27 @@ def test_nulls_repeats_ties_and_long_turns(spark):
         (4, 0, "user", long_text),
         (None, 0, "user", "nobody's"),
     ]
-    first, last, tied, long = sorted(format_chats(turns(spark, rows)).collect())
-    assert first.text == "<|im_start|>unknown\nhi<|im_end|>\n<|im_start|>user\n<|im_end|>\n"
-    assert (last.conv_id, last.n_turns, last.text) == (1, 3, "<|im_start|>assistant\nlast<|im_end|>\n")
+    gappy, tied, long = sorted(format_chats(turns(spark, rows)).collect())
+    assert (gappy.conv_id, gappy.part, gappy.n_turns) == (1, 0, 3)
+    assert gappy.text == (
+        "<|im_start|>unknown\nhi<|im_end|>\n<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\nlast<|im_end|>\n"
+    )
     assert (tied.conv_id, tied.n_turns, tied.n_copies) == (2, 2, 2)
     assert long_text in long.text
+
+
+def test_parts_count_messages_however_the_turns_are_numbered(spark_without_broadcasts):
+    texts = [f"m{place}" for place in range(250)]
+    unnumbered = [(1, None, "user", text) for text in texts]
+    stamped = [(2, 10**9 * place, "assistant", text) for place, text in enumerate(texts)]
+    snapshot = [(3, place, "assistant", text) for place, text in enumerate(texts[:200])]
+    resent = [(4, 0, "user", "one"), (4, 0, "user", "two")] * 150 + [(5, 7, "user", "two"), (5, 7, "user", "one")]
+    log = turns(spark_without_broadcasts, unnumbered + stamped + snapshot + resent)
+
+    rows = sorted(format_chats(log, PLAIN, turns_per_part=100).collect())
+
+    sizes = [(row.conv_id, row.part, row.text.count(";"), row.n_turns, row.n_copies) for row in rows]
+    in_three = [(conv_id, part, size, 250, 1) for conv_id in (1, 2) for part, size in enumerate((100, 100, 50))]
+    assert sizes == [*in_three, (4, 0, 2, 2, 2)]
+    assert sorted("".join(row.text for row in rows[:3]).split(";")[:-1]) == sorted(f"[user]{text}" for text in texts)
+    assert "".join(row.text for row in rows[3:6]) == "".join(f"[assistant]{text};" for text in texts)

@@ -4,23 +4,27 @@ Chat services log a conversation again after every exchange, so a log is full of
 a longer one. A rolling hash over the turns names every such beginning, and an anti-join keeps the conversations
 whose full hash is nobody's beginning. Only hashes take part in that; the text is shuffled once, to be rendered.
 
-All work is done in parts of a fixed number of turns, so no task holds the whole of a very long conversation.
+A very long conversation is ranked in ranges and cut into parts of a fixed number of messages, so no task holds the
+whole of it, however its turns are numbered.
 """
 
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wishlens.llm.corpus import text_or_empty
-from wishlens.scaling.scratch import materialize
+from wishlens.scaling.joins import join_dimension
+from wishlens.scaling.ranking import ascending, first_per_group, rank_by
+from wishlens.scaling.scratch import materialize, release
 
 TURNS_PER_PART = 1024
 
 _LAST_TURN = 2**63 - 1
 _PART = ["conv_id", "part"]
+_MESSAGE = ["conv_id", "turn", "digest"]
 _HASH = ["high", "low"]
+_PREFIX = ["n_turns", *_HASH]
 
 
 @dataclass(frozen=True)
@@ -39,75 +43,95 @@ def format_chats(
 ) -> DataFrame:
     """Render the maximal conversations of (conv_id, turn, role, text) rows.
 
-    Returns (conv_id, part, n_turns, n_copies, text, trained_spans), with one row for each ``turns_per_part`` turn
-    numbers: the texts in order of ``part`` are the whole conversation. ``n_turns`` counts all its messages, and
-    ``n_copies`` the identical conversations, of which the least id stays. ``trained_spans`` are the (start, stop)
-    code points of the trained role's texts with their closing marks, from 0 with the stop excluded.
+    Returns (conv_id, part, n_turns, n_copies, text, trained_spans), with one row for each ``turns_per_part``
+    messages: the texts in order of ``part``, from 0, are the whole conversation. ``n_turns`` counts all its
+    messages, and ``n_copies`` the identical conversations, of which the least id stays. ``trained_spans`` are the
+    (start, stop) code points of the trained role's texts with their closing marks, from 0 with the stop excluded.
 
     Turn numbers only give the order, and a null one comes last. Repeated rows count once. Different messages with
     one number all stay, in order of their digests. A null text is empty, a null role is the template's unknown
     one, and rows without a ``conv_id`` belong to no conversation. No text is cut, other columns are ignored, and
     no rows give no rows.
     """
-    messages = (
-        turns.where("conv_id IS NOT NULL")
-        .select(
-            "conv_id",
-            F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"),
-            F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
-            text_or_empty(),
-        )
-        .withColumn("part", F.expr(f"(turn - pmod(turn, {turns_per_part})) DIV {turns_per_part}"))
-        .withColumn("digest", F.expr("unhex(sha2(concat(length(role), ':', role, text), 256))"))
+    messages = turns.where("conv_id IS NOT NULL").select(
+        "conv_id",
+        F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"),
+        F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
+        text_or_empty(),
     )
-    steps = materialize(_hash_steps(messages))
-    kept_parts = steps.select(*_PART).distinct().join(_maximal(steps), "conv_id")
-    in_order = F.expr("sort_array(collect_set(struct(turn, digest, role, text))) AS messages")
-    return _rendered(messages.groupBy(*_PART).agg(in_order).join(kept_parts, _PART), template)
-
-
-def _hash_steps(messages: DataFrame) -> DataFrame:
-    """For each message, the ``n_turns`` before it and the 128 bits by which it changes the rolling hash."""
-    distinct = messages.select(*_PART, "turn", "digest").distinct()
-    numbered = _running(distinct, {"n_turns": F.lit(1)}, F.sum, lambda left, right: left + right)
-    return numbered.withColumns(
-        {
-            "high": F.expr("xxhash64(n_turns, substring(digest, 1, 16))"),
-            "low": F.expr("xxhash64(n_turns, substring(digest, 17, 16))"),
-        }
+    digests, texts = _in_parts(messages.withColumn("digest", _digest(F.col("role"), F.col("text"))), turns_per_part)
+    hashes = materialize(_hashes_within_parts(digests, turns_per_part))
+    kept = materialize(_maximal_parts(hashes))
+    release(hashes)
+    gathered = F.expr("collect_set(struct(turn, role, text))")
+    in_order = F.sort_array(F.transform(gathered, _with_digest)).alias("messages")
+    return _rendered(texts.join(kept, _PART).groupBy(*kept.columns).agg(in_order), template)
+
+
+def _digest(role: Column, text: Column) -> Column:
+    """128 bits of a message's SHA-256. They cost less to compute again than to shuffle beside the text."""
+    return F.substring(F.unhex(F.sha2(F.concat(F.length(role), F.lit(":"), role, text), 256)), 1, 16).alias("digest")
+
+
+def _with_digest(message: Column) -> Column:
+    turn, role, text = (message[name].alias(name) for name in ("turn", "role", "text"))
+    return F.struct(turn, _digest(message.role, message.text), role, text)
+
+
+def _in_parts(messages: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The messages with their ``part``, once as digests alone and once with their texts. No part has more rows."""
+    long_ids = materialize(messages.groupBy("conv_id").count().where(F.col("count") > turns_per_part).drop("count"))
+    short = messages.withColumn("part", F.lit(0).cast("bigint"))
+    if long_ids.isEmpty():
+        return short.drop("role", "text"), short
+
+    short = join_dimension(short, long_ids, "conv_id", "left_anti")
+    long = join_dimension(messages, long_ids, "conv_id", "left_semi")
+    ranked = rank_by(long.select(_MESSAGE).distinct(), ascending("turn", "digest"), "place", ["conv_id"], "bigint")
+    parts = materialize(ranked.selectExpr(*_MESSAGE, f"(place - 1) DIV {turns_per_part} AS part"))
+    texts = first_per_group(long, _MESSAGE, ascending("role")).join(parts, _MESSAGE)
+    return short.drop("role", "text").unionByName(parts), short.unionByName(texts)
+
+
+def _hashes_within_parts(digests: DataFrame, turns_per_part: int) -> DataFrame:
+    """For each message, the ``n_turns`` up to it and the rolling hash of those that lie in its part."""
+    in_order = Window.partitionBy(*_PART).orderBy("turn", "digest")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    halves = (
+        F.bit_xor(F.xxhash64("n_turns", F.substring("digest", start, 8))).over(so_far).alias(half)
+        for half, start in zip(_HASH, (1, 9))
+    )
+    return (
+        digests.repartition(*_PART)
+        .distinct()
+        .withColumn("n_turns", F.col("part") * turns_per_part + F.row_number().over(in_order))
+        .select(*_PART, "n_turns", *halves, F.lead("turn").over(in_order).isNull().alias("ends_part"))
     )
 
 
-def _maximal(steps: DataFrame) -> DataFrame:
-    """(conv_id, n_turns, n_copies). Both sides of the anti-join hold each hash once, however common it is."""
-    beginnings = _running(steps, {half: F.col(half) for half in _HASH}, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
-    return (
-        steps.groupBy("conv_id")
-        .agg(F.count("*").alias("n_turns"), *(F.bit_xor(half).alias(half) for half in _HASH))
-        .groupBy("n_turns", *_HASH)
+def _maximal_parts(hashes: DataFrame) -> DataFrame:
+    """(conv_id, part, n_turns, n_copies). Both sides of the anti-join hold each hash once, however common it is."""
+    prefixes = _across_parts(hashes)
+    maximal = (
+        prefixes.where("is_whole")
+        .groupBy(_PREFIX)
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        .join(beginnings.select("n_turns", *_HASH).distinct(), ["n_turns", *_HASH], "left_anti")
-        .drop(*_HASH)
+        .join(prefixes.where("NOT is_whole").select(_PREFIX).distinct(), _PREFIX, "left_anti")
     )
+    return hashes.where("ends_part").select(_PART).join(maximal.drop(*_HASH), "conv_id")
 
 
-def _running(
-    messages: DataFrame,
-    values: Mapping[str, Column],
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Aggregate each value over the conversation's earlier messages: those in the same part, and earlier parts."""
-    before = (Window.unboundedPreceding, -1)
-    earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(*before)
-    earlier_in_part = Window.partitionBy(*_PART).orderBy("turn", "digest").rowsBetween(*before)
-    totals = messages.groupBy(*_PART).agg(*(aggregate(value).alias(name) for name, value in values.items()))
-    carried = F.struct(*(F.zeroifnull(aggregate(F.col(name)).over(earlier_parts)).alias(name) for name in values))
-    running = {
-        name: combine(F.col("carried")[name], F.zeroifnull(aggregate(value).over(earlier_in_part)))
-        for name, value in values.items()
-    }
-    return messages.join(totals.select(*_PART, carried.alias("carried")), _PART).withColumns(running).drop("carried")
+def _across_parts(hashes: DataFrame) -> DataFrame:
+    """Roll the hashes on from part to part, and mark in ``is_whole`` the one that covers a whole conversation."""
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(F.bit_xor(half).over(earlier).alias(half) for half in _HASH)).alias("carried")
+    borders = hashes.where("ends_part").select(*_PART, carried, F.lead("part").over(in_order).alias("next_part"))
+    return (
+        hashes.join(materialize(borders.where("part > 0 OR next_part IS NOT NULL")), _PART, "left")
+        .withColumns({half: F.expr(f"{half} ^ zeroifnull(carried.{half})") for half in _HASH})
+        .withColumn("is_whole", F.expr("ends_part AND next_part IS NULL"))
+    )
 
 
 def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
