@@ -25,19 +25,27 @@ def hot_keys(counts: DataFrame, total: int, shard_rows: int = SHARD_ROWS) -> Dat
     return F.broadcast(hot.selectExpr("_hot_key", f"int(ceil(_rows / {share})) AS _hot_shards"))
 
 
+def find_hot_keys(stored: DataFrame, key: str, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """:func:`hot_keys` of a stored table whose keys have not been counted yet."""
+    return hot_keys(stored.groupBy(key).count(), stored.count(), shard_rows)
+
+
 def with_shard_count(rows: DataFrame, key: str, hot: DataFrame, name: str = "shards") -> DataFrame:
     """Add the number of shards of each row's key, which is 1 unless the key is hot."""
     joined = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
     return joined.withColumn(name, F.coalesce("_hot_shards", F.lit(1))).drop("_hot_key", "_hot_shards")
 
 
-def deal_to_shards(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Add ``shards`` and each row's own ``shard``. The rows must be distinct, as they are dealt by their hash."""
-    shard = F.pmod(F.xxhash64(*rows.columns), F.col("shards")).cast("int")
-    return with_shard_count(rows, key, hot).withColumn("shard", shard)
+def deal_to_shards(rows: DataFrame, key: str, hot: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """Add ``shards`` and each row's own ``shard``, by a hash of the whole row or of the column ``spread_by``."""
+    origin = F.xxhash64(spread_by) if spread_by else F.xxhash64(*rows.columns)
+    return with_shard_count(rows, key, hot).withColumn("shard", F.pmod(origin, F.col("shards")).cast("int"))
 
 
-def join_sharded(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """An inner join of distinct rows to one lookup row per key, in which a hot key is spread over many tasks."""
+def join_sharded(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
+    """Join many rows to one lookup row each, spreading a hot key over tasks. ``how`` is inner or a left join."""
     copies = with_shard_count(lookup, key, hot).withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-    return deal_to_shards(rows, key, hot).join(copies.drop("shards"), [key, "shard"]).drop("shard", "shards")
+    dealt = deal_to_shards(rows, key, hot, spread_by)
+    return dealt.join(copies.drop("shards"), [key, "shard"], how).drop("shard", "shards")
