@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_ids
+from wishlens.llm import substring_dedup
 from wishlens.llm.substring_dedup import remove_repeated_passages
 
 
@@ -16,6 +17,15 @@ def brute_force(texts, width):
         yield len(words), sorted(gone), [word for at, word in enumerate(words) if at not in gone]
 
 
+@pytest.fixture(params=["few buckets", "many buckets", "buckets split in the tasks"])
+def layout(request, monkeypatch):
+    if request.param != "few buckets":
+        monkeypatch.setattr(substring_dedup, "TEXT_BYTES_PER_BUCKET", 10_000)
+    if request.param == "buckets split in the tasks":
+        monkeypatch.setattr(substring_dedup, "MOST_DIRECT_BUCKETS", 8)
+
+
+@pytest.mark.usefixtures("layout")
 @pytest.mark.parametrize("width", [8, 35])
 def test_removed_words_equal_brute_force(spark, width):
     chance = random.Random(width)

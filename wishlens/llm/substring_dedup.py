@@ -1,20 +1,24 @@
 """Remove passages that occur more than once in a corpus.
 
 Every window of a fixed number of words gets two Rabin-Karp hashes. One deals it to a bucket, and the other is counted
-there. The buckets grow in number with the corpus and not in size, so a task's memory and the chance of taking a
-window for a repeat (about 1e-13) are the same at any scale. The repeated windows are dealt again by document, and
-merge into maximal intervals.
+there. The buckets grow in number with the corpus and not in size, so a task's memory is the same at any scale. The
+repeated windows are dealt again by document, and merge into maximal intervals.
 
-Windows travel as arrays, one row per batch and bucket. A batch sends at most two occurrences of a window to its
-bucket, so a passage in a third of all documents makes no bucket hot.
+Windows travel as arrays, one row per batch and bucket. Where there are so many buckets that those rows would be nearly
+empty, there is one row per batch and task instead, and each task deals what it receives into buckets of its own. The
+chance of taking a window for a repeat is 1e-13, or in that case 1e-11 for each GB of text per task.
+
+A batch sends at most two occurrences of a window to its bucket, so a passage in a third of all documents makes no
+bucket hot.
 """
 
 import functools
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wishlens.llm import arrays
@@ -26,6 +30,9 @@ WINDOW_WORDS = 35
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
 TEXT_BYTES_PER_BATCH = 8 * 2**20
 
+# Up to this many buckets, a batch has over a hundred windows for each.
+MOST_DIRECT_BUCKETS = 8192
+
 # Odd bases of the two rolling hashes.
 _COUNTED_BASE, _ROUTING_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
@@ -35,6 +42,9 @@ _KNOWN_REPEAT = 0
 _WINDOWS = "bucket int, keys array<bigint>, starts array<int>"
 _SPANS = "spans array<struct<start: int, stop: int>>"
 
+_Route = Callable[[dict[str, np.ndarray]], np.ndarray]
+_Work = Callable[[pa.Table], pa.Table]
+
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, n_words, n_removed, spans, text) for every row, with the repeated passages cut out of the text.
@@ -58,15 +68,50 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """(key, spans) for the documents that have a repeated window."""
     tasks = shuffle_partitions(texts.sparkSession)
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    buckets = tasks * (text_bytes // (tasks * TEXT_BYTES_PER_BUCKET) + 1)
-
-    def by_bucket(windows: DataFrame) -> GroupedData:
-        return windows.repartitionById(tasks, "bucket").groupBy("bucket")
+    per_task = text_bytes // (tasks * TEXT_BYTES_PER_BUCKET) + 1
+    buckets, splits = (tasks * per_task, 1) if tasks * per_task <= MOST_DIRECT_BUCKETS else (tasks, per_task)
 
     deal = functools.partial(_deal_windows, window=window, buckets=buckets)
     hashed = texts.mapInArrow(deal, f"{_WINDOWS}, hashes array<bigint>")
-    repeated = by_bucket(hashed).applyInArrow(lambda bucket: _count(bucket, buckets), _WINDOWS)
-    return by_bucket(repeated).applyInArrow(lambda bucket: _merge(bucket, window), f"key bigint, {_SPANS}")
+    repeated = _per_bucket(hashed, splits, _route_by_hash, lambda bucket: _count(bucket, buckets), _WINDOWS)
+    return _per_bucket(repeated, splits, _route_by_key, lambda bucket: _merge(bucket, window), f"key bigint, {_SPANS}")
+
+
+def _per_bucket(windows: DataFrame, splits: int, route: _Route, work: _Work, schema: str) -> DataFrame:
+    """Shuffle the windows and apply ``work`` to each bucket, or to each of the ``splits`` that ``route`` cuts it into.
+
+    A task that splits holds one bucket. Its pieces are brought together by a sort, which spills as needed.
+    """
+    arrived = windows.repartitionById(shuffle_partitions(windows.sparkSession), "bucket")
+    if splits == 1:
+        return arrived.groupBy("bucket").applyInArrow(work, schema)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {name: arrays.flat(batch[name]) for name in batch.schema.names if name != "bucket"}
+            yield _packed(route(columns), splits, **columns)
+
+    def work_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (
+            batch[start:stop]
+            for batch in batches
+            for start, stop in itertools.pairwise(arrays.runs(batch["bucket"].to_numpy())[1])
+        )
+        for _, own in itertools.groupby(pieces, lambda piece: piece["bucket"][0].as_py()):
+            yield from work(pa.Table.from_batches(own)).to_batches()
+
+    return arrived.mapInArrow(split, windows.schema).sortWithinPartitions("bucket").mapInArrow(work_off, schema)
+
+
+def _route_by_hash(windows: dict[str, np.ndarray]) -> np.ndarray:
+    """Equal windows stay together. Known repeats need no company, and go by their place."""
+    places = arrays.mix(windows["keys"].view(np.uint64)).view(np.int64) + windows["starts"]
+    return arrays.mix(np.where(windows["hashes"] == _KNOWN_REPEAT, places, windows["hashes"]).view(np.uint64))
+
+
+def _route_by_key(windows: dict[str, np.ndarray]) -> np.ndarray:
+    """A document's windows stay together. Keys are mixed once more than on the way to the task."""
+    return arrays.mix(arrays.mix(windows["keys"].view(np.uint64)))
 
 
 def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
