@@ -73,3 +73,11 @@ def test_densified_signatures_estimate_the_similarity(size):
     assert np.mean(signatures[::2] == signatures[1::2]) == pytest.approx(0.75, abs=0.02)
     assert not np.any(signatures[:-2] == signatures[2:])
     assert (buckets[::2] == buckets[1::2]).any(axis=1).all()
+
+
+def test_large_groups_of_copies_and_variants_survive_being_sharded(spark_without_broadcasts):
+    original, copied = prose(1, 200), " ".join(prose(2, 50))
+    variants = [" ".join([*original[:place], "changed", *original[place + 1 :]]) for place in range(0, 200, 4)]
+    texts = [*variants, *[copied] * 40, *[None] * 30, *(" ".join(prose(seed, 30)) for seed in range(3, 13))]
+    rows = by_id(find_near_copies(documents(spark_without_broadcasts, texts), shard_rows=2))
+    assert [row.component_id for row in rows] == [0] * 50 + [50] * 40 + list(range(90, 130))

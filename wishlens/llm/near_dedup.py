@@ -6,7 +6,7 @@
 4. A star misses two nodes that resemble each other but not its centre. So the nodes of buckets that still span several
    components go through an exact prefix filter, which finds those links without pairing up the bucket.
 
-Joins in which a hub may be hot have a stored table on the other side, so adaptive execution can split them.
+A set, bucket or hub with more rows than a task's share is dealt into shards before it is joined.
 """
 
 import functools
@@ -24,12 +24,13 @@ from wishlens.llm.minhash import MinHash
 from wishlens.operators.graphs import connected_components
 from wishlens.scaling.joins import join_in_blocks
 from wishlens.scaling.ranking import first_per_group
-from wishlens.scaling.scratch import materialize, release
+from wishlens.scaling.scratch import materialize, materialize_with_totals, release
+from wishlens.scaling.skew import SHARD_ROWS, find_hot_keys, hot_keys, join_sharded
 
 _PREFIX_DETAILS = ("node", "component", "size", "reach", "rarer")
 
 
-def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), shard_rows: int = SHARD_ROWS) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row. The least id names a component and is kept.
 
     Texts are lower-cased in A-Z and split at ASCII white space. Two are linked if their sets of shingles have a
@@ -37,12 +38,14 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     So is a row without an id, which is kept and has a null component. Repeated rows get the same answer, and
     different texts under one id may pass their links on to each other. A similarity right at the threshold links.
     Texts of any length count whole, other columns are ignored, and no rows give no rows.
+
+    Groups of up to ``shard_rows`` are never split over tasks; it changes the plan, never the result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
     schema = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
     sketches = materialize(texts.mapInArrow(functools.partial(_sketch, minhash=minhash), schema))
     linkable = sketches.where("digest IS NOT NULL").withColumnRenamed("doc_id", "node")
-    components = _components(texts, first_per_group(linkable, ["digest"], [F.col("node")]), minhash)
+    components = _components(texts, first_per_group(linkable, ["digest"], [F.col("node")]), minhash, shard_rows)
     classes = materialize(
         linkable.groupBy("digest")
         .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
@@ -51,7 +54,7 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
         .selectExpr("digest", "coalesce(component, node) AS component")
     )
     return (
-        sketches.join(classes, "digest", "left")
+        join_sharded(sketches, classes, "digest", find_hot_keys(sketches, "digest", shard_rows), "left", "doc_id")
         .selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
         .withColumn("kept", F.expr("doc_id <=> component_id"))
     )
@@ -63,57 +66,59 @@ def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
-def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash, shard_rows: int) -> DataFrame:
     """(node, component) for the nodes that have a link."""
-    spokes = materialize(_spokes(nodes))
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared, totals = materialize_with_totals(
+        entries.groupBy("bucket").count().where("count > 1"), members=F.zeroifnull(F.sum("count"))
+    )
+    hot_buckets = hot_keys(shared, totals["members"], shard_rows)
+    spokes = materialize(_spokes(entries, shared, hot_buckets))
     involved = spokes.selectExpr("explode(array(node, other)) AS doc_id").distinct()
     candidates = texts.join(involved, "doc_id", "left_semi")
     schema = "node bigint, shingles array<bigint>"
     sets = materialize(candidates.mapInArrow(functools.partial(_shingle, minhash=minhash), schema))
 
-    components = connected_components(_confirmed(spokes, sets, minhash.percent))
-    unsettled = materialize(_unsettled(spokes, components).join(sets, "node"))
+    components = connected_components(_confirmed(spokes, sets, minhash.percent, shard_rows))
+    unsettled = materialize(_unsettled(spokes, components, hot_buckets).join(sets, "node"))
     prefixes = materialize(_prefixes(unsettled, minhash.percent))
-    missed = materialize(_confirmed(_prefix_pairs(prefixes), sets, minhash.percent))
-    release(spokes, sets, unsettled, prefixes)
+    missed = materialize(_confirmed(_prefix_pairs(prefixes), sets, minhash.percent, shard_rows))
+    release(shared, spokes, sets, unsettled, prefixes)
     if missed.isEmpty():
         return components
     return connected_components(missed.unionByName(components.withColumnRenamed("component", "other")))
 
 
-def _spokes(nodes: DataFrame) -> DataFrame:
+def _spokes(entries: DataFrame, shared: DataFrame, hot_buckets: DataFrame) -> DataFrame:
     """(bucket, node, other): each node of a bucket with its hub.
 
     The hub is the node that has the most company over all its buckets. Among variants of a text that is the one
     nearest to the original, which resembles more of them than any other does.
     """
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    company = F.sum("count").over(Window.partitionBy("node"))
-    members = materialize(entries.join(shared, "bucket").select("bucket", "node", company.alias("company")))
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    members = materialize(join_sharded(entries, shared, "bucket", hot_buckets).select("bucket", "node", company))
     hubs = materialize(members.groupBy("bucket").agg(F.expr("max_by(node, struct(company, node)) AS other")))
-    return members.drop("company").join(hubs, "bucket").where("node != other")
+    return join_sharded(members.drop("company"), hubs, "bucket", hot_buckets).where("node != other")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, shard_rows: int) -> DataFrame:
     """The distinct (node, other) pairs whose full sets are similar enough."""
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
     together = F.size("shingles").cast("bigint") + F.size("other_shingles")
+    distinct = materialize(pairs.select("node", "other").distinct())
+    hot_hubs, other_sets = find_hot_keys(distinct, "other", shard_rows), sets.toDF("other", "other_shingles")
     return (
-        pairs.select("node", "other")
-        .distinct()
-        .join(sets, "node")
-        .join(sets.toDF("other", "other_shingles"), "other")
+        join_sharded(distinct.join(sets, "node"), other_sets, "other", hot_hubs, spread_by="node")
         .where((100 + percent) * shared >= percent * together)
         .select("node", "other")
     )
 
 
-def _unsettled(spokes: DataFrame, components: DataFrame) -> DataFrame:
+def _unsettled(spokes: DataFrame, components: DataFrame, hot_buckets: DataFrame) -> DataFrame:
     """(node, component) for the nodes that share a bucket, but no component, with a node they did not meet."""
     placed = spokes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("bucket").agg(F.expr("min(component) != max(component) AS mixed")).where("mixed")
-    return placed.join(materialize(mixed), "bucket", "left_semi").select("node", "component").distinct()
+    return join_sharded(placed, materialize(mixed), "bucket", hot_buckets).select("node", "component").distinct()
 
 
 def _prefixes(unsettled: DataFrame, percent: int) -> DataFrame:
