@@ -67,3 +67,12 @@ def test_every_row_is_judged_alone(spark):
     found = by_id(find_contamination(docs, benchmark(spark, [(5, "leak")])))
     assert [row[:3] for row in found] == [(1, 1, 1), (1, 1, 1), (2, 1, 0), (None, 2, 1)]
     assert by_id(drop_contaminated(docs, benchmark(spark, []))) == by_id(docs)
+
+
+def test_a_benchmark_too_large_to_broadcast_finds_a_passage_that_most_documents_share(spark_without_broadcasts):
+    items = [(1, " ".join(prose(0, 20))), (2, "short leak")]
+    texts = [" ".join(prose(seed, 30) + prose(0, 10 + seed % 10)) for seed in range(1, 60)] + ["a short leak"]
+    docs, given = documents(spark_without_broadcasts, texts), benchmark(spark_without_broadcasts, items)
+    for row, text in zip(by_id(find_contamination(docs, given)), texts, strict=True):
+        n_words, hit, item_ids = brute_force(text, items, 13)
+        assert (row.n_words, row.n_hit, row.item_ids) == (n_words, len(hit), item_ids)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wishlens.llm.corpus import lower_ascii, text_or_empty
+from wishlens.scaling.joins import join_dimension
 from wishlens.scaling.scratch import materialize
 
 # Java looks listed characters up in a table, which is much faster than testing ranges.
@@ -126,10 +127,14 @@ def _document_seeds(docs: DataFrame, items: DataFrame, guarantees: Sequence[int]
 
 
 def _extended(seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """(row, item_id, start, stop) for every hit that grows to a whole window."""
-    in_items = items.withColumnsRenamed({"behind": "item_behind", "ahead": "item_ahead"})
+    """(row, item_id, start, stop) for every hit that grows to a whole window.
+
+    The items are broadcast if they pass the size check, and salted if not, as one passage may be in most documents.
+    """
+    in_items = items.withColumnsRenamed({name: f"item_{name}" for name in ("guarantee", "behind", "ahead")})
     return (
-        seeds.join(in_items, ["guarantee", "fingerprint"])
+        join_dimension(seeds, in_items, "fingerprint")
+        .where("guarantee = item_guarantee")
         .withColumn("start", F.col("position") - _common_length("behind", "item_behind"))
         .withColumn("stop", F.col("position") + _common_length("ahead", "item_ahead"))
         .where("stop - start >= needs")

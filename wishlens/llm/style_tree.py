@@ -122,8 +122,7 @@ def _merge(skeletons: DataFrame) -> DataFrame:
     )
     hosts = materialize(skeletons.groupBy("host").agg(F.expr("ln(count(*) + 1) AS scale")))
     return (
-        styles.join(texts, "node", "left")
-        .join(hosts, "host")
+        join_dimension(styles.join(texts, "node", "left"), hosts, "host")
         .withColumns({"presentation": F.expr("variety / scale"), "content": F.expr("zeroifnull(1 - spread / scale)")})
         .withColumn("importance", F.expr("1 - (1 - presentation) * (1 - content)"))
         .withColumn("information", F.expr("zeroifnull(volume) * content / pages"))
