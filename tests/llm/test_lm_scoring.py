@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_ids
 from wishlens.llm import context_mixing
-from wishlens.llm.lm_scoring import fit_context_model, score_documents
+from wishlens.llm.lm_scoring import FREQUENT_GRAMS, fit_context_model, price_grams, score_documents
 from wishlens.llm.unigram import unigram_scores
 
 TRAINING = [*ODD_TEXTS, "x" * 50, *(" ".join(prose(seed, 400, vocabulary=300)) for seed in range(40))]
@@ -21,40 +21,71 @@ def grams_of(text):
     return np.array([int.from_bytes(stream[at : at + 6], "little") for at in range(len(stream) - 5)])
 
 
+def bits_of(model, grams):
+    """The costs in one process, from the counts of all training texts."""
+    counted = np.unique(np.concatenate([grams_of(text) for text in TRAINING]), return_counts=True)
+    return context_mixing.bits_of(context_mixing.count_contexts(*counted, range(6)), model.mixer, grams)
+
+
+def bits_in_context(gram):
+    """For each bit of the last byte and each context length: the context, the leading bits and the bit."""
+    *history, byte = int(gram).to_bytes(6, "little")
+    bits = f"{byte:08b}"
+    return [[(bytes(history[start:]), bits[:at], int(bits[at])) for start in range(6)] for at in range(8)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_context_model(documents(spark, TRAINING), slot_bits=18)
+    return fit_context_model(documents(spark, TRAINING))
+
 
+def test_the_table_counts_every_gram_of_the_training_texts(model):
+    assert dict(model.grams.collect()) == Counter(gram for text in TRAINING for gram in grams_of(text).tolist())
 
-def test_the_table_counts_every_bit_of_the_training_texts(model):
-    cells = context_mixing.cells_of(np.concatenate([grams_of(text) for text in TRAINING]), 2**18)
-    assert np.array_equal(model.counts, np.bincount(cells.ravel(), minlength=2**19))
+
+def test_no_context_reads_the_counts_of_another(spark):
+    # Random letters, made up for the test, in which nearly every long context is new.
+    letters = "".join(np.random.default_rng(0).choice(list("abcdefghijklmnopqrstuvwxyz"), 20_500))
+    training, texts = letters[:20_000], [letters[:500], letters[20_000:]]
+    counts = Counter(key for gram in grams_of(training) for keys in bits_in_context(gram) for key in keys)
+
+    def cost(keys):
+        odds = [(counts[*context, bit] + 0.3) / (counts[*context, 1 - bit] + 0.3) for *context, bit in keys]
+        return math.log2(1 + math.prod(odds) ** (-1 / 6))
+
+    evenly_mixed = fit_context_model(documents(spark, [training]))._replace(mixer=context_mixing.untrained_mixer())
+    expected = [sum(cost(keys) for gram in grams_of(text) for keys in bits_in_context(gram)) for text in texts]
+    scored = by_id(score_documents(documents(spark, texts), evenly_mixed))
+    assert [row.bits for row in scored] == pytest.approx(expected, rel=1e-6)
 
 
 @pytest.mark.parametrize("context", [b"\n\n\n\n\n", b"w12 w", b"never"])
-def test_the_next_bytes_probabilities_add_up_to_one(model, context):
-    grams = np.array([int.from_bytes(context + bytes([byte]), "little") for byte in range(256)])
-    assert np.sum(2 ** -context_mixing.bits_of(model, grams)) == pytest.approx(1, abs=1e-4)
+def test_the_next_bytes_probabilities_add_up_to_one(spark, model, context):
+    grams = [(int.from_bytes(context + bytes([byte]), "little"),) for byte in range(256)]
+    prices = price_grams(spark.createDataFrame(grams, "gram bigint"), model).collect()
+    assert sum(2**-row.bits for row in prices) == pytest.approx(1, abs=1e-4)
 
 
 def test_online_learning_brings_unseen_text_near_its_entropy(model):
     grams = grams_of(" ".join(prose(1000, 5000, vocabulary=300)))
-    adapted = context_mixing.bits_of(model, grams).sum() / 5000
-    plain = context_mixing.bits_of(model._replace(mixer=context_mixing.untrained_mixer()), grams).sum() / 5000
+    adapted = bits_of(model, grams).sum() / 5000
+    plain = bits_of(model._replace(mixer=context_mixing.untrained_mixer()), grams).sum() / 5000
     assert math.log2(300) < adapted < min(plain, 1.1 * math.log2(300))
 
 
-def test_scores_are_the_sums_over_whole_texts(spark, model):
+@pytest.mark.parametrize("frequent_grams", [300, FREQUENT_GRAMS])
+def test_scores_are_the_sums_over_whole_texts(spark, model, frequent_grams):
     rows = [*enumerate([*ODD_TEXTS, "w1 W2\n" * 200_000 + "the end"]), (None, "w7"), (None, "w7")]
-    for row, (doc_id, text) in zip(by_id(score_documents(with_ids(spark, rows), model)), rows, strict=True):
+    scored = by_id(score_documents(with_ids(spark, rows), model, frequent_grams))
+    for row, (doc_id, text) in zip(scored, rows, strict=True):
         grams, counts = np.unique(grams_of(text), return_counts=True)
-        bits, size = context_mixing.bits_of(model, grams) @ counts, len(seen_by_the_model(text))
+        bits, size = bits_of(model, grams) @ counts, len(seen_by_the_model(text))
         assert row[:2] == (doc_id, size)
         assert row[2:] == pytest.approx((bits, bits / size, -bits * math.log10(2)), rel=1e-5)
 
 
 def test_a_model_that_saw_nothing_charges_eight_bits_a_byte(spark):
-    scored = score_documents(documents(spark, ODD_TEXTS), fit_context_model(documents(spark, []), slot_bits=10))
+    scored = score_documents(documents(spark, ODD_TEXTS), fit_context_model(documents(spark, [])))
     assert {row.bits_per_byte for row in scored.collect()} == {8}
 
 

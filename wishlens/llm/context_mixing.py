@@ -1,4 +1,4 @@
-"""A bitwise language model that mixes hashed-context predictors, in NumPy.
+"""A bitwise language model that mixes the predictions of several context lengths, in NumPy.
 
 It follows Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression", with logistic mixing. Each bit
 of a byte is predicted from the zeros and ones seen after the same 0, 1, ... ``ORDER`` bytes and the same leading bits.
@@ -8,6 +8,7 @@ probability map refines the sum. Weights and map learn online, from each predict
 The model's unit is a gram: a byte with the ``ORDER`` bytes before it, packed into one number, oldest byte lowest.
 """
 
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,8 @@ _PSEUDO_COUNT = np.float32(0.3)
 _MAP_KNOTS = 25
 _MAX_LOGIT = 16
 _WEIGHT_RATE, _MAP_RATE = 0.06, 0.05
-_GRAMS_PER_STEP = 512
+_GRAMS_PER_STEP, _GRAMS_PER_BLOCK = 512, 2048
+_NO_GRAM = -1
 
 _DEPTHS = np.arange(8)[:, None]
 
@@ -39,11 +41,18 @@ class Mixer(NamedTuple):
     corrections: np.ndarray
 
 
-class ContextModel(NamedTuple):
-    """The zeros and ones counted in each hashed slot, and how to mix them."""
+class ContextCounts(NamedTuple):
+    """The distinct (context, byte) pairs of one context length as sorted numbers, and running sums of their counts."""
+
+    pairs: np.ndarray
+    sums: np.ndarray
+
+
+class _Evidence(NamedTuple):
+    """One predictor's agreeing and differing counts by distinct pair and bit, and each gram's place among the pairs."""
 
     counts: np.ndarray
-    mixer: Mixer
+    places: np.ndarray
 
 
 class _Prediction(NamedTuple):
@@ -75,32 +84,37 @@ def grams_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams.view(np.int64), arrays.bounds_of(counts)
 
 
-def cells_of(grams: np.ndarray, slots: int) -> np.ndarray:
-    """For each predictor, bit and gram, the counter of the bit that occurred. The other bit's is ``cell ^ 1``."""
-    byte, history = grams >> 8 * ORDER, grams & (256**ORDER - 1)
-    orders = np.arange(PREDICTORS)[:, None]
-    contexts = arrays.mix(((history >> 8 * (ORDER - orders)) * PREDICTORS + orders).view(np.uint64)).view(np.int64)
-    leading_bits = (byte | 256) >> (7 - _DEPTHS)
-    return (2 * (contexts[:, None] & (slots - 1)) + leading_bits) & (2 * slots - 1)
+def count_contexts(grams: np.ndarray, occurrences: np.ndarray, orders: Iterable[int]) -> list[ContextCounts]:
+    """The exact counts of the bytes that follow each context, for some context lengths."""
+    contexts = []
+    for order in orders:
+        pairs = _pairs(grams, order)
+        ascending = np.argsort(pairs)
+        distinct, bounds = arrays.runs(pairs[ascending])
+        contexts.append(ContextCounts(distinct, arrays.bounds_of(occurrences[ascending])[bounds]))
+    return contexts
 
 
-def bits_of(model: ContextModel, grams: np.ndarray) -> np.ndarray:
+def bits_of(contexts: Sequence[ContextCounts], mixer: Mixer, grams: np.ndarray) -> np.ndarray:
     """The cost in bits of each gram's last byte."""
-    refined = _predict(model, grams, own_count=0).refined.astype(np.float64)
-    return np.log2(1 + np.exp(-_signs(grams) * refined)).sum(axis=0)
+    evidence, bits = _evidence(contexts, grams), np.zeros(len(grams))
+    for block in np.array_split(np.arange(len(grams)), len(grams) // _GRAMS_PER_BLOCK + 1):
+        refined = _predict(mixer, evidence, grams, block, own_count=0).refined.astype(np.float64)
+        bits[block] = np.log2(1 + np.exp(-_signs(grams[block]) * refined)).sum(axis=0)
+    return bits
 
 
-def learn_mixer(counts: np.ndarray, grams: np.ndarray, occurrences: np.ndarray) -> Mixer:
+def learn_mixer(contexts: Sequence[ContextCounts], grams: np.ndarray, occurrences: np.ndarray) -> Mixer:
     """Adapt a mixer online, in one pass with AdaGrad, to grams that are among the counted ones.
 
     Each is predicted as if its own occurrence had not been counted, or the longest context would always win.
     """
-    model = ContextModel(counts, untrained_mixer())
-    weights, corrections = model.mixer
+    evidence, mixer = _evidence(contexts, grams), untrained_mixer()
+    weights, corrections = mixer
     weight_squares, correction_squares = np.ones(weights.shape), np.ones(corrections.shape)
     shuffled = np.argsort(arrays.mix(grams.view(np.uint64)))
     for step in np.array_split(shuffled, len(grams) // _GRAMS_PER_STEP + 1):
-        made = _predict(model, grams[step], own_count=1)
+        made = _predict(mixer, evidence, grams, step, own_count=1)
         ones = _signs(grams[step]) > 0
 
         errors = occurrences[step] * (ones - arrays.sigmoid(made.mixed))
@@ -113,48 +127,77 @@ def learn_mixer(counts: np.ndarray, grams: np.ndarray, occurrences: np.ndarray)
         slopes += _sums(made.knots + 1, errors * made.fractions, len(corrections))
         correction_squares += slopes**2
         corrections += _MAP_RATE * slopes / np.sqrt(correction_squares)
-    return model.mixer
-
-
-class Scorer:
-    """Remembers the costs of recent grams, since most of a text's grams have just been seen in another."""
-
-    def __init__(self, model: ContextModel, places: int = 2**21):
-        self._model = model
-        self._grams = np.full(places, -1, np.int64)
-        self._bits = np.zeros(places, np.float32)
-
-    def score(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of bytes that the model sees of each text, and their total cost in bits."""
-        grams, bounds = grams_of(strings)
-        places = arrays.mix(grams.view(np.uint64)).view(np.int64) & (len(self._grams) - 1)
-        bits = self._bits[places]
-        missing = np.flatnonzero(self._grams[places] != grams)
-        new, inverse = np.unique(grams[missing], return_inverse=True)
-        costs = [bits_of(self._model, block) for block in np.array_split(new, len(new) // 2048 + 1)]
-        bits[missing] = np.concatenate(costs)[inverse]
-        self._grams[places[missing]], self._bits[places[missing]] = grams[missing], bits[missing]
-        return np.diff(bounds), np.add.reduceat(bits, bounds[:-1], dtype=np.float64)
-
-
-def _predict(model: ContextModel, grams: np.ndarray, own_count: int) -> _Prediction:
-    cells = cells_of(grams, len(model.counts) // 2)
-    agreeing, differing = model.counts.take(cells) - own_count, model.counts.take(cells ^ 1)
-    # A longer context cannot be more frequent than a shorter one; any excess comes from a hash collision.
-    for order in range(1, PREDICTORS):
-        np.minimum(agreeing[order], agreeing[order - 1], out=agreeing[order])
-        np.minimum(differing[order], differing[order - 1], out=differing[order])
-    inputs = _signs(grams) * np.log((agreeing + _PSEUDO_COUNT) / (differing + _PSEUDO_COUNT))
+    return mixer
+
+
+class PriceList:
+    """The costs of at most ``capacity`` distinct grams, in a hash table that probes until the gram matches."""
+
+    def __init__(self, grams: np.ndarray, bits: np.ndarray, capacity: int):
+        self._mask = 2 ** (2 * capacity - 1).bit_length() - 1
+        self._grams = np.full(self._mask + 1, _NO_GRAM, np.int64)
+        self._bits = np.zeros(self._mask + 1, np.float32)
+        places = self._first_places(grams)
+        while len(grams):
+            free = self._grams[places] == _NO_GRAM
+            self._grams[places[free]] = grams[free]
+            settled = self._grams[places] == grams
+            self._bits[places[settled]] = bits[settled]
+            grams, bits, places = grams[~settled], bits[~settled], (places[~settled] + 1) & self._mask
+
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each gram, 0 if it is not listed, and the ascending positions of those that are not."""
+        places = self._first_places(grams)
+        found = self._grams.take(places)
+        searching = np.flatnonzero(found != grams)
+        while len(searching := searching[found[searching] != _NO_GRAM]):
+            places[searching] = following = (places[searching] + 1) & self._mask
+            found[searching] = held = self._grams.take(following)
+            searching = searching[held != grams[searching]]
+        return self._bits.take(places), np.flatnonzero(found == _NO_GRAM)
+
+    def _first_places(self, grams: np.ndarray) -> np.ndarray:
+        return arrays.mix(grams.view(np.uint64)).view(np.int64) & self._mask
+
+
+def _pairs(grams: np.ndarray, order: int) -> np.ndarray:
+    """Each gram's last byte, below the ``order`` bytes before it."""
+    return (grams & (256**ORDER - 1)) >> 8 * (ORDER - order) << 8 | grams >> 8 * ORDER
+
+
+def _evidence(contexts: Sequence[ContextCounts], grams: np.ndarray) -> list[_Evidence]:
+    """The bytes with the same context and leading bits are neighbours, and each further bit splits their range."""
+    evidence = []
+    for order, (pairs, sums) in enumerate(contexts):
+        wanted, places = np.unique(_pairs(grams, order), return_inverse=True)
+        low, high = sums[pairs.searchsorted(wanted & ~255)], sums[pairs.searchsorted(wanted | 255, "right")]
+        counts = np.empty((len(wanted), 2, 8), np.float32)
+        for depth, shift in enumerate(reversed(range(8))):
+            middle = sums[pairs.searchsorted((wanted >> shift | 1) << shift)]
+            is_one, total = (wanted >> shift & 1) > 0, high - low
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+            counts[:, 0, depth], counts[:, 1, depth] = high - low, total - (high - low)
+        evidence.append(_Evidence(counts, places))
+    return evidence
+
+
+def _predict(
+    mixer: Mixer, evidence: Sequence[_Evidence], grams: np.ndarray, chosen: np.ndarray, own_count: int
+) -> _Prediction:
+    seen = np.stack([counts[places[chosen]] for counts, places in evidence])
+    agreeing, differing = np.ascontiguousarray(seen.transpose(2, 0, 3, 1))
+    agreeing -= own_count
+    inputs = _signs(grams[chosen]) * np.log((agreeing + _PSEUDO_COUNT) / (differing + _PSEUDO_COUNT))
 
     totals = agreeing + differing
     known = totals > 0
     longest_total = np.where(known, totals, totals[0]).min(axis=0)
     gates = known.sum(axis=0) * _COUNT_LEVELS + np.minimum(np.frexp(longest_total)[1], _COUNT_LEVELS - 1)
-    mixed = (model.mixer.weights.take(gates, axis=1) * inputs).sum(axis=0).clip(-_MAX_LOGIT, _MAX_LOGIT)
+    mixed = (mixer.weights.take(gates, axis=1) * inputs).sum(axis=0).clip(-_MAX_LOGIT, _MAX_LOGIT)
 
     along = (mixed + _MAX_LOGIT) * ((_MAP_KNOTS - 2) / (2 * _MAX_LOGIT))
     knots, fractions = _DEPTHS * _MAP_KNOTS + along.astype(np.int64), along - np.floor(along)
-    lower, upper = model.mixer.corrections.take(knots), model.mixer.corrections.take(knots + 1)
+    lower, upper = mixer.corrections.take(knots), mixer.corrections.take(knots + 1)
     return _Prediction(inputs, gates, knots, fractions, mixed, mixed + lower + fractions * (upper - lower))
 
 

@@ -1,76 +1,115 @@
 """Train a context-mixing language model on a corpus, and score documents in bits per byte.
 
-Spark counts every gram of the training texts. The counts are summed into a hashed table of fixed size, block by block.
-Then each shard of the grams adapts its own mixer online, and the mixers are averaged. The finished model is frozen, so
-a document's score depends on no other scored document and on no partitioning.
+Spark counts every gram of the training texts. These exact counts are the model: a table that grows with the corpus
+and stays distributed. It is dealt into shards by the last bytes of each gram's context, so a shard holds all that is
+known of its longer contexts. The counts of the shortest contexts, which the alphabet bounds, travel to every task.
+
+Each shard adapts its own mixer online, and the mixers are averaged. The finished model is frozen, so a document's score
+depends on no other scored document and on no partitioning. Each distinct gram is priced once, in its shard. The prices
+of the most frequent ones are looked up in the tasks, and the others are joined.
 """
 
 import functools
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wishlens.llm import arrays, context_mixing
-from wishlens.llm.context_mixing import ContextModel, Mixer
+from wishlens.llm.context_mixing import ORDER, PREDICTORS, ContextCounts, Mixer, PriceList
 from wishlens.llm.corpus import text_or_empty
-from wishlens.scaling.scratch import materialize, release
+from wishlens.scaling.scratch import materialize
+from wishlens.scaling.sizes import shuffle_partitions
 
-# The model takes 8 bytes per slot, 32 MiB here, whatever the corpus. More slots mean fewer collisions.
-SLOT_BITS = 22
+# At most so many prices travel to the tasks, in 24 MiB. The scores do not depend on it.
+FREQUENT_GRAMS = 2**20
 GRAMS_PER_SHARD = 2**18
 
-_BLOCKS = 256
+# So many bytes at the end of a gram's context choose its shard.
+_SHARD_BYTES = 3
+
+
+class ContextModel(NamedTuple):
+    """The stored (gram, count) rows, the counts of the contexts that span shards, and how to mix the predictors."""
+
+    grams: DataFrame
+    short_contexts: list[ContextCounts]
+    mixer: Mixer
 
 
-def fit_context_model(docs: DataFrame, slot_bits: int = SLOT_BITS) -> ContextModel:
+def fit_context_model(docs: DataFrame) -> ContextModel:
     """Learn from the whole text of every row. A null text is empty, and repeated rows count as often as they occur.
 
-    Without rows, the model charges 8 bits for every byte.
+    Without rows, the model charges 8 bits for every byte. Its table lasts until the application ends.
     """
     partial = docs.select(text_or_empty()).mapInArrow(_count_grams, "gram bigint, count bigint")
     grams = materialize(partial.groupBy("gram").agg(F.sum("count").alias("count")))
-    counts = _hashed_counts(grams, 2**slot_bits)
-    model = ContextModel(counts, _averaged_mixer(grams, counts))
-    release(grams)
-    return model
+    short_contexts = _short_contexts(grams)
+    return ContextModel(grams, short_contexts, _averaged_mixer(grams, short_contexts))
 
 
-def score_documents(docs: DataFrame, model: ContextModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: ContextModel, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
     """(doc_id, n_bytes, bits, bits_per_byte, score) for every row, each judged alone and on its whole text.
 
     The model sees the words lower-cased in A-Z, a space after each, and an end mark; ``n_bytes`` counts these.
     A null or blank text is the end mark alone. ``score`` is the log10 probability of it all. Ids, null or
     repeated, are only passed on. Other columns are ignored, and no rows give no rows.
     """
+    frequent = price_grams(_most_frequent(model.grams, frequent_grams), model).toArrow()
+    prices = PriceList(frequent["gram"].to_numpy(), frequent["bits"].to_numpy(), frequent_grams)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
-    scored = texts.mapInArrow(functools.partial(_score, model=model), "doc_id bigint, n_bytes bigint, bits double")
+    schema = "doc_id bigint, n_bytes bigint, frequent_bits double, rare array<bigint>"
+    looked_up = texts.mapInArrow(functools.partial(_score, prices=prices), schema)
+    rows = materialize(looked_up.withColumn("row", F.monotonically_increasing_id()))
+
+    uses = rows.select("row", F.explode("rare").alias("gram"))
+    rare_prices = materialize(price_grams(uses.select("gram").distinct(), model))
+    rare = uses.join(rare_prices, "gram").groupBy("row").agg(F.sum("bits").alias("rare_bits"))
+    bits = F.col("frequent_bits") + F.zeroifnull("rare_bits")
+    scored = rows.join(rare, "row", "left").select("doc_id", "n_bytes", bits.alias("bits"))
     return scored.withColumns({"bits_per_byte": F.expr("bits / n_bytes"), "score": -F.col("bits") * math.log10(2)})
 
 
-def _hashed_counts(grams: DataFrame, slots: int) -> np.ndarray:
-    block_cells = 2 * slots // _BLOCKS
+def price_grams(grams: DataFrame, model: ContextModel) -> DataFrame:
+    """(gram, bits) for every row: the cost of the gram's last byte, whether or not the model has seen the gram."""
+    short_contexts, mixer = model.short_contexts, model.mixer
+
+    def price_shard(shard: pa.Table) -> pa.Table:
+        wanted = shard["gram"].to_numpy()[shard["count"].to_numpy() == 0]
+        bits = context_mixing.bits_of(short_contexts + _long_contexts(shard), mixer, wanted)
+        return pa.table({"gram": wanted, "bits": bits.astype(np.float32)})
+
+    # The wanted grams stand among the counted ones with a count of 0.
+    both = model.grams.union(grams.select("gram", F.lit(0)))
+    shards = max(math.ceil(both.count() / GRAMS_PER_SHARD), shuffle_partitions(grams.sparkSession))
+    return _sharded(both, shards).applyInArrow(price_shard, "gram bigint, bits float")
+
 
-    def add_block(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(block_cells, np.int64)
-        for batch in batches:
-            np.add.at(totals, arrays.flat(batch["cells"]), arrays.flat(batch["counts"]))
-        yield pa.record_batch({"block": [key[0].as_py()], "counts": [totals.astype(np.float32).tobytes()]})
+def _sharded(grams: DataFrame, shards: int) -> GroupedData:
+    ending = F.expr(f"(gram >> {8 * (ORDER - _SHARD_BYTES)}) & {256**_SHARD_BYTES - 1}")
+    shard = F.pmod(F.xxhash64(ending), F.lit(shards)).cast("int")
+    return grams.withColumn("shard", shard).repartitionById(shards, "shard").groupBy("shard")
 
-    schema = "block bigint, cells array<int>, counts array<bigint>"
-    partial = grams.mapInArrow(functools.partial(_count_cells, slots=slots), schema)
-    counts = np.zeros((_BLOCKS, block_cells), np.float32)
-    for row in partial.groupBy("block").applyInArrow(add_block, "block bigint, counts binary").collect():
-        counts[row.block] = np.frombuffer(row.counts, np.float32)
-    return counts.ravel()
 
+def _short_contexts(grams: DataFrame) -> list[ContextCounts]:
+    last_bytes = F.col("gram").bitwiseAND(-(256 ** (PREDICTORS - _SHARD_BYTES)))
+    counts = grams.groupBy(last_bytes.alias("gram")).agg(F.sum("count").alias("count")).toArrow()
+    return context_mixing.count_contexts(counts["gram"].to_numpy(), counts["count"].to_numpy(), range(_SHARD_BYTES))
 
-def _averaged_mixer(grams: DataFrame, counts: np.ndarray) -> Mixer:
+
+def _long_contexts(shard: pa.Table) -> list[ContextCounts]:
+    orders = range(_SHARD_BYTES, PREDICTORS)
+    return context_mixing.count_contexts(shard["gram"].to_numpy(), shard["count"].to_numpy(), orders)
+
+
+def _averaged_mixer(grams: DataFrame, short_contexts: list[ContextCounts]) -> Mixer:
     def learn_shard(shard: pa.Table) -> pa.Table:
-        mixer = context_mixing.learn_mixer(counts, shard["gram"].to_numpy(), shard["count"].to_numpy())
+        contexts = short_contexts + _long_contexts(shard)
+        mixer = context_mixing.learn_mixer(contexts, shard["gram"].to_numpy(), shard["count"].to_numpy())
         values = np.concatenate(mixer, axis=None)
         return pa.table({"place": np.arange(len(values)), "value": values})
 
@@ -78,29 +117,35 @@ def _averaged_mixer(grams: DataFrame, counts: np.ndarray) -> Mixer:
     shards = math.ceil(grams.count() / GRAMS_PER_SHARD)
     if not shards:
         return untrained
-    sharded = grams.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards))).repartition(4 * shards, "shard")
-    learned = sharded.groupBy("shard").applyInArrow(learn_shard, "place bigint, value float")
+    learned = _sharded(grams, shards).applyInArrow(learn_shard, "place bigint, value float")
     means = np.array([mean for _, mean in sorted(learned.groupBy("place").avg("value").collect())], np.float32)
     weights, corrections = np.split(means, [untrained.weights.size])
     return Mixer(weights.reshape(untrained.weights.shape), corrections)
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return arrays.counted((context_mixing.grams_of(piece["text"])[0] for piece in arrays.text_slices(batches)), "gram")
+def _most_frequent(grams: DataFrame, most: int) -> DataFrame:
+    """The grams from the lowest level of counts on that leaves at most ``most``."""
+    level = F.floor(8 * F.log2("count"))
+    for value, size in sorted(grams.groupBy(level).count().collect(), reverse=True):
+        most -= size
+        if most < 0:
+            return grams.where(level > value)
+    return grams
 
 
-def _count_cells(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(2 * slots, np.int64)
-    for batch in batches:
-        cells = context_mixing.cells_of(batch["gram"].to_numpy(), slots)
-        np.add.at(counts, cells.ravel(), np.broadcast_to(batch["count"].to_numpy(), cells.shape).ravel())
-    for block, own in enumerate(counts.reshape(_BLOCKS, -1)):
-        used = np.flatnonzero(own).astype(np.int32)
-        yield pa.record_batch({"block": [block], "cells": [used], "counts": [own[used]]})
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return arrays.counted((context_mixing.grams_of(piece["text"])[0] for piece in arrays.text_slices(batches)), "gram")
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: ContextModel) -> Iterator[pa.RecordBatch]:
-    scorer = context_mixing.Scorer(model)
+def _score(batches: Iterator[pa.RecordBatch], prices: PriceList) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_slices(batches):
-        n_bytes, bits = scorer.score(batch["text"])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": n_bytes, "bits": bits})
+        grams, bounds = context_mixing.grams_of(batch["text"])
+        bits, rare = prices.look_up(grams)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_bytes": np.diff(bounds),
+                "frequent_bits": np.add.reduceat(bits, bounds[:-1], dtype=np.float64),
+                "rare": arrays.to_lists(grams[rare], np.searchsorted(rare, bounds)),
+            }
+        )
