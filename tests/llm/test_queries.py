@@ -62,6 +62,15 @@ def test_baseline_scores_are_exact_and_held_out_documents_compress_well(spark, s
     assert bits < 2.3 and agreement > 0.95
 
 
+def test_rows_that_share_an_id_keep_the_scores_of_their_own_texts(spark, tmp_path):
+    texts = [" ".join(prose(length, length)) for length in (5, 20, 80)]
+    rows = [(doc_id, text, None, None, None) for own, text in enumerate(texts) for doc_id in (own, 7, 7, None)]
+    found = queries.lm_scoring(spark, write_corpus(spark, tmp_path, documents=rows)).collect()
+    alone = {row.n_tokens: row[2:] for row in found if row.doc_id in range(len(texts))}
+    assert len(found) == len(rows) and len(alone) == len(texts)
+    assert all(row[2:] == pytest.approx(alone[row.n_tokens]) for row in found)
+
+
 @pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []

@@ -11,7 +11,7 @@ of the most frequent ones are looked up in the tasks, and the others are joined.
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -52,17 +52,19 @@ def fit_context_model(docs: DataFrame) -> ContextModel:
     return ContextModel(grams, short_contexts, _averaged_mixer(grams, short_contexts))
 
 
-def score_documents(docs: DataFrame, model: ContextModel, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: ContextModel, frequent_grams: int = FREQUENT_GRAMS, keep: Sequence[str] = ()
+) -> DataFrame:
     """(doc_id, n_bytes, bits, bits_per_byte, score) for every row, each judged alone and on its whole text.
 
     The model sees the words lower-cased in A-Z, a space after each, and an end mark; ``n_bytes`` counts these.
     A null or blank text is the end mark alone. ``score`` is the log10 probability of it all. Ids, null or
-    repeated, are only passed on. Other columns are ignored, and no rows give no rows.
+    repeated, are only passed on, followed by the columns in ``keep``. Others are ignored, and no rows give no rows.
     """
     frequent = price_grams(_most_frequent(model.grams, frequent_grams), model).toArrow()
     prices = PriceList(frequent["gram"].to_numpy(), frequent["bits"].to_numpy(), frequent_grams)
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
-    schema = "doc_id bigint, n_bytes bigint, frequent_bits double, rare array<bigint>"
+    texts = docs.select(F.col("doc_id").cast("bigint"), *keep, text_or_empty())
+    schema = f"{texts.drop('text').schema.toDDL()}, n_bytes bigint, frequent_bits double, rare array<bigint>"
     looked_up = texts.mapInArrow(functools.partial(_score, prices=prices), schema)
     rows = materialize(looked_up.withColumn("row", F.monotonically_increasing_id()))
 
@@ -70,7 +72,7 @@ def score_documents(docs: DataFrame, model: ContextModel, frequent_grams: int =
     rare_prices = materialize(price_grams(uses.select("gram").distinct(), model))
     rare = uses.join(rare_prices, "gram").groupBy("row").agg(F.sum("bits").alias("rare_bits"))
     bits = F.col("frequent_bits") + F.zeroifnull("rare_bits")
-    scored = rows.join(rare, "row", "left").select("doc_id", "n_bytes", bits.alias("bits"))
+    scored = rows.join(rare, "row", "left").select("doc_id", *keep, "n_bytes", bits.alias("bits"))
     return scored.withColumns({"bits_per_byte": F.expr("bits / n_bytes"), "score": -F.col("bits") * math.log10(2)})
 
 
@@ -143,7 +145,7 @@ def _score(batches: Iterator[pa.RecordBatch], prices: PriceList) -> Iterator[pa.
         bits, rare = prices.look_up(grams)
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                **{name: batch[name] for name in batch.column_names if name != "text"},
                 "n_bytes": np.diff(bounds),
                 "frequent_bits": np.add.reduceat(bits, bounds[:-1], dtype=np.float64),
                 "rare": arrays.to_lists(grams[rare], np.searchsorted(rare, bounds)),

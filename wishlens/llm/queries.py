@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wishlens.llm import bpe
 from wishlens.llm.chat import format_chats
-from wishlens.llm.corpus import in_fold, read_corpus
+from wishlens.llm.corpus import in_fold, read_corpus, text_or_empty
 from wishlens.llm.decontamination import find_contamination
 from wishlens.llm.exact_dedup import mark_copies
 from wishlens.llm.language import fit_language_filters, identify_languages
@@ -84,13 +84,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under a unigram and a context-mixing model. A seventh is held out."""
+    """Every document's log10 probability under a unigram and a context-mixing model. A seventh is held out.
+
+    Each row gets the scores of its own text, also where ids are null or repeated.
+    """
     docs = read_corpus(spark, data_dir, "documents")
     held_out = in_fold(2, folds=7)
     training = docs.where(~held_out)
-    scored = score_documents(docs, fit_context_model(training))
-    per_id = scored.groupBy("doc_id").agg(*(F.min(name).alias(name) for name in ("score", "bits_per_byte")))
-    both = join_null_safe(unigram_scores(docs, training), per_id, ["doc_id"])
+    keyed, key = docs.withColumn("digest", F.unhex(F.sha2(text_or_empty(), 256))), ["doc_id", "digest"]
+    scored = score_documents(keyed, fit_context_model(training), keep=["digest"])
+    per_text = scored.select(*key, "score", "bits_per_byte").dropDuplicates(key)
+    both = join_null_safe(unigram_scores(keyed, training, keep=["digest"]), per_text, key).drop("digest")
     return both.select("doc_id", held_out.alias("held_out"), *both.columns[1:])
 
 

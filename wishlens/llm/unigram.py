@@ -6,7 +6,7 @@ to the tasks and are looked up there. The other words are joined, and none of th
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,15 @@ FREQUENT_WORD_BYTES = 32
 _COUNTED_BYTES, _LOOKED_UP_BYTES = 12 * 2**20, 2 * 2**20
 
 
-def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, training: DataFrame, frequent_words: int = FREQUENT_WORDS, keep: Sequence[str] = ()
+) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score) for every row of ``docs``, each judged alone.
 
     A text's tokens are its words, lower-cased in A-Z, and one end token; a null text has only the end. With N
     training tokens, V of them distinct, a token seen c times scores log10((c + 1) / (N + V + 1)). It is known if
     c > 0. Repeated training rows count as often as they occur, and without any every score is 0.
+    The columns in ``keep`` are passed on after the id.
     """
     partial = training.select(text_or_empty()).mapInArrow(_count_words, "word string, count bigint")
     counts, totals = materialize_with_totals(
@@ -44,8 +47,9 @@ def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = F
     is_frequent = f"count >= {math.ceil(tokens / frequent_words)} AND octet_length(word) <= {FREQUENT_WORD_BYTES}"
 
     look_up = functools.partial(_look_up, frequent=counts.where(is_frequent).toArrow().combine_chunks())
-    schema = "doc_id bigint, n_words bigint, n_frequent bigint, frequent_logs double, rare array<string>"
-    looked_up = docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).mapInArrow(look_up, schema)
+    texts = docs.select(F.col("doc_id").cast("bigint"), *keep, text_or_empty())
+    found = "n_words bigint, n_frequent bigint, frequent_logs double, rare array<string>"
+    looked_up = texts.mapInArrow(look_up, f"{texts.drop('text').schema.toDDL()}, {found}")
     rows = materialize(looked_up.withColumn("row", F.monotonically_increasing_id()))
     rare = (
         rows.select("row", F.explode("rare").alias("word"))
@@ -56,6 +60,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = F
     logs = F.col("frequent_logs") + F.zeroifnull("rare_logs") + math.log10(ends + 1)
     return rows.join(rare, "row", "left").select(
         "doc_id",
+        *keep,
         (F.col("n_words") + 1).alias("n_tokens"),
         (F.col("n_frequent") + F.zeroifnull("n_rare") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
@@ -85,7 +90,7 @@ def _look_up(batches: Iterator[pa.RecordBatch], frequent: pa.Table) -> Iterator[
         rare_bounds = np.searchsorted(rare, bounds)
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                **{name: batch[name] for name in batch.column_names if name != "text"},
                 "n_words": np.diff(bounds),
                 "n_frequent": np.diff(bounds - rare_bounds),
                 "frequent_logs": np.bincount(arrays.owners(bounds), logs[places], len(batch)).astype(np.float64),
