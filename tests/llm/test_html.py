@@ -68,6 +68,20 @@ def test_a_small_slot_beside_the_main_branch_goes_even_if_it_always_varies(spark
     assert [row.text.split("\n") for row in found] == [story(number)[::2] for number in range(5)]
 
 
+def test_entropy_overrules_a_declared_article_where_there_are_pages_to_compare(spark):
+    def page(number):
+        title, heading, body = story(number)
+        return (
+            f"<div>Welcome to our site</div><h1>{title}</h1><p>Lead {number}<p>Free shipping"
+            f"<article><h2>{heading}</h2><p>{body}<p>Reprints need our consent</article>"
+        )
+
+    rows = [*((number, "//big/", page(number)) for number in range(20)), (99, "//lone/", page(0))]
+    *on_big_host, lone = (row.text.split("\n") for row in by_id(extract_main_text(pages(spark, rows))))
+    assert on_big_host == [[f"Title {number}", f"Lead {number}", *story(number)[1:]] for number in range(20)]
+    assert lone == [*story(0)[1:], "Reprints need our consent"]
+
+
 def test_importance_comes_from_presentation_and_content(spark):
     markups = [f"<div id=fixed>same</div><div id=shape>{'<p>' * (n % 2)}</div><div id=own>{n}</div>" for n in range(4)]
     trees = site_style_trees(pages(spark, [(n, "//host/", markup) for n, markup in enumerate(markups)]))

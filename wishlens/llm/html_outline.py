@@ -19,6 +19,7 @@ CONTAINERS = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS.union("address blockquote caption dd dt figcaption hgroup legend li p pre summary th tr".split())
+LABELS = HEADINGS.union("caption dt legend summary th".split())
 SELF_ENDING = frozenset("dd dt li td th tr".split())
 VOID = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
 
@@ -30,8 +31,8 @@ BOILERPLATE_NAMES = frozenset(
     "popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
-# How much the markup's own statement adds to or takes from a branch's importance.
-BOILERPLATE_WEIGHT, ARTICLE_WEIGHT = 0.0, 100.0
+# By what factor a declared article, and what lies beside it, is taken to be important before any pages are compared.
+ARTICLE_PRIOR, BESIDE_PRIOR = 100.0, 0.1
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -68,11 +69,22 @@ class Branch:
 
 
 class Outline(NamedTuple):
-    """A page's branches, the weight that its markup gives each, and its (branch number, text) blocks in order."""
+    """A page's branches, its (branch number, text) blocks in order, and the numbers of the blocks that label others.
+
+    For each branch, ``prose`` is the share of its text that can be content, and ``priors`` says how it lies to a
+    declared article.
+    """
 
     branches: list[Branch]
-    weights: list[float]
+    prose: list[float]
+    priors: list[float]
     blocks: list[tuple[int, str]]
+    labels: set[int]
+
+    @property
+    def weights(self) -> list[float]:
+        """What the markup alone makes of each branch."""
+        return [share * prior for share, prior in zip(self.prose, self.priors)]
 
 
 class _Open(NamedTuple):
@@ -99,13 +111,14 @@ def outline(markup: str, host: str) -> Outline:
             builder.open(tag.lower(), attributes)
     builder.add_text(markup[done:])
     builder.end_block()
-    return Outline(builder.branches, _weights(builder.branches), builder.blocks)
+    return Outline(builder.branches, *_prose_and_priors(builder.branches), builder.blocks, builder.labels)
 
 
 class _Builder:
     def __init__(self, host: str):
         self.branches = [Branch(0, _hash(host), "body")]
         self.blocks: list[tuple[int, str]] = []
+        self.labels: set[int] = set()
         self._stack = [_Open("", "", self.branches[0], False, False)]
         self._open_tags: Counter[str] = Counter()
         self._siblings: Counter[tuple[int, str]] = Counter()
@@ -122,6 +135,8 @@ class _Builder:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             branch = self._stack[-1].branch
             branch.chars += len(text)
+            if self._stack[-1].block_tag in LABELS:
+                self.labels.add(len(self.blocks))
             self.blocks.append((branch.place, text))
         self._pieces.clear()
 
@@ -192,8 +207,8 @@ def _declare_main(branch: Branch | None) -> None:
         branch = branch.parent
 
 
-def _weights(branches: list[Branch]) -> list[float]:
-    """Marked boilerplate weighs nothing, nor does what lies beside a declared article. Links outside it count less."""
+def _prose_and_priors(branches: list[Branch]) -> tuple[list[float], list[float]]:
+    """Marked boilerplate is no prose, nor are links outside an article. Without a declared article all priors are 1."""
     for branch in branches[1:]:
         branch.boilerplate |= branch.parent.boilerplate
     articles_prevail = sum(b.chars if b.in_article else -b.chars for b in branches if not b.boilerplate) > 0
@@ -203,14 +218,17 @@ def _weights(branches: list[Branch]) -> list[float]:
         inside.append(not branch.boilerplate and (declares or inside[branch.parent.place]))
     declared = any(inside)
 
-    def weight(branch: Branch) -> float:
-        if branch.boilerplate or declared and not inside[branch.place]:
-            return BOILERPLATE_WEIGHT
-        if branch.in_article and inside[branch.place]:
-            return ARTICLE_WEIGHT if branch.tag == "article" else 1.0
-        return 1 - branch.link_chars / max(branch.chars, 1)
+    def prose(branch: Branch) -> float:
+        if branch.boilerplate:
+            return 0.0
+        return 1.0 if branch.in_article and inside[branch.place] else 1 - branch.link_chars / max(branch.chars, 1)
+
+    def prior(branch: Branch) -> float:
+        if inside[branch.place]:
+            return ARTICLE_PRIOR if branch.tag == "article" else 1.0
+        return BESIDE_PRIOR if declared else 1.0
 
-    return [weight(branch) for branch in branches]
+    return list(map(prose, branches)), list(map(prior, branches))
 
 
 def _hash(name: str) -> int:

@@ -7,14 +7,15 @@ So is a side branch, such as a slot of rotating adverts, that holds little of th
 
 The trees are rows of a table, merged by grouping on the nodes' paths, so no task ever holds a host's pages. Entropy
 cannot tell reader comments from an article, or anything from a host's only page, so a node's importance is weighted
-by what the page's markup says about it.
+by what the page's markup says about it. Marked boilerplate always goes. A declared article is only a prior: for a node
+on n pages its n-th root counts, so it settles a lone page, and entropy overrules it where there are pages to compare.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,7 +33,9 @@ MAIN_SHARE, LEAST_PAGES = 0.75, 3
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 _BRANCH = pa.struct({"node": pa.int64(), "parent": pa.int64(), "label": pa.string(), "style": pa.string()})
-_BLOCK = pa.struct({"branch": pa.int32(), "weight": pa.float64(), "text": pa.string()})
+_BLOCK = pa.struct(
+    {"branch": pa.int32(), "weight": pa.float64(), "prior": pa.float64(), "is_label": pa.bool_(), "text": pa.string()}
+)
 _OUTLINES = pa.schema(
     {
         "page_id": pa.int64(),
@@ -50,14 +53,26 @@ def extract_main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTAN
     The text is the blocks of the important branches in page order, one per line, with character references decoded
     and white space collapsed. Null or empty HTML gives an empty text. A page whose url names no host is a site of
     its own. Repeated rows each get their text, and copies of a page count once in the tree. Ids are only passed on.
+    A paragraph that the host repeats goes even from an important branch; a heading or other label does not.
     A branch right at ``least_importance`` stays. No page is cut, other columns are ignored, and no rows give no rows.
     """
     outlines = _outlines(pages)
     skeletons = materialize(_skeletons(outlines))
     trees = materialize(_merge(skeletons))
-    importances = materialize(_by_layout(skeletons, trees))
+    importances = materialize(_by_layout(skeletons, trees, _repeated_texts(skeletons, least_importance)))
     release(skeletons, trees)
-    important = F.filter("blocks", lambda block: block.weight * F.get("importances", block.branch) >= least_importance)
+
+    def is_important(block: Column) -> Column:
+        prior = block.prior ** (1 / F.get("pages", block.branch))
+
+        def rules_out(repeat: Column) -> Column:
+            is_block = (repeat.branch == block.branch) & (repeat.feature == F.xxhash64(block.text))
+            return is_block & (prior * repeat.importance < least_importance)
+
+        in_important_branch = block.weight * prior * F.get("importances", block.branch) >= least_importance
+        return in_important_branch & (block.is_label | ~F.exists("repeats", rules_out))
+
+    important = F.filter("blocks", is_important)
     return (
         join_dimension(outlines.select("page_id", "url", "layout", "blocks"), importances, "layout", "left")
         .select("page_id", "url", F.array_join(important.getField("text"), "\n").alias("text"))
@@ -83,13 +98,13 @@ def _outlines(pages: DataFrame) -> DataFrame:
 
 
 def _skeletons(outlines: DataFrame) -> DataFrame:
-    """The distinct pages, with hashes in place of their texts."""
+    """The distinct pages, with hashes in place of their texts. Pages with the same declared article are copies."""
     branch = "b.node, b.parent, b.label, xxhash64(b.style) AS style, b.style RLIKE '(^| )h1' AS titled"
     block = "branches[b.branch].node AS node, xxhash64(b.text) AS feature, length(b.text) AS chars, b.weight"
     hashed = outlines.selectExpr(
         "host",
         "layout",
-        "xxhash64(filter(blocks, block -> block.weight > 0)) AS digest",
+        "xxhash64(filter(blocks, block -> block.weight > 0 AND block.prior >= 1)) AS digest",
         f"transform(branches, b -> struct({branch})) AS branches",
         f"transform(blocks, b -> struct({block})) AS blocks",
     )
@@ -116,7 +131,7 @@ def _merge(skeletons: DataFrame) -> DataFrame:
         skeletons.select(F.sort_array("blocks").alias("blocks"))
         .select(F.inline(F.expr(once_per_page)))
         .groupBy("node", "feature", "chars")
-        .agg(F.count("*").alias("count"), F.expr("sum(chars * least(weight, 1)) AS volume"))
+        .agg(F.count("*").alias("count"), F.expr("sum(chars * weight) AS volume"))
         .groupBy("node")
         .agg(F.expr("sum(chars * count * ln(count)) / sum(chars * count) AS spread"), F.sum("volume").alias("volume"))
     )
@@ -130,20 +145,40 @@ def _merge(skeletons: DataFrame) -> DataFrame:
     )
 
 
-def _by_layout(skeletons: DataFrame, trees: DataFrame) -> DataFrame:
-    """(layout, importances): the importance of each branch of a layout, so never more than one page's worth."""
+def _repeated_texts(skeletons: DataFrame, least_importance: float) -> DataFrame:
+    """(node, repeats): the texts that a node holds on so many of its host's pages that they are not important."""
+    scales = skeletons.groupBy("host").agg(F.expr("ln(count(*) + 1) AS scale"))
+    texts = (
+        skeletons.selectExpr("host", "inline(array_distinct(transform(blocks, b -> struct(b.node, b.feature))))")
+        .groupBy("host", "node", "feature")
+        .count()
+        .where(F.col("count") >= LEAST_PAGES)
+    )
+    return (
+        join_dimension(texts, scales, "host")
+        .withColumn("importance", F.expr("1 - ln(count) / scale"))
+        .where(F.col("importance") < least_importance)
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("feature", "importance")).alias("repeats"))
+    )
+
+
+def _by_layout(skeletons: DataFrame, trees: DataFrame, repeated: DataFrame) -> DataFrame:
+    """(layout, importances, pages, repeats): the figures of each branch of a layout, and the texts that they repeat."""
 
     @F.arrow_udf("array<double>")
     def composite(layouts: pa.Array) -> pa.Array:
         return pa.array((_composite_importances(nodes.as_py()) for nodes in layouts), pa.list_(pa.float64()))
 
     nodes = F.struct("branch", "node", "parent", "label", "pages", "titled", "importance", "information")
+    repeats = F.expr("transform(repeats, text -> struct(branch, text.feature, text.importance))")
     return (
         skeletons.select("layout", F.posexplode("branches.node").alias("branch", "node"))
         .distinct()
-        .join(trees, "node")
+        .join(trees.join(repeated, "node", "left"), "node")
         .groupBy("layout")
-        .agg(composite(F.sort_array(F.collect_list(nodes))).alias("importances"))
+        .agg(F.sort_array(F.collect_list(nodes)).alias("nodes"), F.flatten(F.collect_list(repeats)).alias("repeats"))
+        .select("layout", composite("nodes").alias("importances"), "nodes.pages", "repeats")
     )
 
 
@@ -177,5 +212,6 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         branches, blocks = [], []
         for page in map(outline, batch["text"].to_pylist(), batch["host"].to_pylist()):
             branches.append([(b.node, b.parent and b.parent.node, b.label, " ".join(b.style)) for b in page.branches])
-            blocks.append([(branch, page.weights[branch], text) for branch, text in page.blocks])
+            numbered = enumerate(page.blocks)
+            blocks.append([(b, page.prose[b], page.priors[b], n in page.labels, text) for n, (b, text) in numbered])
         yield pa.record_batch([batch["page_id"], batch["url"], batch["host"], branches, blocks], schema=_OUTLINES)
