@@ -43,6 +43,15 @@ def test_predictions_on_plain_and_odd_texts(spark, training):
     assert all(row.score == 0 if row.lang_pred == "und" else 0.5 < row.score <= 1 for row in found)
 
 
+def test_rare_grams_are_kept_and_the_filters_grow_to_hold_them(spark):
+    varied = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=400_000))
+    rows = [(f"{varied} абвгд", "varied"), (speak(8, 100), "other")]
+    filters = fit_language_filters(spark.createDataFrame(rows, "text string, lang string"))
+    found = by_id(identify_languages(with_ids(spark, [(0, "абвгд"), (1, varied)]), filters))
+    assert [row[1:] for row in found] == [("varied", 1), ("varied", 1)]
+    assert filters.slices.shape[1] > 2**SLOT_BITS and filters.false_positive_rates.max() < 0.04
+
+
 def test_a_fuller_filter_gains_nothing_from_its_false_positives():
     chance, filled = np.random.default_rng(0), np.array([0.1, 0.8])
     slices = np.packbits(chance.random((2, 2**SLOT_BITS)) < filled[:, None], axis=0, bitorder="little")

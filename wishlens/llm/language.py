@@ -3,7 +3,7 @@
 Every language has a Bloom filter of its typical byte n-grams. The filters are stored across each other: a slot holds
 one bit per language, so the AND of an n-gram's slots is the mask of all languages that contain it. A document's masks
 are counted per language, each count is corrected for the false positives of that language's filter, and the highest
-wins. The n-grams are counted over all training documents, but the model's size depends only on the languages.
+wins. The n-grams are counted over all training documents, and the filters are sized to hold every typical one.
 """
 
 import functools
@@ -23,15 +23,17 @@ from wishlens.scaling.scratch import materialize, release
 UNDETERMINED = "und"
 GRAM_BYTES = (3, 5)
 
-# A filter has 2 ** 21 bits, and an n-gram's three slots are three fields of its 64-bit hash.
-SLOT_BITS, PROBES = 21, 3
+# A filter has at least 2 ** 21 bits, and at least so many for each n-gram of the language that has the most.
+SLOT_BITS, BITS_PER_GRAM = 21, 8
 
-# An n-gram is typical of a language if it makes up this share of the language's n-grams, which bounds their number...
-LEAST_SHARE = 2**-19
-# ...and if no other language uses it this many times as often, which keeps quotations and boilerplate out.
+# An n-gram's slots are the low bits of its 64-bit hash, rotated by a further ``SLOT_BITS`` for each probe.
+PROBES = 3
+
+# An n-gram, however rare, is typical of a language unless another uses it this many times as often. That keeps
+# quotations and boilerplate out.
 DOMINANCE = 4
 
-# Each language adds 256 KiB to the model.
+# Each language adds a filter of 256 KiB or more to the model.
 MAX_LANGUAGES = 256
 
 # ASCII bytes other than letters all count as a space.
@@ -61,20 +63,25 @@ def fit_language_filters(docs: DataFrame, max_languages: int = MAX_LANGUAGES) ->
     known = docs.sparkSession.createDataFrame(
         [(index, *total) for index, total in enumerate(totals)], "language int, lang string, total bigint"
     )
-    slots = [f"shiftrightunsigned(gram, {probe * SLOT_BITS}) & {2**SLOT_BITS - 1}" for probe in range(PROBES)]
-    words = (
+    typical = materialize(
         counts.join(F.broadcast(known), "lang")
         .withColumn("share", F.expr("count / total"))
-        .where(F.col("share") >= LEAST_SHARE)
         .withColumn("top_share", F.max("share").over(Window.partitionBy("gram")))
         .where(f"share * {DOMINANCE} > top_share")
-        .selectExpr("language", f"explode(array({', '.join(slots)})) AS slot")
+        .select("language", "gram")
+    )
+    most = max((grams for _, grams in typical.groupBy("language").count().collect()), default=1)
+    size = 2 ** max(SLOT_BITS, (BITS_PER_GRAM * most - 1).bit_length())
+    turns = [probe * SLOT_BITS for probe in range(PROBES)]
+    slots = [f"(shiftrightunsigned(gram, {turn}) | shiftleft(gram, {-turn % 64})) & {size - 1}" for turn in turns]
+    words = (
+        typical.selectExpr("language", f"explode(array({', '.join(slots)})) AS slot")
         .groupBy("language", F.expr("slot >> 6 AS word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63))) AS bits"))
         .toArrow()
     )
-    release(counts)
-    return _bit_sliced([lang for lang, _ in totals], words)
+    release(counts, typical)
+    return _bit_sliced([lang for lang, _ in totals], words, size)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -95,17 +102,21 @@ def typical_shares(filters: LanguageFilters, strings: pa.Array) -> np.ndarray:
     hits, total = np.zeros((len(strings), len(filters.languages))), np.zeros((len(strings), 1))
     for grams, bounds in _grams(strings):
         total[:, 0] += np.diff(bounds)
-        slots = [(grams >> probe * SLOT_BITS).view(np.int64) & (2**SLOT_BITS - 1) for probe in range(PROBES)]
+        slots = [_rotated(grams, probe * SLOT_BITS) & (filters.slices.shape[1] - 1) for probe in range(PROBES)]
         masks = functools.reduce(np.bitwise_and, (filters.slices.take(slot, axis=1) for slot in slots))
         for language in range(len(filters.languages)):
             hits[:, language] += _popcounts(masks[language // 8] & (1 << language % 8), bounds)
     return (hits / np.maximum(total, 1) - filters.false_positive_rates) / (1 - filters.false_positive_rates)
 
 
-def _bit_sliced(languages: list[str], words: pa.Table) -> LanguageFilters:
-    filters = np.zeros((len(languages), 2**SLOT_BITS // 64), "<i8")
+def _rotated(hashes: np.ndarray, turn: int) -> np.ndarray:
+    return (hashes >> turn | hashes << -turn % 64).view(np.int64)
+
+
+def _bit_sliced(languages: list[str], words: pa.Table, size: int) -> LanguageFilters:
+    filters = np.zeros((len(languages), size // 64), "<i8")
     filters[words["language"].to_numpy(), words["word"].to_numpy()] = words["bits"].to_numpy()
-    slices, filled = np.zeros((-(-len(languages) // 8), 2**SLOT_BITS), np.uint8), np.zeros(len(languages))
+    slices, filled = np.zeros((-(-len(languages) // 8), size), np.uint8), np.zeros(len(languages))
     for language, packed in enumerate(filters):
         bits = np.unpackbits(packed.view(np.uint8), bitorder="little")
         slices[language // 8] |= bits << language % 8
