@@ -3,16 +3,19 @@
 import re
 from fractions import Fraction
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import table, values
 from tests.comparison import assert_same_rows, plan
+from wishlens.jobs import catalog
 from wishlens.jobs.warehouse import build_tables
 from wishlens.operators import listings, marts, matching
 from wishlens.plans import warehouse
 from wishlens.plans.dataset import Dataset
+from wishlens.scaling import sizes
 from wishlens.scaling.joins import join_dimension
 from wishlens.scaling.ranking import ascending, rank_by
 from wishlens.scaling.sizes import fits_broadcast
@@ -134,3 +137,16 @@ def test_ranks_run_on_across_ranges(spark):
     ranked = rank_by(rank_by(rows, [F.desc("id")], "overall"), ascending("id"), "own", within=["kind"])
     expected = [(n, 900 - n, n // 3 + 1 if n % 3 == 0 else n - n // 3) for n in range(900)]
     assert_same_rows(ranked.select("id", "overall", "own").collect(), expected)
+
+
+def test_the_lines_of_one_month_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizes, "BYTES_PER_TASK", 100_000)
+    pages = spark.range(0, 300, 1, 1).selectExpr("id", "'site' || id AS source", "repeat('line\\n', 99) AS content")
+    registry = table(spark, "page_sources", [])
+    archived = pages.selectExpr("source", "DATE '2026-01-05' AS snapshot_date", "content")
+    fetched = pages.withColumnRenamed("id", "fetch_id").selectExpr(
+        "*", "TIMESTAMP_NTZ '2026-01-12 09:00:00' AS fetched_at", "string(NULL) AS error_message"
+    )
+    catalog.start_catalog(archived, registry, str(tmp_path))
+    assert catalog.refresh_catalog(fetched, registry, str(tmp_path))[catalog.PAGE_LINES].count() == 60_000
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("page_lines/*/*/*.parquet")) < 5_000

@@ -2,6 +2,9 @@
 
 Every table is keyed by snapshot and updated from the newly saved snapshots alone. Each update is published in one step
 and may be repeated, so a stopped run is completed by starting it again.
+
+Pages are dealt to tasks by their measured size before they are taken apart. Their lines, which take many times the
+room, are written by the task that cuts them and never shuffled.
 """
 
 import functools
@@ -16,6 +19,7 @@ from wishlens.operators.arrivals import mark_changes
 from wishlens.operators.pages import SNAPSHOT_KEY
 from wishlens.scaling.parallel import for_each
 from wishlens.scaling.scratch import materialize, release
+from wishlens.scaling.sizes import tasks_for
 from wishlens.sources.tables import StoredTable, read_table, register_views
 
 PAGE_LINES = "page_lines"
@@ -23,6 +27,9 @@ STAGED_LINES = "staged_lines"
 LISTINGS = "listings"
 FACETS = "facets"
 
+# What a line weighs beside its text, so that pages of many short lines do not overfill a task.
+_LINE_BYTES = 32
+
 _TABLES = (ingest.SNAPSHOTS, PAGE_LINES, LISTINGS, FACETS)
 _COUNTS = {PAGE_LINES: "line_count", STAGED_LINES: "staged_count", LISTINGS: "listing_count", FACETS: "facet_count"}
 
@@ -30,11 +37,13 @@ _COUNTS = {PAGE_LINES: "line_count", STAGED_LINES: "staged_count", LISTINGS: "li
 def start_catalog(snapshots: DataFrame, registry: DataFrame, target: str) -> DataFrame:
     """Replace the archive under ``target`` and the tables derived from it, and return the archive's rows."""
     spark = snapshots.sparkSession
-    archive = ingest.start_archive(snapshots, target)
-    derived = _derive(archive, registry)
+    tasks = _page_tasks(snapshots)
+    archive = ingest.start_archive(_by_date(snapshots, tasks), target, laid_out=True)
+    derived = _derive(_by_date(archive, tasks), registry)
 
     def store(name: str) -> None:
-        StoredTable(spark, f"{target}/{name}").replace(derived[name], SNAPSHOT_KEY, split_by=ingest.SNAPSHOT_MONTH)
+        table = StoredTable(spark, f"{target}/{name}")
+        table.replace(derived[name], SNAPSHOT_KEY, split_by=ingest.SNAPSHOT_MONTH, laid_out=True)
 
     for_each(spark, derived, store)
     return archive
@@ -50,8 +59,12 @@ def refresh_catalog(fetches: DataFrame, registry: DataFrame, target: str) -> dic
     spark = fetches.sparkSession
     ingest.write_snapshots(fetches, target)
     saved = materialize(pages.winning_fetches(fetches))
-    derived = _derive(saved, registry)
-    for_each(spark, derived, lambda name: StoredTable(spark, f"{target}/{name}").upsert(derived[name], remove=saved))
+    derived = _derive(_by_date(saved, _page_tasks(saved)), registry)
+
+    def store(name: str) -> None:
+        StoredTable(spark, f"{target}/{name}").upsert(derived[name], remove=saved, laid_out=True)
+
+    for_each(spark, derived, store)
     release(saved)
     return open_catalog(spark, target)
 
@@ -88,6 +101,17 @@ def catalog_report(archive_before: DataFrame, relations: dict[str, DataFrame]) -
     )
 
 
+def _page_tasks(snapshots: DataFrame) -> int:
+    line_breaks = F.regexp_count("content", F.lit("\n")).cast("bigint")
+    (size,) = snapshots.agg(F.sum(F.octet_length("content") + line_breaks * _LINE_BYTES)).first()
+    return tasks_for(snapshots.sparkSession, size)
+
+
+def _by_date(snapshots: DataFrame, tasks: int) -> DataFrame:
+    """Ranges of dates keep a task within few months, and the source spreads a large day over many tasks."""
+    return snapshots.repartitionByRange(tasks, "snapshot_date", F.xxhash64("source"))
+
+
 def _derive(snapshots: DataFrame, registry: DataFrame) -> dict[str, DataFrame]:
     snapshots = snapshots.select(*SNAPSHOT_KEY, "content")
     return {

@@ -40,11 +40,14 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return pages.snapshots_from_files(read_text_files(spark, folder))
 
 
-def start_archive(snapshots: DataFrame, target: str) -> DataFrame:
-    """Replace the archive under ``target``, which is split by month, and return its rows."""
+def start_archive(snapshots: DataFrame, target: str, laid_out: bool = False) -> DataFrame:
+    """Replace the archive under ``target``, which is split by month, and return its rows.
+
+    ``laid_out`` is as in :meth:`StoredTable.replace`.
+    """
     archive = StoredTable(snapshots.sparkSession, f"{target}/{SNAPSHOTS}")
     rows = snapshots.withColumn("fetch_id", F.lit(None).cast("bigint"))
-    archive.replace(rows, pages.SNAPSHOT_KEY, split_by=SNAPSHOT_MONTH)
+    archive.replace(rows, pages.SNAPSHOT_KEY, split_by=SNAPSHOT_MONTH, laid_out=laid_out)
     return archive.read()
 
 

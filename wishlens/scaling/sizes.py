@@ -1,5 +1,7 @@
 """Decisions that depend on how large a frame is."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wishlens.scaling.scratch import materialize
@@ -15,6 +17,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, total_bytes: int | None) -> int:
+    """Enough tasks for rows of this uncompressed size, and one for every core unless the rows are few.
+
+    Spark sizes its tasks by compressed bytes, before rows are expanded, so it cannot bound what a task has to hold.
+    """
+    full_tasks = (total_bytes or 0) / BYTES_PER_TASK
+    return max(1, math.ceil(full_tasks), min(spark.sparkContext.defaultParallelism, math.ceil(full_tasks * 8)))
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's size for a frame, from the sizes of its files. It expects no filter or grouping to drop rows."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

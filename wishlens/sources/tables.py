@@ -91,9 +91,10 @@ class StoredTable:
             return narrowed(base).select(schema.names)
         updates = narrowed(scan(version.updates))
         recency = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_version")))
+        replaced = updates.select(*version.key).distinct()
         pieces = (
             narrowed(base.where(~has_updates)),
-            join_null_safe(narrowed(base.where(has_updates)), updates.select(*version.key), version.key, "left_anti"),
+            join_null_safe(narrowed(base.where(has_updates)), replaced, version.key, "left_anti"),
             updates.withColumn("_recency", recency).where("_recency = 1 AND NOT _removed"),
         )
         return functools.reduce(DataFrame.union, (piece.select(schema.names) for piece in pieces))
@@ -105,20 +106,24 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         tag: str | None = None,
         split_by: str | None = None,
+        laid_out: bool = False,
     ) -> None:
         """Make ``rows`` the whole table. Only a table with a ``key`` can be updated later.
 
-        ``split_by`` is an SQL expression over key columns whose few whole-number values name the parts.
+        ``split_by`` is an SQL expression over key columns whose few whole-number values name the parts. Rows are
+        shuffled to their parts unless they are ``laid_out`` already, in tasks of bounded size that each hold few parts.
         """
         previous = self._latest()
-        base = self._write(rows, split_by, partition_by)
+        base = self._write(rows, split_by, laid_out, partition_by)
         number = previous.number + 1 if previous else 1
         self._publish(_Version(number, rows.schema.jsonValue(), list(key), list(partition_by), base, [], tag, split_by))
 
-    def upsert(self, rows: DataFrame, remove: DataFrame | None = None, tag: str | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, remove: DataFrame | None = None, tag: str | None = None, laid_out: bool = False
+    ) -> None:
         """Replace all stored rows of the keys that ``rows`` or ``remove`` carry with ``rows``.
 
-        Only the changes are written; readers lay them over the rest.
+        Only the changes are written; readers lay them over the rest. ``laid_out`` is as in :meth:`replace`.
         """
         version = self._current()
         if not version.key:
@@ -128,7 +133,7 @@ class StoredTable:
         if remove is not None:
             removals = remove.select(*version.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        folder = self._write(changes.withColumn("_version", F.lit(number)), version.split_by)
+        folder = self._write(changes.withColumn("_version", F.lit(number)), version.split_by, laid_out)
         written = Folder(self.spark, f"{self.path}/{folder}").names("_part=*")
         parts = sorted({*version.updated_parts, *(int(name.partition("=")[2]) for name in written)})
         self._publish(replace(version, number=number, updates=[*version.updates, folder], tag=tag, updated_parts=parts))
@@ -147,10 +152,12 @@ class StoredTable:
         old_versions = [f"{self._versions.location}/{name}" for name in self._versions.names("*.json")[:-1]]
         return [f"{self.path}/{folder}" for folder in sorted(unused)] + old_versions
 
-    def _write(self, rows: DataFrame, split_by: str | None, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, split_by: str | None, laid_out: bool, partition_by: Sequence[str] = ()) -> str:
         if split_by:
-            # Rebalancing gives a small part one file and spreads a large one over many tasks.
-            rows = rows.withColumn("_part", _part(split_by)).hint("rebalance", "_part")
+            rows = rows.withColumn("_part", _part(split_by))
+            if not laid_out:
+                # Rebalancing gives a small part one file and spreads a large one over many tasks.
+                rows = rows.hint("rebalance", "_part")
             partition_by = ["_part", *partition_by]
         folder = f"_rows={uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
