@@ -1,6 +1,9 @@
 """Compare Spark results with DuckDB's, or with each other, as unordered rows."""
 
+import contextlib
+import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -51,6 +54,14 @@ def plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def exchanged_rows(frame: DataFrame, kind: str) -> list[float]:
+    """Run the frame, and return the number of rows in each of its exchanges of a kind: Shuffle or Broadcast."""
+    frame.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as explained:
+        frame.explain("formatted")
+    return [float(count) for count in re.findall(rf"{kind}QueryStage .*rowCount=([\d.E+]+)", explained.getvalue())]
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def sort_key(row: tuple) -> list[str]:
         return [f"{value + 0.0:.8g}" if isinstance(value, float) else repr(value) for value in row]

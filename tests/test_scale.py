@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import table, values
-from tests.comparison import assert_same_rows, plan
+from tests.comparison import assert_same_rows, exchanged_rows, plan
 from wishlens.jobs import catalog
 from wishlens.jobs.warehouse import build_tables
 from wishlens.operators import listings, marts, matching
@@ -150,3 +150,11 @@ def test_the_lines_of_one_month_are_written_by_many_tasks(spark, tmp_path, monke
     catalog.start_catalog(archived, registry, str(tmp_path))
     assert catalog.refresh_catalog(fetched, registry, str(tmp_path))[catalog.PAGE_LINES].count() == 60_000
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("page_lines/*/*/*.parquet")) < 5_000
+
+
+def test_the_subsets_of_names_are_never_sent_whole_to_a_task(spark):
+    named = spark.range(100).selectExpr("string(id) AS product_id", "'a b c d e f g h i u' || id AS product_name")
+    scraped = named.selectExpr("'brand' AS brand_key", "product_name AS name")
+    matches = matching.match_listings_to_products(scraped, named.withColumn("brand_name", F.lit("Brand")))
+    assert max(exchanged_rows(matches, "Broadcast"), default=0) <= 100
+    assert_same_rows(matches.collect(), [("brand", name, key, 1.0) for key, name in named.collect()])

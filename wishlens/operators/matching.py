@@ -15,10 +15,14 @@ from wishlens.functions.text import words
 from wishlens.scaling.joins import join_in_blocks
 from wishlens.scaling.ranking import first_per_group
 from wishlens.scaling.scratch import materialize, materialize_with_totals
+from wishlens.scaling.sizes import tasks_for
 
 # A name of ten words has 386 subsets that could be its overlap with a match at a similarity of 3/5.
 MAX_SHORT_NAME = 10
 
+# About what the row of one subset weighs.
+_SUBSET_BYTES = 128
+
 _LISTING = ["brand_key", "listing_name"]
 
 
@@ -69,21 +73,32 @@ def _by_shared_subset(names: DataFrame, catalog: DataFrame, threshold: Fraction,
     Of all products that contain a subset, the one with the fewest words is the most similar to any listing
     that contains it too, so one product per subset is enough. A subset smaller than the true overlap only
     understates a pair's similarity, and the true overlap is among the subsets.
+
+    Spark takes the subsets to be no larger than the names that they come from. It must therefore neither broadcast
+    them nor choose how many products a task expands.
     """
+    masks = _subset_masks(threshold, longest)
+    (size,) = catalog.agg(F.sum(F.array_size(masks)) * _SUBSET_BYTES).first()
+    products = catalog.repartition(tasks_for(catalog.sparkSession, size), "product_id")
     shortest = first_per_group(
-        _subsets(catalog, threshold, longest), ["brand_key", "subset"], [F.asc("size"), F.asc("product_id")]
+        _subsets(products, masks), ["brand_key", "subset"], [F.asc("size"), F.asc("product_id")]
     ).select("brand_key", "subset", "product_id", F.col("size").alias("product_size"))
-    joined = _subsets(names, threshold, longest).join(shortest, ["brand_key", "subset"])
+    joined = _subsets(names, masks).join(shortest.hint("merge"), ["brand_key", "subset"])
     return joined.select(*_LISTING, "size", "product_id", "product_size", "shared")
 
 
-def _subsets(rows: DataFrame, threshold: Fraction, longest: int) -> DataFrame:
-    """One row per subset of at least ``threshold`` of a row's words, picked by the bits of a mask."""
+def _subset_masks(threshold: Fraction, longest: int) -> Column:
+    """The bit masks that pick at least ``threshold`` of a row's ``size`` words."""
     masks = [
         [mask for mask in range(1, 2**size) if mask.bit_count() >= size * threshold] for size in range(longest + 1)
     ]
+    return F.get(nested_literal(masks, "array<array<int>>"), "size")
+
+
+def _subsets(rows: DataFrame, masks: Column) -> DataFrame:
+    """One row per subset of a row's words, picked by the bits of a mask."""
     return (
-        rows.withColumn("mask", F.explode(F.get(nested_literal(masks, "array<array<int>>"), "size")))
+        rows.withColumn("mask", F.explode(masks))
         .withColumn("shared", F.bit_count("mask"))
         .withColumn("subset", F.expr("array_join(filter(words, (word, index) -> getbit(mask, index) = 1), ' ')"))
     )
