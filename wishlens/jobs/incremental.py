@@ -4,6 +4,8 @@ An update writes only the rows that change and publishes them in one step. Store
 they are, so arrivals may be applied in any batches, in any order, and more than once.
 """
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from wishlens.functions.brands import focal_flag
 from wishlens.operators import marts, staging, star
 from wishlens.operators.arrivals import DELIVERY, latest_versions, mark_changes
 from wishlens.rules import BrandRules, TermRules
-from wishlens.scaling.ranking import ascending, first_per_group
+from wishlens.scaling.joins import screen
+from wishlens.scaling.ranking import first_per_group
 from wishlens.scaling.scratch import materialize, release
 from wishlens.sources.tables import StoredTable, by_month
 
@@ -25,19 +28,18 @@ class ReviewTable:
     def start(self, raw: DataFrame) -> DataFrame:
         """Replace the table with a full load, which any arrival may overrule, and return the stored rows."""
         undelivered = {"arrived_at": F.lit(None).cast("timestamp_ntz"), "arrival_id": F.lit(None).cast("bigint")}
-        keyed = raw.select("*", staging.review_key()).withColumns(undelivered)
-        reviews = self._stage(first_per_group(keyed, ["review_key"], ascending(*staging.REVIEW_DETAILS)))
-        self._table.replace(reviews, ["review_key", "review_date"], split_by=by_month("review_date"))
+        keyed = staging.dedup_reviews_by_date(raw).select("*", staging.review_key())
+        reviews = self._stage(keyed.withColumns(undelivered))
+        self._table.replace(reviews, ["review_key", "review_date"], split_by=by_month("review_date"), laid_out=True)
         return self._table.read()
 
     def merge(self, arrivals: DataFrame) -> None:
         """Insert or replace the reviews of a batch, unless the same or a later delivery is already stored."""
-        latest = materialize(self._stage(latest_versions(arrivals)))
+        latest = self._stage(latest_versions(arrivals))
         delivery = F.struct(*DELIVERY)
-        applied = self._table.read(around=latest).where("arrival_id IS NOT NULL")
+        applied = self._table.read(around=staging.cast_review_fields(arrivals)).where("arrival_id IS NOT NULL")
         offered = latest.join(applied.select("review_key", delivery.alias("stored")), "review_key", "left")
         self._table.upsert(offered.where(F.isnull("stored") | (delivery > F.col("stored"))).drop("stored"))
-        release(latest)
 
     def read(self, product_ids: DataFrame | None = None, months: DataFrame | None = None) -> DataFrame:
         """The current reviews, or those of some products, or those of some months."""
@@ -46,10 +48,13 @@ class ReviewTable:
 
     def changes_since(self, full_load: DataFrame) -> DataFrame:
         """The current reviews with their ``change_type`` since :meth:`start`. Only delivered ones are compared."""
-        current = self._table.read()
-        delivered = materialize(current.where("arrival_id IS NOT NULL"))
-        compared = mark_changes(full_load.select("review_key", *staging.REVIEW_DETAILS), delivered, ["review_key"])
-        untouched = current.where("arrival_id IS NULL").withColumn("change_type", F.lit("unchanged"))
+        kept, *updated = self._table.layers()
+        delivered = materialize(functools.reduce(DataFrame.union, updated, kept.where("arrival_id IS NOT NULL")))
+        key = ["review_key"]
+        earlier = materialize(screen(full_load.select(*key, *staging.REVIEW_DETAILS), delivered, key)[0])
+        resent, new = screen(delivered, earlier, key)
+        compared = mark_changes(earlier, resent, key).unionByName(new.withColumn("change_type", F.lit("inserted")))
+        untouched = kept.where("arrival_id IS NULL").withColumn("change_type", F.lit("unchanged"))
         return untouched.unionByName(compared).select(*staging.STAGED_REVIEW_COLUMNS, "change_type")
 
     def _stage(self, reviews: DataFrame) -> DataFrame:

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from wishlens.functions.expressions import ColumnOrName
 from wishlens.functions.fields import RECOMMENDED, parse_recommended, price_tier, review_date, surrogate_key
 from wishlens.functions.text import fingerprint
+from wishlens.scaling.joins import join_dimension
 from wishlens.scaling.ranking import ascending, first_per_group
+from wishlens.scaling.scratch import materialize
+from wishlens.scaling.sizes import tasks_for
 
 # What identifies a review, and what its copies may disagree on.
 REVIEW_KEY = ("author_id", "product_id", "submission_time", "review_text")
@@ -28,12 +31,35 @@ STAGED_REVIEW_COLUMNS = (
     "skin_type",
 )
 
+# Up to this many copies of one review may meet in a task.
+MAX_COPIES = 10_000
+
+# What a review weighs beside its text.
+_REVIEW_BYTES = 200
+
 
 def dedup_reviews(raw: DataFrame) -> DataFrame:
     """One row per review. Of copies that disagree the least is kept, so the input order does not matter."""
     return first_per_group(raw.drop(*PRODUCT_DETAILS), _same_review(), ascending(*REVIEW_DETAILS))
 
 
+def dedup_reviews_by_date(raw: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
+    """The rows of :func:`dedup_reviews`, in tasks of bounded size that each hold a range of review dates.
+
+    Copies share their date, so one shuffle of the texts serves both ends. A review with more than ``max_copies``
+    is reduced before it.
+    """
+    rows = raw.drop(*PRODUCT_DETAILS).withColumn("_hash", F.xxhash64(*REVIEW_KEY))
+    (size,) = rows.agg(F.sum(F.zeroifnull(F.octet_length("review_text")) + _REVIEW_BYTES)).first()
+    hot = materialize(rows.groupBy("_hash").count().where(F.col("count") > max_copies).select("_hash"))
+    if not hot.isEmpty():
+        reduced = dedup_reviews(join_dimension(rows, hot, "_hash", "left_semi"))
+        rows = join_dimension(rows, hot, "_hash", "left_anti").unionByName(reduced)
+    dated = rows.withColumn("_date", review_date("submission_time"))
+    ranged = dated.repartitionByRange(tasks_for(raw.sparkSession, size), "_date", "_hash")
+    return first_per_group(ranged, ["_date", "_hash", *REVIEW_KEY], ascending(*REVIEW_DETAILS)).drop("_date", "_hash")
+
+
 def review_key() -> Column:
     """32 bytes that identify a review. Unlike ``review_id``, they tell null from empty and one field from the next."""
     return fingerprint(F.to_json(F.struct(*REVIEW_KEY))).alias("review_key")

@@ -14,6 +14,9 @@ LEAST_SALTS = 16
 # The rows of one side of a many-to-many join that meet in one block.
 BLOCK_ROWS = 256
 
+# The 64-bit words of a Bloom filter. Only those with a bit set are stored.
+FILTER_WORDS = 2**20
+
 
 def join_dimension(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", spread_by: str | None = None
@@ -66,6 +69,21 @@ def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block
     return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), cell).drop("_row", "_column")
 
 
+def screen(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose keys may occur in ``others`` and those whose keys do not.
+
+    The keys of ``others`` are broadcast as a Bloom filter of bounded size. It never misses a match, so only the first
+    part needs an exact join. With ten million keys, about one in twenty of the unmatched rows lands there too.
+    """
+    digest = "xxhash64(" + ", ".join(f"`{key}`" for key in keys) + ")"
+    word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (40, 46, 52)))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return probed.where(may_match).drop("_word", "_bits"), probed.where(~may_match).drop("_word", "_bits")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on shared column names in which null equals null."""
     renamed = {key: f"_other_{key}" for key in keys}

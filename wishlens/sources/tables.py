@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wishlens.scaling.folders import Folder
-from wishlens.scaling.joins import join_dimension, join_null_safe
+from wishlens.scaling.joins import join_dimension, join_null_safe, screen
+from wishlens.scaling.sizes import fits_broadcast
 
 # Updates are folded into a new full copy once this many have piled up.
 MAX_UPDATES = 50
@@ -68,6 +69,10 @@ class StoredTable:
         ``only`` holds the wanted values of one column that the key determines. Other rows are dropped before updates
         are laid over them. ``around`` limits a split table to the parts in which its rows would lie.
         """
+        return functools.reduce(DataFrame.union, self.layers(only, around))
+
+    def layers(self, only: DataFrame | None = None, around: DataFrame | None = None) -> list[DataFrame]:
+        """The rows of :meth:`read`: those left of the last full copy and, if there are updates, those from them."""
         version = self._current()
         schema = StructType.fromJson(version.schema)
         wanted = has_updates = F.lit(True)
@@ -88,16 +93,13 @@ class StoredTable:
 
         base = scan([version.base])
         if not version.updates:
-            return narrowed(base).select(schema.names)
+            return [narrowed(base).select(schema.names)]
         updates = narrowed(scan(version.updates))
         recency = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_version")))
         replaced = updates.select(*version.key).distinct()
-        pieces = (
-            narrowed(base.where(~has_updates)),
-            join_null_safe(narrowed(base.where(has_updates)), replaced, version.key, "left_anti"),
-            updates.withColumn("_recency", recency).where("_recency = 1 AND NOT _removed"),
-        )
-        return functools.reduce(DataFrame.union, (piece.select(schema.names) for piece in pieces))
+        kept = narrowed(base.where(~has_updates)).union(_without(narrowed(base.where(has_updates)), replaced))
+        updated = updates.withColumn("_recency", recency).where("_recency = 1 AND NOT _removed")
+        return [kept.select(schema.names), updated.select(schema.names)]
 
     def replace(
         self,
@@ -207,6 +209,14 @@ def register_views(relations: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows with one of the keys. If those are too many to broadcast, only likely matches are shuffled."""
+    if fits_broadcast(keys):
+        return join_null_safe(rows, keys, keys.columns, "left_anti")
+    likely, unmatched = screen(rows, keys, keys.columns)
+    return unmatched.union(join_null_safe(likely, keys, keys.columns, "left_anti"))
+
+
 def _part(split_by: str) -> Column:
     return F.expr(f"zeroifnull(bigint({split_by}))")
 
