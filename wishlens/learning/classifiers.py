@@ -12,10 +12,14 @@ from wishlens.functions.text import words
 from wishlens.learning.features import wish_texts
 from wishlens.rules import TermRules
 from wishlens.scaling.scratch import cached, materialize_with_totals
+from wishlens.scaling.sizes import tasks_for
 from wishlens.sources.models import save_model
 
 HASHED_FEATURES = 2**14
 
+# What a training example weighs beside its text.
+_EXAMPLE_BYTES = 32
+
 
 def is_held_out(hex_id: str) -> Column:
     """Whether a row is among the 3 in 16 that are kept out of training, decided by its hashed id."""
@@ -29,11 +33,12 @@ def learned_theme_labels(facts: DataFrame, terms: TermRules, model_folder: str)
     texts, totals = materialize_with_totals(
         _context_tokens(wishes, terms).select("text_id", split.alias("split"), "rule_theme", "tokens"),
         training=F.expr("count_if(split = 'train')"),
+        size=_training_bytes(F.col("split") == "train", F.array_join("tokens", " ")),
     )
     unseen = texts.where("split != 'train'")
     if not totals["training"]:
         return unseen.drop("tokens").selectExpr("*", "string(NULL) AS predicted_theme", "double(NULL) AS confidence")
-    model = _fit_themes(texts.where("split = 'train'"))
+    model = _fit_themes(_in_tasks(texts.where("split = 'train'"), totals["size"], "text_id"))
     save_model(facts.sparkSession, model, model_folder)
     return _predict_themes(model, unseen)
 
@@ -50,11 +55,13 @@ def negative_review_model(reviews: DataFrame, model_folder: str) -> DataFrame:
             "review_id", F.expr("rating <= 2 AS is_negative"), "review_text", is_held_out("review_id").alias("held_out")
         ),
         training=F.expr("count_if(NOT held_out)"),
+        size=_training_bytes(~F.col("held_out"), F.col("review_text")),
     )
     unseen = rated.where("held_out")
     if not totals["training"]:
         return unseen.select("review_id", "is_negative", F.lit(0.5).alias("score"))
-    examples = _word_tokens(rated.where("NOT held_out")).withColumn("label", F.expr("double(is_negative)"))
+    training = _in_tasks(rated.where("NOT held_out"), totals["size"], "review_id")
+    examples = _word_tokens(training).withColumn("label", F.expr("double(is_negative)"))
     model = PipelineModel(_fit(examples, penalty=0.1))
     save_model(reviews.sparkSession, model, model_folder)
     return score_negative(model, unseen).select("review_id", "is_negative", "score")
@@ -76,6 +83,16 @@ def _context_tokens(reviews: DataFrame, terms: TermRules) -> DataFrame:
     return texts.withColumn("tokens", words(blank_terms("_text", terms.all_theme_terms))).drop("_text")
 
 
+def _training_bytes(is_training: Column, text: Column) -> Column:
+    return F.sum(F.when(is_training, F.octet_length(text) + _EXAMPLE_BYTES))
+
+
+def _in_tasks(training: DataFrame, size: int, unique_key: str) -> DataFrame:
+    """Deal the examples into partitions of bounded size: each is cached, and read in every pass, as one block."""
+    tasks = tasks_for(training.sparkSession, size)
+    return training.repartition(tasks, unique_key) if tasks > 1 else training
+
+
 def _fit(examples: DataFrame, penalty: float) -> list[Transformer]:
     """The stages of a logistic regression of ``label`` on which ``tokens`` are present."""
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
