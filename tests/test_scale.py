@@ -2,19 +2,23 @@
 
 import re
 from fractions import Fraction
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import table, values
-from tests.comparison import assert_same_rows, exchanged_rows, plan
+from tests.builders import review, table, values
+from tests.comparison import assert_matches_sql, assert_same_rows, exchanged_rows, plan
+from tests.odd_tables import odd_tables, write_tables
 from wishlens.jobs import catalog
 from wishlens.jobs.warehouse import build_tables
 from wishlens.operators import listings, marts, matching
 from wishlens.plans import warehouse
+from wishlens.plans.catalog import claim_complaints
 from wishlens.plans.dataset import Dataset
+from wishlens.plans.sql import definition
 from wishlens.scaling import sizes
 from wishlens.scaling.joins import join_dimension
 from wishlens.scaling.ranking import ascending, rank_by
@@ -158,3 +162,21 @@ def test_the_subsets_of_names_are_never_sent_whole_to_a_task(spark):
     matches = matching.match_listings_to_products(scraped, named.withColumn("brand_name", F.lit("Brand")))
     assert max(exchanged_rows(matches, "Broadcast"), default=0) <= 100
     assert_same_rows(matches.collect(), [("brand", name, key, 1.0) for key, name in named.collect()])
+
+
+def test_claims_reach_their_products_without_a_broadcast_larger_than_the_listings(spark, tmp_path):
+    # The shop and its reviews are made up for this test.
+    names = [f"pump b c d e f g h i u{number}" for number in range(40)]
+    shop = {
+        "raw_reviews": [review("The pump gave me a rash.", 1, product_id=name, product_name=name) for name in names],
+        "rule_terms": [("theme", "Packaging", 1, "pump"), ("complaint", "complaint", 1, "rash")],
+        "page_sources": [("shop", "https://shop.example", "Maison")],
+        "snapshot_files": [("shop-2026-01-05.md", "".join(f"### {name}\n$5.00\n" for name in names))],
+    }
+    folder = write_tables(tmp_path, odd_tables() | shop)
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        claims = claim_complaints(spark, folder)
+    (matches,) = (call.args[0]._df for call in write.call_args_list if "similarity" in call.args[0]._df.columns)
+    assert max(exchanged_rows(matches, "Broadcast"), default=0) <= len(names)
+    assert set(values(claims, "product_id")) == set(names)
+    assert_matches_sql(claims, definition("claim_complaints"), folder)
