@@ -4,8 +4,10 @@ import csv
 import os
 import random
 import re
+import tracemalloc
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -15,11 +17,12 @@ from tests.comparison import assert_same_rows, plan
 from wishlens.jobs import ingest
 from wishlens.scaling.folders import Folder
 from wishlens.scaling.scratch import materialize, shared_folder
-from wishlens.sources import tables
+from wishlens.sources import csv_pieces, tables
 from wishlens.sources.csv_pieces import SPLIT_BYTES, read_pieces
 from wishlens.sources.inputs import RAW_REVIEW_TYPES
 from wishlens.sources.review_csv import conform_reviews, read_reviews_csv, rejected_records
 from wishlens.sources.tables import StoredTable
+from wishlens.sources.text_files import TextFolder
 
 PAIRS = "key string, value int"
 
@@ -78,6 +81,26 @@ def test_even_garbage_gives_the_same_records_and_rejects_at_any_split_size(spark
         assert_same_rows(rejected_records(other).collect(), rejects)
 
 
+def test_a_task_hands_its_exports_on_a_few_at_a_time(spark, tmp_path):
+    exports = {f"{number}.csv": "rating,review_text\n" + f"{number},lovely\n" * 10_000 for number in range(203)}
+    folder = TextFolder(spark, write_files(tmp_path, exports))
+    pieces = [{"file_name": name, "start": 0, "size": size, "header": None} for name, size in folder.sizes().items()]
+    work, unread = pa.RecordBatch.from_pylist(pieces), dict(exports)
+
+    tracemalloc.start()
+    try:
+        for batch in csv_pieces._read(iter([work]), folder):
+            assert batch.nbytes < 2 * 2**20
+            for name, text in zip(batch["file_name"], batch["text"]):
+                assert text.as_py().decode() == unread.pop(name.as_py())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert peak < 4 * 2**20
+    assert not unread
+
+
 def test_every_export_is_read_whatever_its_name(spark, tmp_path):
     names = ["_a.csv", ".b.csv", "c:d.csv", "e[1].csv", "f?{g}.csv", "h.txt"]
     folder = write_files(tmp_path / "a folder", dict.fromkeys([*names, "_SUCCESS", ".h.txt.crc"], "rating\n5"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wishlens.sources.text_files import TextFolder, dealt_by_size
+from wishlens.sources.text_files import TextFolder, dealt_by_size, with_texts
 
 SPLIT_BYTES = 8 * 2**20
 
@@ -121,8 +121,8 @@ def _align(splits: pa.Table, folder: TextFolder) -> pa.Table:
 def _read(batches: Iterator[pa.RecordBatch], folder: TextFolder) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pieces = zip(*batch.to_pydict().values())
-        texts = [(header or b"") + _text(folder, name, start, start + size) for name, start, size, header in pieces]
-        yield batch.select(["file_name", "start"]).append_column("text", pa.array(texts, pa.binary()))
+        texts = ((header or b"") + _text(folder, name, start, start + size) for name, start, size, header in pieces)
+        yield from with_texts(batch.select(["file_name", "start"]), "text", texts)
 
 
 def _text(folder: TextFolder, name: str, start: int, stop: int) -> bytes:

@@ -6,7 +6,7 @@ brackets for a glob. A file's name is data here, so folders are listed with PyAr
 
 import fnmatch
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,9 @@ from wishlens.scaling.folders import Folder
 from wishlens.scaling.sizes import BYTES_PER_TASK
 from wishlens.sources.inputs import NEVER_TOO_OLD
 
+# Text passes between Python and Spark in batches of about this size, however much of it a task has.
+BATCH_BYTES = 2**20
+
 # Checksums and markers that Hadoop writers leave beside the data.
 _BYPRODUCTS = (".*.crc", "_SUCCESS")
 
@@ -93,16 +96,21 @@ def dealt_by_size(spark: SparkSession, work: pa.Table) -> DataFrame:
     return spark.createDataFrame(work.append_column("task", task)).repartitionById(tasks, "task").drop("task")
 
 
+def with_texts(batch: pa.RecordBatch, column: str, texts: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+    """Give each row its text, and hand the rows on as soon as their texts reach ``BATCH_BYTES``."""
+    held, size = [], 0
+    for count, text in enumerate(texts, 1):
+        held.append(text)
+        size += len(text)
+        if size >= BATCH_BYTES or count == len(batch):
+            yield batch[count - len(held) : count].append_column(column, pa.array(held, pa.binary()))
+            held, size = [], 0
+
+
 def _with_content(names: DataFrame, folder: TextFolder) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents, held = [], 0
-            for count, name in enumerate(batch["file_name"].to_pylist(), 1):
-                contents.append(folder.read(name))
-                held += len(contents[-1])
-                if held >= BYTES_PER_TASK or count == len(batch):
-                    yield batch[count - len(contents) : count].append_column("content", pa.array(contents))
-                    contents, held = [], 0
+            yield from with_texts(batch, "content", map(folder.read, batch["file_name"].to_pylist()))
 
     files = names.mapInArrow(read, f"{_NAMES}, content binary")
     return files.selectExpr("file_name", "string(content) AS content")
