@@ -11,7 +11,7 @@ from wishlens.functions.text import fingerprint
 from wishlens.scaling.joins import join_dimension
 from wishlens.scaling.ranking import ascending, first_per_group
 from wishlens.scaling.scratch import materialize
-from wishlens.scaling.sizes import tasks_for
+from wishlens.scaling.sizes import fits_task, tasks_for, tasks_for_large_shuffle
 
 # What identifies a review, and what its copies may disagree on.
 REVIEW_KEY = ("author_id", "product_id", "submission_time", "review_text")
@@ -37,10 +37,19 @@ MAX_COPIES = 10_000
 # What a review weighs beside its text.
 _REVIEW_BYTES = 200
 
+# The hash buckets in which reviews are weighed and products are dated. They bound what leaves the executors.
+REVIEW_BUCKETS = 2**12
+PRODUCT_BUCKETS = 2**20
 
-def dedup_reviews(raw: DataFrame) -> DataFrame:
-    """One row per review. Of copies that disagree the least is kept, so the input order does not matter."""
-    return first_per_group(raw.drop(*PRODUCT_DETAILS), _same_review(), ascending(*REVIEW_DETAILS))
+
+def dedup_reviews(raw: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
+    """One row per review. Of copies that disagree the least is kept, so the input order does not matter.
+
+    A large table is weighed right away, and then sorted only in tasks of bounded size. The copies of a review
+    with more than about ``max_copies`` are reduced before they meet.
+    """
+    rows = raw.drop(*PRODUCT_DETAILS)
+    return _least_copies(rows if fits_task(raw) else _dealt_by_review(rows, max_copies))
 
 
 def dedup_reviews_by_date(raw: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -50,10 +59,10 @@ def dedup_reviews_by_date(raw: DataFrame, max_copies: int = MAX_COPIES) -> DataF
     is reduced before it.
     """
     rows = raw.drop(*PRODUCT_DETAILS).withColumn("_hash", F.xxhash64(*REVIEW_KEY))
-    (size,) = rows.agg(F.sum(F.zeroifnull(F.octet_length("review_text")) + _REVIEW_BYTES)).first()
+    (size,) = rows.agg(_total_bytes()).first()
     hot = materialize(rows.groupBy("_hash").count().where(F.col("count") > max_copies).select("_hash"))
     if not hot.isEmpty():
-        reduced = dedup_reviews(join_dimension(rows, hot, "_hash", "left_semi"))
+        reduced = _least_copies(join_dimension(rows, hot, "_hash", "left_semi"))
         rows = join_dimension(rows, hot, "_hash", "left_anti").unionByName(reduced)
     dated = rows.withColumn("_date", review_date("submission_time"))
     ranged = dated.repartitionByRange(tasks_for(raw.sparkSession, size), "_date", "_hash")
@@ -100,7 +109,7 @@ def latest_first() -> list[Column]:
 def latest_product(raw: DataFrame) -> DataFrame:
     """Each product's name, brand and price from its latest review row, with that row's time."""
     rows = raw.select("product_id", *PRODUCT_DETAILS, "submission_time")
-    return first_per_group(rows, ["product_id"], latest_first())
+    return first_per_group(rows if fits_task(raw) else _recent_rows(rows), ["product_id"], latest_first())
 
 
 def with_price_tier(products: DataFrame) -> DataFrame:
@@ -130,6 +139,39 @@ def stg_catalog(lines: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def _least_copies(rows: DataFrame) -> DataFrame:
+    return first_per_group(rows, _same_review(), ascending(*REVIEW_DETAILS))
+
+
+def _dealt_by_review(rows: DataFrame, max_copies: int) -> DataFrame:
+    """Bring the copies of each review together, in as many tasks as the uncompressed rows need."""
+    bucket = F.pmod(F.xxhash64(*REVIEW_KEY), F.lit(REVIEW_BUCKETS))
+    loads = rows.groupBy(bucket).agg(F.count("*"), _total_bytes()).collect()
+    usual = sum(count for _, count, _ in loads) / REVIEW_BUCKETS
+    if crowded := [number for number, count, _ in loads if count > usual + max_copies]:
+        rows = rows.where(~bucket.isin(crowded)).unionByName(_least_copies(rows.where(bucket.isin(crowded))))
+    tasks = tasks_for_large_shuffle(rows.sparkSession, sum(size for _, _, size in loads))
+    return rows.repartition(tasks, *REVIEW_KEY)
+
+
+def _total_bytes() -> Column:
+    return F.sum(F.zeroifnull(F.octet_length("review_text")) + _REVIEW_BYTES)
+
+
+def _recent_rows(rows: DataFrame) -> DataFrame:
+    """Drop rows that cannot be their product's latest, without sorting or shuffling them.
+
+    Spark sorts all rows to find the greatest text, but not the greatest number. The first seven bytes of a time,
+    its month if it is an ISO date, make a number that never puts two texts in the wrong order. Products that share
+    a bucket keep their rows from the earliest of their last months on.
+    """
+    month = F.expr("zeroifnull(bigint(conv(hex(rpad(binary(submission_time), 7, X'00')), 16, 10)))")
+    bucket = F.pmod(F.xxhash64("product_id"), F.lit(PRODUCT_BUCKETS))
+    last = rows.groupBy("product_id").agg(F.max(month).alias("_month"))
+    since = last.groupBy(bucket.alias("_bucket")).agg(F.min("_month").alias("_since"))
+    return rows.join(F.broadcast(since), (bucket == F.col("_bucket")) & (month >= F.col("_since")), "left_semi")
+
+
 def _same_review() -> list[ColumnOrName]:
     """The review key behind its own hash, which settles nearly every comparison while sorting."""
     return [F.xxhash64(*REVIEW_KEY), *REVIEW_KEY]

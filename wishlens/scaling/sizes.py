@@ -11,6 +11,9 @@ BYTES_PER_TASK = 32 * 2**20
 # Text compresses so well that Spark would leave an input of this size to only a few tasks.
 SMALL_INPUT_BYTES = 128 * 2**20
 
+# By default, a task that deals its rows to more tasks than this holds them all in memory first.
+UNBUFFERED_TASKS = 200
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session deals a shuffle."""
@@ -26,11 +29,21 @@ def tasks_for(spark: SparkSession, total_bytes: int | None) -> int:
     return max(1, math.ceil(full_tasks), min(spark.sparkContext.defaultParallelism, math.ceil(full_tasks * 8)))
 
 
+def tasks_for_large_shuffle(spark: SparkSession, total_bytes: int) -> int:
+    """As :func:`tasks_for`, but the tasks grow up to eightfold before there are more than ``UNBUFFERED_TASKS``."""
+    return max(min(tasks_for(spark, total_bytes), UNBUFFERED_TASKS), tasks_for(spark, total_bytes // 8))
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's size for a frame, from the sizes of its files. It expects no filter or grouping to drop rows."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_task(frame: DataFrame) -> bool:
+    """Whether the frame's files are so small that it does not matter how they are dealt to tasks."""
+    return estimated_bytes(frame) <= BYTES_PER_TASK
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
