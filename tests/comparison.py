@@ -4,12 +4,13 @@ import contextlib
 import io
 import math
 import re
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wishlens.plans.sql import definition
 from wishlens.sources.inputs import SCHEMAS
@@ -62,6 +63,21 @@ def exchanged_rows(frame: DataFrame, kind: str) -> list[float]:
     return [float(count) for count in re.findall(rf"{kind}QueryStage .*rowCount=([\d.E+]+)", explained.getvalue())]
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action, and return the number of rows that all its jobs read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def sort_key(row: tuple) -> list[str]:
         return [f"{value + 0.0:.8g}" if isinstance(value, float) else repr(value) for value in row]

@@ -1,15 +1,18 @@
-"""How much of the stored reviews is shuffled. All reviews here are made up."""
+"""How much of the stored reviews is read and shuffled. All reviews here are made up."""
 
 from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.builders import arrival, review, table, values
-from tests.comparison import assert_same_rows, exchanged_rows, plan
+from tests.comparison import assert_same_rows, exchanged_rows, plan, rows_read
 from wishlens.jobs.incremental import ReviewTable
 from wishlens.operators import staging
-from wishlens.scaling import joins
+from wishlens.scaling import joins, sizes
+from wishlens.scaling.scratch import materialize
+from wishlens.sources import tables
 
 
 def test_a_load_shuffles_the_reviews_once_and_a_merge_leaves_the_others_in_place(spark_without_broadcasts, tmp_path):
@@ -41,3 +44,64 @@ def test_screening_misses_no_match_even_with_an_overfull_filter(spark, monkeypat
     rows = spark.range(1_000).selectExpr("id", "nullif(id, 0) AS key")
     likely, unmatched = (values(part, "id") for part in joins.screen(rows, rows.where("id % 10 = 0"), ["key"]))
     assert set(range(0, 1_000, 10)) <= set(likely) and sorted(likely + unmatched) == list(range(1_000))
+
+
+def test_a_load_and_its_comparison_read_the_reviews_twice_and_a_merge_reads_the_updates_once(
+    spark_without_broadcasts, tmp_path
+):
+    spark, reviews = spark_without_broadcasts, [review(f"Text {number}") for number in range(2_000)]
+    stored, raw = ReviewTable(spark, str(tmp_path)), materialize(table(spark, "raw_reviews", reviews))
+    assert rows_read(spark, lambda: stored.start(raw)) == 2 * 2_000
+
+    full_load = stored.start(raw)
+    edits = table(spark, "review_arrivals", [arrival(number, 0, reviews[number], rating=1) for number in range(20)])
+    stored.merge(edits)
+    assert rows_read(spark, lambda: stored.merge(edits)) == 20
+    assert rows_read(spark, lambda: stored.changes_since(full_load).collect()) < 2 * 2_000 + 300
+
+
+def test_a_heavy_day_spans_many_tasks_and_a_light_month_few(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "BYTES_PER_TASK", 40_000)
+    times = ["2024-03-05"] * 3_000 + [None, "unknown", *(f"2023-{month:02}-01" for month in range(1, 13))] * 50
+    raw = table(spark, "raw_reviews", [review(submission_time=time) for time in times])
+    dealt = staging.dedup_reviews_by_date(raw).select("submission_time", F.spark_partition_id().alias("task"))
+    per_task = values(dealt.groupBy("task").count(), "count")
+    assert sum(per_task) == len(times) and max(per_task) < 280
+    tasks = dict(dealt.groupBy("submission_time").agg(F.count_distinct("task")).collect())
+    assert tasks.pop("2024-03-05") > 10 and max(tasks.values()) <= 2
+
+
+@pytest.mark.parametrize("max_updates", [2, tables.MAX_UPDATES])
+def test_odd_reviews_keep_their_change_type_through_compaction_and_an_overfull_filter(
+    spark_without_broadcasts, tmp_path, monkeypatch, max_updates
+):
+    monkeypatch.setattr(tables, "MAX_UPDATES", max_updates)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    spark = spark_without_broadcasts
+    blank = review(None, None, author_id=None, product_id=None, submission_time=None)
+    edited, restored = review("Edited", submission_time="2021-05-01"), review("Restored")
+    others = [blank | {"review_text": ""}, review("Old", submission_time="2020-01-01"), review("Alone")]
+    crowd = [arrival(100 + number, 0, review("New")) for number in range(200)]
+    batches = [
+        [arrival(1, 5, blank, rating=2), arrival(2, 5, edited, rating=1), arrival(3, 5, restored, rating=1)] * 2,
+        crowd,
+        [arrival(4, 1, blank, rating=3), arrival(5, 9, restored), arrival(6, 0, edited) | {"arrived_at": None}],
+    ]
+    stored = ReviewTable(spark, str(tmp_path))
+    full_load = stored.start(table(spark, "raw_reviews", [blank, edited, restored, *others] * 2))
+    for batch in batches:
+        stored.merge(table(spark, "review_arrivals", batch))
+    assert_same_rows(
+        stored.changes_since(full_load).select("review_text", "rating", "change_type").collect(),
+        [(None, 2, "updated"), ("Edited", 1, "updated"), ("", None, "unchanged")]
+        + [(text, 5, "unchanged") for text in ("Restored", "Old", "Alone")]
+        + [("New", 5, "inserted")] * 200,
+    )
+
+
+@pytest.mark.parametrize(("loaded", "arrived"), [(0, 0), (1, 0), (0, 1)])
+def test_the_load_or_the_batch_may_be_empty(spark, tmp_path, loaded, arrived):
+    stored = ReviewTable(spark, str(tmp_path))
+    full_load = stored.start(table(spark, "raw_reviews", [review()] * loaded))
+    stored.merge(table(spark, "review_arrivals", [arrival(None, 0, review())] * arrived))
+    assert values(stored.changes_since(full_load), "change_type") == ["unchanged"] * loaded + ["inserted"] * arrived

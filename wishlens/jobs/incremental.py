@@ -4,8 +4,6 @@ An update writes only the rows that change and publishes them in one step. Store
 they are, so arrivals may be applied in any batches, in any order, and more than once.
 """
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,9 @@ from wishlens.rules import BrandRules, TermRules
 from wishlens.scaling.joins import screen
 from wishlens.scaling.ranking import first_per_group
 from wishlens.scaling.scratch import materialize, release
-from wishlens.sources.tables import StoredTable, by_month
+from wishlens.sources.tables import StoredTable, by_month, without_keys
+
+_DELIVERED = "arrival_id IS NOT NULL"
 
 
 class ReviewTable:
@@ -37,7 +37,7 @@ class ReviewTable:
         """Insert or replace the reviews of a batch, unless the same or a later delivery is already stored."""
         latest = self._stage(latest_versions(arrivals))
         delivery = F.struct(*DELIVERY)
-        applied = self._table.read(around=staging.cast_review_fields(arrivals)).where("arrival_id IS NOT NULL")
+        applied = self._table.read(around=staging.cast_review_fields(arrivals), updated_or=_DELIVERED).where(_DELIVERED)
         offered = latest.join(applied.select("review_key", delivery.alias("stored")), "review_key", "left")
         self._table.upsert(offered.where(F.isnull("stored") | (delivery > F.col("stored"))).drop("stored"))
 
@@ -47,15 +47,25 @@ class ReviewTable:
         return self._table.read(product_ids, around).select(*staging.STAGED_REVIEW_COLUMNS)
 
     def changes_since(self, full_load: DataFrame) -> DataFrame:
-        """The current reviews with their ``change_type`` since :meth:`start`. Only delivered ones are compared."""
-        kept, *updated = self._table.layers()
-        delivered = materialize(functools.reduce(DataFrame.union, updated, kept.where("arrival_id IS NOT NULL")))
+        """The current reviews with their ``change_type`` since ``full_load``, which the last :meth:`start` returned.
+
+        Only delivered ones are compared. The loaded reviews that they may have replaced are looked up once, and
+        serve both to compare them and to tell which reviews are left.
+        """
         key = ["review_key"]
-        earlier = materialize(screen(full_load.select(*key, *staging.REVIEW_DETAILS), delivered, key)[0])
+        delivered = materialize(self._table.read(updated_or=_DELIVERED))
+        in_their_months = self._table.in_parts_of(delivered)
+        nearby = full_load.where(in_their_months)
+        earlier = materialize(screen(nearby, delivered, key)[0])
         resent, new = screen(delivered, earlier, key)
-        compared = mark_changes(earlier, resent, key).unionByName(new.withColumn("change_type", F.lit("inserted")))
-        untouched = kept.where("arrival_id IS NULL").withColumn("change_type", F.lit("unchanged"))
-        return untouched.unionByName(compared).select(*staging.STAGED_REVIEW_COLUMNS, "change_type")
+        compared = mark_changes(earlier.select(*key, *staging.REVIEW_DETAILS), resent, key)
+        untouched = full_load.where(~in_their_months).union(without_keys(nearby, delivered.select(key), earlier))
+        return (
+            untouched.withColumn("change_type", F.lit("unchanged"))
+            .unionByName(compared)
+            .unionByName(new.withColumn("change_type", F.lit("inserted")))
+            .select(*staging.STAGED_REVIEW_COLUMNS, "change_type")
+        )
 
     def _stage(self, reviews: DataFrame) -> DataFrame:
         return staging.cast_review_fields(reviews).select("review_key", *staging.STAGED_REVIEW_COLUMNS, *DELIVERY)

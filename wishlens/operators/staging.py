@@ -1,12 +1,21 @@
 """The staging layer: reviews, products and catalog lines, deduplicated and typed."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wishlens.functions.expressions import ColumnOrName
-from wishlens.functions.fields import RECOMMENDED, parse_recommended, price_tier, review_date, surrogate_key
+from wishlens.functions.expressions import ColumnOrName, nested_literal
+from wishlens.functions.fields import (
+    RECOMMENDED,
+    month_number,
+    parse_recommended,
+    price_tier,
+    review_date,
+    surrogate_key,
+)
 from wishlens.functions.text import fingerprint
 from wishlens.scaling.joins import join_dimension
 from wishlens.scaling.ranking import ascending, first_per_group
@@ -53,20 +62,26 @@ def dedup_reviews(raw: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
 
 
 def dedup_reviews_by_date(raw: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
-    """The rows of :func:`dedup_reviews`, in tasks of bounded size that each hold a range of review dates.
+    """The rows of :func:`dedup_reviews`, by date, in tasks of bounded size that each hold a range of months.
 
-    Copies share their date, so one shuffle of the texts serves both ends. A review with more than ``max_copies``
-    is reduced before it.
+    Copies share their date, so one shuffle of the texts serves both ends. The table is weighed right away, in one
+    scan. The copies of a review with more than about ``max_copies`` are reduced before they meet.
     """
-    rows = raw.drop(*PRODUCT_DETAILS).withColumn("_hash", F.xxhash64(*REVIEW_KEY))
-    (size,) = rows.agg(_total_bytes()).first()
-    hot = materialize(rows.groupBy("_hash").count().where(F.col("count") > max_copies).select("_hash"))
-    if not hot.isEmpty():
-        reduced = _least_copies(join_dimension(rows, hot, "_hash", "left_semi"))
-        rows = join_dimension(rows, hot, "_hash", "left_anti").unionByName(reduced)
-    dated = rows.withColumn("_date", review_date("submission_time"))
-    ranged = dated.repartitionByRange(tasks_for(raw.sparkSession, size), "_date", "_hash")
-    return first_per_group(ranged, ["_date", "_hash", *REVIEW_KEY], ascending(*REVIEW_DETAILS)).drop("_date", "_hash")
+    rows = raw.drop(*PRODUCT_DETAILS).withColumn("_date", review_date("submission_time"))
+    month = F.zeroifnull(month_number("_date"))
+    loads = (
+        rows.withColumns({"month": month, "bucket": _review_bucket()})
+        .groupingSets([["month"], ["bucket"]], "month", "bucket")
+        .agg(F.count("*").alias("rows"), _total_bytes().alias("bytes"))
+        .collect()
+    )
+    month_bytes = {load.month: load.bytes for load in loads if load.month is not None}
+    bucket_rows = {load.bucket: load.rows for load in loads if load.bucket is not None}
+    hashed = _reduce_crowded(rows, bucket_rows, max_copies).withColumn("_hash", F.xxhash64(*REVIEW_KEY))
+    ranged = _dealt_by_month(hashed, month, month_bytes)
+    # Naming the task tells Spark that the copies have met already.
+    same_review = ["_date", "_hash", *REVIEW_KEY, "_task"]
+    return first_per_group(ranged, same_review, ascending(*REVIEW_DETAILS)).drop("_date", "_hash", "_task")
 
 
 def review_key() -> Column:
@@ -154,6 +169,35 @@ def _dealt_by_review(rows: DataFrame, max_copies: int) -> DataFrame:
     return rows.repartition(tasks, *REVIEW_KEY)
 
 
+def _dealt_by_month(rows: DataFrame, month: Column, month_bytes: Mapping[int, int]) -> DataFrame:
+    """Lay the months end to end and cut them into tasks of equal weight, numbered in ``_task``.
+
+    ``_hash`` places a row within its month, so a heavy month spans many tasks. ``repartitionByRange`` would scan
+    the rows once more to find such borders.
+    """
+    months = sorted(month_bytes)
+    *starts, total = accumulate((month_bytes[number] for number in months), initial=0)
+    tasks = tasks_for(rows.sparkSession, total)
+    start = nested_literal(dict(zip(months, starts)), "map<string,bigint>").cast("map<int,bigint>")[month]
+    size = nested_literal(month_bytes, "map<string,bigint>").cast("map<int,bigint>")[month]
+    task = (start + F.pmod("_hash", size)) / max(1, math.ceil(total / tasks))
+    return rows.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task")
+
+
+def _reduce_crowded(rows: DataFrame, bucket_rows: Mapping[int, int], max_copies: int) -> DataFrame:
+    """Deduplicate the buckets that hold ``max_copies`` more rows than is usual, and leave the others as they are."""
+    usual = sum(bucket_rows.values()) / REVIEW_BUCKETS
+    crowded = [number for number, count in bucket_rows.items() if count > usual + max_copies]
+    if not crowded:
+        return rows
+    is_crowded = _review_bucket().isin(crowded)
+    return rows.where(~is_crowded).unionByName(_least_copies(rows.where(is_crowded)))
+
+
+def _review_bucket() -> Column:
+    return F.pmod(F.xxhash64(*REVIEW_KEY), F.lit(REVIEW_BUCKETS))
+
+
 def _total_bytes() -> Column:
     return F.sum(F.zeroifnull(F.octet_length("review_text")) + _REVIEW_BYTES)
 

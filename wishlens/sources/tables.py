@@ -53,6 +53,7 @@ class StoredTable:
         self.path = path
         self._versions = Folder(spark, f"{path}/_versions")
         self._seen = 0
+        self._listed_base: dict[str, DataFrame] = {}
 
     def exists(self) -> bool:
         """Whether any write has been published."""
@@ -63,43 +64,53 @@ class StoredTable:
         version = self._latest() if tag else None
         return version is not None and version.tag == tag
 
-    def read(self, only: DataFrame | None = None, around: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, only: DataFrame | None = None, around: DataFrame | None = None, updated_or: str | None = None
+    ) -> DataFrame:
         """The current rows. The frame keeps showing them when the table changes afterwards.
 
         ``only`` holds the wanted values of one column that the key determines. Other rows are dropped before updates
-        are laid over them. ``around`` limits a split table to the parts in which its rows would lie.
+        are laid over them. ``around`` limits a split table to the parts in which its rows would lie. ``updated_or``
+        is an SQL condition that few rows of the last full copy meet; only those and the updated rows are given.
         """
-        return functools.reduce(DataFrame.union, self.layers(only, around))
+        return functools.reduce(DataFrame.union, self.layers(only, around, updated_or))
 
-    def layers(self, only: DataFrame | None = None, around: DataFrame | None = None) -> list[DataFrame]:
-        """The rows of :meth:`read`: those left of the last full copy and, if there are updates, those from them."""
+    def layers(
+        self, only: DataFrame | None = None, around: DataFrame | None = None, updated_or: str | None = None
+    ) -> list[DataFrame]:
+        """The rows of :meth:`read`: those left of the last full copy and, if there are updates, those from them.
+
+        With ``updated_or`` they are one layer: the few rows are ranked with the updates, which are then read once.
+        """
         version = self._current()
-        schema = StructType.fromJson(version.schema)
-        wanted = has_updates = F.lit(True)
-        if version.split_by:
-            has_updates = F.col("_part").isin(version.updated_parts)
-            if around is not None:
-                parts = around.select(_part(version.split_by)).distinct().collect()
-                wanted = F.col("_part").isin([part for (part,) in parts])
-
-        def scan(folders: Sequence[str]) -> DataFrame:
-            columns = StructType(list(schema)).add("_version", "integer").add("_removed", "boolean")
-            reader = self.spark.read.schema(columns.add("_rows", "string").add("_part", "long"))
-            return reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in folders))
+        columns = StructType.fromJson(version.schema).names
+        wanted = F.lit(True) if around is None else self.in_parts_of(around)
+        has_updates = F.col("_part").isin(version.updated_parts) if version.split_by else F.lit(True)
 
         def narrowed(rows: DataFrame) -> DataFrame:
             rows = rows.where(wanted)
             return rows if only is None else join_dimension(rows, only, only.columns[0], "left_semi")
 
-        base = scan([version.base])
+        def newest(rows: DataFrame) -> DataFrame:
+            recency = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc_nulls_last("_version")))
+            return rows.withColumn("_recency", recency).where("_recency = 1 AND NOT _removed").select(columns)
+
+        base = self._base(version).where(updated_or or "true")
         if not version.updates:
-            return [narrowed(base).select(schema.names)]
-        updates = narrowed(scan(version.updates))
-        recency = F.rank().over(Window.partitionBy(*version.key).orderBy(F.desc("_version")))
+            return [narrowed(base).select(columns)]
+        updates = narrowed(self._scan(version, version.updates))
+        if updated_or:
+            return [newest(updates.unionByName(narrowed(base).withColumn("_removed", F.lit(False))))]
         replaced = updates.select(*version.key).distinct()
-        kept = narrowed(base.where(~has_updates)).union(_without(narrowed(base.where(has_updates)), replaced))
-        updated = updates.withColumn("_recency", recency).where("_recency = 1 AND NOT _removed")
-        return [kept.select(schema.names), updated.select(schema.names)]
+        kept = narrowed(base.where(~has_updates)).union(without_keys(narrowed(base.where(has_updates)), replaced))
+        return [kept.select(columns), newest(updates)]
+
+    def in_parts_of(self, rows: DataFrame) -> Column:
+        """A filter for the parts in which ``rows`` would lie. It applies to a frame read before any update."""
+        split_by = self._current().split_by
+        if not split_by:
+            return F.lit(True)
+        return F.col("_part").isin([part for (part,) in rows.select(_part(split_by)).distinct().collect()])
 
     def replace(
         self,
@@ -154,6 +165,17 @@ class StoredTable:
         old_versions = [f"{self._versions.location}/{name}" for name in self._versions.names("*.json")[:-1]]
         return [f"{self.path}/{folder}" for folder in sorted(unused)] + old_versions
 
+    def _base(self, version: _Version) -> DataFrame:
+        """The last full copy. Its folder never changes, so its parts are listed only once."""
+        if version.base not in self._listed_base:
+            self._listed_base = {version.base: self._scan(version, [version.base])}
+        return self._listed_base[version.base]
+
+    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        columns = StructType.fromJson(version.schema).add("_version", "integer").add("_removed", "boolean")
+        reader = self.spark.read.schema(columns.add("_rows", "string").add("_part", "long"))
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in folders))
+
     def _write(self, rows: DataFrame, split_by: str | None, laid_out: bool, partition_by: Sequence[str] = ()) -> str:
         if split_by:
             rows = rows.withColumn("_part", _part(split_by))
@@ -209,11 +231,16 @@ def register_views(relations: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows with one of the keys. If those are too many to broadcast, only likely matches are shuffled."""
+def without_keys(rows: DataFrame, keys: DataFrame, stored_likely: DataFrame | None = None) -> DataFrame:
+    """Drop the rows with one of the keys. If those are too many to broadcast, only likely matches are shuffled.
+
+    ``stored_likely`` is the first part of ``screen(rows, keys)``, if the caller has stored it. It spares a scan.
+    """
     if fits_broadcast(keys):
         return join_null_safe(rows, keys, keys.columns, "left_anti")
     likely, unmatched = screen(rows, keys, keys.columns)
+    if stored_likely is not None:
+        likely, keys = stored_likely, screen(keys, stored_likely, keys.columns)[0]
     return unmatched.union(join_null_safe(likely, keys, keys.columns, "left_anti"))
 
 
