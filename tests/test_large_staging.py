@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import review, table, values
-from tests.comparison import assert_matches_sql, assert_same_rows, exchanged_rows, plan
+from tests.builders import BRANDS, TERMS, review, table, values
+from tests.comparison import assert_matches_sql, assert_same_rows, exchanged_rows, plan, rows_read
+from wishlens.jobs.warehouse import build_tables
 from wishlens.operators import staging
 from wishlens.plans import catalog, warehouse
+from wishlens.plans.dataset import Dataset
 from wishlens.plans.sql import definition
 from wishlens.scaling import sizes
 from wishlens.scaling.scratch import materialize
@@ -66,3 +68,28 @@ def test_a_large_table_may_have_no_rows_left(spark, sample_dir, monkeypatch):
 @pytest.mark.parametrize("full_tasks, tasks", [(0, 1), (150, 150), (1_000, 200), (8_000, 1_000)])
 def test_tasks_of_a_large_shuffle_grow_only_up_to_a_bound(spark, full_tasks, tasks):
     assert sizes.tasks_for_large_shuffle(spark, full_tasks * sizes.BYTES_PER_TASK) == tasks
+
+
+def test_a_build_weighs_a_large_table_once_for_reviews_and_products(spark, tmp_path, monkeypatch):
+    raw = materialize(table(spark, "raw_reviews", [review(), review(product_id="P2")] * 1_000))
+    monkeypatch.setattr(staging, "fits_task", lambda frame: False)
+    assert rows_read(spark, lambda: build_tables(raw, TERMS, BRANDS, str(tmp_path))) // 2_000 == 3
+
+
+def test_shared_weights_still_bound_the_tasks_and_find_a_frequent_review(spark, monkeypatch):
+    copies = [review(None, author_id=None, product_id=None, submission_time=None)] * 1_000
+    raw = materialize(table(spark, "raw_reviews", copies + [review(f"Text {number}") for number in range(50)]))
+    monkeypatch.setattr(staging, "fits_task", lambda frame: False)
+    monkeypatch.setattr(sizes, "BYTES_PER_TASK", 10_000)
+    alone, shared = (staging.dedup_reviews(raw, 10, weights) for weights in (None, staging.weigh_reviews(raw)))
+    assert max(exchanged_rows(shared, "Shuffle")) < 200
+    assert shared.rdd.getNumPartitions() == alone.rdd.getNumPartitions() > 20
+    assert_same_rows(shared.collect(), alone.collect())
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+def test_a_build_from_shared_weights_gives_the_defined_tables(spark, request, folder, tmp_path, monkeypatch):
+    data = Dataset(spark, request.getfixturevalue(folder))
+    monkeypatch.setattr(staging, "fits_task", lambda frame: False)
+    for name, rows in build_tables(data.raw_reviews, data.terms, data.brands, str(tmp_path)).items():
+        assert_matches_sql(rows, definition(name), data.data_dir)

@@ -93,13 +93,15 @@ def build_tables(
 ) -> dict[str, DataFrame]:
     """Replace the fact, the dimensions and the marts under ``target``, and return their stored rows.
 
-    Reviews are deduplicated and labelled once: the marts read the stored fact, without its texts. Tables that
-    ``run_id`` has already written are kept, so a run that is started again goes on where it stopped.
+    Reviews are weighed, deduplicated and labelled once: the marts read the stored fact, without its texts. Tables
+    that ``run_id`` has already written are kept, so a run that is started again goes on where it stopped.
     """
-    stored = store_all({"dim_products": star.dim_products(staging.stg_products(raw_reviews), brands)}, target, run_id)
+    weights = staging.weigh_reviews(raw_reviews)
+    latest = staging.stg_products(raw_reviews, weights)
+    stored = store_all({"dim_products": star.dim_products(latest, brands)}, target, run_id)
     products = star.staged_products(stored["dim_products"])
     of_products = {
-        "fct_reviews": star.fct_reviews(staging.stg_reviews(raw_reviews), products, terms, brands),
+        "fct_reviews": star.fct_reviews(staging.stg_reviews(raw_reviews, weights=weights), products, terms, brands),
         "dim_brands": star.dim_brands(products, brands),
     }
     stored |= store_all(of_products, target, run_id)

@@ -51,14 +51,29 @@ REVIEW_BUCKETS = 2**12
 PRODUCT_BUCKETS = 2**20
 
 
-def dedup_reviews(raw: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
+def weigh_reviews(raw: DataFrame) -> DataFrame | None:
+    """What staging has to know of a large table before it sorts, from one scan. A small table needs nothing.
+
+    The ``weights`` are the size of each hash bucket of reviews and the last month of each product. A job that calls
+    both :func:`stg_reviews` and :func:`stg_products` passes them on; otherwise each scans the table for its own.
+    """
+    if fits_task(raw):
+        return None
+    return materialize(
+        raw.withColumns({"bucket": _review_bucket(), "_month": _sortable_month()})
+        .groupingSets([["bucket"], ["product_id"]], "bucket", "product_id")
+        .agg(*_load(), F.max("_month").alias("_month"))
+    )
+
+
+def dedup_reviews(raw: DataFrame, max_copies: int = MAX_COPIES, weights: DataFrame | None = None) -> DataFrame:
     """One row per review. Of copies that disagree the least is kept, so the input order does not matter.
 
-    A large table is weighed right away, and then sorted only in tasks of bounded size. The copies of a review
-    with more than about ``max_copies`` are reduced before they meet.
+    A large table is weighed right away, unless its ``weights`` are given, and then sorted only in tasks of bounded
+    size. The copies of a review with more than about ``max_copies`` are reduced before they meet.
     """
     rows = raw.drop(*PRODUCT_DETAILS)
-    return _least_copies(rows if fits_task(raw) else _dealt_by_review(rows, max_copies))
+    return _least_copies(rows if fits_task(raw) else _dealt_by_review(rows, max_copies, weights))
 
 
 def dedup_reviews_by_date(raw: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -72,7 +87,7 @@ def dedup_reviews_by_date(raw: DataFrame, max_copies: int = MAX_COPIES) -> DataF
     loads = (
         rows.withColumns({"month": month, "bucket": _review_bucket()})
         .groupingSets([["month"], ["bucket"]], "month", "bucket")
-        .agg(F.count("*").alias("rows"), _total_bytes().alias("bytes"))
+        .agg(*_load())
         .collect()
     )
     month_bytes = {load.month: load.bytes for load in loads if load.month is not None}
@@ -100,9 +115,9 @@ def cast_review_fields(raw: DataFrame, truthy: Sequence[str] = RECOMMENDED) -> D
     )
 
 
-def stg_reviews(raw: DataFrame, truthy: Sequence[str] = RECOMMENDED) -> DataFrame:
-    """The reviews, deduplicated, keyed and typed."""
-    return cast_review_fields(dedup_reviews(raw), truthy).select(*STAGED_REVIEW_COLUMNS)
+def stg_reviews(raw: DataFrame, truthy: Sequence[str] = RECOMMENDED, weights: DataFrame | None = None) -> DataFrame:
+    """The reviews, deduplicated, keyed and typed. For ``weights``, see :func:`weigh_reviews`."""
+    return cast_review_fields(dedup_reviews(raw, weights=weights), truthy).select(*STAGED_REVIEW_COLUMNS)
 
 
 def stg_ratings(raw: DataFrame) -> DataFrame:
@@ -121,10 +136,10 @@ def latest_first() -> list[Column]:
     return [F.desc_nulls_last("submission_time"), *ascending(*PRODUCT_DETAILS)]
 
 
-def latest_product(raw: DataFrame) -> DataFrame:
+def latest_product(raw: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """Each product's name, brand and price from its latest review row, with that row's time."""
     rows = raw.select("product_id", *PRODUCT_DETAILS, "submission_time")
-    return first_per_group(rows if fits_task(raw) else _recent_rows(rows), ["product_id"], latest_first())
+    return first_per_group(rows if fits_task(raw) else _recent_rows(rows, weights), ["product_id"], latest_first())
 
 
 def with_price_tier(products: DataFrame) -> DataFrame:
@@ -132,9 +147,9 @@ def with_price_tier(products: DataFrame) -> DataFrame:
     return products.select("product_id", *PRODUCT_DETAILS, price_tier("price_usd").alias("price_tier"))
 
 
-def stg_products(raw: DataFrame) -> DataFrame:
-    """Each product's current name, brand, price and price tier."""
-    return with_price_tier(latest_product(raw))
+def stg_products(raw: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+    """Each product's current name, brand, price and price tier. For ``weights``, see :func:`weigh_reviews`."""
+    return with_price_tier(latest_product(raw, weights))
 
 
 def drop_blank_lines(lines: DataFrame) -> DataFrame:
@@ -158,15 +173,15 @@ def _least_copies(rows: DataFrame) -> DataFrame:
     return first_per_group(rows, _same_review(), ascending(*REVIEW_DETAILS))
 
 
-def _dealt_by_review(rows: DataFrame, max_copies: int) -> DataFrame:
+def _dealt_by_review(rows: DataFrame, max_copies: int, weights: DataFrame | None) -> DataFrame:
     """Bring the copies of each review together, in as many tasks as the uncompressed rows need."""
-    bucket = F.pmod(F.xxhash64(*REVIEW_KEY), F.lit(REVIEW_BUCKETS))
-    loads = rows.groupBy(bucket).agg(F.count("*"), _total_bytes()).collect()
-    usual = sum(count for _, count, _ in loads) / REVIEW_BUCKETS
-    if crowded := [number for number, count, _ in loads if count > usual + max_copies]:
-        rows = rows.where(~bucket.isin(crowded)).unionByName(_least_copies(rows.where(bucket.isin(crowded))))
-    tasks = tasks_for_large_shuffle(rows.sparkSession, sum(size for _, _, size in loads))
-    return rows.repartition(tasks, *REVIEW_KEY)
+    if weights is None:
+        weights = rows.groupBy(_review_bucket().alias("bucket")).agg(*_load())
+    else:
+        weights = weights.where("bucket IS NOT NULL")
+    loads = weights.select("bucket", "rows", "bytes").collect()
+    tasks = tasks_for_large_shuffle(rows.sparkSession, sum(load.bytes for load in loads))
+    return _reduce_crowded(rows, {load.bucket: load.rows for load in loads}, max_copies).repartition(tasks, *REVIEW_KEY)
 
 
 def _dealt_by_month(rows: DataFrame, month: Column, month_bytes: Mapping[int, int]) -> DataFrame:
@@ -198,24 +213,33 @@ def _review_bucket() -> Column:
     return F.pmod(F.xxhash64(*REVIEW_KEY), F.lit(REVIEW_BUCKETS))
 
 
-def _total_bytes() -> Column:
-    return F.sum(F.zeroifnull(F.octet_length("review_text")) + _REVIEW_BYTES)
+def _load() -> list[Column]:
+    """The aggregates for a group's number of rows and their uncompressed size."""
+    size = F.zeroifnull(F.octet_length("review_text")) + _REVIEW_BYTES
+    return [F.count("*").alias("rows"), F.sum(size).alias("bytes")]
 
 
-def _recent_rows(rows: DataFrame) -> DataFrame:
+def _recent_rows(rows: DataFrame, weights: DataFrame | None) -> DataFrame:
     """Drop rows that cannot be their product's latest, without sorting or shuffling them.
 
     Spark sorts all rows to find the greatest text, but not the greatest number. The first seven bytes of a time,
     its month if it is an ISO date, make a number that never puts two texts in the wrong order. Products that share
     a bucket keep their rows from the earliest of their last months on.
     """
-    month = F.expr("zeroifnull(bigint(conv(hex(rpad(binary(submission_time), 7, X'00')), 16, 10)))")
+    month = _sortable_month()
     bucket = F.pmod(F.xxhash64("product_id"), F.lit(PRODUCT_BUCKETS))
-    last = rows.groupBy("product_id").agg(F.max(month).alias("_month"))
+    if weights is None:
+        last = rows.groupBy("product_id").agg(F.max(month).alias("_month"))
+    else:
+        last = weights.where("bucket IS NULL")
     since = last.groupBy(bucket.alias("_bucket")).agg(F.min("_month").alias("_since"))
     return rows.join(F.broadcast(since), (bucket == F.col("_bucket")) & (month >= F.col("_since")), "left_semi")
 
 
+def _sortable_month() -> Column:
+    return F.expr("zeroifnull(bigint(conv(hex(rpad(binary(submission_time), 7, X'00')), 16, 10)))")
+
+
 def _same_review() -> list[ColumnOrName]:
     """The review key behind its own hash, which settles nearly every comparison while sorting."""
     return [F.xxhash64(*REVIEW_KEY), *REVIEW_KEY]
