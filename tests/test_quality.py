@@ -1,14 +1,18 @@
 """Each kind of data test passes on clean rows and counts the right failures on broken ones."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
-from tests.builders import TERMS, table
-from tests.comparison import assert_same_rows
+from tests.builders import TERMS, review, table
+from tests.comparison import assert_matches_sql, assert_same_rows, exchanged_rows, rows_read
+from tests.odd_tables import odd_tables, write_tables
 from wishlens.jobs.warehouse import declared_checks
-from wishlens.operators import quality
-from wishlens.operators.quality import Check, Domain
+from wishlens.operators import quality, staging
+from wishlens.operators.quality import Check, Domain, Superset
+from wishlens.plans.quality import quality_report
+from wishlens.plans.sql import definition
 
 CHECKS = [
     Check("child", "value", "not_null"),
@@ -47,3 +51,33 @@ def test_an_incomplete_check_is_refused(spark):
 def test_the_warehouse_declares_56_checks():
     kinds = Counter(check.name for check in declared_checks(TERMS))
     assert kinds == {"not_null": 39, "unique": 9, "accepted_values": 6, "relationships": 2}
+
+
+@pytest.mark.parametrize(
+    ("common", "own"), [([], []), ([], BROKEN), (BROKEN, []), (["a", "c", None], ["a", "b", "b", "c", None])]
+)
+def test_supersets_fail_as_they_would_if_scanned_whole(spark, common, own):
+    child = column(spark, common)
+    wider = child.selectExpr("value", "false AS own").union(column(spark, own).selectExpr("value", "true"))
+    relations = {"child": child, "wider": wider, "second": wider, "outer": wider, "parent": column(spark, ["a"])}
+    checks = [replace(check, relation=name) for name in ("outer", "wider", "child", "second") for check in CHECKS]
+    supersets = dict.fromkeys(("wider", "second"), Superset("child", "own")) | {"outer": Superset("wider", "false")}
+    shared = quality.quality_report(relations, checks, supersets)
+    assert_same_rows(shared.collect(), quality.quality_report(relations, checks).collect())
+
+
+def test_the_warehouse_report_shuffles_each_review_id_once(spark, tmp_path):
+    folder = write_tables(tmp_path, odd_tables() | {"raw_reviews": [review() for _ in range(1_000)]})
+    assert max(exchanged_rows(quality_report(spark, folder), "Shuffle")) < 1_100
+
+
+def test_reviews_without_a_product_are_tested_but_not_weighed_again(spark, tmp_path, monkeypatch):
+    # Made-up reviews. The first two differ, but share a review_id.
+    reviews = [review(author_id="a"), review(author_id="aP1", product_id=None), review(None, None, product_id=None)]
+    folder = write_tables(tmp_path, odd_tables() | {"raw_reviews": reviews * 3_000})
+    monkeypatch.setattr(staging, "fits_task", lambda frame: False)
+
+    def report_is_right() -> None:
+        assert_matches_sql(quality_report(spark, folder), definition("quality_report"), folder)
+
+    assert rows_read(spark, report_is_right) // 9_000 == 4

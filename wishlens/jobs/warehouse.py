quality_report: reuse the build's reads for the staged reviews' tests

Symptom: Building and testing the warehouse read 13.7 million rows for 1.4 million raw reviews.
Evidence: The raw reviews were scanned six times, once only to weigh those without a product. The stg_reviews view reads the fact, so the report scanned the fact twice and shuffled every review id twice.
Fix: The view's reviews without a product take their weights from the build's scan, and tests that the view and the fact have in common read and count their common rows once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1357 -> 1252 s, shuffle 3.23 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.84 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 269 -> 202 MB; at 6 GB of input CPU 6088 -> 5775 s, shuffle 19.88 -> 17.15 GB, spill 0.00 -> 0.00 GB, read 24.35 -> 16.65 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1346 -> 1344 s, shuffle 3.23 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.82 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 269 -> 202 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wishlens.functions.brands import DIVISIONS
 from wishlens.functions.fields import PRICE_TIERS, SENTIMENTS
 from wishlens.operators import marts, staging, star
-from wishlens.operators.quality import Check, Domain
+from wishlens.operators.quality import Check, Domain, Superset
 from wishlens.rules import BrandRules, TermRules
 from wishlens.scaling.parallel import for_each
 from wishlens.sources.tables import StoredTable, read_table, register_views
@@ -25,6 +25,9 @@ TABLES = (
     "competitor_benchmarks",
 )
 
+# The view of the staged reviews reads the fact, so their tests can share its scan.
+SUPERSETS = {"stg_reviews": Superset(of="fct_reviews", own_rows="product_id IS NULL")}
+
 # The focal brand is a small part of the market, and most readers of the fact want only that part.
 _PARTITIONS = {"fct_reviews": ["is_focal"]}
 
@@ -76,8 +79,9 @@ def build_warehouse(
     Staging is computed once, on the way to the tables. Its views then read the rows that the tables already hold,
     so that querying or testing a view does not deduplicate the whole raw table again.
     """
-    tables = build_tables(raw_reviews, terms, brands, target, run_id)
-    without_product = staging.stg_reviews(raw_reviews.where("product_id IS NULL"))
+    weights = staging.weigh_reviews(raw_reviews)
+    tables = build_tables(raw_reviews, terms, brands, target, run_id, weights)
+    without_product = staging.stg_reviews_without_product(raw_reviews, weights)
     relations = {
         "stg_reviews": tables["fct_reviews"].select(without_product.columns).union(without_product),
         "stg_products": star.staged_products(tables["dim_products"]),
@@ -89,14 +93,21 @@ def build_warehouse(
 
 
 def build_tables(
-    raw_reviews: DataFrame, terms: TermRules, brands: BrandRules, target: str, run_id: str | None = None
+    raw_reviews: DataFrame,
+    terms: TermRules,
+    brands: BrandRules,
+    target: str,
+    run_id: str | None = None,
+    weights: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the fact, the dimensions and the marts under ``target``, and return their stored rows.
 
     Reviews are weighed, deduplicated and labelled once: the marts read the stored fact, without its texts. Tables
-    that ``run_id`` has already written are kept, so a run that is started again goes on where it stopped.
+    that ``run_id`` has already written are kept, so a run that is started again goes on where it stopped. A caller
+    that has weighed the reviews already passes their ``weights``.
     """
-    weights = staging.weigh_reviews(raw_reviews)
+    if weights is None:
+        weights = staging.weigh_reviews(raw_reviews)
     latest = staging.stg_products(raw_reviews, weights)
     stored = store_all({"dim_products": star.dim_products(latest, brands)}, target, run_id)
     products = star.staged_products(stored["dim_products"])

@@ -59,13 +59,26 @@ def weigh_reviews(raw: DataFrame) -> DataFrame | None:
     """
     if fits_task(raw):
         return None
+    without_product = (
+        F.expr("count_if(product_id IS NULL) AS rows_without_product"),
+        F.expr("sum(octet_length(review_text)) FILTER (WHERE product_id IS NULL) AS text_without_product"),
+    )
     return materialize(
         raw.withColumns({"bucket": _review_bucket(), "_month": _sortable_month()})
         .groupingSets([["bucket"], ["product_id"]], "bucket", "product_id")
-        .agg(*_load(), F.max("_month").alias("_month"))
+        .agg(*_load(), F.max("_month").alias("_month"), *without_product)
     )
 
 
+def stg_reviews_without_product(raw: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`stg_reviews` that name no product. ``weights`` are those of the whole table."""
+    if weights is not None:
+        rows = F.col("rows_without_product")
+        size = F.zeroifnull("text_without_product") + rows * _REVIEW_BYTES
+        weights = weights.withColumns({"rows": rows, "bytes": size})
+    return stg_reviews(raw.where("product_id IS NULL"), weights=weights)
+
+
 def dedup_reviews(raw: DataFrame, max_copies: int = MAX_COPIES, weights: DataFrame | None = None) -> DataFrame:
     """One row per review. Of copies that disagree the least is kept, so the input order does not matter.
 

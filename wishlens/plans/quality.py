@@ -5,7 +5,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wishlens.jobs.warehouse import build_warehouse, declared_checks
+from wishlens.jobs.warehouse import SUPERSETS, build_warehouse, declared_checks
 from wishlens.operators import audits, quality, staging
 from wishlens.plans.dataset import Dataset
 from wishlens.scaling.scratch import scratch_path
@@ -17,7 +17,7 @@ def quality_report(spark: SparkSession, data_dir: str, target: str | None = None
     data = Dataset(spark, data_dir)
     target = target or scratch_path(spark, "warehouse")
     relations = build_warehouse(data.raw_reviews, data.table("raw_catalog"), data.terms, data.brands, target)
-    return quality.quality_report(relations, declared_checks(data.terms))
+    return quality.quality_report(relations, declared_checks(data.terms), SUPERSETS)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
